@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear and off the call stack, however long a cell is.
-_OPENED = r'"(?:[^"]++|"")*+'
-_CELL = rf'(?:{_OPENED}"[^,]*+|[^",][^,]*+)?+'
-_NEXT_CELL = rf',((?:{_OPENED}")?+[^,]*+)'
-_UNFINISHED = rf"^(?:{_CELL},)*+{_OPENED}\z"
+# Possessive quantifiers keep matching off the call stack, however long a cell is.
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_NEXT_CELL = rf',"?((?<="){_IN_QUOTES}(?="(?:,|\z))|(?<=,)[^,]*+)'
+_WHOLE_CELL = rf'(?:"{_IN_QUOTES}"[^,]*+|[^",][^,]*+)?+'
+_UNFINISHED = rf'^(?:{_WHOLE_CELL},)*+"{_IN_QUOTES}\z'
 
 # The text each type accepts. Spark's casts alone would also take padding, signs and partial dates.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -25,20 +25,14 @@ _FORMATS = {
 }
 
 
-def raw_cells(record: Column) -> Column:
-    """A record's cells, each still in its quotes if it had any."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_CELL))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def unquoted(cell: Column) -> Column:
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
-
-
 def cells(record: Column) -> Column:
-    """A record's cells as text."""
-    return F.transform(raw_cells(record), unquoted)
+    """A record's cells as text. Most records have no quote, or no doubled one, and take a cheaper way."""
+    contents = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_CELL))
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(~record.contains('""'), contents)
+        .otherwise(F.transform(contents, lambda cell: F.replace(cell, F.lit('""'), F.lit('"'))))
+    )
 
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
@@ -47,8 +41,8 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     return F.when(line.contains('"'), text.rlike(_UNFINISHED)).otherwise(starts_inside)
 
 
-def typed(text: Column, kind: str) -> Column:
-    """The value of type `kind` that the text spells, or null if it spells none."""
+def typed(cell: str, kind: str) -> Column:
+    """The value of type `kind` in a cell, given as SQL. Null if the cell is empty or spells no such value."""
     if kind == "string":
-        return text
-    return F.when(text.rlike(rf"^{_FORMATS[kind]}\z"), text.try_cast(kind))
+        return F.expr(f"CASE WHEN {cell} <> '' THEN {cell} END")
+    return F.expr(rf"CASE WHEN {cell} RLIKE r'^{_FORMATS[kind]}\z' THEN try_cast({cell} AS {kind}) END")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,8 +34,33 @@ def time_literal(moment: datetime) -> Column:
 
 def periods_between(first: str, last: str) -> list[str]:
     """The names of the months from `first` to `last` inclusive, both given as yyyy-MM."""
-    start, end = (datetime.strptime(period, "%Y-%m") for period in (first, last))
-    if start > end:
+    months = range(_month_number(first), _month_number(last) + 1)
+    if not months:
         raise ValueError(f"The month range {first} to {last} ends before it starts.")
-    months = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
-    return [f"{month // 12:04d}-{month % 12 + 1:02d}" for month in months]
+    return [_month_name(month) for month in months]
+
+
+def in_periods(column: str, periods: Collection[str]) -> Column:
+    """Whether a date or time falls in one of these months, with 'none' standing for null. Never null.
+
+    Neighbouring months become one range, which Parquet's statistics can be checked against.
+    """
+    months = sorted({_month_number(period) for period in periods if period != NO_PERIOD})
+    tests = [f"{column} IS NULL"] if NO_PERIOD in periods else []
+    for _, neighbours in groupby(enumerate(months), lambda numbered: numbered[1] - numbered[0]):
+        run = [month for _, month in neighbours]
+        start, end = _month_name(run[0]), _month_name(run[-1] + 1)
+        tests.append(f"{column} IS NOT NULL AND {column} >= '{start}-01' AND {column} < '{end}-01'")
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def _month_number(period: str) -> int:
+    match = re.fullmatch(r"([+-]?\d{4,})-(0[1-9]|1[0-2])", period)
+    if not match:
+        raise ValueError(f"{period!r} is not a month in the form yyyy-MM.")
+    return int(match[1]) * 12 + int(match[2]) - 1
+
+
+def _month_name(number: int) -> str:
+    year, month = divmod(number, 12)
+    return f"{'-' if year < 0 else ''}{abs(year):04d}-{month + 1:02d}"

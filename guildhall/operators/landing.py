@@ -7,8 +7,6 @@ header to be understood, so the records of one file can lie in any number of tas
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +24,24 @@ def file_pattern(table: Table) -> str:
     return f"complete_{table.name}_2*.csv"
 
 
-def _feeds(table: Table) -> Column:
+def _feeds(table: Table) -> str:
     start, end = file_pattern(table).split("*")
-    return F.col("file_name").startswith(start) & F.col("file_name").endswith(end)
+    return f"startswith(file_name, '{start}') AND endswith(file_name, '{end}')"
+
+
+def _per_table(texts: Mapping[Table, str]) -> Column:
+    """The text that belongs to the table which the row's file feeds, or else 'none'."""
+    cases = " ".join(f"WHEN {_feeds(table)} THEN '{text}'" for table, text in texts.items())
+    return F.expr(f"CASE {cases} ELSE '{NO_TABLE}' END")
 
 
 def _table_name(tables: Sequence[Table]) -> Column:
-    return F.coalesce(*(F.when(_feeds(table), table.name) for table in tables), F.lit(NO_TABLE))
+    return _per_table({table: table.name for table in tables})
 
 
 def records_for(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    return records.where(reduce(or_, map(_feeds, tables)))
+    """The records of the files that feed these tables."""
+    return records.where(" OR ".join(map(_feeds, tables)))
 
 
 def delivered_files(records: DataFrame, tables: Sequence[Table] = SOURCES) -> DataFrame:
@@ -69,7 +74,7 @@ def file_headers(records: DataFrame, tables: Sequence[Table] = SOURCES) -> DataF
     records = records_for(records, tables)
     first_records = records.groupBy("file_name").agg(F.min("record_no").alias("record_no"))
     last_header_no = first_records.agg(F.max("record_no")).first()[0]
-    expected = (F.when(_feeds(table), F.split(F.lit(",".join(table.columns)), ",")) for table in tables)
+    expected = _per_table({table: ",".join(table.columns) for table in tables})
     return (
         records.where(F.col("record_no") <= F.lit(last_header_no))
         .groupBy("file_name")
@@ -79,7 +84,7 @@ def file_headers(records: DataFrame, tables: Sequence[Table] = SOURCES) -> DataF
             _table_name(tables).alias("table_name"),
             "header_no",
             csv.cells(F.col("text")).alias("header"),
-            F.coalesce(*expected).alias("expected"),
+            F.split(expected, ",").alias("expected"),
         )
     )
 
@@ -115,63 +120,51 @@ def validate_records(
     if strange := sorted(defaults.keys() - types.keys()):
         raise ValueError(f"Defaults were given for columns that no landed table has: {strange}")
 
-    values = {column: F.col(column) for column in types} | {
-        column: F.coalesce(column, F.lit(default).cast(types[column])) for column, default in defaults.items()
-    }
-    checked = _with_faults(_with_texts(records_for(records, tables), headers, list(types)), types)
+    checked = _with_faults(_with_cells(records_for(records, tables), headers, list(types)), types)
     return checked.select(
-        *named(values),
+        *types,
         "file_name",
         "record_no",
         "table_name",
         "reason",
         F.get("header", F.coalesce("first_unknown", "first_invalid")).alias("column_name"),
-        F.when(F.col("reason").isNotNull(), F.col("record_text")).alias("record_text"),
-    )
+        F.when(F.isnotnull("reason"), F.col("record_text")).alias("record_text"),
+    ).withColumns({column: F.coalesce(column, F.lit(value).cast(types[column])) for column, value in defaults.items()})
 
 
-def _with_texts(records: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add each column's `place_` in the record and its `text_`, which is null for an empty cell."""
-    layouts = headers.select(
+def _with_cells(records: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a record's `cells`, each column's `place_` among them (-1 if absent) and the `unknown_places`."""
+    layouts = headers.selectExpr(
         "file_name",
         "table_name",
         "header_no",
         "header",
-        F.array_compact(
-            F.transform("header", lambda name, place: F.when(~F.array_contains("expected", name), place))
-        ).alias("unknown_places"),
-        *((F.array_position("header", column) - 1).cast("int").alias(f"place_{column}") for column in columns),
+        "filter(sequence(0, size(header) - 1), place -> NOT array_contains(expected, header[place])) AS unknown_places",
+        *(f"int(array_position(header, '{column}')) - 1 AS place_{column}" for column in columns),
     )
     return (
         records.join(layouts, "file_name")
-        .where(F.col("record_no") > F.col("header_no"))
+        .where("record_no > header_no")
         .withColumn("cells", csv.cells(F.col("record_text")))
-        .withColumns(
-            {f"text_{column}": F.nullif(F.get("cells", f"place_{column}"), F.lit("")) for column in columns}
-        )
     )
 
 
-def _with_faults(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add the typed columns, the places of the first unknown and invalid values, and the `reason`."""
-    invalid_places = (
-        F.when(F.col(f"text_{column}").isNotNull() & F.col(column).isNull(), F.col(f"place_{column}"))
+def _with_faults(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add the typed columns, the places of the first unknown and the first invalid value, and the `reason`."""
+    cell = {column: f"get(cells, place_{column})" for column in types}
+    invalid_places = ", ".join(
+        f"CASE WHEN {column} IS NULL AND {cell[column]} <> '' THEN place_{column} END"
         for column, kind in types.items()
         if kind != "string"
     )
-    unknown_places = F.filter("unknown_places", lambda place: F.get("cells", place) != "")
     reason = (
-        F.when(F.col("first_unknown").isNotNull(), "unknown_column")
-        .when(F.col("first_invalid").isNotNull(), "invalid_value")
-        .when(F.coalesce(*(f"text_{column}" for column in types)).isNull(), "no_value")
+        F.when(F.isnotnull("first_unknown"), "unknown_column")
+        .when(F.isnotnull("first_invalid"), "invalid_value")
+        .when(F.expr(" AND ".join(f"{column} IS NULL" for column in types)), "no_value")
     )
     return (
-        texts.withColumns({column: csv.typed(F.col(f"text_{column}"), kind) for column, kind in types.items()})
-        .withColumns(
-            {
-                "first_unknown": F.array_min(unknown_places),
-                "first_invalid": F.array_min(F.array(*invalid_places)),
-            }
-        )
+        rows.withColumns({column: csv.typed(cell[column], kind) for column, kind in types.items()})
+        .withColumn("first_unknown", F.expr("array_min(filter(unknown_places, place -> get(cells, place) <> ''))"))
+        .withColumn("first_invalid", F.expr(f"least(NULL, {invalid_places})"))
         .withColumn("reason", reason)
     )

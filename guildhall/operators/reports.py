@@ -107,16 +107,11 @@ def legacy_report(
             "copies": F.col("count_order"),
         }
     )
-    undated = undated_orders(orders).groupBy("craftsman_id").agg(F.count("*").alias("copies"))
+    undated = orders.where(F.isnull("order_created_date")).groupBy("craftsman_id").agg(F.count("*").alias("copies"))
     rows = union_all([months, undated]).join(craftsmen, "craftsman_id")
     return repeat_rows(rows.select(*CRAFTSMAN_REPORT.columns, "copies"), "copies")
 
 
-def undated_orders(orders: DataFrame) -> DataFrame:
-    """The orders that belong to no month, and so to no report row."""
-    return orders.where(F.col("order_created_date").isNull())
-
-
 def _sales_totals() -> dict[str, Column]:
     return {
         "count_order": F.count("*"),

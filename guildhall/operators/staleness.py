@@ -44,8 +44,14 @@ def stale_months(orders: DataFrame, changes: Mapping[Entity, DataFrame]) -> Data
 
 
 def orders_in(orders: DataFrame, months: DataFrame) -> DataFrame:
-    """All orders of the given craftsman months."""
-    return dated(orders, "craftsman_id").join(months, CRAFTSMAN_MONTH, "left_semi")
+    """All orders of the given craftsman months.
+
+    Months are matched by their last day. Joined on the report's own grouping keys, Spark would keep the
+    join's partitions for the aggregate that follows, and so would never split a hot craftsman's month.
+    """
+    wanted = months.select("craftsman_id", F.last_day("month").alias("month_end"))
+    orders = orders.withColumn("month_end", F.last_day("order_created_date"))
+    return orders.join(wanted, ["craftsman_id", "month_end"], "left_semi").drop("month_end")
 
 
 def key_figures(orders: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:

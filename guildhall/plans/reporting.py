@@ -121,7 +121,7 @@ def _store_report(tx: Transaction, rows: DataFrame, periods: list[str] | None) -
     run_together(
         tx.spark,
         lambda: tx.replace(CRAFTSMAN_REPORT, rows, periods),
-        lambda: tx.replace(UNDATED_ORDERS, reports.undated_orders(tx.read(F_ORDERS, [NO_PERIOD]))),
+        lambda: tx.replace(UNDATED_ORDERS, tx.read(F_ORDERS, [NO_PERIOD])),
     )
     for entity in ENTITIES:
         tx.clear(entity.pending)

@@ -84,9 +84,11 @@ def apply_order_log(warehouse: Warehouse, load_time: datetime) -> register.Load:
     """
     with warehouse.transaction() as tx:
         entries = tx.read(SITE3_ORDER_LOG)
+        states = latest_states(entries)
         if (cutoff := register.load_time(tx)) is not None:
             due = entries.where(F.col("received_at") > time_literal(cutoff)).select(ORDER.key).distinct()
-            entries = entries.join(tx.scratch.keep(due), ORDER.key, "left_semi")
+            # Spark applies few due ids while it scans the log, and many once the log has been reduced.
+            states = states.join(tx.scratch.keep(due), ORDER.key, "left_semi")
         with register.one_load(tx, load_time) as load:
-            upsert_some_orders(tx, tx.scratch.keep(latest_states(entries)))
+            upsert_some_orders(tx, tx.scratch.keep(states))
     return load

@@ -16,7 +16,8 @@ SETTINGS = {
     # execution, which splits the oversized partition between tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark records only average block sizes, which would hide the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
 

@@ -2,31 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.functions.dates import time_literal
-
-
-def _literals(types: Mapping[str, str], row: Sequence[object]) -> list[Column]:
-    return [
-        (time_literal(value) if isinstance(value, datetime) else F.lit(value)).cast(kind).alias(column)
-        for (column, kind), value in zip(types.items(), row, strict=True)
-    ]
-
 
 def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
-    nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in types.items())
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    """An empty frame that the optimizer knows to be empty, so it drops joins and unions with it."""
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in types.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
-def literal_rows(
-    spark: SparkSession, types: Mapping[str, str], rows: Sequence[Sequence[object]]
-) -> DataFrame:
-    if not rows:
-        return no_rows(spark, types)
-    structs = F.array(*(F.struct(*_literals(types, row)) for row in rows))
-    return spark.range(0, 1, numPartitions=1).select(F.inline(structs))
+def literal_rows(spark: SparkSession, types: Mapping[str, str], rows: Iterable[Sequence[object]]) -> DataFrame:
+    text = json.dumps([dict(zip(types, row, strict=True)) for row in rows], default=str)
+    fields = ", ".join(f"{column}: {kind}" for column, kind in types.items())
+    parsed = F.from_json(F.lit(text), f"array<struct<{fields}>>", {"mode": "FAILFAST"})
+    return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))

@@ -27,7 +27,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.functions.dates import period_or_none
+from guildhall.functions.dates import in_periods, period_or_none
 from guildhall.sources.files import Folder
 from guildhall.sources.literals import no_rows
 from guildhall.sources.scratch import Scratch
@@ -65,6 +65,12 @@ def partition_of(table: Table, row: Column | None = None) -> Column:
     return value if table.types[table.partition_by] == "string" else period_or_none(value.cast("date"))
 
 
+def _in_partitions(table: Table, partitions: Collection[str]) -> Column:
+    if table.partition_by is None or table.types[table.partition_by] == "string":
+        return partition_of(table).isin(sorted(partitions))
+    return in_periods(table.partition_by, partitions)
+
+
 def partitions_in(rows: DataFrame, partition: Column) -> list[str]:
     """The partitions that some rows fall in: one name per month, however many rows there are."""
     return sorted(name for (name,) in rows.select(partition).distinct().collect())
@@ -108,8 +114,8 @@ class Snapshot:
     def _read_adopted(self, table: Table, segment: Segment, partitions: Collection[str] | None) -> DataFrame:
         rows = self.read_segments(table, [segment])
         if partitions is not None:
-            return rows.where(partition_of(table).isin(sorted(set(partitions) - set(segment.superseded))))
-        return rows.where(~partition_of(table).isin(*segment.superseded)) if segment.superseded else rows
+            return rows.where(_in_partitions(table, set(partitions) - set(segment.superseded)))
+        return rows.where(~_in_partitions(table, segment.superseded)) if segment.superseded else rows
 
 
 class Transaction(Snapshot):
