@@ -5,14 +5,23 @@ from __future__ import annotations
 import logging
 from collections import Counter
 
-from guildhall.plans.register import close_load
+from guildhall.plans.register import OPEN_LOAD
 from guildhall.plans.reporting import AGES_AS_OF
+from guildhall.plans.syncing import ORDER_LOG_APPLIED
 from guildhall.sources.warehouse import Warehouse
-from guildhall.tables import BUYER_SKETCHES, CUSTOMER_REPORT, ENTITIES, UNDATED_ORDERS, WAREHOUSE_TABLES, Table
+from guildhall.tables import (
+    BUYER_SKETCHES,
+    CUSTOMER_REPORT,
+    ENTITIES,
+    LAST_REFRESH,
+    UNDATED_ORDERS,
+    WAREHOUSE_TABLES,
+    Table,
+)
 
 log = logging.getLogger(__name__)
 
-_BY_PRODUCTS = (CUSTOMER_REPORT, BUYER_SKETCHES, UNDATED_ORDERS, *(entity.pending for entity in ENTITIES))
+_BY_PRODUCTS = (CUSTOMER_REPORT, BUYER_SKETCHES, LAST_REFRESH, UNDATED_ORDERS, *(entity.pending for entity in ENTITIES))
 
 
 def erase_warehouse(warehouse: Warehouse) -> None:
@@ -23,8 +32,8 @@ def erase_warehouse(warehouse: Warehouse) -> None:
     with warehouse.transaction() as tx:
         for table in (*_BY_PRODUCTS, *WAREHOUSE_TABLES):
             tx.clear(table)
-        tx.marks.pop(AGES_AS_OF, None)
-        close_load(tx)
+        for mark in (AGES_AS_OF, OPEN_LOAD, ORDER_LOG_APPLIED):
+            tx.marks.pop(mark, None)
     log.info("Erased %s", ", ".join(table.name for table in WAREHOUSE_TABLES))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from guildhall.tables import (
     D_PRODUCTS,
     ENTITIES,
     F_ORDERS,
+    LAST_REFRESH,
     UNDATED_ORDERS,
     Entity,
 )
@@ -38,6 +40,13 @@ def read_report(warehouse: Warehouse, periods: list[str] | None = None) -> DataF
     return warehouse.read(CRAFTSMAN_REPORT, periods)
 
 
+def read_refreshed_rows(warehouse: Warehouse) -> DataFrame:
+    """Only the stored report rows that the latest refresh recomputed; none after a full rebuild."""
+    now = warehouse.snapshot()
+    refreshed = now.read(CRAFTSMAN_REPORT).join(now.read(LAST_REFRESH), list(CRAFTSMAN_REPORT.key), "left_semi")
+    return refreshed.select(*CRAFTSMAN_REPORT.columns)
+
+
 def report_as_of(snapshot: Snapshot) -> date | None:
     """The date at which the stored report takes ages; None if no report has been built."""
     mark = snapshot.marks.get(AGES_AS_OF)
@@ -53,6 +62,7 @@ def report_over(snapshot: Snapshot, orders: DataFrame, as_of: date) -> DataFrame
 def rebuild_report(tx: Transaction, as_of: date) -> None:
     """Replace the craftsman report with one built from the whole fact, and set undated orders aside."""
     _store_report(tx, report_over(tx, tx.read(F_ORDERS), as_of), periods=None)
+    tx.clear(LAST_REFRESH)
     tx.marks[AGES_AS_OF] = as_of.isoformat()
     log.info("Rebuilt the craftsman report with ages as of %s", as_of)
 
@@ -65,22 +75,19 @@ def refresh_report(tx: Transaction, as_of: date) -> None:
     if report_as_of(tx) != as_of:
         rebuild_report(tx, as_of)
     elif changes := {entity: tx.read(entity.pending) for entity in ENTITIES if tx.segments(entity.pending)}:
-        _recompute(tx, stale_months(tx.read(F_ORDERS), changes), as_of)
-
-
-def months_since_previous_load(snapshot: Snapshot) -> DataFrame:
-    """The craftsman months touched by rows stamped after the last load but one, or by pending changes."""
-    since = load_time(snapshot, loads_back=1)
-    changes = {entity: _written_after(snapshot, entity, since) for entity in ENTITIES}
-    return stale_months(snapshot.read(F_ORDERS), changes)
+        _recompute(tx, changes, as_of)
 
 
 def refresh_report_since_load(tx: Transaction, as_of: date) -> None:
-    """Like `refresh_report`, but also finds by their `load_dttm` rows that were loaded by other means."""
+    """Like `refresh_report`, for a warehouse that is also loaded by other means, which leave nothing pending.
+
+    Every row stamped after the register's last time but one counts as changed; without such a time, all do.
+    """
     if report_as_of(tx) != as_of:
         rebuild_report(tx, as_of)
     else:
-        _recompute(tx, months_since_previous_load(tx), as_of)
+        since = load_time(tx, loads_back=1)
+        _recompute(tx, {entity: _written_after(tx, entity, since) for entity in ENTITIES}, as_of)
 
 
 def backfill_report(tx: Transaction, first_period: str, last_period: str, as_of: date) -> None:
@@ -107,9 +114,10 @@ def _written_after(snapshot: Snapshot, entity: Entity, time: datetime | None) ->
     return union_all([rows, snapshot.read(entity.pending)])
 
 
-def _recompute(tx: Transaction, stale: DataFrame, as_of: date) -> None:
+def _recompute(tx: Transaction, changes: Mapping[Entity, DataFrame], as_of: date) -> None:
     """Rewrite the months that hold stale rows. A row or month left without orders is simply not rewritten."""
-    stale = tx.scratch.keep(stale.select(*CRAFTSMAN_REPORT.key, "month"))
+    tx.replace(LAST_REFRESH, stale_months(tx.read(F_ORDERS), changes))
+    stale = tx.read(LAST_REFRESH)
     periods = partitions_in(stale, F.col("report_period"))
     kept = tx.read(CRAFTSMAN_REPORT, periods).join(stale, list(CRAFTSMAN_REPORT.key), "left_anti")
     recomputed = report_over(tx, orders_in(tx.read(F_ORDERS, periods), stale), as_of)

@@ -21,6 +21,8 @@ from guildhall.tables import ENTITIES, F_ORDERS, ORDER, SITE3_ORDER_LOG, Entity,
 
 log = logging.getLogger(__name__)
 
+ORDER_LOG_APPLIED = "order_log_applied_until"
+
 
 def merge_changes(tx: Transaction, table: Table, changes: DataFrame) -> None:
     """Write changes, each a new version with its `previous` one, into a keyed table.
@@ -73,6 +75,7 @@ def sync_warehouse(warehouse: Warehouse, load_time: datetime, as_of: date) -> re
     with warehouse.transaction() as tx, register.one_load(tx, load_time) as load:
         run_together(tx.spark, *(partial(upsert_from_sites, tx, entity) for entity in ENTITIES))
         refresh_report(tx, as_of)
+        tx.marks[ORDER_LOG_APPLIED] = load_time.isoformat()
     return load
 
 
@@ -85,10 +88,17 @@ def apply_order_log(warehouse: Warehouse, load_time: datetime) -> register.Load:
     with warehouse.transaction() as tx:
         entries = tx.read(SITE3_ORDER_LOG)
         states = latest_states(entries)
-        if (cutoff := register.load_time(tx)) is not None:
+        if (cutoff := _order_log_cutoff(tx)) is not None:
             due = entries.where(F.col("received_at") > time_literal(cutoff)).select(ORDER.key).distinct()
             # Spark applies few due ids while it scans the log, and many once the log has been reduced.
             states = states.join(tx.scratch.keep(due), ORDER.key, "left_semi")
         with register.one_load(tx, load_time) as load:
             upsert_some_orders(tx, tx.scratch.keep(states))
+        tx.marks[ORDER_LOG_APPLIED] = load_time.isoformat()
     return load
+
+
+def _order_log_cutoff(tx: Transaction) -> datetime | None:
+    """The last registered load's time, unless the last load that read the log is known to be an earlier one."""
+    applied = tx.marks.get(ORDER_LOG_APPLIED)
+    return datetime.fromisoformat(applied) if applied else register.load_time(tx)

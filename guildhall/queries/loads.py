@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,14 +101,18 @@ def successive_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a load after its dimensions, start it again, and count each table's rows and keys.
+    """A recovery drill: stop a load halfway, start it again, and count each table's rows and keys.
 
-    The restart is given a later time and nothing but the warehouse's path. It finds the open load there.
+    The load is stopped with its dimensions committed and its new orders written but not committed. The
+    restart is given a later time and nothing but the warehouse's path, and finds the open load there.
     """
     stopped = working_copy(spark, data_dir)
     before = stopped.snapshot()
     loading.start_or_resume_load(stopped, LOAD_TIME)
     loading.load_dimensions(stopped)
+    with suppress(InterruptedError), stopped.transaction() as tx:
+        loading.insert_new_rows(tx, ORDER)
+        raise InterruptedError("Stopped by the recovery drill.")
 
     restarted = Warehouse(spark, stopped.root.path)
     loading.load_warehouse(restarted, NEXT_LOAD_TIME, AS_OF)

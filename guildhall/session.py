@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation takes longer than planning these jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Joins of orders with a dimension leave a best-selling product or a bulk buyer to adaptive
     # execution, which splits the oversized partition between tasks.
     "spark.sql.adaptive.enabled": "true",

@@ -181,12 +181,17 @@ class Transaction(Snapshot):
 
 
 class Warehouse:
-    """The tables under one root folder. One job writes to it at a time; any number may read."""
+    """The tables under one root folder.
+
+    Any number of processes may read them, but only one may write at a time. Jobs that share this object,
+    such as several streams in one session, take turns by themselves.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
         self._seen = 0
+        self._turn = threading.RLock()
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> Warehouse:
@@ -221,8 +226,8 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything written in the block at its end, or nothing if it fails."""
-        start = self.snapshot()
-        with Scratch(self.spark) as scratch:
+        with self._turn, Scratch(self.spark) as scratch:
+            start = self.snapshot()
             tx = Transaction(start, self.root, scratch)
             yield tx
             if (tx.tables, tx.marks) != (start.tables, start.marks):

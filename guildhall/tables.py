@@ -107,6 +107,8 @@ CRAFTSMAN_REPORT = Table(
     key=("craftsman_id", "report_period"),
     partition_by="report_period",
 )
+# The keys of the report rows that the latest refresh recomputed or removed.
+LAST_REFRESH = Table("last_refresh", {"craftsman_id": "bigint", "report_period": "string", "month": "date"})
 CUSTOMER_REPORT = Table(
     "customer_report",
     CUSTOMER_COLUMNS
@@ -236,6 +238,7 @@ BASE_TABLES = (*SOURCES, *(entity.table for entity in ENTITIES))
 DERIVED_TABLES = (
     LOAD_REGISTER,
     CRAFTSMAN_REPORT,
+    LAST_REFRESH,
     CUSTOMER_REPORT,
     BUYER_SKETCHES,
     REJECTED_RECORDS,
