@@ -129,12 +129,15 @@ def monthly_order_price(order_lines: DataFrame) -> DataFrame:
 
 def monthly_customer_age(orders: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """The buyers' mean age, weighted by their orders, and their number per craftsman and month."""
+    buyers = dated(orders, "craftsman_id").groupBy(*CRAFTSMAN_MONTH, "customer_id").count()
+    total_age_days = F.sum(F.col("age_days") * F.col("count"))
+    aged_orders = F.sum(F.when(F.isnotnull("age_days"), F.col("count")))
     return (
-        with_customer_age(dated(orders, "craftsman_id"), customers, as_of, "inner")
+        with_customer_age(buyers, customers, as_of, "inner")
         .groupBy(*CRAFTSMAN_MONTH)
         .agg(
-            (mean(F.sum("age_days"), F.count("age_days")) / DAYS_PER_YEAR).alias("avg_age_customer"),
-            F.count_distinct("customer_id").alias("customer_count"),
+            (mean(total_age_days, aged_orders) / DAYS_PER_YEAR).alias("avg_age_customer"),
+            F.count("*").alias("customer_count"),
         )
         .select("craftsman_id", report_period(), "avg_age_customer", "customer_count")
     )

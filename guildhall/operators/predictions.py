@@ -33,48 +33,52 @@ class CompletionModel:
     """
 
     base: float
-    effects: dict[str, DataFrame]
+    product_effects: DataFrame
+    craftsman_effects: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, scratch: Scratch) -> CompletionModel:
-        """Fit each effect in turn to what the earlier ones leave unexplained. Reads the examples once."""
+    def fit(cls, examples: DataFrame, products: DataFrame, scratch: Scratch) -> CompletionModel:
+        """Fit each effect in turn to what the earlier ones leave unexplained of `actual_days`.
+
+        The examples are read once, into sums per product and craftsman. A category's effect ends up
+        within that of each of its products, ordered before or not.
+        """
+        categories = products.select("product_id", common_category().alias("category"))
         cells = scratch.keep(
-            examples.groupBy(*PRIOR_ORDERS).agg(
-                F.count("*").alias("orders"), F.sum(F.log1p("actual_days")).alias("log_days")
-            )
+            examples.groupBy("product_id", "craftsman_id")
+            .agg(F.count("*").alias("orders"), F.sum(F.log1p("actual_days")).alias("log_days"))
+            .join(categories, "product_id", "left")
         )
-        model = cls(cells.agg(F.sum("log_days") / F.sum("orders")).first()[0] or 0.0, {})
+        base = cells.agg(F.sum("log_days") / F.sum("orders")).first()[0] or 0.0
+        cells, effects = cells.withColumn("score", F.lit(base)), {}
         for feature, prior in PRIOR_ORDERS.items():
             unexplained = F.sum(F.col("log_days") - F.col("orders") * F.col("score"))
-            effect = (
-                model._score(cells.where(F.col(feature).isNotNull()))
-                .groupBy(feature)
-                .agg((unexplained / (F.sum("orders") + prior)).alias("effect"))
-            )
-            model = cls(model.base, model.effects | {feature: scratch.keep(effect)})
-        return model
+            effect = (unexplained / (F.sum("orders") + prior)).alias("effect")
+            effects[feature] = scratch.keep(cells.where(F.isnotnull(feature)).groupBy(feature).agg(effect))
+            cells = _add_effect(cells, effects[feature], feature)
+
+        inherited = categories.join(effects["category"], "category").drop("category")
+        summed = inherited.unionByName(effects["product_id"]).groupBy("product_id").agg(F.sum("effect").alias("effect"))
+        return cls(base, scratch.keep(summed), effects["craftsman_id"])
 
     def predict(self, orders: DataFrame) -> DataFrame:
-        """Add `predicted_days`. A category, craftsman or product not seen in training has no effect."""
-        days = F.greatest(F.expm1("score"), F.lit(0.0))
-        return self._score(orders).withColumn("predicted_days", days).drop("score")
+        """Add `predicted_days`. An unknown or missing product or craftsman has no effect."""
+        scored = _add_effect(orders.withColumn("score", F.lit(self.base)), self.product_effects, "product_id")
+        scored = _add_effect(scored, self.craftsman_effects, "craftsman_id")
+        return scored.withColumn("predicted_days", F.greatest(F.expm1("score"), F.lit(0.0))).drop("score")
+
 
-    def _score(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("score", F.lit(self.base))
-        for feature, effect in self.effects.items():
-            score = F.col("score") + F.coalesce("effect", F.lit(0.0))
-            rows = rows.join(effect, feature, "left").withColumn("score", score).drop("effect")
-        return rows
+def _add_effect(rows: DataFrame, effects: DataFrame, feature: str) -> DataFrame:
+    score = F.col("score") + F.zeroifnull("effect")
+    return rows.join(effects, feature, "left").withColumn("score", score).drop("effect")
 
 
 def predict_completion_days(orders: DataFrame, products: DataFrame, split: date, scratch: Scratch) -> DataFrame:
     """Learn from the orders completed before `split` and estimate the days for those created since."""
-    categories = products.select("product_id", common_category().alias("category"))
-    labelled = orders.join(categories, "product_id", "left").withColumn(
-        "actual_days", F.when(completion_days() >= 0, completion_days())
-    )
-    examples = labelled.where(F.isnotnull("actual_days") & (F.col("order_completion_date") < split))
-    predicted = CompletionModel.fit(examples, scratch).predict(labelled.where(F.col("order_created_date") >= split))
+    orders = orders.withColumn("actual_days", F.when(completion_days() >= 0, completion_days()))
+    examples = orders.where(F.isnotnull("actual_days") & (F.col("order_completion_date") < split))
+    model = CompletionModel.fit(examples, products, scratch)
+    predicted = model.predict(orders.where(F.col("order_created_date") >= split))
     return predicted.select("order_id", "predicted_days", "actual_days")
 
 

@@ -49,14 +49,12 @@ def start_stream(
     After a stop, Spark resumes from its checkpoint and may hand over the last batch again. If that one
     was committed it is skipped; if it was not, none of it is visible and it is simply applied anew.
     """
-    mark = f"stream_{name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        # Batch numbers belong to a checkpoint, and so does the stream's id: a new one starts both anew.
+        mark = f"stream {name} {warehouse.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         with warehouse.transaction() as tx:
-            applied = tx.marks.get(mark, -1)
-            if batch_id < applied:
-                raise RuntimeError(f"The checkpoint of stream {name} is behind the warehouse; was it replaced?")
-            if batch_id > applied:
+            if batch_id > tx.marks.get(mark, -1):
                 apply(tx, batch)
                 tx.marks[mark] = batch_id
 
