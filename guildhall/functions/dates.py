@@ -32,6 +32,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def seconds_between(start: str, end: str) -> Column:
+    """Signed whole seconds from one time without a zone to another."""
+    return (F.col(end) - F.col(start)).cast("bigint")
+
+
 def periods_between(first: str, last: str) -> list[str]:
     """The names of the months from `first` to `last` inclusive, both given as yyyy-MM."""
     months = range(_month_number(first), _month_number(last) + 1)

@@ -6,11 +6,13 @@ sides of every join here have unique keys, so none of them can be skewed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.operators.conform import greatest_versions
-from guildhall.operators.frames import names_where
+from guildhall.operators.frames import names_where, union_all
 from guildhall.tables import ORDER, Entity
 
 
@@ -19,26 +21,41 @@ def new_rows(source: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
     return greatest_versions(source, entity).join(stored.select(entity.key), entity.key, "left_anti")
 
 
+def in_id_range(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows between the lowest and the highest of some ids.
+
+    Ids grow with time, so for a batch of recent ones Parquet's statistics rule out the old files unread.
+    """
+    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Look ids up in a table. It is not shuffled as long as Spark finds the ids small enough to broadcast."""
+    return in_id_range(rows, ids, key).join(ids, key, "left_semi")
+
+
 def with_previous(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Add `previous`: a struct with the same columns of the stored row, null if the id is new."""
-    return incoming.join(stored.select(key, F.struct(*incoming.columns).alias("previous")), key, "left")
+    """Add `previous`: the stored row as a struct, null if the id is new."""
+    return incoming.join(stored.select(key, F.struct(*stored.columns).alias("previous")), key, "left")
 
 
-def _differs(attribute: str) -> Column:
-    return ~F.col(attribute).eqNullSafe(F.col(f"previous.{attribute}"))
+def is_new_or_differs(attributes: Sequence[str]) -> Column:
+    """Whether a row has no `previous` version, or one with another value in any of these attributes."""
+    return F.isnull("previous") | ~F.struct(*attributes).eqNullSafe(_previous(attributes))
 
 
 def changed_rows(incoming: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
     """The incoming rows that are new or differ from the stored row, each with its `previous` version."""
     paired = with_previous(incoming.select(*entity.columns), stored, entity.key)
-    return paired.where(~F.struct(*entity.columns).eqNullSafe(F.col("previous")))
+    return paired.where(is_new_or_differs(entity.attributes))
 
 
 def newer_states(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming order states that beat the stored state, each with its `previous` one."""
     ranking = ["changed_at", *ORDER.attributes]
-    newer = F.struct(*ranking) > F.struct(*(f"previous.{column}" for column in ranking))
-    return with_previous(incoming, stored, ORDER.key).where(F.col("previous").isNull() | newer)
+    newer = F.struct(*ranking) > _previous(ranking)
+    return with_previous(incoming, stored, ORDER.key).where(F.isnull("previous") | newer)
 
 
 def classify_changes(incoming: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
@@ -47,7 +64,7 @@ def classify_changes(incoming: DataFrame, stored: DataFrame, entity: Entity) ->
     differing = names_where({attribute: _differs(attribute) for attribute in entity.attributes})
     change_type = F.when(is_new, "new").when(F.col("changed_columns") == "", "same").otherwise("changed")
     return (
-        with_previous(incoming.select(*entity.columns), stored, entity.key)
+        with_previous(incoming.select(*entity.columns), stored.select(*entity.columns), entity.key)
         .withColumn("changed_columns", F.when(is_new, "").otherwise(differing))
         .select(entity.key, change_type.alias("change_type"), "changed_columns")
     )
@@ -64,7 +81,7 @@ def attribute_changes(incoming: DataFrame, stored: DataFrame, entity: Entity) ->
         for attribute in entity.attributes
     )
     return (
-        changed_rows(incoming, stored, entity)
+        changed_rows(incoming, stored.select(*entity.columns), entity)
         .where(F.col("previous").isNotNull())
         .select(
             F.lit(entity.name).alias("entity"),
@@ -73,3 +90,21 @@ def attribute_changes(incoming: DataFrame, stored: DataFrame, entity: Entity) ->
         )
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
+
+
+def versions(current: DataFrame, history: DataFrame) -> DataFrame:
+    """Every version that an id has had, from the load that wrote it until the one that replaced it.
+
+    `history` is the entity's table of that name. The current version has no `valid_to`. Each change names
+    the version that it replaced, so nothing has to be joined or sorted.
+    """
+    replaced = history.where(F.isnotnull("previous")).select("previous.*", F.col("load_dttm").alias("valid_to"))
+    return union_all([current, replaced]).withColumnRenamed("load_dttm", "valid_from")
+
+
+def _previous(columns: Sequence[str]) -> Column:
+    return F.struct(*(f"previous.{column}" for column in columns))
+
+
+def _differs(attribute: str) -> Column:
+    return ~F.col(attribute).eqNullSafe(F.col(f"previous.{attribute}"))

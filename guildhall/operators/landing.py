@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions import csv
-from guildhall.operators.frames import named
 from guildhall.sources.literals import literal_rows
 from guildhall.tables import SOURCES, Table
 
@@ -96,9 +95,7 @@ def check_headers(headers: DataFrame) -> DataFrame:
         "table_name",
         F.array_join(F.array_except("expected", "header"), ",").alias("missing_columns"),
         F.array_join(F.array_except("header", "expected"), ",").alias("unknown_columns"),
-        (F.array_intersect("header", "expected") != F.array_intersect("expected", "header")).alias(
-            "reordered"
-        ),
+        (F.array_intersect("header", "expected") != F.array_intersect("expected", "header")).alias("reordered"),
     )
 
 
@@ -127,20 +124,20 @@ def validate_records(
         "record_no",
         "table_name",
         "reason",
-        F.get("header", F.coalesce("first_unknown", "first_invalid")).alias("column_name"),
+        F.coalesce("first_unknown.name", "first_invalid.name").alias("column_name"),
         F.when(F.isnotnull("reason"), F.col("record_text")).alias("record_text"),
     ).withColumns({column: F.coalesce(column, F.lit(value).cast(types[column])) for column, value in defaults.items()})
 
 
 def _with_cells(records: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add a record's `cells`, each column's `place_` among them (-1 if absent) and the `unknown_places`."""
-    layouts = headers.selectExpr(
+    """Add a record's `cells`, each column's `place_` among them (-1 if absent) and the `unknown` columns."""
+    named_places = F.transform("header", lambda name, place: F.struct(place.alias("place"), name.alias("name")))
+    layouts = headers.select(
         "file_name",
         "table_name",
         "header_no",
-        "header",
-        "filter(sequence(0, size(header) - 1), place -> NOT array_contains(expected, header[place])) AS unknown_places",
-        *(f"int(array_position(header, '{column}')) - 1 AS place_{column}" for column in columns),
+        F.filter(named_places, lambda column: ~F.array_contains("expected", column["name"])).alias("unknown"),
+        *(F.expr(f"int(array_position(header, '{column}')) - 1").alias(f"place_{column}") for column in columns),
     )
     return (
         records.join(layouts, "file_name")
@@ -150,21 +147,24 @@ def _with_cells(records: DataFrame, headers: DataFrame, columns: Sequence[str])
 
 
 def _with_faults(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add the typed columns, the places of the first unknown and the first invalid value, and the `reason`."""
+    """Add the typed columns, the first unknown and the first invalid column that holds a value, and the `reason`."""
     cell = {column: f"get(cells, place_{column})" for column in types}
-    invalid_places = ", ".join(
-        f"CASE WHEN {column} IS NULL AND {cell[column]} <> '' THEN place_{column} END"
+    invalid = (
+        F.when(
+            F.expr(f"{column} IS NULL AND {cell[column]} <> ''"),
+            F.expr(f"struct(place_{column} AS place, '{column}' AS name)"),
+        )
         for column, kind in types.items()
         if kind != "string"
     )
+    faults = {
+        "first_unknown": F.expr("get(filter(unknown, column -> get(cells, column.place) <> ''), 0)"),
+        "first_invalid": F.least(F.lit(None), *invalid),
+    }
     reason = (
         F.when(F.isnotnull("first_unknown"), "unknown_column")
         .when(F.isnotnull("first_invalid"), "invalid_value")
         .when(F.expr(" AND ".join(f"{column} IS NULL" for column in types)), "no_value")
     )
-    return (
-        rows.withColumns({column: csv.typed(cell[column], kind) for column, kind in types.items()})
-        .withColumn("first_unknown", F.expr("array_min(filter(unknown_places, place -> get(cells, place) <> ''))"))
-        .withColumn("first_invalid", F.expr(f"least(NULL, {invalid_places})"))
-        .withColumn("reason", reason)
-    )
+    typed = rows.withColumns({column: csv.typed(cell[column], kind) for column, kind in types.items()})
+    return typed.withColumns(faults).withColumn("reason", reason)

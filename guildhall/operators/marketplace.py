@@ -1,6 +1,7 @@
-"""Views of the marketplace as a whole: categories, rankings, month series and the backlog.
+"""Views of the marketplace as a whole: categories, rankings, month series, cohorts and the backlog.
 
-Every window here runs over rows that are already one per month, so the calendar bounds its size.
+Every window here runs over rows that are already one per month, or per month and category, so the number
+of orders has no bearing on its size.
 """
 
 from __future__ import annotations
@@ -8,32 +9,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from guildhall.functions.dates import month_of
+from guildhall.functions.dates import month_of, period_of
 from guildhall.functions.orders import MONEY, has_status, money_or_zero
 from guildhall.operators.measures import CRAFTSMAN_MONTH, dated, mean, report_period, with_product
 
+# The levels of the sales totals with the columns that each keeps, in the order of a cube's grouping ids.
+TOTAL_LEVELS = {
+    "month_category": ["month", "product_type"],
+    "month": ["month"],
+    "category": ["product_type"],
+    "all": [],
+}
+
 
 def category_sales_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders, sales and exact numbers of craftsmen and buyers by month and category, with all subtotals."""
-    levels = F.array(*map(F.lit, ("month_category", "month", "category", "all")))
-    return (
+    """Orders, sales and exact numbers of craftsmen and buyers by month and category, with all subtotals.
+
+    Two distinct counts in a cube would make twelve copies of every order. Here an order gives one row for its
+    craftsman and one for its buyer. A person is counted in the first of their months and categories that
+    falls in a total, so that the totals are plain sums and the cube is taken of a small table.
+    """
+    cell = TOTAL_LEVELS["month_category"]
+    both_sides = "stack(2, 'craftsman', craftsman_id, 1, product_price, 'customer', customer_id, 0, NULL)"
+    firsts = {
+        f"first_in_{level}": F.row_number().over(Window.partitionBy("side", "person", *kept).orderBy(*cell)) == 1
+        for level, kept in TOTAL_LEVELS.items()
+    }
+    cells = (
         with_product(dated(orders), products, "inner")
-        .cube("month", "product_type")
+        .select(*cell, F.expr(both_sides).alias("side", "person", "orders", "sales"))
+        .groupBy("side", "person", *cell)
+        .agg(F.sum("orders").alias("orders"), F.sum("sales").alias("sales"))
+        .repartition("side", "person")
+        .withColumns(firsts)
+        .groupBy("side", *cell)
         .agg(
-            F.get(levels, F.grouping_id().cast("int")).alias("total_level"),
-            F.count("*").alias("count_order"),
-            F.count_distinct("craftsman_id").alias("craftsman_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            F.sum("product_price").alias("sales"),
+            F.sum("orders").alias("orders"),
+            F.sum("sales").alias("sales"),
+            *(F.count(F.when(F.col(first), F.col("person"))).alias(first) for first in firsts),
+        )
+    )
+
+    def of_this_level(choices: list[Column]) -> Column:
+        return F.get(F.array(*choices), F.grouping_id().cast("int"))
+
+    def people(side: str) -> Column:
+        return of_this_level([F.sum(F.when(F.col("side") == side, F.col(first))) for first in firsts])
+
+    return (
+        cells.cube(*cell)
+        .agg(
+            of_this_level([F.lit(level) for level in TOTAL_LEVELS]).alias("total_level"),
+            F.sum("orders").alias("count_order"),
+            people("craftsman").alias("craftsman_count"),
+            people("customer").alias("customer_count"),
+            F.sum("sales").cast(MONEY).alias("sales"),
         )
         .select(
-            "total_level",
-            report_period(),
-            "product_type",
-            "count_order",
-            "craftsman_count",
-            "customer_count",
-            "sales",
+            "total_level", report_period(), "product_type", "count_order", "craftsman_count", "customer_count", "sales"
         )
     )
 
@@ -101,6 +134,31 @@ def month_calendar(orders: DataFrame, craftsmen: DataFrame, products: DataFrame)
     )
 
 
+def customer_cohorts(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Buyers grouped by the month of their first order: how many ordered in each month since, and how much.
+
+    `retention` is the share of the cohort that ordered in the month. A month in which none did has no row.
+    """
+    cohort_size = F.first("customer_count").over(Window.partitionBy("cohort").orderBy("month"))
+    return (
+        with_product(dated(orders, "customer_id"), products)
+        .groupBy("customer_id", "month")
+        .agg(F.count("*").alias("orders"), F.sum("product_price").alias("sales"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("customer_count"), F.sum("orders").alias("count_order"), F.sum("sales").alias("sales"))
+        .select(
+            period_of("cohort").alias("cohort_period"),
+            report_period(),
+            F.months_between("month", "cohort").cast("int").alias("months_since_first"),
+            "customer_count",
+            (F.col("customer_count") / cohort_size).alias("retention"),
+            "count_order",
+            money_or_zero(F.col("sales")).alias("sales"),
+        )
+    )
+
+
 def open_order_backlog(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The number, worth and mean age of the orders that were unfinished at each month's end.
 

@@ -1,7 +1,8 @@
 """The monthly reports per craftsman and per customer.
 
-Orders meet each dimension once. They are then reduced to one row of sums and counts per person, month
-and category, and all measures but the median follow from those rows. Names and addresses are attached
+Orders are read once and meet each dimension once. Every task then reduces its orders to sums and counts
+per person, month, category and completion time, and all measures follow from those. However many orders
+a month has, categories times durations bound what one task gets of it. Names and addresses are attached
 last, when there is one row per month left, so they never pass through a shuffle of orders.
 """
 
@@ -32,7 +33,7 @@ from guildhall.operators.measures import (
     with_customer_age,
     with_product,
 )
-from guildhall.operators.statistics import commonest, median_and_mean
+from guildhall.operators.statistics import commonest, middle_value
 from guildhall.tables import CRAFTSMAN_REPORT, CUSTOMER_REPORT
 
 
@@ -44,12 +45,10 @@ def craftsman_report(
     An order of an unknown product counts as an order but has no price or category, and an order of an
     unknown customer has no age.
     """
-    orders = dated(orders, "craftsman_id")
     statuses = {name: F.count_if(condition) for name, condition in counted_statuses().items()}
-    lines = with_product(with_customer_age(orders, customers, as_of), products)
+    lines = _craftsman_lines(orders, customers, products, as_of)
     return (
-        _totals_and_top_category(lines, CRAFTSMAN_MONTH, _sales_totals() | _age_totals() | statuses)
-        .join(_median_completion(orders, CRAFTSMAN_MONTH), CRAFTSMAN_MONTH, "left")
+        _summarise(lines, CRAFTSMAN_MONTH, _sales_totals() | _age_totals() | statuses)
         .withColumns(_craftsman_figures())
         .join(craftsmen, "craftsman_id")
         .withColumn("report_period", report_period())
@@ -58,20 +57,21 @@ def craftsman_report(
 
 
 def customer_report(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per known customer and month with dated orders: the buyer's side of the craftsman report."""
+    """One row per known customer and month with dated orders: the buyer's side of the craftsman report.
+
+    A bulk buyer may order from any number of craftsmen, so the favourite is found in an aggregate of its own.
+    """
     keys = ["customer_id", "month"]
-    orders = dated(orders, "customer_id")
     totals = _sales_totals() | {"count_order_done": F.count_if(has_status("done"))}
     favourites = (
-        orders.where(F.col("craftsman_id").isNotNull())
+        dated(orders, "customer_id", "craftsman_id")
         .groupBy(*keys, "craftsman_id")
         .count()
         .groupBy(*keys)
         .agg(commonest("craftsman_id", "count").alias("top_craftsman_id"))
     )
     return (
-        _totals_and_top_category(with_product(orders, products), keys, totals)
-        .join(_median_completion(orders, keys), keys, "left")
+        _summarise(with_product(_timed(orders, "customer_id"), products), keys, totals)
         .join(favourites, keys, "left")
         .withColumns(_sales_figures() | {"customer_money": F.col("sales").cast("double")})
         .join(customers, "customer_id")
@@ -89,27 +89,68 @@ def legacy_report(
     'not done' means the literal status, and the 'median' is a mean. An undated order gives a row without
     measures. The copies are made last, from a count, not by joining back to the orders.
     """
+    return repeat_rows(distinct_legacy_rows(orders, craftsmen, customers, products, as_of), "copies")
+
+
+def distinct_legacy_rows(
+    orders: DataFrame, craftsmen: DataFrame, customers: DataFrame, products: DataFrame, as_of: date
+) -> DataFrame:
+    """Each row of the `legacy_report` once, with the number of its `copies`."""
     statuses = {f"count_order_{status}": F.count_if(has_status(status)) for status in STATUSES}
-    durations = {"days": F.sum(completion_days()), "timed_orders": F.count(completion_days())}
+    durations = {"total_days": F.sum("days"), "timed_orders": F.count("days")}
     totals = _sales_totals() | _age_totals() | statuses | durations
-    lines = with_product(with_customer_age(dated(orders, "craftsman_id"), customers, as_of), products)
     whole_month = Window.partitionBy(*CRAFTSMAN_MONTH)
-    categories = _per_category(lines, CRAFTSMAN_MONTH, totals).withColumns(
-        {name: F.sum(name).over(whole_month) for name in totals}
+    categories = (
+        _craftsman_lines(orders, customers, products, as_of)
+        .groupBy(*CRAFTSMAN_MONTH, "product_type")
+        .agg(_category_count(), *named(totals))
+        .withColumns({name: F.sum(name).over(whole_month) for name in totals})
     )
     months = keep_most_ordered(categories, CRAFTSMAN_MONTH).withColumns(
         _craftsman_figures()
         | {name: F.least(name, F.lit(1)) for name in statuses}
         | {
-            "median_time_order_completed": mean(F.col("days"), F.col("timed_orders")),
+            "median_time_order_completed": mean(F.col("total_days"), F.col("timed_orders")),
             "top_product_category": F.col("product_type"),
             "report_period": report_period(),
             "copies": F.col("count_order"),
         }
     )
     undated = orders.where(F.isnull("order_created_date")).groupBy("craftsman_id").agg(F.count("*").alias("copies"))
-    rows = union_all([months, undated]).join(craftsmen, "craftsman_id")
-    return repeat_rows(rows.select(*CRAFTSMAN_REPORT.columns, "copies"), "copies")
+    return union_all([months, undated]).join(craftsmen, "craftsman_id").select(*CRAFTSMAN_REPORT.columns, "copies")
+
+
+def _timed(orders: DataFrame, person: str) -> DataFrame:
+    """The dated orders that name a `person`, with the `days` that they took."""
+    return dated(orders, person).withColumn("days", completion_days())
+
+
+def _craftsman_lines(orders: DataFrame, customers: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
+    return with_product(with_customer_age(_timed(orders, "craftsman_id"), customers, as_of), products)
+
+
+def _summarise(lines: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Per group: the `totals`, the most ordered category and the median completion time.
+
+    The first window shuffles by `keys`, and what follows it needs no shuffle of its own.
+    """
+    return (
+        lines.groupBy(*keys, "product_type", "days")
+        .agg(_category_count(), *named(totals))
+        .withColumn("middle", middle_value(keys, "days", "count_order"))
+        .withColumn("category_count", F.sum("category_count").over(Window.partitionBy(*keys, "product_type")))
+        .groupBy(*keys)
+        .agg(
+            commonest("product_type", "category_count").alias("top_product_category"),
+            F.avg("middle").alias("median_time_order_completed"),
+            *(F.sum(name).alias(name) for name in totals),
+        )
+    )
+
+
+def _category_count() -> Column:
+    """Unknown products share the row of the null type, but add nothing to its count."""
+    return F.count("product_known").alias("category_count")
 
 
 def _sales_totals() -> dict[str, Column]:
@@ -136,27 +177,3 @@ def _craftsman_figures() -> dict[str, Column]:
         "craftsman_money": (F.col("sales") * F.lit(CRAFTSMAN_SHARE)).cast("double"),
         "avg_age_customer": mean(F.col("total_age_days"), F.col("aged_orders")) / DAYS_PER_YEAR,
     }
-
-
-def _per_category(lines: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
-    """Unknown products share the row of the null type, but add nothing to its `category_count`."""
-    category_count = F.count("product_known").alias("category_count")
-    return lines.groupBy(*keys, "product_type").agg(category_count, *named(totals))
-
-
-def _totals_and_top_category(
-    lines: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]
-) -> DataFrame:
-    return (
-        _per_category(lines, keys, totals)
-        .groupBy(*keys)
-        .agg(
-            commonest("product_type", "category_count").alias("top_product_category"),
-            *(F.sum(name).alias(name) for name in totals),
-        )
-    )
-
-
-def _median_completion(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
-    medians = median_and_mean(orders, keys, completion_days())
-    return medians.select(*keys, F.col("median").alias("median_time_order_completed"))

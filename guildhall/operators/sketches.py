@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import period_of
@@ -63,7 +63,8 @@ def bestsellers(orders: DataFrame, products: DataFrame, one_in: int = 500) -> Da
     """The products that take at least one in `one_in` of all orders.
 
     A frequent-items summary names at most 2 * `one_in` candidates and cannot miss such a product. A
-    second scan counts only those, so neither scan shuffles a row per product.
+    second scan counts those one by one and all others together, so neither scan shuffles a row per
+    product. The result has at most `one_in` rows, which is why it may be broadcast.
     """
     ordered = orders.select("product_id").where(F.col("product_id").isNotNull())
     candidates = ordered.stat.freqItems(["product_id"], support=1 / (2 * one_in)).first()[0]
@@ -71,7 +72,8 @@ def bestsellers(orders: DataFrame, products: DataFrame, one_in: int = 500) -> Da
     frequent = (
         ordered.groupBy(candidate.alias("product_id"))
         .agg(F.count("*").alias("approx_orders"))
-        .where(F.col("product_id").isNotNull() & (F.col("approx_orders") * one_in >= ordered.count()))
+        .withColumn("all_orders", F.sum("approx_orders").over(Window.partitionBy()))
+        .where(F.isnotnull("product_id") & (F.col("approx_orders") * one_in >= F.col("all_orders")))
     )
     described = products.join(F.broadcast(frequent), "product_id", "left_semi")
     return frequent.join(F.broadcast(described), "product_id", "left").select(

@@ -11,10 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.orders import has_status
+from guildhall.operators.changes import is_new_or_differs
 from guildhall.operators.frames import union_all
 from guildhall.operators.measures import CRAFTSMAN_MONTH, dated, report_period, with_product
 from guildhall.tables import CRAFTSMAN, CUSTOMER, ORDER, PRODUCT, Entity
 
+# The attributes of each entity that the craftsman report shows or computes with.
+REPORTED_ATTRIBUTES = {
+    CRAFTSMAN: CRAFTSMAN.attributes,
+    CUSTOMER: ["customer_birthday"],
+    PRODUCT: ["product_type", "product_price"],
+    ORDER: ORDER.attributes,
+}
+
+
+def reported_changes(changes: DataFrame, entity: Entity) -> DataFrame:
+    """The changes that can alter the report. A bulk buyer's new address, say, leaves all their months as they are."""
+    return changes.where(is_new_or_differs(REPORTED_ATTRIBUTES[entity]))
+
 
 def after_changes(stored: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
     """The entity's rows as they would be with the changes applied."""

@@ -1,4 +1,8 @@
-"""The exact median and the commonest value of a group, computed from counts so that no group is gathered."""
+"""The exact median and the commonest value of a group, computed from counts so that no group is gathered.
+
+Rows are first counted per value, which Spark does before the shuffle. Only that histogram is sorted, so a
+group of a billion orders costs as much as it has distinct values.
+"""
 
 from __future__ import annotations
 
@@ -8,24 +12,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def median_and_mean(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Per group: `count`, interpolated `median` and `mean` of the non-null whole numbers in `value`.
+def middle_value(keys: Sequence[str], value: str, count: str) -> Column:
+    """Over rows that each stand for `count` values: the value of those that hold the group's middle, else null.
 
-    Rows are first counted per value, which Spark does before the shuffle. Only that histogram is sorted,
-    so a group of a billion orders costs as much as it has distinct durations.
+    One or two rows of a group do, and the mean of their values is the interpolated median. Several rows
+    may have the same value. Null values are skipped.
     """
-    histogram = (
+    weight = F.when(F.isnotnull(value), F.col(count))
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    through = F.sum(weight).over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum(weight).over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return F.when((2 * through >= total) & (2 * (through - weight) <= total), F.col(value))
+
+
+def median_and_mean(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Per group: `count`, interpolated `median` and `mean` of the non-null whole numbers in `value`."""
+    return (
         rows.select(*keys, value.cast("bigint").alias("value"))
-        .where(F.col("value").isNotNull())
+        .where(F.isnotnull("value"))
         .groupBy(*keys, "value")
         .count()
-    )
-    ascending = Window.partitionBy(*keys).orderBy("value")
-    through = F.sum("count").over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("count").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    touches_middle = (2 * through >= total) & (2 * (through - F.col("count")) <= total)
-    return (
-        histogram.withColumn("middle", F.when(touches_middle, F.col("value")))
+        .withColumn("middle", middle_value(keys, "value", "count"))
         .groupBy(*keys)
         .agg(
             F.sum("count").alias("count"),
@@ -36,5 +43,5 @@ def median_and_mean(rows: DataFrame, keys: Sequence[str], value: Column) -> Data
 
 
 def commonest(value: str, count: str) -> Column:
-    """Aggregate over one row per value: the value with the highest count. Ties: the smallest, null last."""
+    """Aggregate: the value whose rows carry the highest count. Ties go to the smallest, with null last."""
     return F.min_by(value, F.struct(-F.col(count), F.col(value).isNull(), F.col(value)))

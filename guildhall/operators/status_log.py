@@ -1,63 +1,97 @@
-"""Reading site 3's order log as history: the periods an order spent in a status, and daily changes."""
+"""Reading site 3's order log as history: periods in a status, moves between statuses, and daily changes."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from guildhall.functions.dates import month_of, seconds_between
+from guildhall.functions.orders import PROGRESS_STATUSES, STATUSES, common_status, has_status
+from guildhall.operators.measures import report_period
+from guildhall.operators.statistics import median_and_mean
+
 CHANGE = ["order_id", "order_status", "changed_at"]
 LATE_AFTER = "INTERVAL 24 HOURS"
 
+# An order has a handful of entries. One with more than this many, and more than its share of the log, is a runaway.
+LONGEST_ORDINARY_LOG = 1_000
+MOST_RUNAWAYS = 100_000
+
+# The stage of an order that ends with each status after the first.
+STAGES = {"in_progress": "waiting", "delivery": "making", "done": "shipping"}
+
 
 def _with_status(log: DataFrame) -> DataFrame:
     return log.where(F.isnotnull("order_id") & F.isnotnull("order_status") & F.isnotnull("changed_at"))
 
 
-def status_periods(log: DataFrame) -> DataFrame:
+def status_periods(log: DataFrame, longest_ordinary_log: int = LONGEST_ORDINARY_LOG) -> DataFrame:
     """One row per order and unbroken stay in a status, numbered from 1; the last has no `valid_to`.
 
-    Of several rows at one `changed_at` the greatest status counts. An order's log is never sorted as a
-    whole: each day of it is worked out on its own, and one summary row per day joins the days up. A
-    runaway order with a third of the log is thus spread over as many tasks as it has days.
+    Of several rows at one `changed_at` the greatest status counts. An ordinary order's log is sorted in one
+    task, and that of a runaway in many. No more than `MOST_RUNAWAYS` orders can each exceed that share of
+    the log, so their ids may be broadcast.
     """
-    order_day = ["order_id", "day"]
-    in_day = Window.partitionBy(*order_day).orderBy("changed_at")
-    moves = (
-        _with_status(log)
-        .groupBy("order_id", "changed_at")
+    entries = _with_status(log).select(*CHANGE)
+    longest = max(longest_ordinary_log, log.count() // MOST_RUNAWAYS)
+    runaways = F.broadcast(entries.groupBy("order_id").count().where(F.col("count") > longest).select("order_id"))
+    ordinary = _periods_at_once(entries.join(runaways, "order_id", "left_anti"))
+    return ordinary.unionByName(_periods_hour_by_hour(entries.join(runaways, "order_id", "left_semi")))
+
+
+def _moves(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The entries that change the status within a group, with the `status_before` and the time of the `next_move`."""
+    in_time = Window.partitionBy(*keys).orderBy("changed_at")
+    return (
+        entries.groupBy(*keys, "changed_at")
         .agg(F.max("order_status").alias("order_status"))
-        .withColumn("day", F.col("changed_at").cast("date"))
-        .withColumn("status_before", F.lag("order_status").over(in_day))
+        .withColumn("status_before", F.lag("order_status").over(in_time))
         .where(~F.col("order_status").eqNullSafe(F.col("status_before")))
+        .withColumns({"move_no": F.row_number().over(in_time), "next_move": F.lead("changed_at").over(in_time)})
     )
-    numbered = moves.withColumns(
-        {"move_no": F.row_number().over(in_day), "next_move": F.lead("changed_at").over(in_day)}
+
+
+def _as_periods(moves: DataFrame, number: Column, end: Column) -> DataFrame:
+    return moves.select(
+        "order_id",
+        number.cast("int").alias("period_no"),
+        "order_status",
+        F.col("changed_at").alias("valid_from"),
+        end.alias("valid_to"),
     )
-    return (
-        numbered.join(_day_links(moves), order_day)
-        .where(F.col("move_no") > F.col("carried_over"))
-        .select(
-            "order_id",
-            (F.col("periods_before") + F.col("move_no") - F.col("carried_over")).cast("int").alias("period_no"),
-            "order_status",
-            F.col("changed_at").alias("valid_from"),
-            F.coalesce("next_move", "next_period").alias("valid_to"),
-        )
+
+
+def _periods_at_once(entries: DataFrame) -> DataFrame:
+    return _as_periods(_moves(entries.repartition("order_id"), ["order_id"]), F.col("move_no"), F.col("next_move"))
+
+
+def _periods_hour_by_hour(entries: DataFrame) -> DataFrame:
+    """Each hour of an order's log is worked out on its own, and one summary row per hour joins the hours up."""
+    keys = ["order_id", "hour"]
+    hour = F.unix_date(F.col("changed_at").cast("date")) * 24 + F.hour("changed_at")
+    moves = _moves(entries.withColumn("hour", hour).where(F.isnotnull("hour")), keys)
+    return _as_periods(
+        moves.join(_hour_links(moves), keys).where(F.col("move_no") > F.col("carried_over")),
+        F.col("periods_before") + F.col("move_no") - F.col("carried_over"),
+        F.coalesce("next_move", "next_period"),
     )
 
 
-def _day_links(moves: DataFrame) -> DataFrame:
-    """Per order and day: how it follows on from the order's earlier days, and when a later period starts.
+def _hour_links(moves: DataFrame) -> DataFrame:
+    """Per order and hour: how it follows on from the order's earlier hours, and when a later period starts.
 
-    `carried_over` is 1 if the day's first move only repeats the status that the order was already in.
+    `carried_over` is 1 if the hour's first move only repeats the status that the order was already in.
     """
-    forwards = Window.partitionBy("order_id").orderBy("day")
-    later_days = Window.partitionBy("order_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    forwards = Window.partitionBy("order_id").orderBy("hour")
+    later_hours = Window.partitionBy("order_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     carried_over = F.col("first_status").eqNullSafe(F.lag("last_status").over(forwards))
     periods = F.col("moves") - F.col("carried_over")
     first_period = F.when(F.col("carried_over") == 1, F.col("second_move")).otherwise(F.col("first_move"))
     return (
-        moves.groupBy("order_id", "day")
+        moves.groupBy("order_id", "hour")
         .agg(
             F.count("*").alias("moves"),
             F.min("changed_at").alias("first_move"),
@@ -68,14 +102,52 @@ def _day_links(moves: DataFrame) -> DataFrame:
         .withColumn("carried_over", carried_over.cast("int"))
         .select(
             "order_id",
-            "day",
+            "hour",
             "carried_over",
             (F.sum(periods).over(forwards) - periods).alias("periods_before"),
-            F.min(first_period).over(later_days).alias("next_period"),
+            F.min(first_period).over(later_hours).alias("next_period"),
         )
     )
 
 
+def status_moves(periods: DataFrame) -> DataFrame:
+    """From stored `status_periods`, per month and pair of statuses: how many moves, and after how many whole hours.
+
+    A move is regular if it goes to the next status or gives up an unfinished order. The others show steps
+    that a site skips or takes back.
+    """
+    keys = ["month", "from_status", "to_status"]
+    following = periods.select("order_id", (F.col("period_no") - 1).alias("period_no"), "order_status")
+    moves = (
+        periods.withColumnRenamed("order_status", "from_status")
+        .join(following.withColumnRenamed("order_status", "to_status"), ["order_id", "period_no"])
+        .withColumn("month", month_of(F.col("valid_to").cast("date")))
+    )
+    regular = [*pairwise(PROGRESS_STATUSES), *((status, "not_done") for status in PROGRESS_STATUSES[:-1])]
+    return median_and_mean(moves, keys, F.floor(seconds_between("valid_from", "valid_to") / 3600)).select(
+        report_period(),
+        "from_status",
+        "to_status",
+        F.array("from_status", "to_status").isin([F.lit(list(move)) for move in regular]).alias("is_regular"),
+        F.col("count").alias("move_count"),
+        F.col("median").alias("median_hours"),
+    )
+
+
+def milestones(log: DataFrame) -> DataFrame:
+    """One row per order: when it first reached each status, in any spelling, and the hours that each stage took.
+
+    A stage that lacks its start or its end has no duration. One that ended before it began has a negative one.
+    """
+    reached = (F.min(F.when(has_status(status), F.col("changed_at"))).alias(f"{status}_at") for status in STATUSES)
+    stages = {
+        f"{STAGES[end]}_hours": seconds_between(f"{start}_at", f"{end}_at") / 3600
+        for start, end in pairwise(PROGRESS_STATUSES)
+    }
+    entries = _with_status(log).withColumn("order_status", common_status())
+    return entries.groupBy("order_id").agg(*reached).withColumns(stages)
+
+
 def first_receipts(log: DataFrame) -> DataFrame:
     """Each status change once, however often it was sent, with the time at which it first arrived."""
     return _with_status(log).groupBy(*CHANGE).agg(F.min("received_at").alias("received_at"))

@@ -1,15 +1,17 @@
-"""Audits of the loaded warehouse: its loads, the quality of its orders, and what the report leaves out."""
+"""Audits of the loaded warehouse: its loads, the sizes of its tables and the quality of its orders."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guildhall.functions.dates import month_of, period_or_none
-from guildhall.functions.orders import STATUSES, has_status, money_or_zero
+from guildhall.functions.dates import month_of
+from guildhall.functions.orders import STATUSES, has_status
 from guildhall.operators.frames import Reader, union_all
-from guildhall.operators.measures import CRAFTSMAN_MONTH, dated, report_period, with_product
-from guildhall.tables import ENTITIES, F_ORDERS, LOAD_REGISTER, Entity
+from guildhall.operators.measures import dated, report_period
+from guildhall.tables import ENTITIES, F_ORDERS, LOAD_REGISTER, Entity, Table
 
 
 def load_history(read: Reader) -> DataFrame:
@@ -92,29 +94,40 @@ def rule_violations(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", F.explode(broken).alias("rule_name")).where(F.isnotnull("rule_name"))
 
 
-def reconcile_report(orders: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
-    """Per month, all orders and sales of the fact, split by whether they reach the craftsman report."""
-    known = craftsmen.select("craftsman_id", F.lit(True).alias("known"))
-    reported = F.col("known").isNotNull() & F.col("month").isNotNull()
-    return (
-        with_product(orders, products)
-        .withColumn("month", month_of("order_created_date"))
-        .groupBy(*CRAFTSMAN_MONTH)
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_if(F.isnull("product_price")).alias("unpriced"),
-            F.sum("product_price").alias("sales"),
-        )
-        .join(known, "craftsman_id", "left")
-        .groupBy("month")
-        .agg(
-            period_or_none("month").alias("report_period"),
-            F.sum("orders").alias("fact_orders"),
-            F.sum(F.when(reported, F.col("orders")).otherwise(0)).alias("reported_orders"),
-            F.sum(F.when(reported, F.col("unpriced")).otherwise(0)).alias("unpriced_orders"),
-            F.count_if(reported).alias("report_rows"),
-            money_or_zero(F.sum(F.when(reported, F.col("sales")))).alias("reported_sales"),
-            money_or_zero(F.sum(F.when(~reported, F.col("sales")))).alias("unreported_sales"),
+def table_growth(before: Reader, after: Reader, tables: Sequence[Table]) -> DataFrame:
+    """Per table, its rows in two states of the warehouse and their difference."""
+    counts = union_all(
+        read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias(when))
+        for table in tables
+        for when, read in (("before", before), ("after", after))
+    )
+    return counts.groupBy("table_name").agg(
+        F.sum("before").alias("rows_before"),
+        (F.sum("after") - F.sum("before")).alias("rows_added"),
+        F.sum("after").alias("rows_after"),
+    )
+
+
+def distinct_keys(read: Reader, tables: Sequence[Table]) -> DataFrame:
+    """Per keyed table, its number of distinct keys. Fewer than it has rows means that a load doubled some."""
+    return union_all(
+        read(table)
+        .select(*table.key)
+        .distinct()
+        .agg(F.lit(table.name).alias("table_name"), F.count("*").alias("distinct_keys"))
+        for table in tables
+    )
+
+
+def table_extents(read: Reader, tables: Sequence[Table]) -> DataFrame:
+    """Per table: its rows, the range of its first column and, if it has load times, the oldest."""
+    return union_all(
+        read(table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.min(table.columns[0]).alias("min_id"),
+            F.max(table.columns[0]).alias("max_id"),
+            *([F.min("load_dttm").alias("oldest_load_dttm")] if "load_dttm" in table.types else []),
         )
-        .drop("month")
+        for table in tables
     )

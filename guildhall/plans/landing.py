@@ -41,7 +41,7 @@ def land_delivery(
         records = read_delivery(tx.spark, delivery, tx.scratch)
         append_records(tx, records, tables, defaults)
         tx.replace(LANDING_AUDIT, _audit(tx, records, tables), names)
-    for row in sorted(tx.read(LANDING_AUDIT, names).take(len(names))):
+    for row in sorted(tx.read(LANDING_AUDIT, names).collect()):
         log.info("Landed %s: %d files, %d records, %d loaded, %d rejected", *row)
 
 
@@ -55,7 +55,7 @@ def append_records(
         "table": F.when(accepted, F.col("table_name")).otherwise(REJECTED_RECORDS.name),
         "part": F.when(accepted, WHOLE_TABLE).otherwise(F.col("table_name")),
     }
-    tx.append_routed(validate_records(records, headers, tables, defaults).withColumns(places))
+    tx.append_placed(validate_records(records, headers, tables, defaults).withColumns(places))
 
 
 def _audit(tx: Transaction, records: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -70,4 +70,5 @@ def _audit(tx: Transaction, records: DataFrame, tables: Sequence[Table]) -> Data
         tx.read(REJECTED_RECORDS, names).select("table_name", one.alias("rows_rejected")),
         *(tx.read(table).select(F.lit(table.name).alias("table_name"), one.alias("rows_loaded")) for table in tables),
     ]
-    return union_all(tallies).groupBy("table_name").agg(*(F.sum(name).alias(name) for name in LANDING_AUDIT.columns[1:]))
+    sums = (F.sum(name).alias(name) for name in LANDING_AUDIT.columns[1:])
+    return union_all(tallies).groupBy("table_name").agg(*sums)

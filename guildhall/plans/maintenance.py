@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from collections.abc import Iterator
 
 from guildhall.plans.register import OPEN_LOAD
 from guildhall.plans.reporting import AGES_AS_OF
@@ -21,7 +22,15 @@ from guildhall.tables import (
 
 log = logging.getLogger(__name__)
 
-_BY_PRODUCTS = (CUSTOMER_REPORT, BUYER_SKETCHES, LAST_REFRESH, UNDATED_ORDERS, *(entity.pending for entity in ENTITIES))
+# What the jobs derive from the tables that an erase empties.
+_DEPENDENT_TABLES = (
+    CUSTOMER_REPORT,
+    BUYER_SKETCHES,
+    LAST_REFRESH,
+    UNDATED_ORDERS,
+    *(entity.history for entity in ENTITIES),
+    *(entity.pending for entity in ENTITIES),
+)
 
 
 def erase_warehouse(warehouse: Warehouse) -> None:
@@ -30,7 +39,7 @@ def erase_warehouse(warehouse: Warehouse) -> None:
     Every table stays readable with its columns and types. The sources and their quarantines are left alone.
     """
     with warehouse.transaction() as tx:
-        for table in (*_BY_PRODUCTS, *WAREHOUSE_TABLES):
+        for table in (*_DEPENDENT_TABLES, *WAREHOUSE_TABLES):
             tx.clear(table)
         for mark in (AGES_AS_OF, OPEN_LOAD, ORDER_LOG_APPLIED):
             tx.marks.pop(mark, None)
@@ -43,19 +52,30 @@ def compact(warehouse: Warehouse, table: Table, most_segments: int = 4) -> None:
     A table that still rests on adopted Parquet is rewritten whole, into the warehouse's own layout.
     """
     with warehouse.transaction() as tx:
+        if not tx.is_laid_out(table):
+            tx.replace(table, tx.read(table))
+            return
         segments = Counter(segment.partition for segment in tx.segments(table))
-        scattered = None if None in segments else [name for name, count in segments.items() if count > most_segments]
-        if scattered != []:
-            tx.replace(table, tx.read(table, scattered).hint("rebalance"), scattered)
+        if scattered := [name for name, count in segments.items() if count > most_segments]:
+            rows = tx.read(table, scattered)
+            tx.replace(table, rows if table.partition_by else rows.hint("rebalance"), scattered)
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:
-    """The writes of which the latest commit uses nothing: older versions, and what failed jobs left.
+    """The folders of which the latest commit uses nothing: older versions, and what failed jobs left.
 
     The library never deletes them. Whoever does should first make sure that no job is writing, and that
     no reader or branch still rests on an earlier commit.
     """
-    paths = [segment.path for segments in warehouse.snapshot().tables.values() for segment in segments]
-    used = {path.rsplit("/", 2)[0] for path in paths}
-    writes = (warehouse.root.resolve(f"data/{name}") for name in warehouse.root.names("data"))
-    return [write for write in writes if write not in used]
+    root = warehouse.root
+    used = {segment.path for segments in warehouse.snapshot().tables.values() for segment in segments}
+    above_used = {path.rsplit("/", levels)[0] for path in used for levels in (1, 2)}
+
+    def unused_in(folder: str) -> Iterator[str]:
+        for path in (f"{folder}/{name}" for name in root.names(folder) if not name.startswith(("_", "."))):
+            if path in above_used:
+                yield from unused_in(path)
+            elif path not in used:
+                yield path
+
+    return list(unused_in(root.resolve("data")))

@@ -33,7 +33,8 @@ class Load:
     @classmethod
     def following(cls, register: DataFrame, time: datetime) -> Load:
         """The load after those in a register: the highest id plus one, or 1. Gaps are never filled."""
-        return cls((register.agg(F.max("id")).first()[0] or 0) + 1, time)
+        last = register.select("id").orderBy(F.desc("id")).first()
+        return cls(last.id + 1 if last else 1, time)
 
     def register_row(self, spark: SparkSession) -> DataFrame:
         return literal_rows(spark, LOAD_REGISTER.types, [(self.id, self.time)])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from guildhall.functions.dates import NO_PERIOD, periods_between, time_literal
 from guildhall.operators import reports, sketches
 from guildhall.operators.frames import union_all
-from guildhall.operators.staleness import orders_in, stale_months
-from guildhall.plans.register import load_time
+from guildhall.operators.report_audits import report_drift
+from guildhall.operators.staleness import orders_in, reported_changes, stale_months
+from guildhall.plans.merging import replace_rows
+from guildhall.plans.register import load_time, utc_now
 from guildhall.session import run_together
-from guildhall.sources.warehouse import Snapshot, Transaction, Warehouse, partitions_in
+from guildhall.sources.warehouse import Snapshot, Transaction, Warehouse, rows_per_partition
 from guildhall.tables import (
     BUYER_SKETCHES,
     CRAFTSMAN_REPORT,
@@ -61,7 +63,7 @@ def report_over(snapshot: Snapshot, orders: DataFrame, as_of: date) -> DataFrame
 
 def rebuild_report(tx: Transaction, as_of: date) -> None:
     """Replace the craftsman report with one built from the whole fact, and set undated orders aside."""
-    _store_report(tx, report_over(tx, tx.read(F_ORDERS), as_of), periods=None)
+    _bring_up_to_date(tx, lambda: tx.replace(CRAFTSMAN_REPORT, report_over(tx, tx.read(F_ORDERS), as_of)))
     tx.clear(LAST_REFRESH)
     tx.marks[AGES_AS_OF] = as_of.isoformat()
     log.info("Rebuilt the craftsman report with ages as of %s", as_of)
@@ -74,8 +76,8 @@ def refresh_report(tx: Transaction, as_of: date) -> None:
     """
     if report_as_of(tx) != as_of:
         rebuild_report(tx, as_of)
-    elif changes := {entity: tx.read(entity.pending) for entity in ENTITIES if tx.segments(entity.pending)}:
-        _recompute(tx, changes, as_of)
+    elif changed := [entity for entity in ENTITIES if tx.segments(entity.pending)]:
+        _recompute(tx, {entity: reported_changes(tx.read(entity.pending), entity) for entity in changed}, as_of)
 
 
 def refresh_report_since_load(tx: Transaction, as_of: date) -> None:
@@ -97,6 +99,12 @@ def backfill_report(tx: Transaction, first_period: str, last_period: str, as_of:
     log.info("Rebuilt report months %s to %s", first_period, last_period)
 
 
+def check_report(snapshot: Snapshot) -> DataFrame:
+    """How the stored report differs from one rebuilt now, with ages at the same date; see `report_drift`."""
+    as_of = report_as_of(snapshot) or utc_now().date()
+    return report_drift(snapshot.read(CRAFTSMAN_REPORT), report_over(snapshot, snapshot.read(F_ORDERS), as_of))
+
+
 def rebuild_customer_report(tx: Transaction) -> None:
     report = reports.customer_report(tx.read(F_ORDERS), tx.read(D_CUSTOMERS), tx.read(D_PRODUCTS))
     tx.replace(CUSTOMER_REPORT, report)
@@ -118,18 +126,14 @@ def _recompute(tx: Transaction, changes: Mapping[Entity, DataFrame], as_of: date
     """Rewrite the months that hold stale rows. A row or month left without orders is simply not rewritten."""
     tx.replace(LAST_REFRESH, stale_months(tx.read(F_ORDERS), changes))
     stale = tx.read(LAST_REFRESH)
-    periods = partitions_in(stale, F.col("report_period"))
-    kept = tx.read(CRAFTSMAN_REPORT, periods).join(stale, list(CRAFTSMAN_REPORT.key), "left_anti")
-    recomputed = report_over(tx, orders_in(tx.read(F_ORDERS, periods), stale), as_of)
-    _store_report(tx, kept.unionByName(recomputed), periods)
-    log.info("Refreshed the craftsman report in %d months", len(periods))
-
-
-def _store_report(tx: Transaction, rows: DataFrame, periods: list[str] | None) -> None:
-    run_together(
-        tx.spark,
-        lambda: tx.replace(CRAFTSMAN_REPORT, rows, periods),
-        lambda: tx.replace(UNDATED_ORDERS, tx.read(F_ORDERS, [NO_PERIOD])),
-    )
+    touched = rows_per_partition(CRAFTSMAN_REPORT, stale)
+    recomputed = report_over(tx, orders_in(tx.read(F_ORDERS, touched), stale), as_of)
+    _bring_up_to_date(tx, lambda: replace_rows(tx, CRAFTSMAN_REPORT, stale, recomputed, touched))
+    log.info("Refreshed %d rows of the craftsman report in %d months", sum(touched.values()), len(touched))
+
+
+def _bring_up_to_date(tx: Transaction, write_report: Callable[[], None]) -> None:
+    """Write the report while the orders that it cannot place are set aside. Nothing is pending afterwards."""
+    run_together(tx.spark, write_report, lambda: tx.replace(UNDATED_ORDERS, tx.read(F_ORDERS, [NO_PERIOD])))
     for entity in ENTITIES:
         tx.clear(entity.pending)

@@ -10,49 +10,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import time_literal
-from guildhall.operators.changes import changed_rows
+from guildhall.operators.changes import changed_rows, in_id_range, rows_with_ids
 from guildhall.operators.conform import conform, latest_states
 from guildhall.plans import register
+from guildhall.plans.merging import merge_changes
 from guildhall.plans.quarantine import quarantine_null_keys
 from guildhall.plans.reporting import refresh_report
 from guildhall.session import run_together
-from guildhall.sources.warehouse import WHOLE_TABLE, Transaction, Warehouse, partition_of, partitions_in
-from guildhall.tables import ENTITIES, F_ORDERS, ORDER, SITE3_ORDER_LOG, Entity, Table
+from guildhall.sources.warehouse import Transaction, Warehouse
+from guildhall.tables import ENTITIES, F_ORDERS, ORDER, SITE3_ORDER_LOG, Entity
 
 log = logging.getLogger(__name__)
 
 ORDER_LOG_APPLIED = "order_log_applied_until"
 
 
-def merge_changes(tx: Transaction, table: Table, changes: DataFrame) -> None:
-    """Write changes, each a new version with its `previous` one, into a keyed table.
-
-    Only the partitions that hold a previous version are rewritten, so an order that moves to another
-    month leaves nothing behind. Every other partition that gains rows is merely appended to.
-    """
-    key = list(table.key)
-    replaced = changes.where(F.col("previous").isNotNull())
-    if table.partition_by is None:
-        rewritten = [] if replaced.isEmpty() else [WHOLE_TABLE]
-    else:
-        rewritten = partitions_in(replaced, partition_of(table, F.col("previous")))
-    kept = tx.read(table, rewritten).join(replaced.select(key), key, "left_anti")
-    tx.replace(table, kept.unionByName(changes.select(*table.columns)), rewritten)
-
-
 def upsert_rows(tx: Transaction, entity: Entity, incoming: DataFrame, stored: DataFrame) -> None:
     """Upsert one row per id. `stored` must hold at least the stored rows with those ids.
 
-    What differs is computed once, into the entity's pending changes, and the table is updated from there.
+    What differs is computed and written once. The same files then update the table, tell the next refresh
+    of the report what is pending, and stay as the entity's history.
     """
     changes = register.require_open_load(tx).stamp(changed_rows(incoming, stored, entity))
-    if written := tx.append(entity.pending, changes):
-        merge_changes(tx, entity.table, tx.read_segments(entity.pending, written))
+    if written := tx.append(entity.history, changes):
+        tx.share(entity.pending, written)
+        merge_changes(tx, entity.table, tx.read_segments(entity.history, written))
 
 
 def upsert_some_orders(tx: Transaction, states: DataFrame) -> None:
-    """Upsert stored order states that are few next to the fact, which is then scanned but not shuffled."""
-    upsert_rows(tx, ORDER, states, tx.read(F_ORDERS).join(states, ORDER.key, "left_semi"))
+    """Upsert order states, already computed and stored, that are few next to the fact."""
+    upsert_rows(tx, ORDER, states, rows_with_ids(tx.read(F_ORDERS), states, ORDER.key))
 
 
 def upsert_from_sites(tx: Transaction, entity: Entity) -> None:
@@ -60,8 +47,8 @@ def upsert_from_sites(tx: Transaction, entity: Entity) -> None:
     register.require_open_load(tx)
     run_together(
         tx.spark,
-        partial(upsert_rows, tx, entity, conform(tx.read, entity), tx.read(entity.table)),
-        partial(quarantine_null_keys, tx, entity, entity.sources),
+        lambda: upsert_rows(tx, entity, conform(tx.read, entity), tx.read(entity.table)),
+        lambda: quarantine_null_keys(tx, entity, entity.sources),
     )
     log.info("Upserted %s from all sites", entity.table.name)
 
@@ -86,14 +73,9 @@ def apply_order_log(warehouse: Warehouse, load_time: datetime) -> register.Load:
     committed with the fact, so a failed run does not advance the cutoff.
     """
     with warehouse.transaction() as tx:
-        entries = tx.read(SITE3_ORDER_LOG)
-        states = latest_states(entries)
-        if (cutoff := _order_log_cutoff(tx)) is not None:
-            due = entries.where(F.col("received_at") > time_literal(cutoff)).select(ORDER.key).distinct()
-            # Spark applies few due ids while it scans the log, and many once the log has been reduced.
-            states = states.join(tx.scratch.keep(due), ORDER.key, "left_semi")
+        states = tx.scratch.keep(_due_states(tx, _order_log_cutoff(tx)))
         with register.one_load(tx, load_time) as load:
-            upsert_some_orders(tx, tx.scratch.keep(states))
+            upsert_some_orders(tx, states)
         tx.marks[ORDER_LOG_APPLIED] = load_time.isoformat()
     return load
 
@@ -102,3 +84,12 @@ def _order_log_cutoff(tx: Transaction) -> datetime | None:
     """The last registered load's time, unless the last load that read the log is known to be an earlier one."""
     applied = tx.marks.get(ORDER_LOG_APPLIED)
     return datetime.fromisoformat(applied) if applied else register.load_time(tx)
+
+
+def _due_states(tx: Transaction, cutoff: datetime | None) -> DataFrame:
+    entries = tx.read(SITE3_ORDER_LOG)
+    if cutoff is None:
+        return latest_states(entries)
+    due = tx.scratch.keep(entries.where(F.col("received_at") > time_literal(cutoff)).select(ORDER.key).distinct())
+    # Spark applies few due ids while it scans the log, and many once a hot order's entries have been reduced.
+    return latest_states(in_id_range(entries, due, ORDER.key)).join(due, ORDER.key, "left_semi")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildhall.operators import source_audits, warehouse_audits
+from guildhall.operators import report_audits, reports, source_audits, warehouse_audits
 from guildhall.operators.frames import union_all
-from guildhall.queries.workspace import reader
-from guildhall.tables import D_CRAFTSMEN, D_PRODUCTS, DIMENSIONS, ENTITIES, F_ORDERS, SOURCES
+from guildhall.plans import reporting
+from guildhall.queries.workspace import AS_OF, reader
+from guildhall.sources.warehouse import Warehouse
+from guildhall.tables import D_CRAFTSMEN, D_CUSTOMERS, D_PRODUCTS, DIMENSIONS, ENTITIES, F_ORDERS, SOURCES
 
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +60,15 @@ def order_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the orders and sales that reach the craftsman report and those that it leaves out."""
     read = reader(spark, data_dir)
-    return warehouse_audits.reconcile_report(read(F_ORDERS), read(D_CRAFTSMEN), read(D_PRODUCTS))
+    return report_audits.reconcile_report(read(F_ORDERS), read(D_CRAFTSMEN), read(D_PRODUCTS))
+
+
+def report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored report's rows that a full rebuild would add, remove or change. None, if refreshes have kept up."""
+    return reporting.check_report(Warehouse(spark, data_dir).snapshot())
+
+
+def legacy_report_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many rows and figures will change for readers who move on from the legacy report."""
+    tables = [*map(reader(spark, data_dir), (F_ORDERS, D_CRAFTSMEN, D_CUSTOMERS, D_PRODUCTS)), AS_OF]
+    return report_audits.legacy_differences(reports.craftsman_report(*tables), reports.distinct_legacy_rows(*tables))

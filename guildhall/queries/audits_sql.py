@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from guildhall.queries.reports_sql import PERIOD
+from guildhall.queries.reports_sql import CRAFTSMAN_REPORT, LEGACY_REPORT, PERIOD
+from guildhall.tables import CRAFTSMAN_REPORT as REPORT_TABLE
 from guildhall.tables import DIMENSIONS, ENTITIES, SOURCES, Entity, Table
 
 
@@ -88,12 +89,13 @@ ORPHANS = " UNION ALL ".join(
     for entity in DIMENSIONS
 )
 
+_STATUSES = "'created', 'in_progress', 'delivery', 'done', 'not_done'"
 RULE_VIOLATIONS = " UNION ALL ".join(
     f"SELECT order_id, '{rule}' AS rule_name FROM f_orders WHERE {broken}"
     for rule, broken in {
         "no_created_date": "order_created_date IS NULL",
         "null_reference": "product_id IS NULL OR craftsman_id IS NULL OR customer_id IS NULL",
-        "unknown_status": "coalesce(order_status, '') NOT IN ('created', 'in_progress', 'delivery', 'done', 'not_done')",
+        "unknown_status": f"coalesce(order_status, '') NOT IN ({_STATUSES})",
         "done_without_completion": "order_status = 'done' AND order_completion_date IS NULL",
         "completion_without_done": "order_status IS DISTINCT FROM 'done' AND order_completion_date IS NOT NULL",
         "completed_before_created": "order_completion_date < order_created_date",
@@ -112,3 +114,46 @@ FROM (
     FROM f_orders o LEFT JOIN d_products USING (product_id) LEFT JOIN d_craftsmen c ON c.craftsman_id = o.craftsman_id
 ) GROUP BY ALL
 """
+
+LEGACY_DIFFERENCES = f"""
+SELECT coalesce(report_period, 'none') AS report_period,
+       count(DISTINCT craftsman_id) FILTER (report_period IS NOT NULL) AS report_rows, count(*) AS legacy_rows,
+       count(DISTINCT craftsman_id) FILTER (
+           legacy.count_order_created <> current.count_order_created
+           OR legacy.count_order_in_progress <> current.count_order_in_progress
+           OR legacy.count_order_delivery <> current.count_order_delivery
+           OR legacy.count_order_done <> current.count_order_done
+           OR legacy.count_order_not_done <> current.count_order_not_done
+       ) AS other_status_counts,
+       count(DISTINCT craftsman_id) FILTER (
+           legacy.median_time_order_completed <> current.median_time_order_completed
+       ) AS other_completion_times,
+       count(DISTINCT craftsman_id) FILTER (
+           legacy.top_product_category IS DISTINCT FROM current.top_product_category
+       ) AS tied_top_categories
+FROM ({LEGACY_REPORT}) legacy LEFT JOIN ({CRAFTSMAN_REPORT}) current USING (craftsman_id, report_period)
+GROUP BY 1
+"""
+
+
+def drift_of(stored_report: str) -> str:
+    """How a stored report, given as SQL, differs from the report of the tables as they are."""
+    differing = ", ".join(
+        f"CASE WHEN coalesce(abs(s.{name} - r.{name}) > 1e-13 * abs(r.{name}), s.{name} IS DISTINCT FROM r.{name})"
+        f" THEN '{name}' END"
+        if kind == "double"
+        else f"CASE WHEN s.{name} IS DISTINCT FROM r.{name} THEN '{name}' END"
+        for name, kind in REPORT_TABLE.types.items()
+        if name not in REPORT_TABLE.key
+    )
+    return f"""
+    SELECT craftsman_id, report_period,
+           CASE WHEN s.count_order IS NULL THEN 'missing'
+                WHEN r.count_order IS NULL THEN 'surplus' ELSE 'outdated' END AS drift,
+           CASE WHEN drift = 'outdated' THEN concat_ws(',', {differing}) END AS outdated_columns
+    FROM ({stored_report}) s FULL JOIN ({CRAFTSMAN_REPORT}) r USING (craftsman_id, report_period)
+    WHERE outdated_columns IS DISTINCT FROM ''
+    """
+
+
+DRIFT_OF_A_CURRENT_REPORT = drift_of(CRAFTSMAN_REPORT)

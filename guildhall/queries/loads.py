@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from contextlib import suppress
 from datetime import date, datetime
 
@@ -10,22 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import time_literal
-from guildhall.operators.frames import union_all
+from guildhall.operators.warehouse_audits import distinct_keys, table_extents, table_growth
 from guildhall.plans import loading, maintenance, register
 from guildhall.plans.landing import land_delivery
 from guildhall.plans.quarantine import quarantine_null_keys, quarantined_null_keys
-from guildhall.queries.workspace import (
-    AS_OF,
-    LOAD_TIME,
-    NEXT_LOAD_TIME,
-    delivery_in,
-    empty_warehouse,
-    working_copy,
-    working_copy_with_report,
-)
+from guildhall.queries.workspace import AS_OF, LOAD_TIME, NEXT_LOAD_TIME, delivery_in, empty_warehouse, working_copy
 from guildhall.sources.literals import literal_rows
-from guildhall.sources.warehouse import Snapshot, Warehouse
-from guildhall.tables import CRAFTSMAN, CRAFTSMAN_REPORT, CUSTOMER, ENTITIES, LOAD_REGISTER, ORDER, PRODUCT, WAREHOUSE_TABLES, Entity, Table
+from guildhall.sources.warehouse import Warehouse
+from guildhall.tables import (
+    CRAFTSMAN,
+    CRAFTSMAN_REPORT,
+    CUSTOMER,
+    ENTITIES,
+    LOAD_REGISTER,
+    ORDER,
+    PRODUCT,
+    WAREHOUSE_TABLES,
+    Entity,
+)
 
 
 def open_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def successive_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     def load_and_count(time: datetime) -> DataFrame:
         before = warehouse.snapshot()
         load = loading.load_warehouse(warehouse, time, as_of=None)
-        return _row_counts(before, warehouse.snapshot(), [entity.table for entity in ENTITIES]).select(
+        return table_growth(before.read, warehouse.snapshot().read, [entity.table for entity in ENTITIES]).select(
             F.lit(load.id).cast("bigint").alias("load_id"),
             "table_name",
             time_literal(load.time).alias("load_dttm"),
@@ -117,19 +118,13 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = Warehouse(spark, stopped.root.path)
     loading.load_warehouse(restarted, NEXT_LOAD_TIME, AS_OF)
     after = restarted.snapshot()
-    keys = union_all(
-        after.read(table)
-        .select(*table.key)
-        .distinct()
-        .agg(F.lit(table.name).alias("table_name"), F.count("*").alias("distinct_keys"))
-        for table in WAREHOUSE_TABLES
-    )
-    return _row_counts(before, after, WAREHOUSE_TABLES).join(keys, "table_name")
+    growth = table_growth(before.read, after.read, WAREHOUSE_TABLES)
+    return growth.join(distinct_keys(after.read, WAREHOUSE_TABLES), "table_name")
 
 
 def erase_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the warehouse; per table, its place in the order, its rows before and after, and its columns."""
-    warehouse = working_copy_with_report(spark, data_dir)
+    warehouse = working_copy(spark, data_dir)
     before = warehouse.snapshot()
     maintenance.erase_warehouse(warehouse)
     after = warehouse.snapshot()
@@ -138,7 +133,7 @@ def erase_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         {"table_name": "string", "erase_order": "int", "column_count": "int"},
         [(table.name, place, len(after.read(table).columns)) for place, table in enumerate(WAREHOUSE_TABLES, 1)],
     )
-    return shapes.join(_row_counts(before, after, WAREHOUSE_TABLES), "table_name").select(
+    return shapes.join(table_growth(before.read, after.read, WAREHOUSE_TABLES), "table_name").select(
         "table_name", "erase_order", "rows_before", "rows_after", "column_count"
     )
 
@@ -148,17 +143,7 @@ def erase_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir)
     maintenance.erase_warehouse(warehouse)
     loading.load_warehouse(warehouse, LOAD_TIME, AS_OF)
-    after = warehouse.snapshot()
-    return union_all(
-        after.read(table).agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.min(table.columns[0]).alias("min_id"),
-            F.max(table.columns[0]).alias("max_id"),
-            *([F.min("load_dttm").alias("oldest_load_dttm")] if "load_dttm" in table.types else []),
-        )
-        for table in WAREHOUSE_TABLES
-    )
+    return table_extents(warehouse.snapshot().read, WAREHOUSE_TABLES)
 
 
 def _insert(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
@@ -166,16 +151,3 @@ def _insert(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     with warehouse.transaction() as tx, register.one_load(tx, LOAD_TIME):
         loading.insert_new_rows(tx, entity)
     return warehouse.read(entity.table)
-
-
-def _row_counts(before: Snapshot, after: Snapshot, tables: Iterable[Table]) -> DataFrame:
-    counts = union_all(
-        snapshot.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias(when))
-        for table in tables
-        for when, snapshot in (("before", before), ("after", after))
-    )
-    return counts.groupBy("table_name").agg(
-        F.sum("before").alias("rows_before"),
-        (F.sum("after") - F.sum("before")).alias("rows_added"),
-        F.sum("after").alias("rows_after"),
-    )

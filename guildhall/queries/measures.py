@@ -66,3 +66,9 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders were unfinished at each month's end, what they were worth and how old they were."""
     read = reader(spark, data_dir)
     return marketplace.open_order_backlog(read(F_ORDERS), read(D_PRODUCTS))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the buyers who first ordered in a month came back in each later one, and what they spent."""
+    read = reader(spark, data_dir)
+    return marketplace.customer_cohorts(read(F_ORDERS), read(D_PRODUCTS))

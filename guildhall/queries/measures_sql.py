@@ -115,3 +115,21 @@ SELECT strftime(month_end, '%Y-%m') AS report_period, count(order_id) AS open_or
 FROM month_ends LEFT JOIN orders ON order_created_date <= month_end AND finished > month_end
 GROUP BY month_end
 """
+
+CUSTOMER_COHORTS = f"""
+WITH orders AS (
+    SELECT *, min(order_created_date) OVER (PARTITION BY customer_id) AS first_order
+    FROM f_orders LEFT JOIN d_products USING (product_id)
+    WHERE customer_id IS NOT NULL AND order_created_date IS NOT NULL
+), cohorts AS (
+    SELECT strftime(first_order, '%Y-%m') AS cohort_period, count(DISTINCT customer_id) AS members
+    FROM orders GROUP BY ALL
+)
+SELECT cohort_period, {PERIOD} AS report_period,
+       date_diff('month', date_trunc('month', first_order), date_trunc('month', order_created_date))::INTEGER
+           AS months_since_first,
+       count(DISTINCT customer_id) AS customer_count, count(DISTINCT customer_id) / any_value(members) AS retention,
+       count(*) AS count_order, coalesce(sum(product_price), 0)::DECIMAL(22, 2) AS sales
+FROM orders JOIN cohorts ON cohort_period = strftime(first_order, '%Y-%m')
+GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from guildhall.operators.accounts import link_accounts
 from guildhall.operators.conform import conform, rejoin_site1
 from guildhall.operators.frames import union_all
-from guildhall.operators.status_log import status_periods
+from guildhall.operators.status_log import milestones, status_moves, status_periods
 from guildhall.plans.loading import split_site1
 from guildhall.queries.workspace import reader, working_copy
 from guildhall.sources.scratch import Scratch
@@ -46,6 +46,16 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_periods(reader(spark, data_dir)(SITE3_ORDER_LOG))
 
 
+def order_status_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how often and how soon site 3's orders went from one status to another, in the usual order or not."""
+    return status_moves(Scratch(spark).keep(order_status_history(spark, data_dir)))
+
+
+def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each site 3 order first reached each status, and how long it waited, was in the making and on its way."""
+    return milestones(reader(spark, data_dir)(SITE3_ORDER_LOG))
+
+
 def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer behind each account of any site, following chains of e-mails, or names and birthdays."""
     read = reader(spark, data_dir)

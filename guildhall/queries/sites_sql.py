@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from guildhall.tables import CRAFTSMAN, CUSTOMER, ORDER, PRODUCT, SITE1_WIDE, Entity, Table
+from guildhall.tables import CRAFTSMAN, CUSTOMER, ORDER, PRODUCT, SITE1_WIDE, SITE3_ORDER_LOG, Entity, Table
 
 
 def first_per_id(relation: str, key: str, ranking: Sequence[str], columns: Sequence[str]) -> str:
@@ -65,6 +65,36 @@ SELECT order_id, (row_number() OVER history)::INTEGER AS period_no, order_status
 FROM starts WINDOW history AS (PARTITION BY order_id ORDER BY changed_at)
 """
 
+STATUS_MOVES = f"""
+SELECT strftime(valid_to, '%Y-%m') AS report_period, order_status AS from_status, to_status,
+       from_status || '>' || to_status IN (
+           'created>in_progress', 'in_progress>delivery', 'delivery>done',
+           'created>not_done', 'in_progress>not_done', 'delivery>not_done'
+       ) AS is_regular,
+       count(*) AS move_count,
+       median(((epoch_us(valid_to) - epoch_us(valid_from)) // 3600000000)::DOUBLE) AS median_hours
+FROM (
+    SELECT *, lead(order_status) OVER (PARTITION BY order_id ORDER BY period_no) AS to_status
+    FROM ({STATUS_PERIODS})
+) WHERE to_status IS NOT NULL GROUP BY ALL
+"""
+
+ORDER_MILESTONES = f"""
+SELECT *, ((epoch_us(in_progress_at) - epoch_us(created_at)) // 1000000) / 3600 AS waiting_hours,
+       ((epoch_us(delivery_at) - epoch_us(in_progress_at)) // 1000000) / 3600 AS making_hours,
+       ((epoch_us(done_at) - epoch_us(delivery_at)) // 1000000) / 3600 AS shipping_hours
+FROM (
+    SELECT order_id,
+           min(changed_at) FILTER (order_status = 'created') AS created_at,
+           min(changed_at) FILTER (order_status = 'in_progress') AS in_progress_at,
+           min(changed_at) FILTER (order_status = 'delivery') AS delivery_at,
+           min(changed_at) FILTER (order_status = 'done') AS done_at,
+           min(changed_at) FILTER (order_status = 'not_done') AS not_done_at
+    FROM ({_site_rows(SITE3_ORDER_LOG, ORDER)})
+    WHERE order_id IS NOT NULL AND order_status IS NOT NULL GROUP BY order_id
+)
+"""
+
 LINKED_ACCOUNTS = """
 WITH RECURSIVE accounts AS (
     SELECT DISTINCT customer_id, nullif(lower(trim(customer_email, ' ')), '') AS email,

@@ -4,38 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildhall.queries.workspace import AS_OF, LOAD_TIME, empty_warehouse, working_copy, working_copy_with_report
+from guildhall.queries.workspace import AS_OF, LOAD_TIME, empty_warehouse, feed_in, working_copy
 from guildhall.streaming import orders
-from guildhall.tables import CRAFTSMAN_REPORT, DAILY_STATUS_COUNTS, F_ORDERS, ORDER_STATES, SITE2_ORDERS, SITE3_ORDER_LOG, Table
+from guildhall.tables import CRAFTSMAN_REPORT, DAILY_STATUS_COUNTS, F_ORDERS, ORDER_STATES, SITE2_ORDERS, SITE3_ORDER_LOG
 
 
 def stream_load_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact after site 2's orders have streamed into it, each new id appended once."""
     warehouse = working_copy(spark, data_dir)
-    orders.load_new_orders(warehouse, _feed(data_dir, SITE2_ORDERS), LOAD_TIME).awaitTermination()
+    orders.load_new_orders(warehouse, feed_in(data_dir, SITE2_ORDERS), LOAD_TIME).awaitTermination()
     return warehouse.read(F_ORDERS)
 
 
 def stream_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of each order after site 3's log, with its late and repeated entries, has streamed in."""
     warehouse = empty_warehouse(spark)
-    orders.track_order_states(warehouse, _feed(data_dir, SITE3_ORDER_LOG)).awaitTermination()
+    orders.track_order_states(warehouse, feed_in(data_dir, SITE3_ORDER_LOG)).awaitTermination()
     return warehouse.read(ORDER_STATES)
 
 
-def stream_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored craftsman report after it has been kept current through all of site 3's log."""
-    warehouse = working_copy_with_report(spark, data_dir)
-    orders.keep_report_current(warehouse, _feed(data_dir, SITE3_ORDER_LOG), AS_OF, LOAD_TIME).awaitTermination()
+def stream_refresh_report(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+    """The stored craftsman report after it has been kept current through site 3's log, or another `feed` of it."""
+    warehouse = working_copy(spark, data_dir)
+    feed = feed or feed_in(data_dir, SITE3_ORDER_LOG)
+    orders.keep_report_current(warehouse, feed, AS_OF, LOAD_TIME).awaitTermination()
     return warehouse.read(CRAFTSMAN_REPORT)
 
 
 def stream_daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and status, the changes in site 3's log, and how many arrived more than a day late."""
     warehouse = empty_warehouse(spark)
-    orders.count_status_changes(warehouse, _feed(data_dir, SITE3_ORDER_LOG)).awaitTermination()
+    orders.count_status_changes(warehouse, feed_in(data_dir, SITE3_ORDER_LOG)).awaitTermination()
     return warehouse.read(DAILY_STATUS_COUNTS)
-
-
-def _feed(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"

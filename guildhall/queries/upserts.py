@@ -13,10 +13,24 @@ from guildhall.operators.conform import conform
 from guildhall.operators.frames import Reader, union_all
 from guildhall.plans import syncing
 from guildhall.plans.register import one_load
-from guildhall.queries.workspace import AS_OF, LOAD_TIME, reader, working_copy, working_copy_with_report
+from guildhall.queries.workspace import AS_OF, LOAD_TIME, reader, working_copy
 from guildhall.session import run_together
 from guildhall.sources.scratch import Scratch
-from guildhall.tables import CRAFTSMAN, CRAFTSMAN_REPORT, CUSTOMER, DIMENSIONS, ENTITIES, F_ORDERS, ORDER, PRODUCT, Entity
+from guildhall.sources.warehouse import Snapshot
+from guildhall.tables import (
+    CRAFTSMAN,
+    CRAFTSMAN_REPORT,
+    CUSTOMER,
+    D_CRAFTSMEN,
+    D_CUSTOMERS,
+    D_PRODUCTS,
+    DIMENSIONS,
+    ENTITIES,
+    F_ORDERS,
+    ORDER,
+    PRODUCT,
+    Entity,
+)
 
 
 def classify_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,22 +68,28 @@ def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_craftsmen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The craftsman dimension after new and changed craftsmen of all sites have been written to it."""
-    return _upsert(spark, data_dir, CRAFTSMAN)
+    return _after_upsert(spark, data_dir, CRAFTSMAN).read(D_CRAFTSMEN)
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after new and changed customers of all sites have been written to it."""
-    return _upsert(spark, data_dir, CUSTOMER)
+    return _after_upsert(spark, data_dir, CUSTOMER).read(D_CUSTOMERS)
 
 
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension after new products and changed prices, types and texts have been written to it."""
-    return _upsert(spark, data_dir, PRODUCT)
+    return _after_upsert(spark, data_dir, PRODUCT).read(D_PRODUCTS)
+
+
+def product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each product after an upsert, with the times between which it held: the price history."""
+    after = _after_upsert(spark, data_dir, PRODUCT)
+    return changes.versions(after.read(D_PRODUCTS), after.read(PRODUCT.history))
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact after new orders, status moves and corrections of all sites have been written to it."""
-    return _upsert(spark, data_dir, ORDER)
+    return _after_upsert(spark, data_dir, ORDER).read(F_ORDERS)
 
 
 def upsert_orders_since_load(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
@@ -83,16 +103,16 @@ def sync_warehouse(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME, as_of: date = AS_OF
 ) -> DataFrame:
     """The stored craftsman report after the incremental run has upserted all sites and refreshed it."""
-    warehouse = working_copy_with_report(spark, data_dir, as_of)
+    warehouse = working_copy(spark, data_dir)
     syncing.sync_warehouse(warehouse, load_time, as_of)
     return warehouse.read(CRAFTSMAN_REPORT)
 
 
-def _upsert(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+def _after_upsert(spark: SparkSession, data_dir: str, entity: Entity) -> Snapshot:
     warehouse = working_copy(spark, data_dir)
     with warehouse.transaction() as tx, one_load(tx, LOAD_TIME):
         syncing.upsert_from_sites(tx, entity)
-    return warehouse.read(entity.table)
+    return warehouse.snapshot()
 
 
 def _coming_changes(spark: SparkSession, read: Reader, entities: Sequence[Entity]) -> dict[Entity, DataFrame]:

@@ -27,6 +27,12 @@ UPSERTED_CUSTOMERS = f"SELECT * FROM {upserted(CUSTOMER)}"
 UPSERTED_PRODUCTS = f"SELECT * FROM {upserted(PRODUCT)}"
 UPSERTED_ORDERS = f"SELECT * FROM {upserted(ORDER)}"
 
+PRODUCT_VERSIONS = f"""
+SELECT * RENAME (load_dttm AS valid_from), NULL::TIMESTAMP AS valid_to FROM {upserted(PRODUCT)}
+UNION ALL
+SELECT *, {LOAD_TIME} FROM d_products SEMI JOIN {_touched(PRODUCT)} USING (product_id)
+"""
+
 _DUE_ORDERS = f"""(
     SELECT * FROM {LATEST_LOG_ENTRIES} WHERE order_id IN (
         SELECT order_id FROM src3_orders WHERE received_at > ALL (SELECT load_dttm FROM load_register)

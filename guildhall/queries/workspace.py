@@ -7,9 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from guildhall.operators.frames import Reader
-from guildhall.plans.reporting import rebuild_report, report_as_of
 from guildhall.sources.scratch import Scratch
 from guildhall.sources.warehouse import Warehouse
+from guildhall.tables import Table
 
 LOAD_TIME = datetime(2024, 1, 1)
 NEXT_LOAD_TIME = datetime(2024, 1, 2)
@@ -26,15 +26,6 @@ def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(spark, data_dir).branch(Scratch(spark).new_path())
 
 
-def working_copy_with_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Warehouse:
-    """A `working_copy` with its craftsman report, which is built and stored if the tables came without one."""
-    warehouse = working_copy(spark, data_dir)
-    with warehouse.transaction() as tx:
-        if report_as_of(tx) is None:
-            rebuild_report(tx, as_of)
-    return warehouse
-
-
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.create(spark, Scratch(spark).new_path())
 
@@ -42,3 +33,8 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 def delivery_in(data_dir: str) -> str:
     """The archived delivery of CSV files that lies beside the tables."""
     return f"{data_dir}/landing_records.parquet"
+
+
+def feed_in(data_dir: str, table: Table) -> str:
+    """The plain Parquet files of a source table, for a stream to follow."""
+    return f"{data_dir}/{table.name}.parquet"

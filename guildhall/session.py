@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column operation takes longer than planning these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a stream's batch compiles several hundred classes. The default of 100 would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Joins of orders with a dimension leave a best-selling product or a bulk buyer to adaptive
     # execution, which splits the oversized partition between tasks.
     "spark.sql.adaptive.enabled": "true",

@@ -57,25 +57,35 @@ class Segment:
     superseded: Sequence[str] = ()
 
 
-def partition_of(table: Table, row: Column | None = None) -> Column:
-    """The name of the partition that a row belongs in. `row` is a struct, or else the current row."""
+def placed(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows in the table's declared types, each with the `table` and the `part` of it that it belongs in."""
+    typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
+    return typed.withColumns({"table": F.lit(table.name), "part": _partition_of(table)})
+
+
+def gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Shuffle `placed` rows so that a partition gets few files, yet an oversized one is split between tasks."""
+    return rows.hint("rebalance", "part") if table.partition_by else rows
+
+
+def rows_per_partition(table: Table, rows: DataFrame) -> dict[str, int]:
+    """How many of the rows fall in each partition of a table: one entry per month, however many rows there are."""
+    return dict(rows.groupBy(_partition_of(table)).count().collect())
+
+
+def _partition_of(table: Table) -> Column:
     if table.partition_by is None:
         return F.lit(WHOLE_TABLE)
-    value = F.col(table.partition_by) if row is None else row[table.partition_by]
+    value = F.col(table.partition_by)
     return value if table.types[table.partition_by] == "string" else period_or_none(value.cast("date"))
 
 
 def _in_partitions(table: Table, partitions: Collection[str]) -> Column:
     if table.partition_by is None or table.types[table.partition_by] == "string":
-        return partition_of(table).isin(sorted(partitions))
+        return _partition_of(table).isin(sorted(partitions))
     return in_periods(table.partition_by, partitions)
 
 
-def partitions_in(rows: DataFrame, partition: Column) -> list[str]:
-    """The partitions that some rows fall in: one name per month, however many rows there are."""
-    return sorted(name for (name,) in rows.select(partition).distinct().collect())
-
-
 class Snapshot:
     """All tables as of one commit. `marks` are small notes that jobs keep about their own progress."""
 
@@ -96,6 +106,10 @@ class Snapshot:
             raise MissingTable(f"The warehouse has no table {table.name}.")
         return self.tables[table.name]
 
+    def is_laid_out(self, table: Table) -> bool:
+        """Whether each of the table's files holds rows of only one partition, as adopted ones need not."""
+        return all(segment.partition for segment in self.segments(table))
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table with its declared columns and types, or only the named partitions of it."""
         parts, own = [], []
@@ -146,14 +160,9 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> list[Segment]:
         """Add rows to a table. Returns the segments that hold them: none if there were no rows."""
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
-        placed = typed.withColumns({"table": F.lit(table.name), "part": partition_of(table)})
-        if table.partition_by:
-            # Gathers each partition into few files, yet splits an oversized one between tasks.
-            placed = placed.hint("rebalance", "part")
-        return self.append_routed(placed)
-
-    def append_routed(self, rows: DataFrame) -> list[Segment]:
+        return self.append_placed(gathered(table, placed(table, rows)))
+
+    def append_placed(self, rows: DataFrame) -> list[Segment]:
         """Add each row to the table and partition named in its `table` and `part`, in a single pass."""
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.partitionBy("table", "part").parquet(self._root.resolve(folder))

@@ -2,8 +2,8 @@
 
 Messages come weeks late and none may be dropped, so no watermark could ever free Spark's state store.
 What these jobs must remember lives in month-partitioned warehouse tables instead. A batch is reduced to
-one row per key and looked up in them with a semi join, which scans them but does not shuffle them as
-long as the batch is small enough to broadcast.
+one row per key and looked up in them, which reads only the files that can hold its keys and does not
+shuffle them as long as the batch is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -13,15 +13,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from guildhall.operators.changes import newer_states
+from guildhall.operators.changes import newer_states, rows_with_ids
 from guildhall.operators.conform import greatest_versions, latest_states, rows_without_key, tally
 from guildhall.operators.status_log import add_to_daily_counts, earlier_receipts, first_receipts
 from guildhall.plans.loading import append_rows
+from guildhall.plans.merging import merge_changes
 from guildhall.plans.register import one_load
 from guildhall.plans.reporting import refresh_report
-from guildhall.plans.syncing import merge_changes, upsert_some_orders
+from guildhall.plans.syncing import upsert_some_orders
 from guildhall.session import run_together
-from guildhall.sources.warehouse import Transaction, Warehouse, partition_of, partitions_in
+from guildhall.sources.warehouse import Transaction, Warehouse, rows_per_partition
 from guildhall.streaming.batches import Pace, start_stream, table_stream
 from guildhall.tables import (
     DAILY_STATUS_COUNTS,
@@ -45,7 +46,7 @@ def load_new_orders(
 
     def append_unseen(tx: Transaction, batch: DataFrame) -> None:
         orders = _keyed_rows(tx, batch, SITE2_ORDERS, greatest_versions(batch, ORDER))
-        seen = tx.read(F_ORDERS).join(orders, ORDER.key, "left_semi")
+        seen = rows_with_ids(tx.read(F_ORDERS), orders, ORDER.key)
         with one_load(tx, load_time):
             append_rows(tx, ORDER, orders.join(seen, ORDER.key, "left_anti"))
 
@@ -94,7 +95,7 @@ def count_status_changes(warehouse: Warehouse, path: str, pace: Pace = Pace()) -
 
     def count(tx: Transaction, batch: DataFrame) -> None:
         incoming = tx.scratch.keep(first_receipts(batch))
-        stored = tx.read(STATUS_CHANGES, partitions_in(incoming, partition_of(STATUS_CHANGES)))
+        stored = tx.read(STATUS_CHANGES, rows_per_partition(STATUS_CHANGES, incoming))
         receipts = tx.scratch.keep(earlier_receipts(incoming, stored))
         run_together(
             tx.spark,
@@ -115,5 +116,4 @@ def _keyed_rows(tx: Transaction, batch: DataFrame, source: Table, reduced: DataF
 
 def _newer_states(tx: Transaction, batch: DataFrame) -> DataFrame:
     incoming = _keyed_rows(tx, batch, SITE3_ORDER_LOG, latest_states(batch))
-    stored = tx.read(ORDER_STATES).join(incoming, ORDER.key, "left_semi")
-    return tx.scratch.keep(newer_states(incoming, stored))
+    return tx.scratch.keep(newer_states(incoming, rows_with_ids(tx.read(ORDER_STATES), incoming, ORDER.key)))

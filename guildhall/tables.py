@@ -69,9 +69,7 @@ _CHANGED = {"changed_at": "timestamp_ntz"}
 _RECEIVED = {"received_at": "timestamp_ntz"}
 
 # What the sites deliver. Any value may be null and any row or id may repeat.
-SITE1_WIDE = Table(
-    "src1_wide", ORDER_COLUMNS | PRODUCT_COLUMNS | CRAFTSMAN_COLUMNS | CUSTOMER_COLUMNS, site=1
-)
+SITE1_WIDE = Table("src1_wide", ORDER_COLUMNS | PRODUCT_COLUMNS | CRAFTSMAN_COLUMNS | CUSTOMER_COLUMNS, site=1)
 SITE2_ORDERS = Table("src2_orders", ORDER_COLUMNS | CUSTOMER_COLUMNS, site=2)
 SITE2_PRODUCTS = Table("src2_products", PRODUCT_COLUMNS | CRAFTSMAN_COLUMNS, site=2)
 SITE3_CRAFTSMEN = Table("src3_craftsmen", CRAFTSMAN_COLUMNS, site=3)
@@ -163,9 +161,7 @@ LANDING_AUDIT = Table(
 )
 
 # What the continuous jobs keep about site 3's order log.
-ORDER_STATES = Table(
-    "order_states", ORDER_COLUMNS | _CHANGED, key=("order_id",), partition_by="order_created_date"
-)
+ORDER_STATES = Table("order_states", ORDER_COLUMNS | _CHANGED, key=("order_id",), partition_by="order_created_date")
 STATUS_CHANGES = Table(
     "status_changes",
     {"order_id": "bigint", "order_status": "string"} | _CHANGED | _RECEIVED,
@@ -214,11 +210,16 @@ class Entity:
         types = {"source_table": "string"} | attributes | {"row_count": "bigint"}
         return Table(f"{self.name}_null_keys", types)
 
+    @property
+    def history(self) -> Table:
+        """Every row that an upsert wrote, with the `previous` version that it replaced, if any."""
+        previous = ", ".join(f"{column}: {kind}" for column, kind in self.table.types.items())
+        return Table(f"{self.name}_history", self.table.types | {"previous": f"struct<{previous}>"})
+
     @property
     def pending(self) -> Table:
-        """Rows written since the report was last brought up to date, with the version each replaced."""
-        previous = ", ".join(f"{column}: {kind}" for column, kind in self.types.items())
-        return Table(f"{self.name}_pending", self.table.types | {"previous": f"struct<{previous}>"})
+        """The rows written since the report was last brought up to date, in the shape of `history`."""
+        return Table(f"{self.name}_pending", self.history.types)
 
     @property
     def site1_table(self) -> Table:
@@ -247,6 +248,9 @@ DERIVED_TABLES = (
     ORDER_STATES,
     STATUS_CHANGES,
     DAILY_STATUS_COUNTS,
-    *(table for entity in ENTITIES for table in (entity.null_keys, entity.pending, entity.site1_table)),
+    *(entity.null_keys for entity in ENTITIES),
+    *(entity.history for entity in ENTITIES),
+    *(entity.pending for entity in ENTITIES),
+    *(entity.site1_table for entity in ENTITIES),
 )
 ALL_TABLES = (*BASE_TABLES, *DERIVED_TABLES)

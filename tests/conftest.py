@@ -1,15 +1,18 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from guildhall.plans.reporting import rebuild_report
+from guildhall.queries.workspace import working_copy
 from guildhall.session import start_session
 from guildhall.sources.scratch import Scratch
 from guildhall.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import TODAY, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +43,20 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def copy_with_report(spark):
+    """Gives a fresh copy of a folder's tables together with their report, which is built only once."""
+
+    @cache
+    def root_with_report(data_dir: str) -> str:
+        warehouse = working_copy(spark, data_dir)
+        with warehouse.transaction() as tx:
+            rebuild_report(tx, TODAY)
+        return warehouse.root.path
+
+    return lambda data_dir: working_copy(spark, root_with_report(data_dir))
+
+
 @pytest.fixture
 def make_warehouse(spark, tmp_path_factory):
     """Builds a warehouse from rows given per table name. Every other table is empty."""

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from guildhall.operators import marketplace, measures, reports, sketches, staleness, warehouse_audits
+from guildhall.operators import marketplace, measures, report_audits, reports, sketches, staleness
 from guildhall.operators.statistics import median_and_mean
 from guildhall.queries import audits
 from guildhall.queries import measures as measure_queries
@@ -19,6 +19,8 @@ AS_IF_HUGE = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    # A partition is split between the tasks that wrote it, so a small stage must not shrink to a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
 
@@ -54,19 +56,22 @@ def hot_key_joins(orders, craftsmen, customers, products):
     """Each operator that joins unreduced orders, with the keys on which it does."""
     months = craftsmen.selectExpr("craftsman_id", "coalesce(craftsman_birthday, DATE '2023-03-01') AS month")
     stale_orders = measures.dated(staleness.orders_in(orders, months))
+    # Counting per craftsman and month comes before this join, so its buyer is hot only if they span many months.
+    over_years = orders.withColumn("order_created_date", F.expr("DATE '2014-01-01' + int(order_id % 3650)"))
     return [
         (reports.craftsman_report(orders, craftsmen, customers, products, TODAY), {"customer_id", "product_id"}),
         (reports.legacy_report(orders, craftsmen, customers, products, TODAY), {"customer_id", "product_id"}),
         (reports.customer_report(orders, customers, products), {"product_id"}),
         (measures.monthly_money(orders, products), {"product_id"}),
-        (measures.monthly_customer_age(orders, customers, TODAY), {"customer_id"}),
+        (measures.monthly_customer_age(over_years, customers, TODAY), {"customer_id"}),
         (measures.monthly_top_categories(orders, products), {"product_id"}),
         (marketplace.category_sales_totals(orders, products), {"product_id"}),
         (marketplace.top_craftsmen(orders, craftsmen, products), {"product_id"}),
         (marketplace.month_calendar(orders, craftsmen, products), {"product_id"}),
         (marketplace.open_order_backlog(orders, products), {"product_id"}),
+        (marketplace.customer_cohorts(orders, products), {"product_id"}),
         (sketches.completion_percentiles(orders, products), {"product_id"}),
-        (warehouse_audits.reconcile_report(orders, craftsmen, products), {"product_id"}),
+        (report_audits.reconcile_report(orders, craftsmen, products), {"product_id"}),
         (staleness.stale_months(orders, {CUSTOMER: customers, PRODUCT: products}), {"customer_id", "product_id"}),
         (median_and_mean(stale_orders, measures.CRAFTSMAN_MONTH, F.col("order_id")), {"craftsman_id"}),
     ]

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from guildhall.plans.quarantine import quarantined_null_keys
 from guildhall.plans.reporting import rebuild_report
 from guildhall.queries import landing_sql, loads_sql, streams, streams_sql
-from guildhall.queries.workspace import empty_warehouse, working_copy, working_copy_with_report
+from guildhall.queries.workspace import empty_warehouse, working_copy
 from guildhall.sources.files import Folder
 from guildhall.sources.warehouse import Warehouse
 from guildhall.streaming import orders
@@ -93,8 +93,8 @@ def test_order_states_end_at_the_latest_despite_crashes(spark, odd_dir, tmp_path
     assert_null_keys_quarantined(warehouse, SITE3_ORDER_LOG, odd_dir)
 
 
-def test_the_report_stays_current_despite_crashes(spark, odd_dir, tmp_path, run_with_crashes):
-    warehouse, feed = working_copy_with_report(spark, odd_dir), deal_into_files(odd_dir, SITE3_ORDER_LOG, tmp_path)
+def test_the_report_stays_current_despite_crashes(copy_with_report, odd_dir, tmp_path, run_with_crashes):
+    warehouse, feed = copy_with_report(odd_dir), deal_into_files(odd_dir, SITE3_ORDER_LOG, tmp_path)
     run_with_crashes(warehouse, lambda restarted: orders.keep_report_current(restarted, feed, TODAY, NOW, FILE_BY_FILE))
     assert_matches_sql(warehouse.read(CRAFTSMAN_REPORT), streams_sql.REPORT_AFTER_ORDER_LOG, odd_dir)
 
