@@ -38,6 +38,7 @@ ARGUMENTS = {
     "--source": {"action": "append", "choices": [table.name for table in SOURCES], "help": "only this source table"},
     "--default": {"action": "append", "metavar": "COLUMN=VALUE", "help": "the value of an empty or absent cell"},
     "--start-afresh": {"action": "store_true", "help": "first recreate every table, empty"},
+    "--max-rejected-share": {"type": float, "help": "change nothing if a table has more bad records, or no file"},
     "--since-load": {"action": "store_true", "help": "also find changed rows by their load time"},
     "--load-time": {"type": datetime.fromisoformat, "help": "the load's time in UTC (default: now)"},
     "--as-of": {"type": date.fromisoformat, "help": "the date for ages (default: the stored report's, or today)"},
@@ -66,11 +67,12 @@ def create(spark: SparkSession, args: argparse.Namespace) -> None:
     Warehouse.create(spark, args.warehouse)
 
 
-@command("warehouse", "delivery", "--source", "--default", "--start-afresh")
+@command("warehouse", "delivery", "--source", "--default", "--start-afresh", "--max-rejected-share")
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the source tables with a delivery of CSV files."""
     defaults = dict(pair.split("=", 1) for pair in args.default or [])
-    landing.land_delivery(Warehouse(spark, args.warehouse), args.delivery, _sources(args), defaults, args.start_afresh)
+    warehouse, tables = Warehouse(spark, args.warehouse), _sources(args)
+    landing.land_delivery(warehouse, args.delivery, tables, defaults, args.start_afresh, args.max_rejected_share)
 
 
 @command("warehouse", "--load-time", "--as-of")

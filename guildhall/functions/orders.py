@@ -21,7 +21,8 @@ MONEY = "decimal(22,2)"
 
 def common_status() -> Column:
     """The order's status in the warehouse's spelling: ' In Progress' becomes 'in_progress'."""
-    return F.translate(F.lower(F.trim("order_status")), " -", "__")
+    status = F.col("order_status")
+    return F.when(status.isin(*STATUSES), status).otherwise(F.translate(F.lower(F.trim(status)), " -", "__"))
 
 
 def has_status(status: str) -> Column:

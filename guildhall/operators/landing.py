@@ -23,6 +23,11 @@ def file_pattern(table: Table) -> str:
     return f"complete_{table.name}_2*.csv"
 
 
+def files_pattern(tables: Sequence[Table]) -> str:
+    """The names of the files that feed any of these tables."""
+    return "{" + ",".join(map(file_pattern, tables)) + "}"
+
+
 def _feeds(table: Table) -> str:
     start, end = file_pattern(table).split("*")
     return f"startswith(file_name, '{start}') AND endswith(file_name, '{end}')"
@@ -124,47 +129,49 @@ def validate_records(
         "record_no",
         "table_name",
         "reason",
-        F.coalesce("first_unknown.name", "first_invalid.name").alias("column_name"),
+        F.get("header", F.coalesce("first_unknown", "first_invalid")).alias("column_name"),
         F.when(F.isnotnull("reason"), F.col("record_text")).alias("record_text"),
     ).withColumns({column: F.coalesce(column, F.lit(value).cast(types[column])) for column, value in defaults.items()})
 
 
 def _with_cells(records: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add a record's `cells`, each column's `place_` among them (-1 if absent) and the `unknown` columns."""
-    named_places = F.transform("header", lambda name, place: F.struct(place.alias("place"), name.alias("name")))
-    layouts = headers.select(
+    """Add a record's `cells`, the `places` of these columns among them, and that of the `first_unknown` value.
+
+    The place of a column that the file lacks is -1.
+    """
+    places = ", ".join(f"int(array_position(header, '{column}')) - 1" for column in columns)
+    layouts = headers.selectExpr(
         "file_name",
         "table_name",
         "header_no",
-        F.filter(named_places, lambda column: ~F.array_contains("expected", column["name"])).alias("unknown"),
-        *(F.expr(f"int(array_position(header, '{column}')) - 1").alias(f"place_{column}") for column in columns),
+        "header",
+        f"array({places}) AS places",
+        "filter(sequence(0, size(header) - 1), place -> NOT array_contains(expected, header[place])) AS unknown",
     )
     return (
         records.join(layouts, "file_name")
         .where("record_no > header_no")
         .withColumn("cells", csv.cells(F.col("record_text")))
+        .withColumn("first_unknown", F.expr("get(filter(unknown, place -> get(cells, place) <> ''), 0)"))
     )
 
 
 def _with_faults(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add the typed columns, the first unknown and the first invalid column that holds a value, and the `reason`."""
-    cell = {column: f"get(cells, place_{column})" for column in types}
+    """Add the typed columns, the place of the `first_invalid` value, and the `reason`."""
+    place = {column: f"get(places, {number})" for number, column in enumerate(types)}
+    cell = {column: f"get(cells, {place[column]})" for column in types}
     invalid = (
-        F.when(
-            F.expr(f"{column} IS NULL AND {cell[column]} <> ''"),
-            F.expr(f"struct(place_{column} AS place, '{column}' AS name)"),
-        )
+        F.expr(f"CASE WHEN {column} IS NULL AND {cell[column]} <> '' THEN {place[column]} END")
         for column, kind in types.items()
         if kind != "string"
     )
-    faults = {
-        "first_unknown": F.expr("get(filter(unknown, column -> get(cells, column.place) <> ''), 0)"),
-        "first_invalid": F.least(F.lit(None), *invalid),
-    }
     reason = (
         F.when(F.isnotnull("first_unknown"), "unknown_column")
         .when(F.isnotnull("first_invalid"), "invalid_value")
         .when(F.expr(" AND ".join(f"{column} IS NULL" for column in types)), "no_value")
     )
-    typed = rows.withColumns({column: csv.typed(cell[column], kind) for column, kind in types.items()})
-    return typed.withColumns(faults).withColumn("reason", reason)
+    return (
+        rows.withColumns({column: csv.typed(cell[column], kind) for column, kind in types.items()})
+        .withColumn("first_invalid", F.least(F.lit(None), *invalid))
+        .withColumn("reason", reason)
+    )

@@ -132,18 +132,25 @@ def _craftsman_lines(orders: DataFrame, customers: DataFrame, products: DataFram
 def _summarise(lines: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
     """Per group: the `totals`, the most ordered category and the median completion time.
 
-    The first window shuffles by `keys`, and what follows it needs no shuffle of its own.
+    The window shuffles by `keys`, and what follows it needs no shuffle of its own.
     """
+    sums = [F.sum(name).alias(name) for name in totals]
     return (
         lines.groupBy(*keys, "product_type", "days")
         .agg(_category_count(), *named(totals))
         .withColumn("middle", middle_value(keys, "days", "count_order"))
-        .withColumn("category_count", F.sum("category_count").over(Window.partitionBy(*keys, "product_type")))
+        .groupBy(*keys, "product_type")
+        .agg(
+            F.sum("category_count").alias("category_count"),
+            F.min("middle").alias("lower_middle"),
+            F.max("middle").alias("upper_middle"),
+            *sums,
+        )
         .groupBy(*keys)
         .agg(
             commonest("product_type", "category_count").alias("top_product_category"),
-            F.avg("middle").alias("median_time_order_completed"),
-            *(F.sum(name).alias(name) for name in totals),
+            ((F.min("lower_middle") + F.max("upper_middle")) / 2).alias("median_time_order_completed"),
+            *sums,
         )
     )
 

@@ -5,31 +5,37 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from guildhall.operators.frames import union_all
-from guildhall.operators.landing import delivered_files, file_headers, records_for, validate_records
+from guildhall.operators.landing import delivered_files, file_headers, files_pattern, records_for, validate_records
 from guildhall.sources.delivery import read_delivery
 from guildhall.sources.literals import literal_rows
-from guildhall.sources.warehouse import WHOLE_TABLE, Transaction, Warehouse
+from guildhall.sources.warehouse import WHOLE_TABLE, Segment, Transaction, Warehouse
 from guildhall.tables import ALL_TABLES, LANDING_AUDIT, REJECTED_RECORDS, SOURCES, Table
 
 log = logging.getLogger(__name__)
 
 
+class DeliveryRefused(RuntimeError):
+    """A delivery was too incomplete or too faulty to replace the source tables. Nothing was changed."""
+
+
 def land_delivery(
     warehouse: Warehouse,
     delivery: str,
     tables: Sequence[Table] = SOURCES,
     defaults: Mapping[str, object] | None = None,
     start_afresh: bool = False,
+    max_rejected_share: float | None = None,
 ) -> None:
     """Replace source tables with what a delivery holds for them, all in one commit.
 
     `delivery` is a folder of CSV files or an archive of one, see `read_delivery`. Records that cannot be
     loaded go to `rejected_records`, and the counts per table to `landing_audit` and the log. With
-    `start_afresh`, every table of the warehouse is first recreated, empty.
+    `start_afresh`, every table of the warehouse is first recreated, empty. With `max_rejected_share`, the
+    whole delivery is refused if any of the tables gets no file or has a greater share of its records rejected.
     """
     names = [table.name for table in tables]
     with warehouse.transaction() as tx:
@@ -38,37 +44,51 @@ def land_delivery(
         for table in ALL_TABLES if start_afresh else tables:
             tx.clear(table)
         tx.clear(REJECTED_RECORDS, names)
-        records = read_delivery(tx.spark, delivery, tx.scratch)
-        append_records(tx, records, tables, defaults)
-        tx.replace(LANDING_AUDIT, _audit(tx, records, tables), names)
-    for row in sorted(tx.read(LANDING_AUDIT, names).collect()):
-        log.info("Landed %s: %d files, %d records, %d loaded, %d rejected", *row)
+        records = read_delivery(tx.spark, delivery, tx.scratch, files_pattern(tables))
+        written = append_records(tx, records, tables, defaults)
+
+        landed_now = F.col("table_name").isin(names)
+        other_tables = tx.read(LANDING_AUDIT).where(~landed_now)
+        tx.replace(LANDING_AUDIT, other_tables.unionByName(_audit(tx, records, written, tables)))
+        for counts in sorted(tx.read(LANDING_AUDIT).where(landed_now).collect()):
+            if max_rejected_share is not None:
+                _require_sound(counts, max_rejected_share)
+            log.info("Landed %s: %d files, %d records, %d loaded, %d rejected", *counts)
 
 
 def append_records(
     tx: Transaction, records: DataFrame, tables: Sequence[Table], defaults: Mapping[str, object] | None = None
-) -> None:
-    """Parse the records of whole files once, and append each to its source table or to the quarantine."""
+) -> list[Segment]:
+    """Parse the records of whole files once, and append each to its source table or to the quarantine.
+
+    Returns the segments that were written. All of them can also be read with the quarantine's columns.
+    """
     headers = tx.scratch.keep(file_headers(records, tables))
     accepted = F.col("reason").isNull()
     places = {
         "table": F.when(accepted, F.col("table_name")).otherwise(REJECTED_RECORDS.name),
         "part": F.when(accepted, WHOLE_TABLE).otherwise(F.col("table_name")),
     }
-    tx.append_placed(validate_records(records, headers, tables, defaults).withColumns(places))
+    return tx.append_placed(validate_records(records, headers, tables, defaults).withColumns(places))
 
 
-def _audit(tx: Transaction, records: DataFrame, tables: Sequence[Table]) -> DataFrame:
+def _audit(tx: Transaction, records: DataFrame, written: Sequence[Segment], tables: Sequence[Table]) -> DataFrame:
     """Counts of what was delivered and of what is stored, taken apart so that they check each other."""
-    names = [table.name for table in tables]
-    one = F.lit(1)
     tallies = [
-        literal_rows(tx.spark, LANDING_AUDIT.types, [(name, 0, 0, 0, 0) for name in names]),
-        delivered_files(records_for(records, tables), tables).select(
-            "table_name", one.alias("file_count"), F.col("record_count").alias("records_read")
+        literal_rows(tx.spark, LANDING_AUDIT.types, [(table.name, 0, 0, 0, 0) for table in tables]),
+        delivered_files(records_for(records, tables), tables).selectExpr(
+            "table_name", "1 AS file_count", "record_count AS records_read"
+        ),
+        tx.read_segments(REJECTED_RECORDS, written).selectExpr(
+            "table_name", "int(reason IS NULL) AS rows_loaded", "int(reason IS NOT NULL) AS rows_rejected"
         ),
-        tx.read(REJECTED_RECORDS, names).select("table_name", one.alias("rows_rejected")),
-        *(tx.read(table).select(F.lit(table.name).alias("table_name"), one.alias("rows_loaded")) for table in tables),
     ]
     sums = (F.sum(name).alias(name) for name in LANDING_AUDIT.columns[1:])
     return union_all(tallies).groupBy("table_name").agg(*sums)
+
+
+def _require_sound(counts: Row, max_rejected_share: float) -> None:
+    if not counts.file_count:
+        raise DeliveryRefused(f"The delivery has no file for {counts.table_name}.")
+    if counts.rows_rejected > max_rejected_share * counts.records_read:
+        raise DeliveryRefused(f"{counts.rows_rejected} of {counts.records_read} records for {counts.table_name} are bad.")

@@ -1,9 +1,9 @@
 """Reading a delivery of CSV files as raw records: `file_name`, `record_no` and `record_text`.
 
 Quoted cells may hold line breaks, and Spark's own reader for such files gives each file to a single
-task. Here a file is read as lines, in blocks, by as many tasks as its size calls for. Each block is worked
-out twice, as if it started inside a quoted cell and as if it did not; one summary row per block then
-settles which of the two is true.
+task. Here a file is read as lines, in blocks, by as many tasks as its size calls for. A first pass, which
+carries no text, works each block out twice: as if it started inside a quoted cell and as if it did not. One
+summary row per block then settles which of the two is true, and a second pass numbers the records.
 """
 
 from __future__ import annotations
@@ -15,13 +15,20 @@ from guildhall.functions.csv import ends_inside_quotes
 from guildhall.sources.scratch import Scratch
 
 RECORD_SCHEMA = "file_name string, record_no bigint, record_text string"
+BLOCK = ["file_name", "block"]
 
+# A record that fills more bytes of whole blocks than this comes from a quote that was never closed.
+LONGEST_RECORD = 64 << 20
 
-def read_delivery(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
-    """The records of a folder of CSV files, or of a delivery archived as a `.parquet` table of records."""
+
+def read_delivery(spark: SparkSession, path: str, scratch: Scratch, needed: str = "*") -> DataFrame:
+    """The records of a folder of CSV files, or of a delivery archived as a `.parquet` table of records.
+
+    Of a folder, only the files whose names match the pattern `needed` are opened.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(RECORD_SCHEMA).parquet(path)
-    return scratch.keep(join_lines(file_lines(spark.read.text(path, lineSep="\n"))))
+    return join_lines(file_lines(spark.read.text(path, lineSep="\n", pathGlobFilter=needed)), scratch)
 
 
 def file_lines(text: DataFrame) -> DataFrame:
@@ -34,69 +41,91 @@ def file_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def join_lines(lines: DataFrame) -> DataFrame:
-    """Put the result of `file_lines`, still in the order in which it was read, together into records."""
+def join_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Put the result of `file_lines`, still in the order in which it was read, together into records.
+
+    Most lines are a whole record as they are. Only the others are gathered.
+    """
+    numbered = scratch.keep(_number_records(lines), split_by="is_whole")
     in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-    return (
-        _number_records(lines)
+    gathered = (
+        numbered.where(~F.col("is_whole"))
         .groupBy("file_name", "record_no")
-        .agg(F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "").alias("record_text"))
+        .agg(F.array_join(in_order["line"], "\n").alias("line"))
     )
+    records = numbered.where("is_whole").select(*gathered.columns).unionByName(scratch.keep(gathered))
+    text = F.col("line")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.select("file_name", "record_no", without_return.alias("record_text"))
 
 
 def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line the number of the record that it starts or continues."""
-    in_block = Window.partitionBy("file_name", "block").orderBy("position")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Give each line the number of the record that it starts or continues, and tell if it `is_whole`."""
     lines = lines.withColumns(
         {
             "position": F.monotonically_increasing_id(),
             "opens": ends_inside_quotes(F.col("line"), starts_inside=False),
             "stays_open": ends_inside_quotes(F.col("line"), starts_inside=True),
         }
-    ).withColumns(
-        {
-            "continues_if_outside": _starts_inside(in_block, at_first=False),
-            "continues_if_inside": _starts_inside(in_block, at_first=True),
-        }
-    )
-    counted = lines.withColumns(
-        {
-            "started_if_outside": F.count_if(~F.col("continues_if_outside")).over(so_far),
-            "started_if_inside": F.count_if(~F.col("continues_if_inside")).over(so_far),
-        }
     )
-    return counted.join(_block_starts(lines), ["file_name", "block"]).withColumn(
-        "record_no", F.col("started_before") + _records_started() - 1
+    so_far = _lines_of_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Spark sizes small blocks by the number of cores, which could change between planning the two passes.
+    started_before = F.coalesce("started_before", _file_error("was cut into other blocks on the second pass"))
+    continues = F.col("continues")
+    return (
+        lines.join(_block_starts(lines), BLOCK, "left")
+        .withColumn("continues", _starts_inside(_lines_of_block(), at_first=F.col("inside")))
+        .select(
+            *BLOCK,
+            "position",
+            "line",
+            (started_before + F.count_if(~continues).over(so_far) - 1).alias("record_no"),
+            (~continues & ~F.col("opens")).alias("is_whole"),
+        )
     )
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: whether it really starts inside a quoted cell, and how many records start before it."""
+    """Per block: whether it really starts `inside` a quoted cell, and how many records have `started_before` it."""
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    started = F.when(F.col("inside"), F.col("started_if_inside")).otherwise(F.col("started_if_outside"))
+    within_one_record = F.col("block") - F.min("block").over(Window.partitionBy("file_name", "started_before"))
+    inside = F.when(within_one_record <= LONGEST_RECORD, F.col("inside"))
+    return (
+        _block_summaries(lines)
+        .withColumn("inside", _starts_inside(in_file, at_first=F.lit(False)))
+        .withColumn("started_before", F.sum(started).over(in_file) - started)
+        .select(*BLOCK, "started_before", inside.otherwise(_file_error("has a quote that is not closed")).alias("inside"))
+    )
+
+
+def _block_summaries(lines: DataFrame) -> DataFrame:
+    """Per block and each of the two ways in which it may start: how it ends, and how many records start in it."""
 
     def ends_inside(continues: str) -> Column:
         return F.max_by(F.when(F.col(continues), F.col("stays_open")).otherwise(F.col("opens")), "position")
 
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    blocks = lines.groupBy("file_name", "block").agg(
-        ends_inside("continues_if_outside").alias("opens"),
-        ends_inside("continues_if_inside").alias("stays_open"),
-        F.count_if(~F.col("continues_if_outside")).alias("started_if_outside"),
-        F.count_if(~F.col("continues_if_inside")).alias("started_if_inside"),
-    )
-    return blocks.withColumn("inside", _starts_inside(in_file, at_first=False)).select(
-        "file_name",
-        "block",
-        "inside",
-        (F.sum(_records_started()).over(in_file) - _records_started()).alias("started_before"),
+    both_ways = {
+        "continues_if_outside": _starts_inside(_lines_of_block(), at_first=F.lit(False)),
+        "continues_if_inside": _starts_inside(_lines_of_block(), at_first=F.lit(True)),
+    }
+    return (
+        lines.withColumns(both_ways)
+        .groupBy(*BLOCK)
+        .agg(
+            ends_inside("continues_if_outside").alias("opens"),
+            ends_inside("continues_if_inside").alias("stays_open"),
+            F.count_if(~F.col("continues_if_outside")).alias("started_if_outside"),
+            F.count_if(~F.col("continues_if_inside")).alias("started_if_inside"),
+        )
     )
 
 
-def _records_started() -> Column:
-    return F.when(F.col("inside"), F.col("started_if_inside")).otherwise(F.col("started_if_outside"))
+def _lines_of_block() -> WindowSpec:
+    return Window.partitionBy(*BLOCK).orderBy("position")
 
 
-def _starts_inside(pieces: WindowSpec, at_first: bool) -> Column:
+def _starts_inside(pieces: WindowSpec, at_first: Column) -> Column:
     """Whether each piece of text, a line or a block, starts inside a quoted cell.
 
     `opens` and `stays_open` tell whether a piece ends inside one when it starts outside and inside. A
@@ -106,4 +135,8 @@ def _starts_inside(pieces: WindowSpec, at_first: bool) -> Column:
     earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
     flips = F.count_if("opens").over(earlier)
     settled = F.last(F.when(F.col("opens") == F.col("stays_open"), flips), ignorenulls=True).over(earlier)
-    return (flips + F.coalesce(settled, F.lit(int(at_first)))).bitwiseAND(1) == 1
+    return (flips + F.coalesce(settled, at_first.cast("int"))).bitwiseAND(1) == 1
+
+
+def _file_error(problem: str) -> Column:
+    return F.raise_error(F.format_string(f"The file %s {problem}.", "file_name"))

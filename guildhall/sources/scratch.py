@@ -42,12 +42,13 @@ class Scratch:
     def new_path(self) -> str:
         return self._folder.resolve(uuid.uuid4().hex)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, split_by: str | None = None) -> DataFrame:
         """Compute `rows` once and read them back from Parquet.
 
         The result outlives any executor and has no lineage. Spark also knows its real size, so it
         broadcasts the result only if it is small, and can otherwise split hot keys in a join with it.
+        Each value of the column `split_by` gets files of its own, so that a filter on it reads no others.
         """
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=split_by)
         return self._spark.read.schema(rows.schema).parquet(path)

@@ -118,11 +118,14 @@ class Snapshot:
                 parts.append(self._read_adopted(table, segment, partitions))
             elif partitions is None or segment.partition in partitions:
                 own.append(segment)
-        if own:
+        if own or not parts:
             parts.append(self.read_segments(table, own))
-        return reduce(DataFrame.unionByName, parts) if parts else no_rows(self.spark, table.types)
+        return reduce(DataFrame.unionByName, parts)
 
     def read_segments(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
+        """The rows in some folders, with the table's declared columns and types."""
+        if not segments:
+            return no_rows(self.spark, table.types)
         return self.spark.read.schema(table.schema).parquet(*(segment.path for segment in segments))
 
     def _read_adopted(self, table: Table, segment: Segment, partitions: Collection[str] | None) -> DataFrame:

@@ -20,7 +20,7 @@ def land_arriving_files(warehouse: Warehouse, folder: str, table: Table, pace: P
     """
 
     def land(tx: Transaction, lines: DataFrame) -> None:
-        append_records(tx, tx.scratch.keep(join_lines(lines)), [table])
+        append_records(tx, join_lines(lines, tx.scratch), [table])
 
     text = pace.reader(warehouse.spark).text(folder, lineSep="\n", pathGlobFilter=file_pattern(table))
     return start_stream(warehouse, f"land_{table.name}", file_lines(text), land, pace)

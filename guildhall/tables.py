@@ -157,7 +157,7 @@ LANDING_AUDIT = Table(
         "rows_loaded": "bigint",
         "rows_rejected": "bigint",
     },
-    partition_by="table_name",
+    key=("table_name",),
 )
 
 # What the continuous jobs keep about site 3's order log.

@@ -5,9 +5,11 @@ import io
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from guildhall.functions.csv import cells
+from guildhall.sources import delivery
 from guildhall.sources.delivery import read_delivery
 from tests.odd_tables import csv_record
 from tests.support import settings, values
@@ -45,6 +47,22 @@ def test_records_are_the_same_wherever_a_file_is_cut_into_blocks(spark, scratch,
     )
 
 
+def test_an_unclosed_quote_is_reported_before_the_rest_of_the_file_is_gathered(spark, scratch, tmp_path, monkeypatch):
+    (tmp_path / "broken.csv").write_text('a,b\n1,"2\n' + "3,4\n" * 200)
+    monkeypatch.setattr(delivery, "LONGEST_RECORD", 300)
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}),
+        pytest.raises(PySparkException, match="broken.csv has a quote that is not closed"),
+    ):
+        read_delivery(spark, str(tmp_path), scratch)
+
+
+def test_files_that_are_not_needed_are_not_opened(spark, scratch, tmp_path):
+    (tmp_path / "needed.csv").write_text("a\n")
+    (tmp_path / "damaged.gz").write_text("not an archive")
+    assert values(read_delivery(spark, str(tmp_path), scratch, "*.csv")) == [("needed.csv", 0, "a")]
+
+
 def test_a_byte_order_mark_is_no_part_of_the_header(spark, scratch, tmp_path):
     (tmp_path / "marked.csv").write_text("a,b\n1,2\n", encoding="utf-8-sig")
     assert values(read_delivery(spark, str(tmp_path), scratch), "record_text") == [("1,2",), ("a,b",)]

@@ -8,7 +8,7 @@ import pytest
 
 from guildhall.functions.csv import typed
 from guildhall.operators.landing import check_headers, file_headers, resolve_files
-from guildhall.plans.landing import land_delivery
+from guildhall.plans.landing import DeliveryRefused, land_delivery
 from guildhall.sources.delivery import read_delivery
 from guildhall.sources.literals import literal_rows
 from guildhall.tables import F_ORDERS, LANDING_AUDIT, REJECTED_RECORDS, SITE3_CRAFTSMEN, SITE3_CUSTOMERS, SOURCES
@@ -106,6 +106,17 @@ def test_landing_replaces_its_own_tables_and_leaves_the_rest(make_warehouse, del
     assert contents(warehouse, watched) == first | {"f_orders": []}
 
 
+def test_a_faulty_or_incomplete_delivery_can_be_refused_whole(make_warehouse, delivery):
+    warehouse = make_warehouse(src3_craftsmen=[craftsman(50)])
+    for tables, complaint in ((SOURCES, "no file for src1_wide"), ([SITE3_CRAFTSMEN, SITE3_CUSTOMERS], "4 of 7")):
+        with pytest.raises(DeliveryRefused, match=complaint):
+            land_delivery(warehouse, delivery, tables, max_rejected_share=0.5)
+    assert values(warehouse.read(SITE3_CRAFTSMEN), "craftsman_id") == [(50,)]
+
+    land_delivery(warehouse, delivery, [SITE3_CRAFTSMEN], max_rejected_share=0.5)
+    assert values(warehouse.read(SITE3_CRAFTSMEN), "craftsman_id") == [(7,)]
+
+
 def test_files_and_headers_are_checked_before_landing(spark, scratch, delivery):
     records = read_delivery(spark, delivery, scratch)
     assert resolve_files(records).collect() == [
