@@ -15,24 +15,26 @@ from guildhall.operators.conform import greatest_versions
 from guildhall.operators.frames import names_where, union_all
 from guildhall.tables import ORDER, Entity
 
+# A million keys make a hash table of at most about 100 MB.
+MOST_KEYS_TO_BROADCAST = 1_000_000
+
 
 def new_rows(source: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
     """The greatest version of each id that the source has and `stored` lacks. Reads only stored keys."""
     return greatest_versions(source, entity).join(stored.select(entity.key), entity.key, "left_anti")
 
 
-def in_id_range(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The rows between the lowest and the highest of some ids.
+def narrowed_to(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows with some ids, along with any others that only a shuffle could rule out.
 
-    Ids grow with time, so for a batch of recent ones Parquet's statistics rule out the old files unread.
+    Ids grow with time, so for recent ones Parquet's statistics rule out the old files unread. If the ids
+    are few, they are also broadcast, and no other row is left.
     """
-    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-
-
-def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Look ids up in a table. It is not shuffled as long as Spark finds the ids small enough to broadcast."""
-    return in_id_range(rows, ids, key).join(ids, key, "left_semi")
+    count, lowest, highest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
+    in_range = rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    if count > MOST_KEYS_TO_BROADCAST:
+        return in_range
+    return in_range.join(F.broadcast(ids.select(key)), key, "left_semi")
 
 
 def with_previous(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from guildhall.operators.changes import new_rows
 from guildhall.operators.conform import greatest_versions
 from guildhall.plans.landing import land_delivery
+from guildhall.plans.merging import rows_to_compare
 from guildhall.plans.quarantine import quarantine_null_keys
 from guildhall.plans.register import Load, close_load, current_load, open_load, require_open_load
 from guildhall.plans.reporting import read_report, rebuild_report
@@ -30,13 +31,10 @@ def append_rows(tx: Transaction, entity: Entity, rows: DataFrame) -> None:
 def insert_new_rows(tx: Transaction, entity: Entity) -> None:
     """Add each new id of the entity's primary source once, and quarantine its rows without an id."""
     require_open_load(tx)
-    new = new_rows(tx.read(entity.primary_source), tx.read(entity.table), entity)
-    run_together(
-        tx.spark,
-        partial(append_rows, tx, entity, new),
-        partial(quarantine_null_keys, tx, entity, [entity.primary_source]),
-    )
-    log.info("Added new rows to %s from %s", entity.table.name, entity.primary_source.name)
+    source = entity.primary_source
+    new = new_rows(tx.read(source), rows_to_compare(tx, entity, [source]), entity)
+    run_together(tx.spark, partial(append_rows, tx, entity, new), partial(quarantine_null_keys, tx, entity, [source]))
+    log.info("Added new rows to %s from %s", entity.table.name, source.name)
 
 
 def start_or_resume_load(warehouse: Warehouse, load_time: datetime) -> Load:

@@ -1,17 +1,27 @@
-"""Replacing some rows of a keyed table by rewriting only the partitions that hold them."""
+"""Finding the stored rows that a load concerns, and replacing them by rewriting only their partitions."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildhall.sources.warehouse import Transaction, gathered, placed, rows_per_partition
-from guildhall.tables import Table
+from guildhall.operators.changes import MOST_KEYS_TO_BROADCAST, narrowed_to
+from guildhall.operators.frames import union_all
+from guildhall.sources.warehouse import Snapshot, Transaction, gathered, placed, rows_per_partition
+from guildhall.tables import Entity, Table
 
-# A million keys make a hash table of at most about 100 MB.
-MOST_KEYS_TO_BROADCAST = 1_000_000
+# Sources of at most this share of a table's bytes are worth reading twice if that spares shuffling the table.
+SMALL_DELIVERY = 0.1
+
+
+def rows_to_compare(snapshot: Snapshot, entity: Entity, sources: Sequence[Table]) -> DataFrame:
+    """At least the stored rows whose ids the sources hold, so that a day's delivery costs a day's work."""
+    stored = snapshot.read(entity.table)
+    if sum(map(snapshot.size, sources)) > SMALL_DELIVERY * snapshot.size(entity.table):
+        return stored
+    return narrowed_to(stored, union_all(snapshot.read(source).select(entity.key) for source in sources), entity.key)
 
 
 def replace_rows(

@@ -62,9 +62,15 @@ def close_load(tx: Transaction) -> None:
 
 @contextmanager
 def one_load(tx: Transaction, time: datetime | None = None) -> Iterator[Load]:
-    """A load that opens and closes within one transaction, at `time` or else now."""
+    """A load that opens and closes within one transaction, at `time` or else now.
+
+    A longer load that is under way, or was stopped, stays open and can still be finished afterwards.
+    """
+    under_way = tx.marks.get(OPEN_LOAD)
     yield open_load(tx, time or utc_now())
     close_load(tx)
+    if under_way:
+        tx.marks[OPEN_LOAD] = under_way
 
 
 def current_load(snapshot: Snapshot) -> Load | None:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import time_literal
-from guildhall.operators.changes import changed_rows, in_id_range, rows_with_ids
+from guildhall.operators.changes import changed_rows, narrowed_to
 from guildhall.operators.conform import conform, latest_states
 from guildhall.plans import register
-from guildhall.plans.merging import merge_changes
+from guildhall.plans.merging import merge_changes, rows_to_compare
 from guildhall.plans.quarantine import quarantine_null_keys
 from guildhall.plans.reporting import refresh_report
 from guildhall.session import run_together
@@ -39,7 +39,7 @@ def upsert_rows(tx: Transaction, entity: Entity, incoming: DataFrame, stored: Da
 
 def upsert_some_orders(tx: Transaction, states: DataFrame) -> None:
     """Upsert order states, already computed and stored, that are few next to the fact."""
-    upsert_rows(tx, ORDER, states, rows_with_ids(tx.read(F_ORDERS), states, ORDER.key))
+    upsert_rows(tx, ORDER, states, narrowed_to(tx.read(F_ORDERS), states, ORDER.key))
 
 
 def upsert_from_sites(tx: Transaction, entity: Entity) -> None:
@@ -47,7 +47,7 @@ def upsert_from_sites(tx: Transaction, entity: Entity) -> None:
     register.require_open_load(tx)
     run_together(
         tx.spark,
-        lambda: upsert_rows(tx, entity, conform(tx.read, entity), tx.read(entity.table)),
+        lambda: upsert_rows(tx, entity, conform(tx.read, entity), rows_to_compare(tx, entity, entity.sources)),
         lambda: quarantine_null_keys(tx, entity, entity.sources),
     )
     log.info("Upserted %s from all sites", entity.table.name)
@@ -91,5 +91,5 @@ def _due_states(tx: Transaction, cutoff: datetime | None) -> DataFrame:
     if cutoff is None:
         return latest_states(entries)
     due = tx.scratch.keep(entries.where(F.col("received_at") > time_literal(cutoff)).select(ORDER.key).distinct())
-    # Spark applies few due ids while it scans the log, and many once a hot order's entries have been reduced.
-    return latest_states(in_id_range(entries, due, ORDER.key)).join(due, ORDER.key, "left_semi")
+    # Few due ids are applied while the log is scanned, and many once a hot order's entries have been reduced.
+    return latest_states(narrowed_to(entries, due, ORDER.key)).join(due, ORDER.key, "left_semi")

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
 
+def bytes_under(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The size of all files at or below these paths."""
+    hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+    locations = map(spark._jvm.org.apache.hadoop.fs.Path, paths)
+    return sum(path.getFileSystem(hadoop_settings).getContentSummary(path).getLength() for path in locations)
+
+
 class Folder:
     """A folder on any Hadoop file system. Names given to its methods are relative to it."""
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import in_periods, period_or_none
-from guildhall.sources.files import Folder
+from guildhall.sources.files import Folder, bytes_under
 from guildhall.sources.literals import no_rows
 from guildhall.sources.scratch import Scratch
 from guildhall.tables import ALL_TABLES, DERIVED_TABLES, Table
@@ -110,6 +110,10 @@ class Snapshot:
         """Whether each of the table's files holds rows of only one partition, as adopted ones need not."""
         return all(segment.partition for segment in self.segments(table))
 
+    def size(self, table: Table) -> int:
+        """The bytes in a table's files. No file is opened."""
+        return bytes_under(self.spark, (segment.path for segment in self.segments(table)))
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table with its declared columns and types, or only the named partitions of it."""
         parts, own = [], []

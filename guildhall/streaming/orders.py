@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from guildhall.operators.changes import newer_states, rows_with_ids
+from guildhall.operators.changes import narrowed_to, newer_states
 from guildhall.operators.conform import greatest_versions, latest_states, rows_without_key, tally
 from guildhall.operators.status_log import add_to_daily_counts, earlier_receipts, first_receipts
 from guildhall.plans.loading import append_rows
@@ -46,7 +46,7 @@ def load_new_orders(
 
     def append_unseen(tx: Transaction, batch: DataFrame) -> None:
         orders = _keyed_rows(tx, batch, SITE2_ORDERS, greatest_versions(batch, ORDER))
-        seen = rows_with_ids(tx.read(F_ORDERS), orders, ORDER.key)
+        seen = narrowed_to(tx.read(F_ORDERS), orders, ORDER.key)
         with one_load(tx, load_time):
             append_rows(tx, ORDER, orders.join(seen, ORDER.key, "left_anti"))
 
@@ -116,4 +116,4 @@ def _keyed_rows(tx: Transaction, batch: DataFrame, source: Table, reduced: DataF
 
 def _newer_states(tx: Transaction, batch: DataFrame) -> DataFrame:
     incoming = _keyed_rows(tx, batch, SITE3_ORDER_LOG, latest_states(batch))
-    return tx.scratch.keep(newer_states(incoming, rows_with_ids(tx.read(ORDER_STATES), incoming, ORDER.key)))
+    return tx.scratch.keep(newer_states(incoming, narrowed_to(tx.read(ORDER_STATES), incoming, ORDER.key)))

@@ -100,6 +100,13 @@ def test_a_restart_ends_as_an_uninterrupted_load_would(spark, make_warehouse, wa
     assert contents(restarted) == contents(uninterrupted)
 
 
+def test_a_stopped_load_can_be_finished_after_another_job_has_run(warehouse):
+    stopped = loading.start_or_resume_load(warehouse, NOW)
+    syncing.apply_order_log(warehouse, LATER)
+    assert loading.load_warehouse(warehouse, LATER, as_of=None) == stopped
+    assert values(warehouse.read(LOAD_REGISTER))[2:] == [(8, NOW), (9, LATER)]
+
+
 def test_erasing_keeps_schemas_and_sources_and_can_be_repeated(warehouse):
     loading.load_warehouse(warehouse, NOW, TODAY)
     loading.start_or_resume_load(warehouse, LATER)
