@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 NO_PERIOD = "none"
 
+# How periods of each length are named: 2023-11, 2023-Q4 and 2023.
+PERIOD_FORMATS = {"month": "yyyy-MM", "quarter": "yyyy-'Q'Q", "year": "yyyy"}
+
 
 def month_of(day: Column | str) -> Column:
     """The first day of the month: a cheaper grouping key than the month's name."""
     return F.trunc(day, "month")
 
 
-def period_of(day: Column | str) -> Column:
-    """The month's name, yyyy-MM."""
-    return F.date_format(day, "yyyy-MM")
+def period_of(day: Column | str, length: str = "month") -> Column:
+    """The name of the month, or of the quarter or year."""
+    return F.date_format(day, PERIOD_FORMATS[length])
 
 
 def period_or_none(day: Column | str) -> Column:

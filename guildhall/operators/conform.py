@@ -40,6 +40,20 @@ def conform(read: Reader, entity: Entity) -> DataFrame:
     The highest site wins, then the latest `changed_at` where a site records one, then the greatest
     version. Order statuses are brought to the common spelling before versions are compared.
     """
+    rows, ranking = _site_rows(read, entity)
+    site_count = F.bit_count(F.bit_or(F.expr("shiftleft(1, site)"))).alias("site_count")
+    return _greatest(rows, entity.key, ["site", *ranking], site_count).select(*entity.columns, "site", "site_count")
+
+
+def versions_by_site(read: Reader, entity: Entity) -> DataFrame:
+    """One row per id with the version that each site alone would give, as a struct `site<n>`, or else null."""
+    rows, ranking = _site_rows(read, entity)
+    versions = (F.max(F.when(F.col("site") == site, F.struct(*ranking))).alias(f"site{site}") for site in entity.sites)
+    return rows.where(F.isnotnull(entity.key)).groupBy(entity.key).agg(*versions)
+
+
+def _site_rows(read: Reader, entity: Entity) -> tuple[DataFrame, list[str]]:
+    """All sites' rows of an entity, each with its `site`, and the columns that rank them within a site."""
     rows = union_all(
         read(source).select(
             *(column for column in (*entity.columns, "changed_at") if column in source.types),
@@ -49,9 +63,7 @@ def conform(read: Reader, entity: Entity) -> DataFrame:
     )
     if entity is ORDER:
         rows = rows.withColumn("order_status", common_status())
-    ranking = [column for column in ("site", "changed_at", *entity.attributes) if column in rows.columns]
-    site_count = F.bit_count(F.bit_or(F.expr("shiftleft(1, site)"))).alias("site_count")
-    return _greatest(rows, entity.key, ranking, site_count).select(*entity.columns, "site", "site_count")
+    return rows, [column for column in ("changed_at", *entity.attributes) if column in rows.columns]
 
 
 def rows_without_key(rows: DataFrame, entity: Entity, source_name: str) -> DataFrame:

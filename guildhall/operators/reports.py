@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from guildhall.functions.dates import period_of
 from guildhall.functions.orders import (
     CRAFTSMAN_SHARE,
     DAYS_PER_YEAR,
@@ -38,20 +39,20 @@ from guildhall.tables import CRAFTSMAN_REPORT, CUSTOMER_REPORT
 
 
 def craftsman_report(
-    orders: DataFrame, craftsmen: DataFrame, customers: DataFrame, products: DataFrame, as_of: date
+    orders: DataFrame, craftsmen: DataFrame, customers: DataFrame, products: DataFrame, as_of: date, per: str = "month"
 ) -> DataFrame:
-    """One row per known craftsman and month with dated orders; ages are taken at `as_of`.
+    """One row per known craftsman and month, quarter or year with dated orders; ages are taken at `as_of`.
 
     An order of an unknown product counts as an order but has no price or category, and an order of an
     unknown customer has no age.
     """
     statuses = {name: F.count_if(condition) for name, condition in counted_statuses().items()}
-    lines = _craftsman_lines(orders, customers, products, as_of)
+    lines = _craftsman_lines(orders, customers, products, as_of).withColumn("start", F.trunc("order_created_date", per))
     return (
-        _summarise(lines, CRAFTSMAN_MONTH, _sales_totals() | _age_totals() | statuses)
+        _summarise(lines, ["craftsman_id", "start"], _sales_totals() | _age_totals() | statuses)
         .withColumns(_craftsman_figures())
         .join(craftsmen, "craftsman_id")
-        .withColumn("report_period", report_period())
+        .withColumn("report_period", period_of("start", per))
         .select(*CRAFTSMAN_REPORT.columns)
     )
 

@@ -49,7 +49,7 @@ def monthly_buyer_sketches(orders: DataFrame) -> DataFrame:
 def distinct_buyers(sketches: DataFrame) -> DataFrame:
     """Each craftsman's buyers per month, per year and in 'all', from `monthly_buyer_sketches` alone."""
     months = sketches.select("craftsman_id", period_of("month").alias("report_period"), "count_order", "buyers")
-    spans = F.explode(F.array(F.date_format("month", "yyyy"), F.lit("all")))
+    spans = F.explode(F.array(period_of("month", "year"), F.lit("all")))
     longer = (
         sketches.withColumn("report_period", spans)
         .groupBy("craftsman_id", "report_period")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from guildhall.operators.conform import versions_by_site
 from guildhall.operators.frames import Reader, names_where, union_all
 from guildhall.sources.literals import literal_rows
 from guildhall.tables import Entity, Table
@@ -67,14 +70,39 @@ def key_conflicts(rows: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def site_disagreements(read: Reader, entity: Entity) -> DataFrame:
+    """Per pair of sites that share ids and per attribute: for how many of those ids their values differ.
+
+    The higher site wins whole, nulls included. `blanked_ids` counts the values that are lost in this way.
+    """
+
+    def counts(attribute: str) -> Column:
+        losing, winning = F.col("losing")[attribute], F.col("winning")[attribute]
+        return F.struct(
+            F.lit(attribute).alias("column_name"),
+            F.count("*").alias("shared_ids"),
+            F.count_if(~losing.eqNullSafe(winning)).alias("differing_ids"),
+            F.count_if(losing.isNotNull() & winning.isNull()).alias("blanked_ids"),
+        )
+
+    pairs = [f"{low}, {high}, site{low}, site{high}" for low, high in combinations(entity.sites, 2)]
+    return (
+        versions_by_site(read, entity)
+        .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (losing_site, winning_site, losing, winning)")
+        .where(F.isnotnull("losing") & F.isnotnull("winning"))
+        .groupBy("losing_site", "winning_site")
+        .agg(F.array(*map(counts, entity.attributes)).alias("counts"))
+        .select(F.lit(entity.name).alias("entity"), "losing_site", "winning_site", F.inline("counts"))
+    )
+
+
 def _source_ids(read: Reader, entity: Entity) -> DataFrame:
     """Each id that a site holds, once, with its `sites` as text such as '1,3'."""
-    sites = sorted({source.site for source in entity.sources})
     return (
         union_all(read(source).select(entity.key, F.lit(source.site).alias("site")) for source in entity.sources)
         .where(F.col(entity.key).isNotNull())
         .groupBy(entity.key)
-        .agg(names_where({str(site): F.bool_or(F.col("site") == site) for site in sites}).alias("sites"))
+        .agg(names_where({str(site): F.bool_or(F.col("site") == site) for site in entity.sites}).alias("sites"))
     )
 
 

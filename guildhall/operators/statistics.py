@@ -1,4 +1,4 @@
-"""The exact median and the commonest value of a group, computed from counts so that no group is gathered.
+"""Exact medians, percentiles and the commonest value of a group, computed from counts so that no group is gathered.
 
 Rows are first counted per value, which Spark does before the shuffle. Only that histogram is sorted, so a
 group of a billion orders costs as much as it has distinct values.
@@ -42,6 +42,21 @@ def median_and_mean(rows: DataFrame, keys: Sequence[str], value: Column) -> Data
     )
 
 
+def percentile(rows: DataFrame, keys: Sequence[str], value: Column, percent: int) -> DataFrame:
+    """Per group: the smallest `value` that at least `percent` of its non-null values do not exceed."""
+    group = Window.partitionBy(*keys)
+    reached = 100 * F.sum("count").over(group.orderBy("value")) >= percent * F.sum("count").over(group)
+    return (
+        rows.groupBy(*keys, value.alias("value"))
+        .count()
+        .where(F.isnotnull("value"))
+        .withColumn("reached", reached)
+        .where("reached")
+        .groupBy(*keys)
+        .agg(F.min("value").alias("value"))
+    )
+
+
 def commonest(value: str, count: str) -> Column:
     """Aggregate: the value whose rows carry the highest count. Ties go to the smallest, with null last."""
     return F.min_by(value, F.struct(-F.col(count), F.col(value).isNull(), F.col(value)))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import month_of, seconds_between
-from guildhall.functions.orders import PROGRESS_STATUSES, STATUSES, common_status, has_status
+from guildhall.functions.orders import OPEN_STATUSES, PROGRESS_STATUSES, STATUSES, common_status, has_status
 from guildhall.operators.measures import report_period
 from guildhall.operators.statistics import median_and_mean
 
@@ -123,7 +123,7 @@ def status_moves(periods: DataFrame) -> DataFrame:
         .join(following.withColumnRenamed("order_status", "to_status"), ["order_id", "period_no"])
         .withColumn("month", month_of(F.col("valid_to").cast("date")))
     )
-    regular = [*pairwise(PROGRESS_STATUSES), *((status, "not_done") for status in PROGRESS_STATUSES[:-1])]
+    regular = [*pairwise(PROGRESS_STATUSES), *((status, "not_done") for status in OPEN_STATUSES)]
     return median_and_mean(moves, keys, F.floor(seconds_between("valid_from", "valid_to") / 3600)).select(
         report_period(),
         "from_status",

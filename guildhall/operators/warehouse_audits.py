@@ -1,17 +1,16 @@
-"""Audits of the loaded warehouse: its loads, the sizes of its tables and the quality of its orders."""
+"""Audits of the loaded warehouse: its loads and the sizes of its tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import month_of
-from guildhall.functions.orders import STATUSES, has_status
 from guildhall.operators.frames import Reader, union_all
 from guildhall.operators.measures import dated, report_period
-from guildhall.tables import ENTITIES, F_ORDERS, LOAD_REGISTER, Entity, Table
+from guildhall.tables import ENTITIES, LOAD_REGISTER, Table
 
 
 def load_history(read: Reader) -> DataFrame:
@@ -50,50 +49,6 @@ def late_orders_by_load(orders: DataFrame) -> DataFrame:
     )
 
 
-def orphans(read: Reader, dimension: Entity) -> DataFrame:
-    """The ids that orders name but the dimension lacks, and whether the next load will supply them."""
-    key = dimension.key
-    supplied = read(dimension.primary_source).select(key).distinct().withColumn("supplied", F.lit(True))
-    known = read(dimension.table).select(key, F.lit(True).alias("known"))
-    # Unlike an anti join, an outer join is never moved below the aggregate, so hot ids shrink first.
-    return (
-        read(F_ORDERS)
-        .where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count("*").alias("order_count"), F.min("order_created_date").alias("first_order_date"))
-        .join(known, key, "left")
-        .where(F.col("known").isNull())
-        .join(supplied, key, "left")
-        .select(
-            F.lit(dimension.name).alias("entity"),
-            F.col(key).alias("entity_id"),
-            "order_count",
-            "first_order_date",
-            F.col("supplied").isNotNull().alias("in_source"),
-        )
-    )
-
-
-def order_rules() -> dict[str, Column]:
-    """The assumptions that the report rests on, each with the condition under which an order breaks it."""
-    created, completed = F.col("order_created_date"), F.col("order_completion_date")
-    status = F.col("order_status")
-    return {
-        "no_created_date": created.isNull(),
-        "null_reference": F.isnull("product_id") | F.isnull("craftsman_id") | F.isnull("customer_id"),
-        "unknown_status": status.isNull() | ~status.isin(*STATUSES),
-        "done_without_completion": has_status("done") & completed.isNull(),
-        "completion_without_done": ~has_status("done") & completed.isNotNull(),
-        "completed_before_created": completed < created,
-    }
-
-
-def rule_violations(orders: DataFrame) -> DataFrame:
-    """One row per order and rule that it breaks."""
-    broken = F.array(*(F.when(breaks, name) for name, breaks in order_rules().items()))
-    return orders.select("order_id", F.explode(broken).alias("rule_name")).where(F.isnotnull("rule_name"))
-
-
 def table_growth(before: Reader, after: Reader, tables: Sequence[Table]) -> DataFrame:
     """Per table, its rows in two states of the warehouse and their difference."""
     counts = union_all(

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from guildhall.operators import report_audits, reports, source_audits, warehouse_audits
+from guildhall.operators import order_audits, report_audits, reports, source_audits, warehouse_audits
 from guildhall.operators.frames import union_all
 from guildhall.plans import reporting
 from guildhall.queries.workspace import AS_OF, reader
+from guildhall.sources.scratch import Scratch
 from guildhall.sources.warehouse import Warehouse
-from guildhall.tables import D_CRAFTSMEN, D_CUSTOMERS, D_PRODUCTS, DIMENSIONS, ENTITIES, F_ORDERS, SOURCES
+from guildhall.tables import (
+    D_CRAFTSMEN,
+    D_CUSTOMERS,
+    D_PRODUCTS,
+    DIMENSIONS,
+    ENTITIES,
+    F_ORDERS,
+    SITE2_PRODUCTS,
+    SOURCES,
+)
 
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +36,12 @@ def source_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(source_audits.key_conflicts(read(entity.primary_source), entity) for entity in ENTITIES)
 
 
+def site_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two sites give different values for the same id, per attribute, and how often a merge loses one."""
+    read = reader(spark, data_dir)
+    return union_all(source_audits.site_disagreements(read, entity) for entity in ENTITIES)
+
+
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per entity and combination of sites, how many ids those sites hold and how many of them are loaded."""
     read = reader(spark, data_dir)
@@ -49,12 +67,24 @@ def late_orders_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Craftsmen, customers and products that orders name but the dimensions lack."""
     read = reader(spark, data_dir)
-    return union_all(warehouse_audits.orphans(read, dimension) for dimension in DIMENSIONS)
+    return union_all(order_audits.orphans(read, dimension) for dimension in DIMENSIONS)
 
 
 def order_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored order that breaks an assumption of the report, once per broken rule."""
-    return warehouse_audits.rule_violations(reader(spark, data_dir)(F_ORDERS))
+    return order_audits.rule_violations(reader(spark, data_dir)(F_ORDERS))
+
+
+def misattributed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that the fact credits to nobody, or to someone other than the product's maker in site 2's catalogue."""
+    read = reader(spark, data_dir)
+    return order_audits.misattributed_sales(read(F_ORDERS), read(SITE2_PRODUCTS), read(D_PRODUCTS))
+
+
+def stalled_orders(spark: SparkSession, data_dir: str, as_of: date = AS_OF, percent: int = 99) -> DataFrame:
+    """Open orders that are already older than nearly all finished orders of their product type ever got."""
+    read = reader(spark, data_dir)
+    return order_audits.stalled_orders(read(F_ORDERS), read(D_PRODUCTS), as_of, percent, Scratch(spark))
 
 
 def reconcile_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from guildhall.queries.reports_sql import CRAFTSMAN_REPORT, LEGACY_REPORT, PERIOD
+from itertools import combinations
+
+from guildhall.queries.reports_sql import CRAFTSMAN_REPORT, DONE_DAYS, LEGACY_REPORT, PERIOD
+from guildhall.queries.sites_sql import site_versions
 from guildhall.tables import CRAFTSMAN_REPORT as REPORT_TABLE
 from guildhall.tables import DIMENSIONS, ENTITIES, SOURCES, Entity, Table
 
@@ -35,6 +38,19 @@ def _conflicts(entity: Entity) -> str:
 
 KEY_CONFLICTS = " UNION ALL ".join(map(_conflicts, ENTITIES))
 
+SITE_DISAGREEMENTS = " UNION ALL ".join(
+    f"""
+    SELECT '{entity.name}' AS entity, {low.site} AS losing_site, {high.site} AS winning_site, '{name}' AS column_name,
+           count(*) AS shared_ids, count(*) FILTER (l.{name} IS DISTINCT FROM w.{name}) AS differing_ids,
+           count(l.{name}) FILTER (w.{name} IS NULL) AS blanked_ids
+    FROM {site_versions(low, entity)} l JOIN {site_versions(high, entity)} w USING ({entity.key})
+    HAVING count(*) > 0
+    """
+    for entity in ENTITIES
+    for low, high in combinations(entity.sources, 2)
+    for name in entity.attributes
+)
+
 
 def _site_ids(entity: Entity) -> str:
     return " UNION ".join(
@@ -102,6 +118,28 @@ RULE_VIOLATIONS = " UNION ALL ".join(
     }.items()
 )
 
+MISATTRIBUTED_SALES = """
+SELECT product_id, craftsman_id,
+       (SELECT min(craftsman_id) FROM src2_products WHERE product_id = o.product_id) AS maker_id,
+       count(*) AS count_order, sum(product_price)::DECIMAL(22, 2) AS sales, min(order_created_date) AS first_order_date
+FROM f_orders o LEFT JOIN d_products USING (product_id)
+WHERE product_id IN (SELECT product_id FROM src2_products WHERE craftsman_id IS NOT NULL)
+  AND NOT EXISTS (FROM src2_products WHERE product_id = o.product_id AND craftsman_id = o.craftsman_id)
+GROUP BY product_id, craftsman_id
+"""
+
+STALLED_ORDERS = f"""
+WITH lines AS (SELECT *, {DONE_DAYS} AS days FROM f_orders LEFT JOIN d_products USING (product_id)),
+limits AS (
+    SELECT product_type AS category, list(days ORDER BY days)[(99 * count(*) + 99) // 100]::INTEGER AS usual_days
+    FROM lines WHERE days >= 0 GROUP BY ALL
+)
+SELECT order_id, craftsman_id, order_status, product_type,
+       (DATE '2024-01-01' - order_created_date)::INTEGER AS age_days, usual_days
+FROM lines JOIN limits ON category IS NOT DISTINCT FROM product_type
+WHERE order_status IN ('created', 'in_progress', 'delivery') AND age_days > usual_days
+"""
+
 REPORT_RECONCILIATION = f"""
 SELECT coalesce({PERIOD}, 'none') AS report_period, count(*) AS fact_orders,
        count(*) FILTER (reported) AS reported_orders,

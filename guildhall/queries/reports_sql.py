@@ -6,9 +6,9 @@ PERIOD = "strftime(order_created_date, '%Y-%m')"
 DONE_DAYS = "CASE WHEN order_status = 'done' THEN order_completion_date - order_created_date END"
 
 
-def _order_lines(orders: str, customers: str, products: str) -> str:
+def _order_lines(orders: str, customers: str, products: str, period: str = PERIOD) -> str:
     return f"""
-        SELECT o.*, {PERIOD} AS report_period, {DONE_DAYS} AS days,
+        SELECT o.*, {period} AS report_period, {DONE_DAYS} AS days,
                p.product_id IS NOT NULL AS product_known, product_type, product_price,
                (DATE '2024-01-01' - customer_birthday) / 365.25::DOUBLE AS age
         FROM {orders} o
@@ -33,9 +33,10 @@ def craftsman_report_over(
     customers: str = "d_customers",
     products: str = "d_products",
     orders: str = "f_orders",
+    period: str = PERIOD,
 ) -> str:
     return f"""
-    WITH lines AS ({_order_lines(orders, customers, products)}),
+    WITH lines AS ({_order_lines(orders, customers, products, period)}),
     categories AS ({_commonest("craftsman_id", "product_type", "product_known")})
     SELECT craftsman_id, craftsman_name, craftsman_address, craftsman_birthday, craftsman_email,
            sum(product_price)::DOUBLE * 0.9 AS craftsman_money,
@@ -57,6 +58,7 @@ def craftsman_report_over(
 
 
 CRAFTSMAN_REPORT = craftsman_report_over()
+QUARTERLY_REPORT = craftsman_report_over(period="strftime(order_created_date, '%Y-Q') || quarter(order_created_date)")
 
 LEGACY_REPORT = f"""
 WITH lines AS ({_order_lines("f_orders", "d_customers", "d_products")}),

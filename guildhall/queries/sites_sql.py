@@ -27,6 +27,12 @@ def _site_rows(source: Table, entity: Entity) -> str:
     return f"SELECT {columns}, {source.site} AS site, {changed_at} FROM {source.name}"
 
 
+def site_versions(source: Table, entity: Entity) -> str:
+    """The version of each id that one source alone would give."""
+    ranking = ["changed_at", *entity.attributes]
+    return first_per_id(f"({_site_rows(source, entity)})", entity.key, ranking, entity.columns)
+
+
 def conformed(entity: Entity) -> str:
     rows = " UNION ALL ".join(_site_rows(source, entity) for source in entity.sources)
     site_count = f"(count(DISTINCT site) OVER (PARTITION BY {entity.key}))::INTEGER AS site_count"

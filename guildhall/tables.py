@@ -203,6 +203,10 @@ class Entity:
     def attributes(self) -> list[str]:
         return self.columns[1:]
 
+    @property
+    def sites(self) -> list[int]:
+        return sorted({source.site for source in self.sources})
+
     @property
     def null_keys(self) -> Table:
         """The quarantine of source rows that have no id."""

@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from guildhall.operators.frames import repeat_rows
+from guildhall.operators.reports import craftsman_report
 from guildhall.plans.reporting import rebuild_report
 from guildhall.queries import measures, reports
 from guildhall.sources.warehouse import Warehouse
-from guildhall.tables import UNDATED_ORDERS
+from guildhall.tables import D_CRAFTSMEN, D_CUSTOMERS, D_PRODUCTS, F_ORDERS, UNDATED_ORDERS
 from tests.support import TODAY, craftsman, customer, order, product, values, write_tables
 
 STATUS_COUNTS = [f"count_order_{status}" for status in ("created", "in_progress", "delivery", "done", "not_done")]
@@ -44,6 +45,14 @@ def test_the_craftsman_report(spark, data_dir):
     assert june[5:] == (None, None, 1, None, None, None, None, 0, 0, 0, 0, 1, "2023-06")
 
 
+def test_longer_periods_are_named_and_summed_up_like_months(spark, data_dir):
+    quarters = reports.quarterly_report(spark, data_dir)
+    assert values(quarters, "report_period", "count_order") == [("2023-Q1", 6), ("2023-Q2", 1)]
+    tables = map(Warehouse(spark, data_dir).read, (F_ORDERS, D_CRAFTSMEN, D_CUSTOMERS, D_PRODUCTS))
+    years = craftsman_report(*tables, TODAY, per="year")
+    assert values(years, "report_period", "count_order", "median_time_order_completed") == [("2023", 7, 3.5)]
+
+
 def test_ages_follow_the_given_date(spark, data_dir):
     assert values(reports.craftsman_report(spark, data_dir, date(2028, 1, 1)), "avg_age_customer") == [(None,), (10,)]
 
