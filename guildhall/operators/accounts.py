@@ -49,6 +49,7 @@ def _links(accounts: DataFrame, scratch: Scratch) -> DataFrame:
         details.join(scratch.keep(shared.where(F.col("sharers") > 1)), ["text", "born"])
         .where(F.col("node") != F.col("neighbour"))
         .select("node", "neighbour")
+        .distinct()
     )
 
 
@@ -66,8 +67,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     for merge in reversed(merges):
         onwards = labels.toDF("component", "final")
         joined = merge.join(onwards, "component", "left")
-        labels = scratch.keep(joined.select("node", F.coalesce("final", "component").alias("component")))
-    return labels
+        labels = joined.select("node", F.coalesce("final", "component").alias("component"))
+    return scratch.keep(labels)
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -13,13 +13,9 @@ from guildhall.functions.dates import month_of, period_of
 from guildhall.functions.orders import MONEY, has_status, money_or_zero
 from guildhall.operators.measures import CRAFTSMAN_MONTH, dated, mean, report_period, with_product
 
-# The levels of the sales totals with the columns that each keeps, in the order of a cube's grouping ids.
-TOTAL_LEVELS = {
-    "month_category": ["month", "product_type"],
-    "month": ["month"],
-    "category": ["product_type"],
-    "all": [],
-}
+# The levels of the sales totals, in the order of the grouping ids of a cube by month and category.
+TOTAL_LEVELS = ("month_category", "month", "category", "all")
+CELL = ["month", "product_type"]
 
 
 def category_sales_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -29,35 +25,16 @@ def category_sales_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
     craftsman and one for its buyer. A person is counted in the first of their months and categories that
     falls in a total, so that the totals are plain sums and the cube is taken of a small table.
     """
-    cell = TOTAL_LEVELS["month_category"]
-    both_sides = "stack(2, 'craftsman', craftsman_id, 1, product_price, 'customer', customer_id, 0, NULL)"
-    firsts = {
-        f"first_in_{level}": F.row_number().over(Window.partitionBy("side", "person", *kept).orderBy(*cell)) == 1
-        for level, kept in TOTAL_LEVELS.items()
-    }
-    cells = (
-        with_product(dated(orders), products, "inner")
-        .select(*cell, F.expr(both_sides).alias("side", "person", "orders", "sales"))
-        .groupBy("side", "person", *cell)
-        .agg(F.sum("orders").alias("orders"), F.sum("sales").alias("sales"))
-        .repartition("side", "person")
-        .withColumns(firsts)
-        .groupBy("side", *cell)
-        .agg(
-            F.sum("orders").alias("orders"),
-            F.sum("sales").alias("sales"),
-            *(F.count(F.when(F.col(first), F.col("person"))).alias(first) for first in firsts),
-        )
-    )
 
     def of_this_level(choices: list[Column]) -> Column:
         return F.get(F.array(*choices), F.grouping_id().cast("int"))
 
     def people(side: str) -> Column:
-        return of_this_level([F.sum(F.when(F.col("side") == side, F.col(first))) for first in firsts])
+        return of_this_level([F.sum(F.when(F.col("side") == side, F.col(f"new_in_{level}"))) for level in TOTAL_LEVELS])
 
     return (
-        cells.cube(*cell)
+        _cell_totals(with_product(dated(orders), products, "inner"))
+        .cube(*CELL)
         .agg(
             of_this_level([F.lit(level) for level in TOTAL_LEVELS]).alias("total_level"),
             F.sum("orders").alias("count_order"),
@@ -71,6 +48,29 @@ def category_sales_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _cell_totals(lines: DataFrame) -> DataFrame:
+    """Per side of the sale, month and category: orders, sales, and the people who are new in it at each level."""
+    both_sides = "stack(2, 'craftsman', craftsman_id, 1, product_price, 'customer', customer_id, 0, NULL)"
+    sums = [F.sum("orders").alias("orders"), F.sum("sales").alias("sales")]
+    month_before = F.lag("month").over(Window.partitionBy("side", "person").orderBy(*CELL))
+    is_new = {
+        "month_category": F.lit(True),
+        "month": ~month_before.eqNullSafe(F.col("month")),
+        "category": F.row_number().over(Window.partitionBy("side", "person", "product_type").orderBy("month")) == 1,
+        "all": month_before.isNull(),
+    }
+    newcomers = {f"new_in_{level}": F.when(is_new[level], F.col("person")) for level in TOTAL_LEVELS}
+    return (
+        lines.select(*CELL, F.expr(both_sides).alias("side", "person", "orders", "sales"))
+        .groupBy("side", "person", *CELL)
+        .agg(*sums)
+        .repartition("side", "person")
+        .withColumns(newcomers)
+        .groupBy("side", *CELL)
+        .agg(*sums, *(F.count(name).alias(name) for name in newcomers))
+    )
+
+
 def _monthly_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     return (
         with_product(dated(orders, "craftsman_id"), products)

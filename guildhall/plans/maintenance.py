@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from guildhall.plans.register import OPEN_LOAD
 from guildhall.plans.reporting import AGES_AS_OF
 from guildhall.plans.syncing import ORDER_LOG_APPLIED
-from guildhall.sources.warehouse import Warehouse
+from guildhall.sources.files import bytes_under
+from guildhall.sources.warehouse import Segment, Transaction, Warehouse
 from guildhall.tables import (
     BUYER_SKETCHES,
     CUSTOMER_REPORT,
@@ -22,6 +23,9 @@ from guildhall.tables import (
 
 log = logging.getLogger(__name__)
 
+# A segment of fewer bytes does not fill one reading task.
+SMALL_SEGMENT = 128 << 20
+
 # What the jobs derive from the tables that an erase empties.
 _DEPENDENT_TABLES = (
     CUSTOMER_REPORT,
@@ -47,18 +51,30 @@ def erase_warehouse(warehouse: Warehouse) -> None:
 
 
 def compact(warehouse: Warehouse, table: Table, most_segments: int = 4) -> None:
-    """Rewrite the partitions that many small appends have scattered. The rows stay the same.
+    """Merge the files that many small appends have scattered. The rows stay the same.
 
     A table that still rests on adopted Parquet is rewritten whole, into the warehouse's own layout.
     """
     with warehouse.transaction() as tx:
-        if not tx.is_laid_out(table):
-            tx.replace(table, tx.read(table))
-            return
-        segments = Counter(segment.partition for segment in tx.segments(table))
-        if scattered := [name for name, count in segments.items() if count > most_segments]:
-            rows = tx.read(table, scattered)
-            tx.replace(table, rows if table.partition_by else rows.hint("rebalance"), scattered)
+        if tx.is_laid_out(table):
+            merge_small_segments(tx, table, most_segments)
+        else:
+            tx.replace(_as_stored(table), tx.read(_as_stored(table)))
+
+
+def merge_small_segments(tx: Transaction, table: Table, most_segments: int) -> None:
+    """Where a partition has more than `most_segments` small segments, make them one. Large ones stay as they are."""
+
+    def crowded(segments: Sequence[Segment]) -> list[Segment]:
+        per_partition = Counter(segment.partition for segment in segments)
+        return [segment for segment in segments if segment.partition and per_partition[segment.partition] > most_segments]
+
+    small = [segment for segment in crowded(tx.segments(table)) if bytes_under(tx.spark, [segment.path]) < SMALL_SEGMENT]
+    if scattered := crowded(small):
+        rows = tx.read_segments(_as_stored(table), scattered)
+        tx.retire(table, scattered)
+        tx.append(_as_stored(table), rows if table.partition_by else rows.hint("rebalance"))
+        log.info("Merged %d small segments of %s", len(scattered), table.name)
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:
@@ -79,3 +95,8 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
                 yield path
 
     return list(unused_in(root.resolve("data")))
+
+
+def _as_stored(table: Table) -> Table:
+    """A rewrite of a source table must not lose which file each row came from."""
+    return table.with_file_name() if table.site else table

@@ -165,6 +165,11 @@ class Transaction(Snapshot):
                     if segment.partition not in partitions
                 ]
 
+    def retire(self, table: Table, segments: Sequence[Segment]) -> None:
+        """Take the rows of some segments out of a table. Their files stay."""
+        with self._lock:
+            self.tables[table.name] = [segment for segment in self.segments(table) if segment not in segments]
+
     def append(self, table: Table, rows: DataFrame) -> list[Segment]:
         """Add rows to a table. Returns the segments that hold them: none if there were no rows."""
         return self.append_placed(gathered(table, placed(table, rows)))

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from guildhall.plans.maintenance import merge_small_segments
 from guildhall.sources.warehouse import Transaction, Warehouse
-from guildhall.tables import Table
+from guildhall.tables import ALL_TABLES, Table
 
 
 @dataclass(frozen=True)
@@ -17,12 +18,14 @@ class Pace:
     """How a stream takes its files.
 
     Without an `interval`, such as '1 minute', it works off what has arrived and stops. A batch takes up
-    to `batch_files` files or, without that, up to `batch_bytes`; the rest waits for the next batch.
+    to `batch_files` files or, without that, up to `batch_bytes`; the rest waits for the next batch. Every batch
+    leaves a few small files, which are merged after each `merge_every` batches.
     """
 
     interval: str | None = None
     batch_files: int | None = None
     batch_bytes: int = 256 << 30
+    merge_every: int = 30
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         if self.batch_files:
@@ -57,6 +60,8 @@ def start_stream(
             if batch_id > tx.marks.get(mark, -1):
                 apply(tx, batch)
                 tx.marks[mark] = batch_id
+                if (batch_id + 1) % pace.merge_every == 0:
+                    _merge_small_files(tx, pace)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
@@ -65,3 +70,9 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def _merge_small_files(tx: Transaction, pace: Pace) -> None:
+    for table in ALL_TABLES:
+        if table.name in tx.tables:
+            merge_small_segments(tx, table, most_segments=max(pace.merge_every // 2, 1))

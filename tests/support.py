@@ -109,6 +109,14 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def write_csv_files(data_dir: str, folder: Path) -> str:
+    """Write the archived delivery in `data_dir` out as the CSV files that it came from."""
+    contents = "string_agg(record_text || chr(10), '' ORDER BY record_no)"
+    for name, content in run_sql(f"SELECT file_name, {contents} FROM landing_records GROUP BY 1", data_dir).fetchall():
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names and types, and the same rows equally often. Only floats may differ, slightly."""
     expected = run_sql(sql, data_dir)

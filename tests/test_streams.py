@@ -27,7 +27,19 @@ from guildhall.tables import (
     SITE2_ORDERS,
     SITE3_ORDER_LOG,
 )
-from tests.support import NOW, TODAY, assert_matches_sql, craftsman, fail, log_entry, order, run_sql, values, write_table
+from tests.support import (
+    NOW,
+    TODAY,
+    assert_matches_sql,
+    craftsman,
+    fail,
+    log_entry,
+    order,
+    run_sql,
+    values,
+    write_csv_files,
+    write_table,
+)
 
 FILE_BY_FILE = Pace(batch_files=1)
 
@@ -106,11 +118,8 @@ def test_status_changes_count_once_despite_crashes(spark, odd_dir, tmp_path, run
 
 
 def test_each_csv_file_lands_once_despite_crashes(spark, odd_dir, tmp_path, run_with_crashes):
-    files = "SELECT file_name, string_agg(record_text || chr(10), '' ORDER BY record_no) FROM landing_records GROUP BY 1"
-    for name, content in run_sql(files, odd_dir).fetchall():
-        (tmp_path / name).write_bytes(content.encode())
-    warehouse, table = empty_warehouse(spark), SITE3_ORDER_LOG
-    run_with_crashes(warehouse, lambda restarted: land_arriving_files(restarted, str(tmp_path), table, FILE_BY_FILE))
+    warehouse, table, inbox = empty_warehouse(spark), SITE3_ORDER_LOG, write_csv_files(odd_dir, tmp_path)
+    run_with_crashes(warehouse, lambda restarted: land_arriving_files(restarted, inbox, table, FILE_BY_FILE))
     assert_matches_sql(warehouse.read(table.with_file_name()), f"FROM {landing_sql.landed(table)}", odd_dir)
     place_in_file = "SELECT count(*) FROM landing_records WHERE file_name = r.file_name AND record_no < r.record_no"
     rejected = f"""
@@ -148,6 +157,16 @@ def test_running_streams_share_a_warehouse_and_an_earlier_receipt_undoes_latenes
             job.stop()
 
 
+def test_a_stream_merges_its_small_files_and_keeps_their_lineage(spark, tmp_path):
+    names = [f"complete_src3_orders_2024_{number}.csv" for number in range(3)]
+    for number, name in enumerate(names):
+        (tmp_path / name).write_text(f"order_id\n{number}\n")
+    warehouse = empty_warehouse(spark)
+    land_arriving_files(warehouse, str(tmp_path), SITE3_ORDER_LOG, Pace(batch_files=1, merge_every=3)).awaitTermination()
+    assert len(warehouse.snapshot().segments(SITE3_ORDER_LOG)) == 1
+    assert values(warehouse.read(SITE3_ORDER_LOG.with_file_name()), "order_id", "file_name") == list(enumerate(names))
+
+
 def test_a_branch_does_not_take_its_origins_batches_for_its_own(spark, tmp_path_factory):
     origin, feed = empty_warehouse(spark), tmp_path_factory.mktemp("feed")
     write_table(feed / "1.parquet", SITE3_ORDER_LOG, [log_entry(1, "2023-05-01")])

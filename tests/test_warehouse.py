@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from guildhall.plans import maintenance
 from guildhall.plans.maintenance import compact, unused_folders
 from guildhall.sources.literals import literal_rows
 from guildhall.sources.scratch import Scratch, shared_folder
@@ -129,6 +130,21 @@ def test_compaction_rewrites_only_scattered_partitions_and_frees_their_folders(s
     assert len(unused_folders(warehouse)) == 3
 
 
+def test_compaction_leaves_large_segments_alone(spark, make_warehouse, monkeypatch):
+    monkeypatch.setattr(maintenance, "SMALL_SEGMENT", 10_000)
+    warehouse = make_warehouse(f_orders=[order(order_id) for order_id in range(10_000)])
+    compact(warehouse, F_ORDERS)
+    (large,) = warehouse.snapshot().segments(F_ORDERS)
+    with warehouse.transaction() as tx:
+        for order_id in (-2, -1):
+            tx.append(F_ORDERS, order_rows(spark, order(order_id)))
+
+    compact(warehouse, F_ORDERS, most_segments=1)
+    now = warehouse.snapshot()
+    kept, merged = now.segments(F_ORDERS)
+    assert (kept, ids(now.read_segments(F_ORDERS, [merged]))) == (large, [-2, -1])
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, scratch):
     other = scratch.keep(spark.range(3))
     with Scratch(spark) as own:
