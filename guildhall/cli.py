@@ -199,6 +199,12 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     database.export_tables(_database(spark, args), now.read, (*SOURCES, *WAREHOUSE_TABLES))
 
 
+@command("warehouse", "connection", "--source")
+def publish_sources(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the rows of a database's source tables with the landed ones."""
+    database.publish_tables(_database(spark, args), Warehouse(spark, args.warehouse).snapshot().read, _sources(args))
+
+
 @command("warehouse", "connection")
 def publish_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the rows of a database's report table with the stored report."""

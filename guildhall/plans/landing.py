@@ -91,4 +91,4 @@ def _require_sound(counts: Row, max_rejected_share: float) -> None:
     if not counts.file_count:
         raise DeliveryRefused(f"The delivery has no file for {counts.table_name}.")
     if counts.rows_rejected > max_rejected_share * counts.records_read:
-        raise DeliveryRefused(f"{counts.rows_rejected} of {counts.records_read} records for {counts.table_name} are bad.")
+        raise DeliveryRefused(f"{counts.table_name}: {counts.rows_rejected} of {counts.records_read} records are bad.")

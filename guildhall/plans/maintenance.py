@@ -66,10 +66,11 @@ def merge_small_segments(tx: Transaction, table: Table, most_segments: int) -> N
     """Where a partition has more than `most_segments` small segments, make them one. Large ones stay as they are."""
 
     def crowded(segments: Sequence[Segment]) -> list[Segment]:
-        per_partition = Counter(segment.partition for segment in segments)
-        return [segment for segment in segments if segment.partition and per_partition[segment.partition] > most_segments]
+        per_partition = Counter(segment.partition for segment in segments if segment.partition)
+        return [segment for segment in segments if per_partition[segment.partition] > most_segments]
 
-    small = [segment for segment in crowded(tx.segments(table)) if bytes_under(tx.spark, [segment.path]) < SMALL_SEGMENT]
+    candidates = crowded(tx.segments(table))
+    small = [segment for segment in candidates if bytes_under(tx.spark, [segment.path]) < SMALL_SEGMENT]
     if scattered := crowded(small):
         rows = tx.read_segments(_as_stored(table), scattered)
         tx.retire(table, scattered)

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from guildhall.queries.workspace import AS_OF, LOAD_TIME, empty_warehouse, feed_in, working_copy
 from guildhall.streaming import orders
-from guildhall.tables import CRAFTSMAN_REPORT, DAILY_STATUS_COUNTS, F_ORDERS, ORDER_STATES, SITE2_ORDERS, SITE3_ORDER_LOG
+from guildhall.tables import (
+    CRAFTSMAN_REPORT,
+    DAILY_STATUS_COUNTS,
+    F_ORDERS,
+    ORDER_STATES,
+    SITE2_ORDERS,
+    SITE3_ORDER_LOG,
+)
 
 
 def stream_load_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:

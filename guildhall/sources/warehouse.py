@@ -64,8 +64,13 @@ def placed(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def gathered(table: Table, rows: DataFrame) -> DataFrame:
-    """Shuffle `placed` rows so that a partition gets few files, yet an oversized one is split between tasks."""
-    return rows.hint("rebalance", "part") if table.partition_by else rows
+    """Shuffle `placed` rows so that a partition gets few files, yet an oversized one is split between tasks.
+
+    The writer has to sort by partition anyway. Sorting on by key lets a lookup skip most of a file.
+    """
+    if table.partition_by is None:
+        return rows
+    return rows.hint("rebalance", "part").sortWithinPartitions("part", *table.key)
 
 
 def rows_per_partition(table: Table, rows: DataFrame) -> dict[str, int]:

@@ -16,7 +16,14 @@ from guildhall.tables import ENTITIES, SOURCES, Table
 
 LARGEST_ID = 2**63 - 1
 IDS = [-LARGEST_ID - 1, 0, LARGEST_ID, *range(1, 8)]
-DAYS = [date(2020, 2, 29), date(2022, 12, 31), date(2023, 3, 31), date(2023, 4, 1), date(2023, 4, 30), date(2023, 10, 1)]
+DAYS = [
+    date(2020, 2, 29),
+    date(2022, 12, 31),
+    date(2023, 3, 31),
+    date(2023, 4, 1),
+    date(2023, 4, 30),
+    date(2023, 10, 1),
+]
 LOAD_TIMES = [datetime(2023, 4, 1), datetime(2023, 7, 1), datetime(2023, 11, 20, 1, 2, 3, 4), datetime(2023, 11, 27)]
 LOG_TIMES = [datetime(2023, 11, 25) + timedelta(hours=hours) for hours in (0, 1, 2, 23, 24, 25, 48, 49)]
 # By code point U+FFFD sorts before the emoji; in UTF-16 it sorts after it.
@@ -27,7 +34,18 @@ POOLS = {
     "_id": IDS,
     "_date": DAYS,
     "_birthday": [date(1900, 1, 1), date(1984, 2, 29), date(2090, 6, 1)],
-    "_status": ["done", "done", "done", "created", "in_progress", "delivery", "not_done", "Done", " In - Progress ", ""],
+    "_status": [
+        "done",
+        "done",
+        "done",
+        "created",
+        "in_progress",
+        "delivery",
+        "not_done",
+        "Done",
+        " In - Progress ",
+        "",
+    ],
     "_type": ["toys", "Toys", "toys ", "", "🎁", "�"],
     "_price": [Decimal(text) for text in ("0.00", "0.01", "19.90", "9999999999.99")],
     "_email": ["", "  ", "a@example.test", " A@example.test", "b@example.test"],
@@ -36,7 +54,20 @@ POOLS = {
     "": TEXTS,
 }
 NEVER_NULL = ("changed_at", "received_at", "load_dttm")
-DAMAGED_CELLS = [" 1", "+1", "007", "1\n", "1.", ".5", "1.234", "1e3", "٣", "2023-02-30", "2023-1-1", "2023-01-01 24:00:00"]
+DAMAGED_CELLS = [
+    " 1",
+    "+1",
+    "007",
+    "1\n",
+    "1.",
+    ".5",
+    "1.234",
+    "1e3",
+    "٣",
+    "2023-02-30",
+    "2023-1-1",
+    "2023-01-01 24:00:00",
+]
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:

@@ -14,7 +14,9 @@ FILES = {
     "complete_src3_craftsmen_2024.csv": "craftsman_id,craftsman_name\n1,\n",
     "complete_src3_customers_2024.csv": "customer_id,customer_birthday\n1,2020-01-01\n",
     "complete_src2_products_2024.csv": "product_id,product_price\n1,100\n",
-    "complete_src2_orders_2024.csv": "order_id,product_id,craftsman_id,customer_id,order_created_date\n1,1,1,1,2023-03-01\n",
+    "complete_src2_orders_2024.csv": (
+        "order_id,product_id,craftsman_id,customer_id,order_created_date\n1,1,1,1,2023-03-01\n"
+    ),
 }
 CORRECTION = "order_id,craftsman_id,order_created_date,changed_at,received_at\n1,1,2023-04-01,{0},{0}\n"
 
@@ -74,3 +76,8 @@ def test_the_same_load_in_a_database(spark, root, tmp_path, capsys):
 
         run("extract", tmp_path / "second", connection, "--source", "src2_orders")
         assert Warehouse(spark, tmp_path / "second").read(SITE2_ORDERS).count() == 1
+
+        (tmp_path / "inbox" / "complete_src2_orders_2024.csv").write_text("order_id\n2\n3\n")
+        run("land", root, tmp_path / "inbox", "--source", "src2_orders", "--max-rejected-share", "0")
+        run("publish-sources", root, connection, "--source", "src2_orders")
+        assert values(database.read(SITE2_ORDERS), "order_id") == [(2,), (3,)]

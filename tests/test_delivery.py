@@ -30,10 +30,11 @@ def records_by_python(content: str) -> list[str]:
 def test_records_are_the_same_wherever_a_file_is_cut_into_blocks(spark, scratch, tmp_path, block_bytes):
     rng = random.Random(5)
     rows = [[random_text(rng, 12) for _ in range(3)] for _ in range(40)] + [["x\n" * 150], ["y" * 300]] * 2
+    noise = "".join(random_text(rng, 30) for _ in rows)
     contents = {
         "unix.csv": "".join(csv_record(row) + "\n" for row in rows),
         "windows 100%+.csv": "\r\n".join(csv_record(row, csv.QUOTE_ALL) for row in rows),
-        "stray quotes.csv": 'a,b\n5" nail,x\n1,nail 5"\n\n"two\nlines",y\n' + "".join(random_text(rng, 30) for _ in rows),
+        "stray quotes.csv": 'a,b\n5" nail,x\n1,nail 5"\n\n"two\nlines",y\n' + noise,
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())

@@ -75,8 +75,8 @@ def test_distinct_buyers_are_within_five_percent(spark, request, tables):
 
 
 def test_completion_estimates_beat_the_median_on_later_orders(spark, medium_dir):
-    training = f"SELECT median({DONE_DAYS}) FROM f_orders WHERE {DONE_DAYS} >= 0 AND order_completion_date < '2023-07-01'"
-    [(median,)] = run_sql(training, medium_dir).fetchall()
+    training = f"{DONE_DAYS} >= 0 AND order_completion_date < '2023-07-01'"
+    [(median,)] = run_sql(f"SELECT median({DONE_DAYS}) FROM f_orders WHERE {training}", medium_dir).fetchall()
     held_out = estimates.predict_completion_days(spark, medium_dir).where("actual_days IS NOT NULL").collect()
     error = sum(abs(row.predicted_days - row.actual_days) for row in held_out)
     assert len(held_out) > 1000

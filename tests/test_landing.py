@@ -42,13 +42,23 @@ def delivery(tmp_path):
 @pytest.mark.parametrize(
     ("kind", "valid", "invalid"),
     [
-        ("bigint", {"0": 0, "0" * 30 + "7": 7, str(2**63 - 1): 2**63 - 1}, [str(2**63), "-1", "+1", " 1", "1\n", "1.0"]),
+        (
+            "bigint",
+            {"0": 0, "0" * 30 + "7": 7, str(2**63 - 1): 2**63 - 1},
+            [str(2**63), "-1", "+1", " 1", "1\n", "1.0"],
+        ),
         ("decimal(12,2)", {"5": 5, "9999999999.99": Decimal("9999999999.99")}, ["1.", ".5", "1.005", "1" * 11, "1e2"]),
         ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2023-1-01", "2023", "0000-01-01", "2023-01-01 "]),
         (
             "timestamp_ntz",
             {"2023-03-26 02:30:00": datetime(2023, 3, 26, 2, 30)},
-            ["2023-01-01", "2023-01-01T00:00:00", "2023-01-01 24:00:00", "2023-01-01 23:59:60", "2023-01-01 00:00:00.5"],
+            [
+                "2023-01-01",
+                "2023-01-01T00:00:00",
+                "2023-01-01 24:00:00",
+                "2023-01-01 23:59:60",
+                "2023-01-01 00:00:00.5",
+            ],
         ),
     ],
 )

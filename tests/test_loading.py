@@ -25,7 +25,11 @@ TABLES = {
     "load_register": [{"id": 2, "load_dttm": EARLIER}, {"id": 7, "load_dttm": EARLIER}],
     "d_craftsmen": [craftsman(1, "stored"), craftsman(9, "gone from the site")],
     "f_orders": [order(1)],
-    "src3_craftsmen": [craftsman(1, "renamed"), *(craftsman(2, name) for name in ("a", None, "b", "b")), craftsman(None)],
+    "src3_craftsmen": [
+        craftsman(1, "renamed"),
+        *(craftsman(2, name) for name in ("a", None, "b", "b")),
+        craftsman(None),
+    ],
     "src3_customers": [customer(1)],
     "src2_products": [product(1)],
     "src2_orders": [order(1, status="done"), order(2, "2019-05-05", craftsman_id=2), order(None), order(None)],

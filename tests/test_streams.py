@@ -161,8 +161,8 @@ def test_a_stream_merges_its_small_files_and_keeps_their_lineage(spark, tmp_path
     names = [f"complete_src3_orders_2024_{number}.csv" for number in range(3)]
     for number, name in enumerate(names):
         (tmp_path / name).write_text(f"order_id\n{number}\n")
-    warehouse = empty_warehouse(spark)
-    land_arriving_files(warehouse, str(tmp_path), SITE3_ORDER_LOG, Pace(batch_files=1, merge_every=3)).awaitTermination()
+    warehouse, pace = empty_warehouse(spark), Pace(batch_files=1, merge_every=3)
+    land_arriving_files(warehouse, str(tmp_path), SITE3_ORDER_LOG, pace).awaitTermination()
     assert len(warehouse.snapshot().segments(SITE3_ORDER_LOG)) == 1
     assert values(warehouse.read(SITE3_ORDER_LOG.with_file_name()), "order_id", "file_name") == list(enumerate(names))
 

@@ -99,6 +99,12 @@ def test_the_first_and_the_last_month_of_the_calendar_are_partitions_like_any_ot
     assert values(warehouse.read(F_ORDERS)) == before
 
 
+def test_a_month_is_stored_in_the_order_of_its_keys(make_warehouse):
+    warehouse = make_warehouse(f_orders=[order(order_id) for order_id in (5, 1, 4, 2, 3)])
+    compact(warehouse, F_ORDERS)
+    assert [row.order_id for row in warehouse.read(F_ORDERS).collect()] == [1, 2, 3, 4, 5]
+
+
 def test_a_branch_leaves_its_origin_untouched(spark, warehouse, tmp_path):
     files = sorted(local_path(warehouse.root.path).rglob("*"))
     branch = warehouse.branch(tmp_path / "branch with spaces")
