@@ -39,6 +39,7 @@ ARGUMENTS = {
     "--default": {"action": "append", "metavar": "COLUMN=VALUE", "help": "the value of an empty or absent cell"},
     "--start-afresh": {"action": "store_true", "help": "first recreate every table, empty"},
     "--max-rejected-share": {"type": float, "help": "change nothing if a table has more bad records, or no file"},
+    "--at-once": {"action": "store_true", "help": "fill a second table first, and swap the rows in one transaction"},
     "--since-load": {"action": "store_true", "help": "also find changed rows by their load time"},
     "--load-time": {"type": datetime.fromisoformat, "help": "the load's time in UTC (default: now)"},
     "--as-of": {"type": date.fromisoformat, "help": "the date for ages (default: the stored report's, or today)"},
@@ -205,10 +206,11 @@ def publish_sources(spark: SparkSession, args: argparse.Namespace) -> None:
     database.publish_tables(_database(spark, args), Warehouse(spark, args.warehouse).snapshot().read, _sources(args))
 
 
-@command("warehouse", "connection")
+@command("warehouse", "connection", "--at-once")
 def publish_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the rows of a database's report table with the stored report."""
-    database.publish_report(_database(spark, args), reporting.read_report(Warehouse(spark, args.warehouse)))
+    report = reporting.read_report(Warehouse(spark, args.warehouse))
+    database.publish_report(_database(spark, args), report, args.at_once)
 
 
 @command("connection", "--load-time", "--as-of")

@@ -19,19 +19,16 @@ def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
     The table is read once and counted per column and value, so frequent values shrink before the
     shuffle and every figure comes from the counts.
     """
-    cells = F.posexplode(F.array(*(F.col(column).cast("string") for column in table.columns)))
-    value, count = F.col("value"), F.col("count")
+    text, count = F.col("text"), F.col("count")
     figures = (
-        rows.select(cells.alias("place", "value"))
-        .groupBy("place", "value")
-        .count()
+        _value_counts(rows, table)
         .groupBy("place")
         .agg(
             F.sum(count).alias("row_count"),
-            F.sum(F.when(value.isNull(), count)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.sum(F.when(F.trim(value) == "", count)).alias("blank_count"),
-            F.max(F.length(value)).alias("max_length"),
+            F.sum(F.when(F.col("is_null"), count)).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
+            F.sum(F.when(F.trim(text) == "", count)).alias("blank_count"),
+            F.max(F.length(text)).alias("max_length"),
         )
     )
     columns = literal_rows(
@@ -48,6 +45,21 @@ def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _value_counts(rows: DataFrame, table: Table) -> DataFrame:
+    """Per column, given by its `place`, and value: its `count`, whether it `is_null`, and the `text`, if it is one.
+
+    Each type has a slot of its own, since spelling out every id and date would cost more than counting them.
+    """
+    other_kinds = sorted(set(table.types.values()) - {"string"})
+    slots = {"string": "text"} | {kind: f"slot{number}" for number, kind in enumerate(other_kinds)}
+    cells = []
+    for place, (column, own_kind) in enumerate(table.types.items()):
+        filled = (column if kind == own_kind else f"CAST(NULL AS {kind})" for kind in slots)
+        cells.append(f"{place}, {column} IS NULL, {', '.join(filled)}")
+    names = ["place", "is_null", *slots.values()]
+    return rows.select(F.expr(f"stack({len(cells)}, {', '.join(cells)})").alias(*names)).groupBy(*names).count()
+
+
 def key_conflicts(rows: DataFrame, entity: Entity) -> DataFrame:
     """The ids that a source holds in several versions, and the attributes on which those disagree."""
 

@@ -71,6 +71,9 @@ def test_the_same_load_in_a_database(spark, root, tmp_path, capsys):
         run("load-database", connection)
         run("read-database-report", connection)
         assert "2023-03" in capsys.readouterr().out
+        run("load", root, "--as-of", "2028-01-01")
+        run("publish-report", root, connection, "--at-once")
+        assert values(database.read(CRAFTSMAN_REPORT), "avg_age_customer") == [(8,)]
         run("erase-database", connection)
         assert database.read(CRAFTSMAN_REPORT).isEmpty()
 
