@@ -17,7 +17,7 @@ from guildhall.plans.register import utc_now
 from guildhall.queries.catalogue import all_queries
 from guildhall.session import start_session
 from guildhall.sources.database import Database
-from guildhall.sources.warehouse import Warehouse
+from guildhall.sources.warehouse import ConcurrentCommit, MissingTable, Warehouse
 from guildhall.streaming import orders as order_streams
 from guildhall.streaming.batches import Pace
 from guildhall.streaming.landing import land_arriving_files
@@ -263,4 +263,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("guildhall").setLevel(logging.INFO)
-    args.run(start_session(), args)
+    try:
+        args.run(start_session(), args)
+    except (MissingTable, ConcurrentCommit, landing.DeliveryRefused) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")

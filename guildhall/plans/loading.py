@@ -24,8 +24,10 @@ log = logging.getLogger(__name__)
 
 def append_rows(tx: Transaction, entity: Entity, rows: DataFrame) -> None:
     """Stamp rows whose ids are not stored yet and append them. They are pending for the report."""
-    stamped = require_open_load(tx).stamp(rows)
-    tx.share(entity.pending, tx.append(entity.table, stamped))
+    written = tx.append(entity.table, require_open_load(tx).stamp(rows))
+    tx.share(entity.pending, written)
+    if log.isEnabledFor(logging.INFO):
+        log.info("Added %d rows to %s", tx.read_segments(entity.table, written).count(), entity.table.name)
 
 
 def insert_new_rows(tx: Transaction, entity: Entity) -> None:
@@ -34,7 +36,6 @@ def insert_new_rows(tx: Transaction, entity: Entity) -> None:
     source = entity.primary_source
     new = new_rows(tx.read(source), rows_to_compare(tx, entity, [source]), entity)
     run_together(tx.spark, partial(append_rows, tx, entity, new), partial(quarantine_null_keys, tx, entity, [source]))
-    log.info("Added new rows to %s from %s", entity.table.name, source.name)
 
 
 def start_or_resume_load(warehouse: Warehouse, load_time: datetime) -> Load:

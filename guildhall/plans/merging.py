@@ -36,7 +36,7 @@ def replace_rows(
     keys = outdated.select(*table.key)
     few = sum(touched.values()) <= MOST_KEYS_TO_BROADCAST
     kept = placed(table, tx.read(table, touched).join(F.broadcast(keys) if few else keys, keys.columns, "left_anti"))
-    if few and tx.is_laid_out(table):
+    if few and tx.is_laid_out(table, touched):
         merged = kept.unionByName(gathered(table, placed(table, rows)))
     else:
         merged = gathered(table, kept.unionByName(placed(table, rows)))

@@ -32,9 +32,14 @@ def upsert_rows(tx: Transaction, entity: Entity, incoming: DataFrame, stored: Da
     of the report what is pending, and stay as the entity's history.
     """
     changes = register.require_open_load(tx).stamp(changed_rows(incoming, stored, entity))
-    if written := tx.append(entity.history, changes):
+    written = tx.append(entity.history, changes)
+    changes = tx.read_segments(entity.history, written)
+    if written:
         tx.share(entity.pending, written)
-        merge_changes(tx, entity.table, tx.read_segments(entity.history, written))
+        merge_changes(tx, entity.table, changes)
+    if log.isEnabledFor(logging.INFO):
+        added, replaced = changes.agg(F.count_if(F.isnull("previous")), F.count("previous")).first()
+        log.info("Added %d rows to %s and replaced %d", added, entity.table.name, replaced)
 
 
 def upsert_some_orders(tx: Transaction, states: DataFrame) -> None:
@@ -50,7 +55,6 @@ def upsert_from_sites(tx: Transaction, entity: Entity) -> None:
         lambda: upsert_rows(tx, entity, conform(tx.read, entity), rows_to_compare(tx, entity, entity.sources)),
         lambda: quarantine_null_keys(tx, entity, entity.sources),
     )
-    log.info("Upserted %s from all sites", entity.table.name)
 
 
 def sync_warehouse(warehouse: Warehouse, load_time: datetime, as_of: date) -> register.Load:

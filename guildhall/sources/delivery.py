@@ -90,12 +90,12 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_name").orderBy("block")
     started = F.when(F.col("inside"), F.col("started_if_inside")).otherwise(F.col("started_if_outside"))
     within_one_record = F.col("block") - F.min("block").over(Window.partitionBy("file_name", "started_before"))
-    inside = F.when(within_one_record <= LONGEST_RECORD, F.col("inside"))
+    unless_endless = F.when(within_one_record > LONGEST_RECORD, _file_error("has a quote that is not closed"))
     return (
         _block_summaries(lines)
         .withColumn("inside", _starts_inside(in_file, at_first=F.lit(False)))
         .withColumn("started_before", F.sum(started).over(in_file) - started)
-        .select(*BLOCK, "started_before", inside.otherwise(_file_error("has a quote that is not closed")).alias("inside"))
+        .select(*BLOCK, "started_before", unless_endless.otherwise(F.col("inside")).alias("inside"))
     )
 
 

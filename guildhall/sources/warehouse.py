@@ -111,9 +111,10 @@ class Snapshot:
             raise MissingTable(f"The warehouse has no table {table.name}.")
         return self.tables[table.name]
 
-    def is_laid_out(self, table: Table) -> bool:
-        """Whether each of the table's files holds rows of only one partition, as adopted ones need not."""
-        return all(segment.partition for segment in self.segments(table))
+    def is_laid_out(self, table: Table, partitions: Collection[str] | None = None) -> bool:
+        """Whether a table, or the named partitions of it, lie in files of one partition each. Adopted ones need not."""
+        adopted = [segment for segment in self.segments(table) if segment.partition is None]
+        return all(partitions is not None and set(partitions) <= set(segment.superseded) for segment in adopted)
 
     def size(self, table: Table) -> int:
         """The bytes in a table's files. No file is opened."""

@@ -1,6 +1,7 @@
 """A day's work from the command line. The people in the files are made up for the test."""
 
 import json
+import logging
 
 import pytest
 
@@ -25,6 +26,13 @@ def run(*words):
     main([str(word) for word in words])
 
 
+@pytest.fixture(autouse=True)
+def restored_log_level(caplog):
+    """The command line turns the library's log up, which the other tests should not inherit."""
+    with caplog.at_level(logging.INFO, "guildhall"):
+        yield
+
+
 @pytest.fixture
 def root(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
@@ -35,7 +43,7 @@ def root(spark, tmp_path):
     return tmp_path / "warehouse"
 
 
-def test_landing_loading_correcting_and_erasing(spark, root, tmp_path, capsys):
+def test_landing_loading_correcting_and_erasing(spark, root, tmp_path, capsys, caplog):
     warehouse = Warehouse(spark, root)
     run("load", root, "--load-time", "2024-01-01", "--as-of", "2024-01-01")
     run("read-report", root, "--month", "2023-03", "--output", tmp_path / "report")
@@ -52,6 +60,7 @@ def test_landing_loading_correcting_and_erasing(spark, root, tmp_path, capsys):
     assert warehouse.snapshot().version == version
 
     run("apply-order-log", root)
+    assert {"Added 1 rows to f_orders", "Added 0 rows to f_orders and replaced 1"} <= set(caplog.messages)
     run("refresh-report", root)
     assert values(warehouse.read(CRAFTSMAN_REPORT), "report_period") == [("2023-04",)]
     run("sync", root)
@@ -63,6 +72,12 @@ def test_landing_loading_correcting_and_erasing(spark, root, tmp_path, capsys):
     assert f"{root}/data/" in capsys.readouterr().out
 
 
+def test_a_wrong_path_ends_with_one_line_and_an_error_code(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run("read-report", tmp_path / "typo")
+    assert capsys.readouterr().err == "guildhall: The warehouse has no table craftsman_report.\n"
+
+
 def test_the_same_load_in_a_database(spark, root, tmp_path, capsys):
     with embedded_database(spark) as database:
         connection = tmp_path / "database.json"

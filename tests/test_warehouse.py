@@ -84,6 +84,8 @@ def test_partitions_are_read_and_replaced_one_by_one(spark, warehouse, own_layou
         tx.replace(F_ORDERS, order_rows(spark, order(5, "2023-01-02"), order(6, "2023-02-02")), ["2023-01", "2023-12"])
     assert ids(warehouse.read(F_ORDERS)) == [2, 4, 5, 6]
     assert ids(warehouse.read(F_ORDERS, ["2023-01"])) == [5]
+    assert tx.is_laid_out(F_ORDERS, ["2023-01"])
+    assert tx.is_laid_out(F_ORDERS, ["2023-01", "2023-02"]) == tx.is_laid_out(F_ORDERS) == own_layout
     with warehouse.transaction() as tx:
         tx.clear(F_ORDERS, ["none"])
     assert ids(warehouse.read(F_ORDERS)) == [2, 5, 6]
