@@ -1,16 +1,11 @@
-"""Finding the accounts that belong to one buyer: the connected components of shared contact details.
-
-Components are found by contraction, after Bögeholz, Brand and Todor, "In-database connected component
-analysis" (ICDE 2020): every node merges into its lowest-ranking neighbour, until no edge is left. Random
-ranks shrink any graph, long chains included, by a constant factor per pass, so the passes are
-logarithmic in number and together cost a small multiple of the first.
-"""
+"""Finding the accounts that belong to one buyer: the connected components of shared contact details."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guildhall.operators.components import connected_components
 from guildhall.sources.scratch import Scratch
 
 
@@ -51,45 +46,3 @@ def _links(accounts: DataFrame, scratch: Scratch) -> DataFrame:
         .select("node", "neighbour")
         .distinct()
     )
-
-
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Label every `node` of the undirected edges (`node`, `neighbour`) with one node of its `component`."""
-    edges = scratch.keep(edges)
-    merges = []
-    while not merges or not edges.isEmpty():
-        # Two passes share each set of ranks: the first makes a hub the lowest node around, the second
-        # folds all its spokes into it.
-        merges.append(scratch.keep(_merge_targets(edges, seed=len(merges) // 2)))
-        edges = scratch.keep(_contract(edges, merges[-1]))
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        onwards = labels.toDF("component", "final")
-        joined = merge.join(onwards, "component", "left")
-        labels = joined.select("node", F.coalesce("final", "component").alias("component"))
-    return scratch.keep(labels)
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the lowest-ranking of itself and its neighbours. Seed 0 ranks by id."""
-    ends = [
-        F.struct((F.xxhash64(end, F.lit(seed)) if seed else F.col(end)).alias("rank"), F.col(end).alias("id"))
-        for end in ("node", "neighbour")
-    ]
-    return (
-        edges.select(F.least(*ends).alias("lower"), F.explode(F.array("node", "neighbour")).alias("end"))
-        .groupBy(F.col("end").alias("node"))
-        .agg(F.min_by("lower.id", "lower.rank").alias("component"))
-    )
-
-
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """The edges that are left between the merged nodes."""
-    return (
-        edges.join(targets.toDF("node", "one"), "node")
-        .join(targets.toDF("neighbour", "other"), "neighbour")
-        .where(F.col("one") != F.col("other"))
-        .select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("neighbour"))
-        .distinct()
-    )

@@ -285,7 +285,7 @@ class Warehouse:
         }
         commit = json.dumps({"tables": tables, "marks": snapshot.marks}, indent=1)
         try:
-            self.root.publish_text(_commit_file(snapshot.version), commit)
+            self.root.publish(_commit_file(snapshot.version), commit.encode())
         except FileExistsError as taken:
             raise ConcurrentCommit(f"Commit {snapshot.version} of {self.root.path} exists.") from taken
 

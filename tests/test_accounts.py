@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from guildhall.operators.accounts import connected_components, link_accounts
+from guildhall.operators.accounts import link_accounts
+from guildhall.operators.components import connected_components
 from guildhall.sources.literals import literal_rows
 from guildhall.sources.scratch import Scratch
 from guildhall.tables import SITE3_CUSTOMERS

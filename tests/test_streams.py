@@ -55,7 +55,7 @@ def deal_into_files(data_dir: str, table, folder: Path) -> str:
 @pytest.fixture
 def run_with_crashes(spark, monkeypatch):
     """Crashes a stream just after its first commit, then just before its second, and then lets it finish."""
-    publish = Folder.publish_text
+    publish = Folder.publish
 
     def publish_then_fail(*args):
         publish(*args)
@@ -64,7 +64,7 @@ def run_with_crashes(spark, monkeypatch):
     def run(warehouse, start):
         for crash in (publish_then_fail, fail):
             with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="disk is full"):
-                broken.setattr(Folder, "publish_text", crash)
+                broken.setattr(Folder, "publish", crash)
                 start(Warehouse(spark, warehouse.root.path)).awaitTermination()
         start(Warehouse(spark, warehouse.root.path)).awaitTermination()
 
