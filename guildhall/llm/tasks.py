@@ -1,0 +1,102 @@
+"""Running vectorised Python in Spark's tasks, and storing what passes between the steps of an operator."""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from guildhall.llm.arrays import bounds_of, run_starts
+from guildhall.sources.files import TemporaryFolder
+from guildhall.sources.scratch import Scratch, shared_folder
+
+SLICE_BYTES = 2 << 20
+NULL_ID_KEY = 2**63 - 1
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Batches = Iterator[pa.RecordBatch]
+Columns = dict[str, object]
+"""Arrow arrays, numpy arrays or lists of one length, by column name."""
+
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
+    """`mapInArrow` for functions that yield their columns by name and leave the exact types to `schema`."""
+    ship_library(rows.sparkSession.sparkContext)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    names, arrow_schema = rows.columns, to_arrow_schema(schema)
+
+    def task(batches: Batches) -> Batches:
+        for columns in work(batch.rename_columns(names) for batch in batches):
+            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+
+    # `mapInArrow` would take a dot in a column's name for a path into a struct.
+    return rows.toDF(*(f"column{place}" for place in range(len(names)))).mapInArrow(task, schema)
+
+
+def slices(batches: Iterable[pa.RecordBatch], *large_columns: str, size: int = SLICE_BYTES) -> Batches:
+    """Cut batches to about `size` bytes in the named columns, which bounds a task's working memory. Rows stay whole."""
+    for batch in batches:
+        lengths = sum(_bytes_per_row(batch[name]) for name in large_columns)
+        cuts = [*run_starts(bounds_of(lengths)[:-1] // size), len(batch)]
+        yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
+
+
+def _bytes_per_row(column: pa.Array) -> np.ndarray:
+    if pa.types.is_list(column.type):
+        return column.value_lengths().fill_null(0).to_numpy().astype(np.int64) * column.type.value_type.byte_width
+    return pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64)
+
+
+def columns_of(batch: pa.RecordBatch) -> Columns:
+    return dict(zip(batch.column_names, batch.columns))
+
+
+@cache
+def ship_library(context: SparkContext) -> None:
+    """Send this library to the executors, once, so that it need not be installed on them."""
+    package = Path(__file__).parents[1]
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as zipped:
+        for module in package.rglob("*.py"):
+            zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    spark = SparkSession.active()
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    folder.publish(f"{package.name}-code.zip", archive.getvalue())
+    context.addPyFile(folder.resolve(f"{package.name}-code.zip"))
+
+
+def document_key() -> list[Column]:
+    """Two columns, never null, that tell documents apart even where `doc_id` is null or repeated.
+
+    In their order, lower ids come first and null ids last.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    return [F.coalesce(doc_id, F.lit(NULL_ID_KEY)).alias("id_key"), F.xxhash64(doc_id, "text").alias("row_key")]
+
+
+class Steps(Scratch):
+    """Scratch space for steps whose shuffles are as large as the corpus.
+
+    A stored step is never computed again, so its shuffle files go at once instead of piling up on the executors.
+    """
+
+    def keep(self, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+        settings = rows.sparkSession.conf
+        before = settings.get(DROP_SHUFFLE_FILES)
+        settings.set(DROP_SHUFFLE_FILES, "true")
+        try:
+            return super().keep(rows, split_by)
+        finally:
+            settings.set(DROP_SHUFFLE_FILES, before)
