@@ -6,7 +6,7 @@ its neighbours are. So only the terms that the labels single out get a dimension
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +18,33 @@ from guildhall.llm.arrays import bounds_of, owners_of
 from guildhall.llm.tasks import Batches, Columns, map_batches, slices
 from guildhall.llm.words import Words, split_words
 
-STEM_LENGTHS = range(2, 7)
+STEM_LENGTHS = range(2, 13)
 WORD_END = " "
 
 
 class Markers:
-    """Terms, the most telling first. One that ends in a space is a whole word, and any other is how words begin."""
+    """Terms, the most telling first. One that ends in a space is a whole word, and any other is how words begin.
 
-    def __init__(self, terms: Sequence[str]):
-        self.terms = list(terms)
+    A term that widens or narrows a more telling one is left out, so no word has more than one term.
+    """
+
+    def __init__(self, ranked: Sequence[str]):
+        chosen, too_wide = set(), set()
+        for term in ranked:
+            beginnings = {term[:length] for length in STEM_LENGTHS}
+            if term not in too_wide and not beginnings & chosen:
+                chosen.add(term)
+                too_wide |= beginnings
+        self.terms = [term for term in ranked if term in chosen]
         self.other = len(self.terms)
         self._lookup = pa.array(self.terms, pa.string())
+        self._stem_lengths = {len(term) for term in self.terms if not term.endswith(WORD_END)}
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's term numbers, their counts and the bounds. A word counts for its best term, or for `other`."""
+        """Each text's term numbers, their counts and the bounds. A word counts for its term, or for `other`."""
         words = _plain_words(texts)
-        matches = [pc.index_in(form, self._lookup).fill_null(self.other) for form in _forms(words.vocabulary)]
-        return words.count_terms(pc.min_element_wise(*matches).to_numpy())
+        matches = [pc.index_in(form, self._lookup) for form in _forms(words.vocabulary, self._stem_lengths)]
+        return words.count_terms(pc.coalesce(*matches).fill_null(self.other).to_numpy())
 
     def spell(self, number: int) -> str:
         term = self.terms[number]
@@ -77,7 +87,7 @@ def _count_holders(batches: Batches) -> Iterator[Columns]:
     """How many toxic and how many clean texts hold each word and each stem."""
     for batch in slices(batches, "text"):
         words = _plain_words(batch["text"])
-        for length, form in zip([*STEM_LENGTHS, STEM_LENGTHS.stop], _forms(words.vocabulary)):
+        for length, form in zip([*STEM_LENGTHS, STEM_LENGTHS.stop], _forms(words.vocabulary, STEM_LENGTHS)):
             encoded = form.dictionary_encode()
             terms, _, bounds = words.count_terms(encoded.indices.to_numpy())
             labels = batch["toxic"].to_numpy()[owners_of(bounds)]
@@ -97,7 +107,7 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, *words.expand(encoded.indices.to_numpy(), bounds))
 
 
-def _forms(words: pa.Array) -> list[pa.Array]:
+def _forms(words: pa.Array, stem_lengths: Iterable[int]) -> list[pa.Array]:
     """The stems of each length, and then the whole words."""
     whole = pc.binary_join_element_wise(words, "", WORD_END)
-    return [*(pc.utf8_slice_codeunits(whole, 0, length) for length in STEM_LENGTHS), whole]
+    return [*(pc.utf8_slice_codeunits(whole, 0, length) for length in stem_lengths), whole]

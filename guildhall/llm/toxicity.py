@@ -69,7 +69,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_terms: int = 5_000,
-    neighbours: int = 15,
+    neighbours: int = 9,
     min_evidence: float = 10.83,
     min_lift: float = 8.0,
 ) -> ToxicityModel:
