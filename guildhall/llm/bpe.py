@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from guildhall.llm.arrays import bounds_of, from_lists, ranges, to_lists
-from guildhall.llm.tasks import Batches, Columns, map_batches, slices
+from guildhall.llm.steps import slices
 from guildhall.llm.words import TokenMemo, Utf8, Words
+from guildhall.tasks import Batches, Columns, map_batches
 
 # How a byte-level tokenizer cuts a text into the words that it encodes one by one.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")

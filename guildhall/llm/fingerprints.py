@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from guildhall.llm.arrays import GOLDEN, mix
-from guildhall.llm.tasks import Batches, Columns, columns_of, map_batches, slices
+from guildhall.llm.steps import columns_of, slices
 from guildhall.llm.words import hash_strings, split_words
+from guildhall.tasks import Batches, Columns, map_batches
 
 SAMPLES = 64
 SAMPLE_DIGITS = 8

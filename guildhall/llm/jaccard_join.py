@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from guildhall.llm.arrays import from_lists, run_starts, to_binaries, to_lists
 from guildhall.llm.parity_sketches import BITMAP_WORDS, ShingleSets, Similarity
-from guildhall.llm.tasks import Batches, Columns, Steps, document_key, map_batches, slices
+from guildhall.llm.steps import Steps, document_key, slices
 from guildhall.llm.words import to_strings
 from guildhall.operators.components import connected_components
 from guildhall.session import shuffle_partitions
+from guildhall.tasks import Batches, Columns, map_batches
 
 KNOWN_SHARED = 0
 TILE_MEMBERS = 256

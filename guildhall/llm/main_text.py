@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.llm.markup import BLOCKS, CONTAINERS, Element, Token, read_page, render
-from guildhall.llm.tasks import Batches, Columns, columns_of, map_batches, slices
+from guildhall.llm.steps import columns_of, slices
 from guildhall.llm.words import to_strings
+from guildhall.tasks import Batches, Columns, map_batches
 
 TAG_COST = 8.0
 PRIOR_TOKENS = 50

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.llm.arrays import bounds_of, owners_of
-from guildhall.llm.tasks import Batches, Columns, map_batches, slices
+from guildhall.llm.steps import slices
 from guildhall.llm.words import Words, split_words
+from guildhall.tasks import Batches, Columns, map_batches
 
 STEM_LENGTHS = range(2, 13)
 WORD_END = " "

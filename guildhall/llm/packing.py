@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from guildhall.llm.arrays import bounds_of, owners_of, ranges, to_binaries
-from guildhall.llm.tasks import Batches, Columns, Steps, columns_of, map_batches, slices
+from guildhall.llm.steps import Steps, columns_of, slices
 from guildhall.llm.words import TokenMemo, split_words, to_strings
+from guildhall.tasks import Batches, Columns, map_batches
 
 SEQUENCE_LENGTH = 4096
 WORDS_PER_CALL = 256

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from guildhall.llm import bpe, jaccard_join, main_text, packing, quality, substring_dedup, toxicity, url_filter, warc
 from guildhall.llm.fingerprints import with_fingerprints
-from guildhall.llm.tasks import Steps
+from guildhall.llm.steps import Steps
 
 URL_RULES = (
     ("block", "net", "/"),

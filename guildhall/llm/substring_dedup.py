@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from guildhall.llm.arrays import owners_of, run_starts
-from guildhall.llm.tasks import NULL_ID_KEY, Batches, Columns, Steps, document_key, map_batches, slices
+from guildhall.llm.steps import NULL_ID_KEY, Steps, document_key, slices
 from guildhall.llm.words import Utf8, hash_runs, hash_strings
+from guildhall.tasks import Batches, Columns, map_batches
 
 WHITE_SPACE = " \t\n\v\f\r"
 DOCUMENT = ["id_key", "row_key"]

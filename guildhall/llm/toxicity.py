@@ -25,7 +25,8 @@ from guildhall.llm.arrays import from_lists, owners_of, sums, to_lists
 from guildhall.llm.block_max import BlockMaxIndex
 from guildhall.llm.marker_terms import Markers, select_markers
 from guildhall.llm.parity_sketches import ShingleSets
-from guildhall.llm.tasks import Batches, Columns, Steps, map_batches, ship_library, slices
+from guildhall.llm.steps import Steps, slices
+from guildhall.tasks import Batches, Columns, map_batches, ship_library
 
 THRESHOLD = 0.3
 LEAST_DISTANCE = 0.05
@@ -120,7 +121,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _verdict(spark: SparkSession, model: ToxicityModel) -> Column:
-    ship_library(spark.sparkContext)
+    ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

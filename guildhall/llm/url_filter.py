@@ -17,10 +17,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.llm.tasks import Batches, Columns, columns_of, map_batches
+from guildhall.llm.steps import columns_of
 from guildhall.llm.words import to_strings
 from guildhall.session import shuffle_partitions
 from guildhall.sources.literals import literal_rows
+from guildhall.tasks import Batches, Columns, map_batches
 
 VERDICTS = ("allow", "block")
 SAMPLES_PER_RANGE = 30

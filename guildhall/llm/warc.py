@@ -19,10 +19,11 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.llm.tasks import SLICE_BYTES, Batches, Columns, Steps, map_batches, slices
+from guildhall.llm.steps import SLICE_BYTES, Steps, slices
 from guildhall.llm.warc_format import Gap, Record, gzip_member, record_bytes, salvage, sha1_field
 from guildhall.llm.words import to_strings
 from guildhall.sources.files import Folder, TemporaryFolder
+from guildhall.tasks import Batches, Columns, map_batches
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
