@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -34,6 +34,7 @@ WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The bytes with which a white space character can start in UTF-8.
 SPACE_LEADS = (*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3)
+SPECIAL_NAME = regex.compile(r"[<\[]\S*[>\]]")
 N_BYTES = 256
 NO_TOKEN = -1
 
@@ -48,9 +49,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, decode_again: bool = Fals
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_file))
 
     def encode(batches: Batches) -> Iterator[Columns]:
-        encoder = Encoder(vocabulary.value)
         for batch in slices(batches, "text"):
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = vocabulary.value.encoder.encode(batch["text"])
             decoded = vocabulary.value.decode(ids, bounds) if decode_again else None
             yield {"doc_id": batch["doc_id"], "ids": to_lists(ids, bounds), "decoded": decoded}
 
@@ -115,6 +115,11 @@ class Vocabulary:
         self._bytes = np.frombuffer(b"".join(spellings), np.uint8)
         self._offsets = bounds_of([len(spelling) for spelling in spellings])
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        """A Python worker keeps a broadcast vocabulary from task to task, and with it what this has learnt."""
+        return Encoder(self)
+
     def compatible(self, left: int, right: int, before: float = float("inf")) -> bool:
         """Whether no merge of a rank below `before` joins any bytes of the two tokens.
 
@@ -157,13 +162,15 @@ class Encoder:
         return self._memo.ids_of(_phrases(texts, self._no_cut_before), partial(map, self._encode_phrase))
 
     def _encode_phrase(self, phrase: str) -> bytes:
+        if phrase.removeprefix(" ").isalpha():
+            return array("i", self._encode_word(phrase)).tobytes()
         ids = array("i")
         for place, part in enumerate(self._special.split(phrase)):
             if place % 2:
                 ids.append(self._vocabulary.special[part])
                 continue
             for word in self._words(part):
-                ids.extend(self._encode_word(word.encode().decode("latin-1")))
+                ids.extend(self._encode_word(word))
         return ids.tobytes()
 
     def _words(self, text: str) -> list[str]:
@@ -175,6 +182,7 @@ class Encoder:
     def _encode_word(self, word: str) -> list[int]:
         vocabulary, compatible, reach = self._vocabulary, self._compatible, self._reach
         matches, lengths, shorter = vocabulary.automaton.iter_long, vocabulary.lengths, vocabulary.shorter
+        word = word.encode().decode("latin-1")
         tokens, dead_ends, position = [], set(), 0
         while position < len(word):
             _, token = next(matches(word[position : position + reach]))
@@ -190,12 +198,16 @@ class Encoder:
 
 
 def _phrases(texts: pa.Array, no_cut_before: list[int]) -> Words:
-    """Cut texts before each space that neither white space nor a special token follows. A word always starts there."""
+    """Cut texts at places where a word is sure to start.
+
+    Those are a space that neither white space nor a special token follows, and punctuation after a word's last letter.
+    """
     encoded = Utf8(texts)
     spaces = np.flatnonzero(encoded.data[:-1] == 0x20)
     is_cut = np.zeros(len(encoded.data) + 1, bool)
     is_cut[encoded.bounds] = True
     is_cut[spaces] |= ~is_cut[spaces + 1] & ~np.isin(encoded.data[spaces + 1], no_cut_before)
+    is_cut[encoded.final_marks(*encoded.word_spans())] = True
     cuts = np.flatnonzero(is_cut)
     return encoded.words_at(cuts[:-1], cuts[1:])
 
@@ -210,7 +222,7 @@ def _require_plain_byte_level(definition: dict) -> None:
         and not splitter["add_prefix_space"]
         and not any(model.get(option) for option in options)
         and not any(
-            token["single_word"] or token["lstrip"] or token["rstrip"] or " " in token["content"]
+            token["single_word"] or token["lstrip"] or token["rstrip"] or not SPECIAL_NAME.fullmatch(token["content"])
             for token in definition["added_tokens"]
         )
     )

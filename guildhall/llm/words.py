@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,15 @@ class Utf8:
         encoded = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
         return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, self.bounds))
 
+    def is_lower_case(self, offsets: np.ndarray) -> np.ndarray:
+        """Whether there is one of a-z at each offset. One beyond the data counts as the nearest within it."""
+        return self.data.take(offsets, mode="clip") - ord("a") < 26
+
+    def final_marks(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The offset of each punctuation mark that ends a word right after one of a-z."""
+        last = ends[ends - starts > 1] - 1
+        return last[np.isin(self.data[last], list(b".,;:!?")) & self.is_lower_case(last - 1)]
+
     def code_points_before(self, offsets: np.ndarray) -> np.ndarray:
         continuation_bytes = np.flatnonzero(self.data & 0xC0 == 0x80)
         return offsets - np.searchsorted(continuation_bytes, offsets)
@@ -84,23 +94,30 @@ def hash_runs(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tu
 
 
 class TokenMemo:
-    """Remembers the token ids of words, so that a task encodes a word once. It starts afresh at `size` bytes."""
+    """Remembers the token ids of words, so that a word is encoded once however often it occurs.
 
-    def __init__(self, size: int = 128 << 20):
+    At `size` bytes it forgets the half of its words that it met last, since those are the rarer ones.
+    """
+
+    def __init__(self, size: int = 160 << 20):
         self._size, self._held = size, 0
         self._known: dict[str, bytes] = {}
 
     def ids_of(self, words: Words, encode: Callable[[list[str]], Iterable[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds. `encode` gives the ids of each new word as 32-bit integers."""
-        known = self._known
         if self._held >= self._size:
-            known.clear()
-            self._held = 0
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._held = _bytes_held(self._known)
+        known = self._known
         distinct = to_strings(words.vocabulary)
         new = [word for word in distinct if word not in known]
         known.update(zip(new, encode(new), strict=True))
-        # About what Python takes for an entry, and for a character with its share of the ids.
-        self._held += 140 * len(new) + 4 * sum(map(len, new))
+        self._held += _bytes_held(new)
         encoded = list(map(known.get, distinct))
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         return words.expand(np.frombuffer(b"".join(encoded), np.int32), bounds_of(lengths))
+
+
+def _bytes_held(words: Collection[str]) -> int:
+    """About what Python takes for each entry, and for each character with its share of the ids."""
+    return 140 * len(words) + 4 * sum(map(len, words))

@@ -20,6 +20,7 @@ ODD_TEXTS = [
     "ÄÖÜ İstanbul ΟΔΟΣ e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}a 漢字 👩‍👩‍👧 \x00 \x1c\x1f",
     "no\N{NO-BREAK SPACE}break \N{EM SPACE} \x85 space\N{LINE SEPARATOR}here",
     "it's <|endoftext|> they'LL  <|endoftext|>\n\n <|startoftext|>x 12345 ",
+    "J\N{COMBINING CARON} <|ENDOFTEXT|> Word, it's. a.. x1. .,' A",
     "x" * 5_000,
 ]
 
