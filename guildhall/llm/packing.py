@@ -9,10 +9,11 @@ it. A segment tree over the amounts of room finds that sequence in time logarith
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,12 @@ from tokenizers import Tokenizer
 
 from guildhall.llm.arrays import bounds_of, owners_of, ranges, to_binaries
 from guildhall.llm.steps import Steps, columns_of, slices
-from guildhall.llm.words import TokenMemo, split_words, to_strings
+from guildhall.llm.words import TokenMemo, Utf8, Words, to_strings
 from guildhall.tasks import Batches, Columns, map_batches
 
 SEQUENCE_LENGTH = 4096
 WORDS_PER_CALL = 256
+PLAIN_WORD = re.compile("[a-z]+")
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -36,13 +38,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     little-endian 32-bit integers. A null or empty text gives one piece that holds `end_id` alone. Every row is a
     document, also if its id is null or repeated. `tokenizer_file` is read here and sent to the executors.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A Python worker keeps a broadcast from task to task, and with it the words that the tokenizer has seen.
+    tokenizer = docs.sparkSession.sparkContext.broadcast(BatchTokenizer(tokenizer_file))
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        tokenizer = None
         for batch in slices(batches, "text", size=4 << 20):
-            tokenizer = tokenizer or BatchTokenizer(definition.value)
-            ids, bounds = tokenizer.encode(batch["text"])
+            ids, bounds = tokenizer.value.encode(batch["text"])
             totals = np.diff(bounds) + 1
             n_pieces = -(-totals // capacity)
             rows, piece = owners_of(bounds_of(n_pieces)), ranges(0, n_pieces)
@@ -161,21 +162,22 @@ def _place(capacity: int, n_shards: int, batches: Batches) -> Iterator[Columns]:
 class BatchTokenizer:
     """A tokenizer of the `tokenizers` library, applied to whole batches and without special tokens.
 
-    If it drops white space and encodes each word by itself, then it is shown each distinct word only once.
+    If it ignores case and white space and encodes words and punctuation apart, it is shown each word only once.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer_file: str):
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = " It's New  York,\n\n(12\t34) .\v.\fa\r\nb "
-        word_by_word = self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
-        self._memo = TokenMemo() if word_by_word else None
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " It's New  York,\n\n(12\t34) .\v.\fa. b; c: d! e?\r\n" + " ".join(added)
+        by_word, _ = TokenMemo().ids_of(_bare_words(pa.array([probe])), self._encode_words)
+        self._memo = TokenMemo() if by_word.tolist() == self._ids(probe) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         if self._memo:
-            return self._memo.ids_of(split_words(texts), self._encode_words)
+            return self._memo.ids_of(_bare_words(texts), self._encode_words)
         ids = [np.array(self._ids(text or ""), np.int32) for text in to_strings(texts)]
         return np.concatenate(ids), bounds_of([len(own) for own in ids])
 
@@ -183,9 +185,27 @@ class BatchTokenizer:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """A word of a-z alone needs neither normalising nor splitting, which take most of the library's time."""
+        tokenize, plain = self._tokenizer.model.tokenize, list(map(PLAIN_WORD.fullmatch, words))
+        others = self._encode_in_full([word for word, is_plain in zip(words, plain) if not is_plain])
+        for word, is_plain in zip(words, plain):
+            yield array("i", [token.id for token in tokenize(word)]).tobytes() if is_plain else next(others)
+
+    def _encode_in_full(self, words: list[str]) -> Iterator[bytes]:
         for first in range(0, len(words), WORDS_PER_CALL):
             some = words[first : first + WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, np.int32).tobytes()
             bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
             yield from [ids[start:end] for start, end in pairwise(bounds.tolist())]
+
+
+def _bare_words(texts: pa.Array) -> Words:
+    """The words, with "Word," read as "word" and ",". That leaves a third fewer distinct ones."""
+    encoded = Utf8(texts)
+    starts, ends = encoded.word_spans()
+    initials = starts[(encoded.data[starts] - ord("A") < 26) & encoded.is_lower_case(starts + 1)]
+    encoded.data = encoded.data.copy()
+    encoded.data[initials] += ord("a") - ord("A")
+    marks = encoded.final_marks(starts, ends)
+    return encoded.words_at(*(np.sort(np.append(cuts, marks), kind="stable") for cuts in (starts, ends)))
