@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching off the call stack, however long a cell is.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _NEXT_CELL = rf',"?((?<="){_IN_QUOTES}(?="(?:,|\z))|(?<=,)[^,]*+)'
-_WHOLE_CELL = rf'(?:"{_IN_QUOTES}"[^,]*+|[^",][^,]*+)?+'
+_WHOLE_CELL = rf'(?:"{_IN_QUOTES}"|[^",][^,]*+)?+'
 _UNFINISHED = rf'^(?:{_WHOLE_CELL},)*+"{_IN_QUOTES}\z'
+_FINISHED = rf"^(?:{_WHOLE_CELL},)*+{_WHOLE_CELL}\z"
 
 # The text each type accepts. Spark's casts alone would also take padding, signs and partial dates.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -35,14 +36,20 @@ def cells(record: Column) -> Column:
     )
 
 
-def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
-    """Whether a line of a file ends in the middle of a quoted cell."""
-    text = F.concat(F.lit('"'), line) if starts_inside else line
-    return F.when(line.contains('"'), text.rlike(_UNFINISHED)).otherwise(starts_inside)
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the beginning of a record is well quoted so far, and ends in the middle of a quoted cell."""
+    return text.rlike(_UNFINISHED)
+
+
+def is_well_quoted(record: Column) -> Column:
+    """Whether every quote that starts a cell is closed, and closed at the cell's end."""
+    return ~record.contains('"') | record.rlike(_FINISHED)
 
 
 def typed(cell: str, kind: str) -> Column:
     """The value of type `kind` in a cell, given as SQL. Null if the cell is empty or spells no such value."""
     if kind == "string":
         return F.expr(f"CASE WHEN {cell} <> '' THEN {cell} END")
+    if kind not in _FORMATS:
+        return F.expr(f"try_cast(nullif({cell}, '') AS {kind})")
     return F.expr(rf"CASE WHEN {cell} RLIKE r'^{_FORMATS[kind]}\z' THEN try_cast({cell} AS {kind}) END")

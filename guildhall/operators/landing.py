@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from guildhall.functions import csv
 from guildhall.sources.literals import literal_rows
-from guildhall.tables import SOURCES, Table
+from guildhall.tables import REJECTED_RECORDS, SOURCES, Table
 
 NO_TABLE = "none"
 
@@ -33,14 +33,13 @@ def _feeds(table: Table) -> str:
     return f"startswith(file_name, '{start}') AND endswith(file_name, '{end}')"
 
 
-def _per_table(texts: Mapping[Table, str]) -> Column:
-    """The text that belongs to the table which the row's file feeds, or else 'none'."""
-    cases = " ".join(f"WHEN {_feeds(table)} THEN '{text}'" for table, text in texts.items())
-    return F.expr(f"CASE {cases} ELSE '{NO_TABLE}' END")
+def _per_table(values: Mapping[Table, object]) -> Column:
+    """The value that belongs to the table which the row's file feeds, if any."""
+    return F.coalesce(*(F.when(F.expr(_feeds(table)), F.lit(value)) for table, value in values.items()))
 
 
 def _table_name(tables: Sequence[Table]) -> Column:
-    return _per_table({table: table.name for table in tables})
+    return F.coalesce(_per_table({table: table.name for table in tables}), F.lit(NO_TABLE))
 
 
 def records_for(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -78,7 +77,6 @@ def file_headers(records: DataFrame, tables: Sequence[Table] = SOURCES) -> DataF
     records = records_for(records, tables)
     first_records = records.groupBy("file_name").agg(F.min("record_no").alias("record_no"))
     last_header_no = first_records.agg(F.max("record_no")).first()[0]
-    expected = _per_table({table: ",".join(table.columns) for table in tables})
     return (
         records.where(F.col("record_no") <= F.lit(last_header_no))
         .groupBy("file_name")
@@ -88,7 +86,7 @@ def file_headers(records: DataFrame, tables: Sequence[Table] = SOURCES) -> DataF
             _table_name(tables).alias("table_name"),
             "header_no",
             csv.cells(F.col("text")).alias("header"),
-            F.split(expected, ",").alias("expected"),
+            _per_table({table: table.columns for table in tables}).alias("expected"),
         )
     )
 
@@ -104,48 +102,48 @@ def check_headers(headers: DataFrame) -> DataFrame:
     )
 
 
-def validate_records(
-    records: DataFrame,
-    headers: DataFrame,
-    tables: Sequence[Table] = SOURCES,
-    defaults: Mapping[str, object] | None = None,
-) -> DataFrame:
-    """Parse and check the records of all these tables in one pass.
+def value_columns(table: Table) -> list[str]:
+    """The names under which `check_records` gives a table's columns. Their own could clash with its others."""
+    return [f"value{number}" for number in range(len(table.columns))]
 
-    Each record after a header gives one row, with a typed column for every column of any of the tables
-    and the columns of `REJECTED_RECORDS`. `reason` is null for an accepted record, and otherwise the
-    first that applies of 'no_value', 'unknown_column' and 'invalid_value'; `column_name` is the leftmost
-    cell at fault. `defaults` fill the named columns where a cell is empty or absent, after validation.
+
+def check_records(records: DataFrame, headers: DataFrame, table: Table) -> DataFrame:
+    """Parse and check the records of a table's files.
+
+    Each record after a header gives one row, with the typed `value_columns` and the columns of `REJECTED_RECORDS`.
+    `reason` is null for an accepted record, and otherwise the first that applies of 'broken_quotes', 'no_value',
+    'unknown_column' and 'invalid_value'; `column_name` is the leftmost cell at fault in the last two.
     """
-    types = {column: kind for table in tables for column, kind in table.types.items()}
-    defaults = defaults or {}
-    if strange := sorted(defaults.keys() - types.keys()):
-        raise ValueError(f"Defaults were given for columns that no landed table has: {strange}")
-
-    checked = _with_faults(_with_cells(records_for(records, tables), headers, list(types)), types)
-    return checked.select(
-        *types,
+    rows = _with_cells(records_for(records, [table]), headers, table.columns)
+    at_fault = F.get("header", F.coalesce("first_unknown", "first_invalid"))
+    return _with_faults(rows, dict(zip(value_columns(table), table.types.values()))).select(
+        *value_columns(table),
         "file_name",
         "record_no",
-        "table_name",
+        F.lit(table.name).alias("table_name"),
         "reason",
-        F.get("header", F.coalesce("first_unknown", "first_invalid")).alias("column_name"),
+        F.when(F.col("reason") != "broken_quotes", at_fault).alias("column_name"),
         F.when(F.isnotnull("reason"), F.col("record_text")).alias("record_text"),
-    ).withColumns({column: F.coalesce(column, F.lit(value).cast(types[column])) for column, value in defaults.items()})
+    )
 
 
-def _with_cells(records: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+def validate_records(records: DataFrame, headers: DataFrame, table: Table, defaults: Mapping[str, object]) -> DataFrame:
+    """`check_records` under the table's own column names, with `defaults` where a cell is empty or absent."""
+    checked = check_records(records, headers, table).toDF(*table.columns, *REJECTED_RECORDS.columns)
+    own = {column: F.lit(defaults[column]).cast(kind) for column, kind in table.types.items() if column in defaults}
+    return checked.withColumns({column: F.coalesce(column, value) for column, value in own.items()})
+
+
+def _with_cells(records: DataFrame, headers: DataFrame, columns: list[str]) -> DataFrame:
     """Add a record's `cells`, the `places` of these columns among them, and that of the `first_unknown` value.
 
     The place of a column that the file lacks is -1.
     """
-    places = ", ".join(f"int(array_position(header, '{column}')) - 1" for column in columns)
-    layouts = headers.selectExpr(
+    layouts = headers.withColumn("expected", F.lit(columns)).selectExpr(
         "file_name",
-        "table_name",
         "header_no",
         "header",
-        f"array({places}) AS places",
+        "transform(expected, name -> int(array_position(header, name)) - 1) AS places",
         "filter(sequence(0, size(header) - 1), place -> NOT array_contains(expected, header[place])) AS unknown",
     )
     return (
@@ -166,12 +164,14 @@ def _with_faults(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
         if kind != "string"
     )
     reason = (
-        F.when(F.isnotnull("first_unknown"), "unknown_column")
+        F.when(~csv.is_well_quoted(F.col("record_text")), "broken_quotes")
+        .when(F.isnotnull("first_unknown"), "unknown_column")
         .when(F.isnotnull("first_invalid"), "invalid_value")
         .when(F.expr(" AND ".join(f"{column} IS NULL" for column in types)), "no_value")
     )
+    none = F.lit(None).cast("int")
     return (
         rows.withColumns({column: csv.typed(cell[column], kind) for column, kind in types.items()})
-        .withColumn("first_invalid", F.least(F.lit(None), *invalid))
+        .withColumn("first_invalid", F.least(none, none, *invalid))
         .withColumn("reason", reason)
     )

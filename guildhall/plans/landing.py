@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from guildhall.operators.frames import union_all
 from guildhall.operators.landing import delivered_files, file_headers, files_pattern, records_for, validate_records
+from guildhall.session import run_together
 from guildhall.sources.delivery import read_delivery
 from guildhall.sources.literals import literal_rows
 from guildhall.sources.warehouse import WHOLE_TABLE, Segment, Transaction, Warehouse
@@ -63,13 +66,20 @@ def append_records(
 
     Returns the segments that were written. All of them can also be read with the quarantine's columns.
     """
+    defaults = defaults or {}
+    if strange := sorted(defaults.keys() - {column for table in tables for column in table.columns}):
+        raise ValueError(f"Defaults were given for columns that no landed table has: {strange}")
     headers = tx.scratch.keep(file_headers(records, tables))
     accepted = F.col("reason").isNull()
     places = {
         "table": F.when(accepted, F.col("table_name")).otherwise(REJECTED_RECORDS.name),
         "part": F.when(accepted, WHOLE_TABLE).otherwise(F.col("table_name")),
     }
-    return tx.append_placed(validate_records(records, headers, tables, defaults).withColumns(places))
+
+    def land(table: Table) -> list[Segment]:
+        return tx.append_placed(validate_records(records, headers, table, defaults).withColumns(places))
+
+    return list(chain.from_iterable(run_together(tx.spark, *(partial(land, table) for table in tables))))
 
 
 def _audit(tx: Transaction, records: DataFrame, written: Sequence[Segment], tables: Sequence[Table]) -> DataFrame:

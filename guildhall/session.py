@@ -23,6 +23,7 @@ SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark records only average block sizes, which would hide the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
+MOST_STEPS_AT_ONCE = 16
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -40,6 +41,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If a step fails, its error is raised once all of them have ended.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=MOST_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

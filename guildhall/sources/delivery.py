@@ -1,24 +1,41 @@
 """Reading a delivery of CSV files as raw records: `file_name`, `record_no` and `record_text`.
 
-Quoted cells may hold line breaks, and Spark's own reader for such files gives each file to a single
-task. Here a file is read as lines, in blocks, by as many tasks as its size calls for. A first pass, which
-carries no text, works each block out twice: as if it started inside a quoted cell and as if it did not. One
-summary row per block then settles which of the two is true, and a second pass numbers the records.
+Quoted cells may hold line breaks, and Spark's own reader for such files gives each file to a single task. Here a
+file is read once, as lines, by as many tasks as its size calls for. A task cannot know whether its block starts
+within a quoted cell, so it numbers the records both ways, and one summary row per block later settles which is true.
+Only the few records that cross the border of a block, or that the two readings cut differently, are shuffled.
+
+Lines make one record only if the quote that the first leaves open is properly closed. Otherwise each line is a record
+of its own, so a stray quote costs one record, which validation rejects, and never the rest of the file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import re
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.functions.csv import ends_inside_quotes
+from guildhall.functions.csv import ends_inside_quotes, is_well_quoted
 from guildhall.sources.scratch import Scratch
+from guildhall.tasks import Batches, Columns, map_batches
 
 RECORD_SCHEMA = "file_name string, record_no bigint, record_text string"
 BLOCK = ["file_name", "block"]
 
-# A record that fills more bytes of whole blocks than this comes from a quote that was never closed.
-LONGEST_RECORD = 64 << 20
+# A line's role is a letter: within a quoted cell it would [s]tay there, [c]lose the record or [b]reak the quoting.
+# The letter is a capital if the line, read as the start of a record, leaves a quote open.
+SEVERAL_LINES = re.compile("[SCB][Ss]*+(?:(?P<closed>[Cc])|(?P<open>$))?")
+# The two ways in which a block can start, each with the roles of the lines that stand for the text before it.
+STARTS = {"outside": "", "inside": "S"}
+# A piece's record within its block, if the quote that is open at the block's end turns out broken and if it is closed.
+# The record that began in an earlier block has the number -1.
+NUMBERS = "struct<if_broken: bigint, if_closed: bigint, is_open: boolean, is_part: boolean>"
 
 
 def read_delivery(spark: SparkSession, path: str, scratch: Scratch, needed: str = "*") -> DataFrame:
@@ -42,101 +59,108 @@ def file_lines(text: DataFrame) -> DataFrame:
 
 
 def join_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Put the result of `file_lines`, still in the order in which it was read, together into records.
-
-    Most lines are a whole record as they are. Only the others are gathered.
-    """
-    numbered = scratch.keep(_number_records(lines), split_by="is_whole")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-    gathered = (
-        numbered.where(~F.col("is_whole"))
-        .groupBy("file_name", "record_no")
-        .agg(F.array_join(in_order["line"], "\n").alias("line"))
+    """Put the result of `file_lines`, still in the order in which it was read, together into records."""
+    lines = lines.select(*BLOCK, _role(F.col("line")).alias("role"), F.col("line").cast("binary"))
+    schema = f"file_name string, block bigint, piece bigint, text binary, outside {NUMBERS}, inside {NUMBERS}"
+    pieces = scratch.keep(map_batches(lines, _cut_into_pieces, schema))
+
+    numbers = F.when(F.col("starts_inside"), F.col("inside")).otherwise(F.col("outside"))
+    number = F.when(F.col("gets_closed"), numbers.if_closed).otherwise(numbers.if_broken)
+    pieces = pieces.join(scratch.keep(_settled_blocks(pieces)), BLOCK).withColumns(
+        {
+            "record_no": F.col("records_before") + number,
+            "is_part": numbers.is_part | (numbers.is_open & F.col("gets_closed")),
+            "text": F.col("text").cast("string"),
+        }
     )
-    records = numbered.where("is_whole").select(*gathered.columns).unionByName(scratch.keep(gathered))
-    text = F.col("line")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "piece", "text")))
+    parts = pieces.where("is_part").groupBy("file_name", "record_no")
+    gathered = scratch.keep(parts.agg(F.array_join(in_order["text"], "\n").alias("text")))
+    records = pieces.where(~F.col("is_part")).select(*gathered.columns).unionByName(gathered)
+    text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.select("file_name", "record_no", without_return.alias("record_text"))
 
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line the number of the record that it starts or continues, and tell if it `is_whole`."""
-    lines = lines.withColumns(
-        {
-            "position": F.monotonically_increasing_id(),
-            "opens": ends_inside_quotes(F.col("line"), starts_inside=False),
-            "stays_open": ends_inside_quotes(F.col("line"), starts_inside=True),
+def _role(line: Column) -> Column:
+    continued = F.concat(F.lit('"'), F.rtrim(line, F.lit("\r")))
+    role = F.when(ends_inside_quotes(continued), "s").when(is_well_quoted(continued), "c").otherwise("b")
+    return F.when(~line.contains('"'), "s").when(ends_inside_quotes(line), F.upper(role)).otherwise(role)
+
+
+def _cut_into_pieces(batches: Batches) -> Iterator[Columns]:
+    """Join the lines of each block that belong together however the block starts and ends."""
+    for _, parts in groupby(_split_at_blocks(batches), lambda part: [part[name][0] for name in BLOCK]):
+        lines = pa.concat_batches(list(parts))
+        roles = "".join(lines["role"].to_numpy(zero_copy_only=False))
+        numbers = {start: _number_lines(before, roles) for start, before in STARTS.items()}
+        firsts = np.flatnonzero(sum(np.diff(own["if_broken"], prepend=-2) for own in numbers.values()))
+        grouped = pa.ListArray.from_arrays(np.append(firsts, len(lines)), lines["line"])
+        yield {
+            **{name: lines[name].take(firsts) for name in BLOCK},
+            **{start: _number_pieces(own, firsts) for start, own in numbers.items()},
+            "piece": firsts,
+            "text": pc.binary_join(grouped, b"\n"),
         }
-    )
-    so_far = _lines_of_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Spark sizes small blocks by the number of cores, which could change between planning the two passes.
-    started_before = F.coalesce("started_before", _file_error("was cut into other blocks on the second pass"))
-    continues = F.col("continues")
-    return (
-        lines.join(_block_starts(lines), BLOCK, "left")
-        .withColumn("continues", _starts_inside(_lines_of_block(), at_first=F.col("inside")))
-        .select(
-            *BLOCK,
-            "position",
-            "line",
-            (started_before + F.count_if(~continues).over(so_far) - 1).alias("record_no"),
-            (~continues & ~F.col("opens")).alias("is_whole"),
-        )
-    )
 
 
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: whether it really starts `inside` a quoted cell, and how many records have `started_before` it."""
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    started = F.when(F.col("inside"), F.col("started_if_inside")).otherwise(F.col("started_if_outside"))
-    within_one_record = F.col("block") - F.min("block").over(Window.partitionBy("file_name", "started_before"))
-    unless_endless = F.when(within_one_record > LONGEST_RECORD, _file_error("has a quote that is not closed"))
-    return (
-        _block_summaries(lines)
-        .withColumn("inside", _starts_inside(in_file, at_first=F.lit(False)))
-        .withColumn("started_before", F.sum(started).over(in_file) - started)
-        .select(*BLOCK, "started_before", unless_endless.otherwise(F.col("inside")).alias("inside"))
-    )
-
+def _split_at_blocks(batches: Batches) -> Batches:
+    for batch in batches:
+        ends = {end for name in BLOCK for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+        yield from (batch[start:end] for start, end in pairwise([0, *sorted(ends)]))
 
-def _block_summaries(lines: DataFrame) -> DataFrame:
-    """Per block and each of the two ways in which it may start: how it ends, and how many records start in it."""
-
-    def ends_inside(continues: str) -> Column:
-        return F.max_by(F.when(F.col(continues), F.col("stays_open")).otherwise(F.col("opens")), "position")
-
-    both_ways = {
-        "continues_if_outside": _starts_inside(_lines_of_block(), at_first=F.lit(False)),
-        "continues_if_inside": _starts_inside(_lines_of_block(), at_first=F.lit(True)),
-    }
-    return (
-        lines.withColumns(both_ways)
-        .groupBy(*BLOCK)
-        .agg(
-            ends_inside("continues_if_outside").alias("opens"),
-            ends_inside("continues_if_inside").alias("stays_open"),
-            F.count_if(~F.col("continues_if_outside")).alias("started_if_outside"),
-            F.count_if(~F.col("continues_if_inside")).alias("started_if_inside"),
-        )
-    )
 
+def _number_lines(before: str, roles: str) -> dict[str, np.ndarray]:
+    roles = before + roles
+    starts_record, first_open = np.ones(len(roles), bool), len(roles)
+    for lines in SEVERAL_LINES.finditer(roles):
+        if lines.lastgroup == "closed":
+            starts_record[lines.start() + 1 : lines.end()] = False
+        elif lines.lastgroup == "open":
+            first_open = lines.start()
+    if_broken = np.cumsum(starts_record) - 1 - len(before)
+    places = np.arange(len(before), len(roles))
+    if_closed = if_broken[np.minimum(places, first_open)]
+    return {"if_broken": if_broken[places], "if_closed": if_closed, "is_open": places >= first_open}
 
-def _lines_of_block() -> WindowSpec:
-    return Window.partitionBy(*BLOCK).orderBy("position")
 
+def _number_pieces(of_lines: dict[str, np.ndarray], firsts: np.ndarray) -> pa.StructArray:
+    fields = {name: values[firsts] for name, values in of_lines.items()}
+    pieces_per_record = np.bincount(fields["if_broken"] + 1)
+    fields["is_part"] = (fields["if_broken"] < 0) | (pieces_per_record[fields["if_broken"] + 1] > 1)
+    return pa.StructArray.from_arrays(fields.values(), fields)
 
-def _starts_inside(pieces: WindowSpec, at_first: Column) -> Column:
-    """Whether each piece of text, a line or a block, starts inside a quoted cell.
 
-    `opens` and `stays_open` tell whether a piece ends inside one when it starts outside and inside. A
-    piece for which both agree settles the matter whatever came before; from there on, every piece that
-    opens flips the state.
-    """
-    earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.count_if("opens").over(earlier)
-    settled = F.last(F.when(F.col("opens") == F.col("stays_open"), flips), ignorenulls=True).over(earlier)
-    return (flips + F.coalesce(settled, at_first.cast("int"))).bitwiseAND(1) == 1
+def _settled_blocks(pieces: DataFrame) -> DataFrame:
+    """Per block: whether it `starts_inside` a quote, whether one at its end `gets_closed`, and the `records_before`."""
 
+    def at_the_end(start: str) -> Column:
+        return F.struct(*(F.max(f"{start}.{name}").alias(name) for name in pieces.schema[start].dataType.names))
 
-def _file_error(problem: str) -> Column:
-    return F.raise_error(F.format_string(f"The file %s {problem}.", "file_name"))
+    summaries = pieces.groupBy(*BLOCK).agg(
+        *(at_the_end(start).alias(start) for start in STARTS), (F.min("inside.if_broken") < 0).alias("closes")
+    )
+    schema = "file_name string, block bigint, starts_inside boolean, gets_closed boolean, records_before bigint"
+    return summaries.groupBy("file_name").applyInArrow(_settle_file, schema)
+
+
+def _settle_file(summaries: pa.Table) -> pa.Table:
+    summaries = summaries.sort_by("block")
+    starts_inside, ends = [False], []
+    for block in summaries.to_pylist():
+        ends.append(block["inside" if starts_inside[-1] else "outside"])
+        starts_inside.append(ends[-1]["is_open"])
+
+    gets_closed = [False] * len(ends)
+    for place, closes in reversed(list(enumerate(summaries["closes"].to_pylist()))[1:]):
+        stays_open = ends[place]["if_closed"] < 0
+        gets_closed[place - 1] = closes or stays_open and gets_closed[place]
+    records = [1 + end["if_closed" if closed else "if_broken"] for end, closed in zip(ends, gets_closed)]
+    return pa.table(
+        {
+            **{name: summaries[name] for name in BLOCK},
+            "starts_inside": starts_inside[:-1],
+            "gets_closed": gets_closed,
+            "records_before": np.cumsum(records) - records,
+        }
+    )

@@ -3,14 +3,18 @@
 import csv
 import io
 import random
+import zlib
+from contextlib import suppress
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from guildhall.functions.csv import cells
-from guildhall.sources import delivery
+from guildhall.plans.landing import land_delivery
+from guildhall.queries.workspace import empty_warehouse
 from guildhall.sources.delivery import read_delivery
+from guildhall.streaming.landing import land_arriving_files
+from guildhall.tables import REJECTED_RECORDS, SITE3_CRAFTSMEN
 from tests.odd_tables import csv_record
 from tests.support import settings, values
 
@@ -20,10 +24,16 @@ def random_text(rng: random.Random, longest: int) -> str:
 
 
 def records_by_python(content: str) -> list[str]:
-    lines = content.removesuffix("\n").split("\n")
-    reader = csv.reader(line + "\n" for line in lines)
-    ends = [0, *(reader.line_num for _ in reader)]
-    return ["\n".join(lines[start:end]).removesuffix("\r") for start, end in zip(ends, ends[1:])]
+    """Lines belong together if the strict reader takes them as a record. A line at which it fails stands alone."""
+    lines, records = content.removesuffix("\n").split("\n"), []
+    while lines:
+        reader, count = csv.reader((line + "\n" for line in lines), strict=True), 1
+        with suppress(csv.Error):
+            next(reader)
+            count = reader.line_num
+        records.append("\n".join(lines[:count]).removesuffix("\r"))
+        del lines[:count]
+    return records
 
 
 @pytest.mark.parametrize("block_bytes", ["64", "128m"])
@@ -39,7 +49,7 @@ def test_records_are_the_same_wherever_a_file_is_cut_into_blocks(spark, scratch,
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.maxPartitionNum": "6"}):
         records = read_delivery(spark, str(tmp_path), scratch)
     assert values(records) == sorted(
         (name, number, text)
@@ -48,14 +58,32 @@ def test_records_are_the_same_wherever_a_file_is_cut_into_blocks(spark, scratch,
     )
 
 
-def test_an_unclosed_quote_is_reported_before_the_rest_of_the_file_is_gathered(spark, scratch, tmp_path, monkeypatch):
-    (tmp_path / "broken.csv").write_text('a,b\n1,"2\n' + "3,4\n" * 200)
-    monkeypatch.setattr(delivery, "LONGEST_RECORD", 300)
-    with (
-        settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}),
-        pytest.raises(PySparkException, match="broken.csv has a quote that is not closed"),
-    ):
-        read_delivery(spark, str(tmp_path), scratch)
+@pytest.mark.parametrize("block_bytes", ["1k", "128m"])
+@pytest.mark.parametrize("later_name", ["plain", '"quoted, name"'])
+@pytest.mark.parametrize("streamed", [False, True])
+def test_an_unclosed_quote_costs_its_own_record_only(spark, tmp_path, block_bytes, later_name, streamed):
+    lines = [f"{number},{later_name if number > 900 else 'plain'},e" for number in range(1, 1_001)]
+    lines[10] = '11,plain,"e'
+    name, warehouse = "complete_src3_craftsmen_2024.csv", empty_warehouse(spark)
+    (tmp_path / name).write_text("\n".join(["craftsman_id,craftsman_name,craftsman_email", *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.maxPartitionNum": "6"}):
+        if streamed:
+            land_arriving_files(warehouse, str(tmp_path), SITE3_CRAFTSMEN).awaitTermination()
+        else:
+            land_delivery(warehouse, str(tmp_path), [SITE3_CRAFTSMEN])
+    landed = values(warehouse.read(SITE3_CRAFTSMEN), "craftsman_id", "craftsman_email")
+    assert landed == [(number, "e") for number in range(1, 1_001) if number != 11]
+    assert values(warehouse.read(REJECTED_RECORDS)) == [(name, 11, "src3_craftsmen", "broken_quotes", None, lines[10])]
+
+
+def test_a_valid_cell_lands_whole_however_many_blocks_it_fills(spark, tmp_path):
+    address, warehouse = ("x" * 9_999 + "\n") * 8_000 + 'the "end"', empty_warehouse(spark)
+    content = f"craftsman_id,craftsman_address\n{csv_record([1, address])}\n2,short\n"
+    (tmp_path / "complete_src3_craftsmen_2024.csv").write_text(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        land_delivery(warehouse, str(tmp_path), [SITE3_CRAFTSMEN], max_rejected_share=0)
+    landed = warehouse.read(SITE3_CRAFTSMEN).select("craftsman_id", F.crc32("craftsman_address"))
+    assert values(landed) == [(1, zlib.crc32(address.encode())), (2, zlib.crc32(b"short"))]
 
 
 def test_files_that_are_not_needed_are_not_opened(spark, scratch, tmp_path):
