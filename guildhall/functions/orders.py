@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # The statuses an order passes through, and the status of an order that was given up.
 PROGRESS_STATUSES = ("created", "in_progress", "delivery", "done")
 OPEN_STATUSES = PROGRESS_STATUSES[:-1]
+CLOSED_STATUSES = ("done", "not_done")
 STATUSES = (*PROGRESS_STATUSES, "not_done")
 
 # The shares of a sale that go to the craftsman and to the platform.

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guildhall.functions.orders import MONEY, OPEN_STATUSES, STATUSES, completion_days, has_status
+from guildhall.functions.orders import CLOSED_STATUSES, MONEY, STATUSES, common_status, completion_days, has_status
 from guildhall.operators.frames import Reader
 from guildhall.operators.measures import with_product
 from guildhall.operators.statistics import percentile
@@ -81,6 +81,7 @@ def misattributed_sales(orders: DataFrame, catalogue: DataFrame, products: DataF
 def stalled_orders(orders: DataFrame, products: DataFrame, as_of: date, percent: int, scratch: Scratch) -> DataFrame:
     """The orders still under way at `as_of` after `usual_days`, the time in which `percent` of their type finish.
 
+    An order is under way unless it is done or given up, in any spelling; a null or unknown status counts too.
     Unknown products count as untyped. Orders completed before they were created set no standard, and a type
     of which no order has finished has none.
     """
@@ -88,7 +89,7 @@ def stalled_orders(orders: DataFrame, products: DataFrame, as_of: date, percent:
     usual = percentile(lines.where(completion_days() >= 0), ["product_type"], completion_days(), percent)
     limits = scratch.keep(usual.toDF("category", "usual_days"))
     return (
-        lines.where(F.col("order_status").isin(*OPEN_STATUSES))
+        lines.where(~F.coalesce(common_status().isin(*CLOSED_STATUSES), F.lit(False)))
         .withColumn("age_days", F.datediff(F.lit(as_of), "order_created_date"))
         .join(limits, F.col("product_type").eqNullSafe(F.col("category")))
         .where(F.col("age_days") > F.col("usual_days"))

@@ -18,9 +18,8 @@ from guildhall.sources.scratch import Scratch
 # An effect is estimated as if this many more orders had shown no effect at all.
 PRIOR_ORDERS = {"category": 2, "craftsman_id": 3, "product_id": 10}
 
-# The most weights, categories times hashed words, that the type model may hold, and the most words.
-MAX_WEIGHTS = 1 << 24
-MAX_WORDS = 1 << 15
+# How many features the type model hashes all words into. It holds that many weights for each category.
+TYPE_FEATURES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -93,21 +92,20 @@ def _product_terms() -> Column:
     return F.array_distinct(F.concat(name_words, words("product_description"), F.array(price_band)))
 
 
-def fit_type_model(examples: DataFrame) -> PipelineModel:
+def fit_type_model(examples: DataFrame, num_features: int = TYPE_FEATURES) -> PipelineModel:
     """Naive Bayes from hashed `terms` to `given_type`. Hashing keeps its size apart from the vocabulary's."""
     indexer = StringIndexer(inputCol="given_type", outputCol="label").fit(examples)
     categories = indexer.labelsArray[0]
-    words = min(MAX_WORDS, MAX_WEIGHTS // len(categories))
     stages = [
         indexer,
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=words),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features),
         NaiveBayes(smoothing=0.05),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(categories)),
     ]
     return PipelineModel(Pipeline(stages=stages).fit(examples).stages[1:])
 
 
-def predict_product_type(products: DataFrame, split: datetime) -> DataFrame:
+def predict_product_type(products: DataFrame, split: datetime, num_features: int = TYPE_FEATURES) -> DataFrame:
     """Learn from the typed products loaded before `split` and propose a type for all the others."""
     products = products.withColumns({"given_type": common_category(), "terms": _product_terms()})
     is_example = F.isnotnull("given_type") & (F.col("load_dttm") < time_literal(split))
@@ -115,5 +113,5 @@ def predict_product_type(products: DataFrame, split: datetime) -> DataFrame:
     if examples.isEmpty():
         predicted = others.withColumn("predicted_type", F.lit(None).cast("string"))
     else:
-        predicted = fit_type_model(examples).transform(others)
+        predicted = fit_type_model(examples, num_features).transform(others)
     return predicted.select("product_id", "predicted_type", "given_type")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,12 +13,9 @@ from guildhall.operators.measures import report_period
 from guildhall.operators.statistics import median_and_mean
 
 CHANGE = ["order_id", "order_status", "changed_at"]
+ORDER_HOUR = ["order_id", "hour"]
 LATE_AFTER = "INTERVAL 24 HOURS"
 
-# An order has a handful of entries. One with more than this many, and more than its share of the log, is a runaway.
-LONGEST_ORDINARY_LOG = 1_000
-MOST_RUNAWAYS = 100_000
-
 # The stage of an order that ends with each status after the first.
 STAGES = {"in_progress": "waiting", "delivery": "making", "done": "shipping"}
 
@@ -28,25 +24,32 @@ def _with_status(log: DataFrame) -> DataFrame:
     return log.where(F.isnotnull("order_id") & F.isnotnull("order_status") & F.isnotnull("changed_at"))
 
 
-def status_periods(log: DataFrame, longest_ordinary_log: int = LONGEST_ORDINARY_LOG) -> DataFrame:
+def status_periods(log: DataFrame) -> DataFrame:
     """One row per order and unbroken stay in a status, numbered from 1; the last has no `valid_to`.
 
-    Of several rows at one `changed_at` the greatest status counts. An ordinary order's log is sorted in one
-    task, and that of a runaway in many. No more than `MOST_RUNAWAYS` orders can each exceed that share of
-    the log, so their ids may be broadcast.
+    Of several rows at one `changed_at` the greatest status counts. Each hour of an order's log is worked out on its
+    own, and one summary row per hour joins the hours up, so no task has to sort all entries of a runaway order.
     """
-    entries = _with_status(log).select(*CHANGE)
-    longest = max(longest_ordinary_log, log.count() // MOST_RUNAWAYS)
-    runaways = F.broadcast(entries.groupBy("order_id").count().where(F.col("count") > longest).select("order_id"))
-    ordinary = _periods_at_once(entries.join(runaways, "order_id", "left_anti"))
-    return ordinary.unionByName(_periods_hour_by_hour(entries.join(runaways, "order_id", "left_semi")))
+    hour = F.unix_date(F.col("changed_at").cast("date")) * 24 + F.hour("changed_at")
+    moves = _moves(_with_status(log).select(*CHANGE, hour.alias("hour")).where(F.isnotnull("hour")))
+    return (
+        moves.join(_hour_links(moves), ORDER_HOUR)
+        .where(F.col("move_no") > F.col("carried_over"))
+        .select(
+            "order_id",
+            (F.col("periods_before") + F.col("move_no") - F.col("carried_over")).cast("int").alias("period_no"),
+            "order_status",
+            F.col("changed_at").alias("valid_from"),
+            F.coalesce("next_move", "next_period").alias("valid_to"),
+        )
+    )
 
 
-def _moves(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The entries that change the status within a group, with the `status_before` and the time of the `next_move`."""
-    in_time = Window.partitionBy(*keys).orderBy("changed_at")
+def _moves(entries: DataFrame) -> DataFrame:
+    """The entries that change the status within an hour, with the `status_before` and the time of the `next_move`."""
+    in_time = Window.partitionBy(*ORDER_HOUR).orderBy("changed_at")
     return (
-        entries.groupBy(*keys, "changed_at")
+        entries.groupBy(*ORDER_HOUR, "changed_at")
         .agg(F.max("order_status").alias("order_status"))
         .withColumn("status_before", F.lag("order_status").over(in_time))
         .where(~F.col("order_status").eqNullSafe(F.col("status_before")))
@@ -54,32 +57,6 @@ def _moves(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _as_periods(moves: DataFrame, number: Column, end: Column) -> DataFrame:
-    return moves.select(
-        "order_id",
-        number.cast("int").alias("period_no"),
-        "order_status",
-        F.col("changed_at").alias("valid_from"),
-        end.alias("valid_to"),
-    )
-
-
-def _periods_at_once(entries: DataFrame) -> DataFrame:
-    return _as_periods(_moves(entries.repartition("order_id"), ["order_id"]), F.col("move_no"), F.col("next_move"))
-
-
-def _periods_hour_by_hour(entries: DataFrame) -> DataFrame:
-    """Each hour of an order's log is worked out on its own, and one summary row per hour joins the hours up."""
-    keys = ["order_id", "hour"]
-    hour = F.unix_date(F.col("changed_at").cast("date")) * 24 + F.hour("changed_at")
-    moves = _moves(entries.withColumn("hour", hour).where(F.isnotnull("hour")), keys)
-    return _as_periods(
-        moves.join(_hour_links(moves), keys).where(F.col("move_no") > F.col("carried_over")),
-        F.col("periods_before") + F.col("move_no") - F.col("carried_over"),
-        F.coalesce("next_move", "next_period"),
-    )
-
-
 def _hour_links(moves: DataFrame) -> DataFrame:
     """Per order and hour: how it follows on from the order's earlier hours, and when a later period starts.
 

@@ -137,7 +137,7 @@ limits AS (
 SELECT order_id, craftsman_id, order_status, product_type,
        (DATE '2024-01-01' - order_created_date)::INTEGER AS age_days, usual_days
 FROM lines JOIN limits ON category IS NOT DISTINCT FROM product_type
-WHERE order_status IN ('created', 'in_progress', 'delivery') AND age_days > usual_days
+WHERE NOT regexp_full_match(lower(coalesce(order_status, '')), ' *(not[-_ ])?done *') AND age_days > usual_days
 """
 
 REPORT_RECONCILIATION = f"""

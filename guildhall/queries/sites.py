@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guildhall.functions.orders import common_status
 from guildhall.operators.accounts import link_accounts
 from guildhall.operators.conform import conform, rejoin_site1
 from guildhall.operators.frames import union_all
@@ -47,8 +48,12 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, how often and how soon site 3's orders went from one status to another, in the usual order or not."""
-    return status_moves(Scratch(spark).keep(order_status_history(spark, data_dir)))
+    """Per month, how often and how soon site 3's orders went from one status to another, in the usual order or not.
+
+    Spellings of one status are the same status.
+    """
+    log = reader(spark, data_dir)(SITE3_ORDER_LOG).withColumn("order_status", common_status())
+    return status_moves(Scratch(spark).keep(status_periods(log)))
 
 
 def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:

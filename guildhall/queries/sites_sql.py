@@ -57,10 +57,10 @@ LEFT JOIN {greatest_versions("src1_wide", CRAFTSMAN)} USING (craftsman_id)
 LEFT JOIN {greatest_versions("src1_wide", CUSTOMER)} USING (customer_id)
 """
 
-STATUS_PERIODS = """
+_PERIODS_OF_A_LOG = """
 WITH states AS (
     SELECT order_id, changed_at, max(order_status) AS order_status
-    FROM src3_orders WHERE order_id IS NOT NULL AND order_status IS NOT NULL
+    FROM {log} WHERE order_id IS NOT NULL AND order_status IS NOT NULL
     GROUP BY ALL
 ), starts AS (
     SELECT * FROM states
@@ -70,6 +70,7 @@ SELECT order_id, (row_number() OVER history)::INTEGER AS period_no, order_status
        changed_at AS valid_from, lead(changed_at) OVER history AS valid_to
 FROM starts WINDOW history AS (PARTITION BY order_id ORDER BY changed_at)
 """
+STATUS_PERIODS = _PERIODS_OF_A_LOG.format(log="src3_orders")
 
 STATUS_MOVES = f"""
 SELECT strftime(valid_to, '%Y-%m') AS report_period, order_status AS from_status, to_status,
@@ -81,7 +82,7 @@ SELECT strftime(valid_to, '%Y-%m') AS report_period, order_status AS from_status
        median(((epoch_us(valid_to) - epoch_us(valid_from)) // 3600000000)::DOUBLE) AS median_hours
 FROM (
     SELECT *, lead(order_status) OVER (PARTITION BY order_id ORDER BY period_no) AS to_status
-    FROM ({STATUS_PERIODS})
+    FROM ({_PERIODS_OF_A_LOG.format(log=f"({_site_rows(SITE3_ORDER_LOG, ORDER)})")})
 ) WHERE to_status IS NOT NULL GROUP BY ALL
 """
 

@@ -2,8 +2,10 @@
 
 from datetime import date
 
+from guildhall.plans.reporting import rebuild_report
 from guildhall.queries import audits
-from tests.support import log_entry, order, product, values, write_tables
+from guildhall.tables import F_ORDERS
+from tests.support import TODAY, craftsman, log_entry, order, product, values, write_tables
 
 
 def test_sites_disagree_only_in_the_versions_that_they_put_forward(spark, tmp_path):
@@ -46,3 +48,38 @@ def test_an_order_has_stalled_once_it_is_older_than_the_percentile_of_its_type(s
     ]
     data_dir = write_tables(tmp_path, d_products=[product(1), product(2, kind="new")], f_orders=finished + unfinished)
     assert values(audits.stalled_orders(spark, data_dir, percent=75)) == [(102, 1, "delivery", "toys", 4, 3)]
+
+
+def test_an_order_is_open_unless_done_or_given_up_in_any_spelling(spark, tmp_path):
+    statuses = ["In Progress", "on_hold", None, "Done", " not-done"]
+    orders = [order(0, "2023-03-01", "done", "2023-03-02"), *(order(n, status=s) for n, s in enumerate(statuses, 1))]
+    stalled = audits.stalled_orders(spark, write_tables(tmp_path, f_orders=orders))
+    assert values(stalled, "order_id", "order_status") == [(1, "In Progress"), (2, "on_hold"), (3, None)]
+
+
+def test_drift_names_missing_surplus_and_outdated_rows(spark, make_warehouse):
+    warehouse = make_warehouse(d_craftsmen=[craftsman(1)], f_orders=[order(n, f"2023-0{n}-01") for n in (1, 2, 3)])
+    later = make_warehouse(f_orders=[order(1, "2023-01-01"), order(2, "2023-02-01", "delivery"), order(3, "2023-04-01")])
+    with warehouse.transaction() as tx:
+        rebuild_report(tx, TODAY)
+        tx.replace(F_ORDERS, later.read(F_ORDERS))
+    assert values(audits.report_drift(spark, warehouse.root.path)) == [
+        (1, "2023-02", "outdated", "count_order_created,count_order_delivery"),
+        (1, "2023-03", "surplus", None),
+        (1, "2023-04", "missing", None),
+    ]
+
+
+def test_each_legacy_quirk_is_counted_where_it_shows(spark, tmp_path):
+    finished = [order(n, "2023-03-01", "done", f"2023-03-{day:02}", product_id=n % 2) for n, day in enumerate((2, 2, 2, 20))]
+    data_dir = write_tables(
+        tmp_path,
+        d_craftsmen=[craftsman(1)],
+        d_products=[product(0, kind="toys"), product(1, kind="lace")],
+        f_orders=[*finished, order(9, "2023-04-01", "not_done")],
+    )
+    # In March, each of four orders is repeated for each of two tied categories.
+    assert values(audits.legacy_report_differences(spark, data_dir)) == [
+        ("2023-03", 1, 8, 1, 1, 1),
+        ("2023-04", 1, 1, 0, 0, 0),
+    ]

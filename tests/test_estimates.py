@@ -136,3 +136,10 @@ def test_types_with_no_example_or_a_single_one(spark, tmp_path, split, expected)
 def test_completion_days_with_no_example(spark, tmp_path):
     data_dir = write_tables(tmp_path, f_orders=[order(1, "2023-08-01")])
     assert values(estimates.predict_completion_days(spark, data_dir)) == [(1, 0.0, None)]
+
+
+def test_the_type_model_keeps_its_width_with_hundreds_of_types(spark):
+    examples = spark.range(0, 520, numPartitions=1).selectExpr("'type' || id AS given_type", "array('a' || id, 'b' || id) AS terms")
+    model = predictions.fit_type_model(examples)
+    assert model.stages[0].getNumFeatures() == predictions.TYPE_FEATURES
+    assert model.transform(examples).where("predicted_type = given_type").count() == 520
