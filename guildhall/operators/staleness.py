@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.orders import has_status
 from guildhall.operators.changes import is_new_or_differs
 from guildhall.operators.frames import union_all
 from guildhall.operators.measures import CRAFTSMAN_MONTH, dated, report_period, with_product
-from guildhall.tables import CRAFTSMAN, CUSTOMER, ORDER, PRODUCT, Entity
+from guildhall.tables import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT, Entity
 
 # The attributes of each entity that the craftsman report shows or computes with.
 REPORTED_ATTRIBUTES = {
@@ -36,25 +36,43 @@ def after_changes(stored: DataFrame, changes: DataFrame, entity: Entity) -> Data
     return union_all(rows.select(*entity.columns) for rows in (kept, changes))
 
 
-def stale_months(orders: DataFrame, changes: Mapping[Entity, DataFrame]) -> DataFrame:
+def stale_months(
+    orders: DataFrame, changes: Mapping[Entity, DataFrame], reported: DataFrame | None = None
+) -> DataFrame:
     """The craftsman months that the changes touch, with a `by_<entity>` flag for each possible cause.
 
     `orders` are those after the changes. A changed order touches the month it is in and the one it left;
-    a changed craftsman, customer or product touches the month of every order that names it.
+    a changed craftsman, customer or product touches the month of every order that names it. The orders are
+    scanned once for all three, and not at all if none of them changed. If no changed craftsman is new, pass the
+    stored report as `reported`: it lists their months, so that they need no scan either.
     """
     touches = []
-    for entity, changed in changes.items():
-        if entity is ORDER:
-            touched = [changed, changed.select("previous.*")]
-        else:
-            touched = [orders.join(changed.select(entity.key), entity.key, "left_semi")]
-        cause = F.lit(entity.name).alias("cause")
-        touches += [dated(rows, "craftsman_id").select(*CRAFTSMAN_MONTH, cause) for rows in touched]
+    if ORDER in changes:
+        versions = (changes[ORDER], changes[ORDER].select("previous.*"))
+        touches += [dated(rows, "craftsman_id").select(*CRAFTSMAN_MONTH, _cause(ORDER)) for rows in versions]
+    changed = {
+        entity: changes[entity].select(entity.key, _cause(entity)) for entity in DIMENSIONS if entity in changes
+    }
+    if CRAFTSMAN in changed and reported is not None:
+        months = reported.select("craftsman_id", F.col("report_period").cast("date").alias("month"))
+        touches.append(months.join(changed.pop(CRAFTSMAN), "craftsman_id"))
+    if changed:
+        named = dated(orders, "craftsman_id")
+        for entity, ids in changed.items():
+            named = named.join(ids, entity.key, "left")
+        causes = [f"by_{entity.name}" for entity in changed]
+        touches.append(named.where(F.coalesce(*causes)).select(*CRAFTSMAN_MONTH, *causes))
+
+    touched = union_all(touches)
     flags = (
-        F.bool_or(F.col("cause") == entity.name).alias(f"by_{entity.name}")
-        for entity in (ORDER, PRODUCT, CUSTOMER, CRAFTSMAN)
+        (F.count(cause) > 0 if cause in touched.columns else F.lit(False)).alias(cause)
+        for cause in (f"by_{entity.name}" for entity in (ORDER, PRODUCT, CUSTOMER, CRAFTSMAN))
     )
-    return union_all(touches).groupBy(*CRAFTSMAN_MONTH).agg(report_period(), *flags)
+    return touched.groupBy(*CRAFTSMAN_MONTH).agg(report_period(), *flags)
+
+
+def _cause(entity: Entity) -> Column:
+    return F.lit(True).alias(f"by_{entity.name}")
 
 
 def orders_in(orders: DataFrame, months: DataFrame) -> DataFrame:

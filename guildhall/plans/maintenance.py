@@ -1,28 +1,43 @@
-"""Erasing the warehouse, and keeping its files in order."""
+"""Erasing the warehouse, taking loads back, and keeping its files in order."""
 
 from __future__ import annotations
 
 import logging
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from datetime import date, datetime
+from functools import partial
 
-from guildhall.plans.register import OPEN_LOAD
-from guildhall.plans.reporting import AGES_AS_OF
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from guildhall.functions.dates import time_literal
+from guildhall.plans.merging import fold_corrections, replace_rows
+from guildhall.plans.register import OPEN_LOAD, close_load, current_load
+from guildhall.plans.reporting import AGES_AS_OF, refresh_report
 from guildhall.plans.syncing import ORDER_LOG_APPLIED
+from guildhall.session import run_together
 from guildhall.sources.files import bytes_under
-from guildhall.sources.warehouse import Segment, Transaction, Warehouse
+from guildhall.sources.warehouse import Segment, Transaction, Warehouse, rows_per_partition
 from guildhall.tables import (
+    APPLIED_ORDER_STATES,
     BUYER_SKETCHES,
     CUSTOMER_REPORT,
     ENTITIES,
+    F_ORDERS,
     LAST_REFRESH,
+    LOAD_REGISTER,
+    ORDER_STATES,
     UNDATED_ORDERS,
     WAREHOUSE_TABLES,
+    Entity,
     Table,
 )
 
 log = logging.getLogger(__name__)
 
+ERASURES = "erasures"
+
 # A segment of fewer bytes does not fill one reading task.
 SMALL_SEGMENT = 128 << 20
 
@@ -32,6 +47,8 @@ _DEPENDENT_TABLES = (
     BUYER_SKETCHES,
     LAST_REFRESH,
     UNDATED_ORDERS,
+    ORDER_STATES,
+    APPLIED_ORDER_STATES,
     *(entity.history for entity in ENTITIES),
     *(entity.pending for entity in ENTITIES),
 )
@@ -41,22 +58,56 @@ def erase_warehouse(warehouse: Warehouse) -> None:
     """Empty the report, the fact, the dimensions and the register, and all that was derived from them.
 
     Every table stays readable with its columns and types. The sources and their quarantines are left alone.
+    The streams of orders forget what they have seen, and read their whole feed again when they are next started.
     """
     with warehouse.transaction() as tx:
         for table in (*_DEPENDENT_TABLES, *WAREHOUSE_TABLES):
             tx.clear(table)
         for mark in (AGES_AS_OF, OPEN_LOAD, ORDER_LOG_APPLIED):
             tx.marks.pop(mark, None)
+        tx.marks[ERASURES] = tx.marks.get(ERASURES, 0) + 1
     log.info("Erased %s", ", ".join(table.name for table in WAREHOUSE_TABLES))
 
 
+def withdraw_loads(warehouse: Warehouse, since: datetime, as_of: date) -> None:
+    """Take back the loads from `since` on: remove the rows that they wrote, correct the report, then the register.
+
+    No earlier values are restored, so the next load brings those ids afresh. It is one commit, and a repeated run
+    changes nothing.
+    """
+    late = F.col("load_dttm") >= time_literal(since)
+    with warehouse.transaction() as tx:
+
+        def remove(table: Table, rows: DataFrame) -> None:
+            replace_rows(tx, table, rows, rows.limit(0), rows_per_partition(table, rows))
+
+        def withdraw(entity: Entity) -> None:
+            written = tx.append(entity.pending, tx.read(entity.table).where(late).withColumn("previous", F.lit(None)))
+            remove(entity.table, tx.read_segments(entity.table, written))
+
+        if tx.segments(APPLIED_ORDER_STATES):
+            seen = tx.read(APPLIED_ORDER_STATES).join(tx.read(F_ORDERS).where(late), "order_id", "left_semi")
+            remove(APPLIED_ORDER_STATES, tx.scratch.keep(seen))
+        run_together(tx.spark, *(partial(withdraw, entity) for entity in ENTITIES))
+        refresh_report(tx, as_of)
+
+        if not tx.read(LOAD_REGISTER).where(late).isEmpty():
+            tx.replace(LOAD_REGISTER, tx.read(LOAD_REGISTER).where(~late))
+        if (load := current_load(tx)) and load.time >= since:
+            close_load(tx)
+        if tx.marks.get(ORDER_LOG_APPLIED, "") >= since.isoformat():
+            del tx.marks[ORDER_LOG_APPLIED]
+    log.info("Withdrew the loads since %s", since)
+
+
 def compact(warehouse: Warehouse, table: Table, most_segments: int = 4) -> None:
-    """Merge the files that many small appends have scattered. The rows stay the same.
+    """Merge the files that many small appends have scattered, and fold in the corrections. The rows stay the same.
 
     A table that still rests on adopted Parquet is rewritten whole, into the warehouse's own layout.
     """
     with warehouse.transaction() as tx:
         if tx.is_laid_out(table):
+            fold_corrections(tx, table)
             merge_small_segments(tx, table, most_segments)
         else:
             tx.replace(_as_stored(table), tx.read(_as_stored(table)))

@@ -1,19 +1,29 @@
-"""Finding the stored rows that a load concerns, and replacing them by rewriting only their partitions."""
+"""Finding the stored rows that a load concerns, and replacing them at a cost that follows the change."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.operators.changes import MOST_KEYS_TO_BROADCAST, narrowed_to
 from guildhall.operators.frames import union_all
-from guildhall.sources.warehouse import Snapshot, Transaction, gathered, placed, rows_per_partition
+from guildhall.sources.warehouse import (
+    Snapshot,
+    Transaction,
+    corrected_rows,
+    gathered,
+    in_partitions,
+    placed,
+    rows_per_partition,
+)
 from guildhall.tables import Entity, Table
 
 # Sources of at most this share of a table's bytes are worth reading twice if that spares shuffling the table.
 SMALL_DELIVERY = 0.1
+# Corrections slow down every reader, so a table takes only one for so many of its bytes: a few per hundred rows.
+TABLE_BYTES_PER_CORRECTION = 300
 
 
 def rows_to_compare(snapshot: Snapshot, entity: Entity, sources: Sequence[Table]) -> DataFrame:
@@ -27,12 +37,61 @@ def rows_to_compare(snapshot: Snapshot, entity: Entity, sources: Sequence[Table]
 def replace_rows(
     tx: Transaction, table: Table, outdated: DataFrame, rows: DataFrame, touched: Mapping[str, int]
 ) -> None:
-    """Take the rows with the keys in `outdated` out of a table, and add `rows`.
+    """Take the rows with the keys in `outdated` out of a table, and add `rows`, whose keys are all among those.
 
-    `touched` is `rows_per_partition` of the outdated rows. If they are few, their keys are broadcast, and
-    the rows that stay go from the old files to the new ones without a shuffle. Otherwise the partitions
-    are joined with the keys and gathered again.
+    `touched` is `rows_per_partition` of the outdated rows. While they are few next to the table, they are only
+    appended to its corrections, and the cost is that of the change. Once the corrections have added up, the
+    partitions that they concern are rewritten.
     """
+    if not touched:
+        return
+    count = last = 0
+    if tx.has_corrections(table):
+        count, last = tx.read(table.corrections).agg(F.count("*"), F.max("correction_no")).first()
+    located = outdated.select(*dict.fromkeys([*table.key, table.partition_by or table.key[0]]))
+    removals = located.withColumns({"correction_no": F.lit(last + 1), "removed": F.lit(True)})
+    additions = rows.select(*table.columns).withColumns({"correction_no": F.lit(last + 2), "removed": F.lit(False)})
+    total = count + 2 * sum(touched.values())
+    if total <= MOST_KEYS_TO_BROADCAST and total * TABLE_BYTES_PER_CORRECTION <= tx.size(table):
+        tx.append(table.corrections, union_all([removals, additions]).hint("rebalance"))
+    elif count:
+        _fold(tx, table, union_all([tx.read(table.corrections), removals, additions]))
+    else:
+        _rewrite(tx, table, outdated, rows, touched)
+
+
+def fold_corrections(tx: Transaction, table: Table) -> None:
+    """Write a table's corrections into its own files. Its rows stay the same."""
+    if tx.has_corrections(table):
+        _fold(tx, table, tx.read(table.corrections))
+
+
+def replace_partitions(tx: Transaction, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
+    """Put `rows` in the place of some partitions of a table whose key tells the partition, corrections included."""
+    if tx.has_corrections(table):
+        tx.replace(table.corrections, tx.read(table.corrections).where(~in_partitions(table, partitions)))
+    tx.replace(table, rows, partitions)
+
+
+def merge_changes(tx: Transaction, table: Table, changes: DataFrame) -> None:
+    """Write changes, each a new version with its `previous` one, into a keyed table.
+
+    An order that moves to another month leaves nothing behind. Rows with a new key are merely appended.
+    """
+    replacing = changes.where(F.isnotnull("previous"))
+    outdated = replacing.select("previous.*")
+    replace_rows(tx, table, outdated, replacing, rows_per_partition(table, outdated))
+    tx.append(table, changes.where(F.isnull("previous")))
+
+
+def _fold(tx: Transaction, table: Table, corrections: DataFrame) -> None:
+    outdated = corrections.where("removed")
+    tx.clear(table.corrections)
+    _rewrite(tx, table, outdated, corrected_rows(table, corrections), rows_per_partition(table, outdated))
+
+
+def _rewrite(tx: Transaction, table: Table, outdated: DataFrame, rows: DataFrame, touched: Mapping[str, int]) -> None:
+    """If the outdated keys are few they are broadcast, and the rows that stay are copied without a shuffle."""
     keys = outdated.select(*table.key)
     few = sum(touched.values()) <= MOST_KEYS_TO_BROADCAST
     kept = placed(table, tx.read(table, touched).join(F.broadcast(keys) if few else keys, keys.columns, "left_anti"))
@@ -42,13 +101,3 @@ def replace_rows(
         merged = gathered(table, kept.unionByName(placed(table, rows)))
     tx.clear(table, touched)
     tx.append_placed(merged)
-
-
-def merge_changes(tx: Transaction, table: Table, changes: DataFrame) -> None:
-    """Write changes, each a new version with its `previous` one, into a keyed table.
-
-    The partitions that hold a previous version are rewritten, so an order that moves to another month
-    leaves nothing behind. Every other partition that gains rows is merely appended to.
-    """
-    outdated = changes.where(F.isnotnull("previous")).select("previous.*")
-    replace_rows(tx, table, outdated, changes, rows_per_partition(table, outdated))

@@ -5,26 +5,30 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import NO_PERIOD, periods_between, time_literal
 from guildhall.operators import reports, sketches
+from guildhall.operators.changes import narrowed_to
 from guildhall.operators.frames import union_all
 from guildhall.operators.report_audits import report_drift
 from guildhall.operators.staleness import orders_in, reported_changes, stale_months
-from guildhall.plans.merging import replace_rows
+from guildhall.plans.merging import replace_partitions, replace_rows
 from guildhall.plans.register import load_time, utc_now
 from guildhall.session import run_together
 from guildhall.sources.warehouse import Snapshot, Transaction, Warehouse, rows_per_partition
 from guildhall.tables import (
     BUYER_SKETCHES,
+    CRAFTSMAN,
     CRAFTSMAN_REPORT,
     CUSTOMER_REPORT,
     D_CRAFTSMEN,
     D_CUSTOMERS,
     D_PRODUCTS,
+    DIMENSIONS,
     ENTITIES,
     F_ORDERS,
     LAST_REFRESH,
@@ -37,6 +41,10 @@ log = logging.getLogger(__name__)
 AGES_AS_OF = "report_ages_as_of"
 
 
+class MixedAges(ValueError):
+    """Some months of the report were to take ages at another date than the rest. Nothing was changed."""
+
+
 def read_report(warehouse: Warehouse, periods: list[str] | None = None) -> DataFrame:
     """The stored craftsman report, or some months of it. Nothing is computed and nothing changes."""
     return warehouse.read(CRAFTSMAN_REPORT, periods)
@@ -61,6 +69,21 @@ def report_over(snapshot: Snapshot, orders: DataFrame, as_of: date) -> DataFrame
     return reports.craftsman_report(orders, craftsmen, customers, products, as_of)
 
 
+def report_over_few(snapshot: Snapshot, orders: DataFrame, as_of: date) -> DataFrame:
+    """`report_over` for stored orders that are few next to the dimensions, of which it takes only what they name."""
+    dimensions = (
+        partial(narrowed_to, snapshot.read(entity.table), orders.select(entity.key).distinct(), entity.key)
+        for entity in DIMENSIONS
+    )
+    return reports.craftsman_report(orders, *run_together(snapshot.spark, *dimensions), as_of)
+
+
+def find_stale_months(snapshot: Snapshot, changes: Mapping[Entity, DataFrame]) -> DataFrame:
+    """`stale_months`, with the months of changed craftsmen taken from the stored report if it knows them all."""
+    all_known = CRAFTSMAN in changes and changes[CRAFTSMAN].where(F.isnull("previous")).isEmpty()
+    return stale_months(snapshot.read(F_ORDERS), changes, snapshot.read(CRAFTSMAN_REPORT) if all_known else None)
+
+
 def rebuild_report(tx: Transaction, as_of: date) -> None:
     """Replace the craftsman report with one built from the whole fact, and set undated orders aside."""
     _bring_up_to_date(tx, lambda: tx.replace(CRAFTSMAN_REPORT, report_over(tx, tx.read(F_ORDERS), as_of)))
@@ -93,9 +116,14 @@ def refresh_report_since_load(tx: Transaction, as_of: date) -> None:
 
 
 def backfill_report(tx: Transaction, first_period: str, last_period: str, as_of: date) -> None:
-    """Rebuild a range of months, given as yyyy-MM. No other month is read or written."""
+    """Rebuild a range of months, given as yyyy-MM. No other month is read or written.
+
+    The other months keep their ages, so `as_of` must be the date at which the stored report takes them.
+    """
+    if report_as_of(tx) not in (None, as_of):
+        raise MixedAges(f"The report takes ages at {report_as_of(tx)}. Rebuild it whole to take them at {as_of}.")
     periods = periods_between(first_period, last_period)
-    tx.replace(CRAFTSMAN_REPORT, report_over(tx, tx.read(F_ORDERS, periods), as_of), periods)
+    replace_partitions(tx, CRAFTSMAN_REPORT, report_over(tx, tx.read(F_ORDERS, periods), as_of), periods)
     log.info("Rebuilt report months %s to %s", first_period, last_period)
 
 
@@ -123,12 +151,16 @@ def _written_after(snapshot: Snapshot, entity: Entity, time: datetime | None) ->
 
 
 def _recompute(tx: Transaction, changes: Mapping[Entity, DataFrame], as_of: date) -> None:
-    """Rewrite the months that hold stale rows. A row or month left without orders is simply not rewritten."""
-    tx.replace(LAST_REFRESH, stale_months(tx.read(F_ORDERS), changes))
+    """Replace the stale rows. A row or month left without orders is simply not written again."""
+    tx.replace(LAST_REFRESH, find_stale_months(tx, changes))
     stale = tx.read(LAST_REFRESH)
     touched = rows_per_partition(CRAFTSMAN_REPORT, stale)
-    recomputed = report_over(tx, orders_in(tx.read(F_ORDERS, touched), stale), as_of)
-    _bring_up_to_date(tx, lambda: replace_rows(tx, CRAFTSMAN_REPORT, stale, recomputed, touched))
+
+    def write_report() -> None:
+        orders = tx.scratch.keep(orders_in(tx.read(F_ORDERS, touched), stale))
+        replace_rows(tx, CRAFTSMAN_REPORT, stale, report_over_few(tx, orders, as_of), touched)
+
+    _bring_up_to_date(tx, write_report)
     log.info("Refreshed %d rows of the craftsman report in %d months", sum(touched.values()), len(touched))
 
 

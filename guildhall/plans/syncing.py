@@ -70,26 +70,25 @@ def sync_warehouse(warehouse: Warehouse, load_time: datetime, as_of: date) -> re
     return load
 
 
-def apply_order_log(warehouse: Warehouse, load_time: datetime) -> register.Load:
+def apply_order_log(warehouse: Warehouse, load_time: datetime, since_last_read: bool = False) -> register.Load:
     """Upsert the orders of which site 3's log has received an entry since the last registered load.
 
     Their state comes from their whole log, so a late entry never undoes a newer one. The register row is
     committed with the fact, so a failed run does not advance the cutoff.
+
+    Loads that do not read the log also move that cutoff. Where they run in between, pass `since_last_read` to start
+    from the last run of this job or of `sync_warehouse` instead, if there was one.
     """
     with warehouse.transaction() as tx:
-        states = tx.scratch.keep(_due_states(tx, _order_log_cutoff(tx)))
+        last_read = since_last_read and tx.marks.get(ORDER_LOG_APPLIED)
+        cutoff = datetime.fromisoformat(last_read) if last_read else register.load_time(tx)
+        states = tx.scratch.keep(_due_states(tx, cutoff))
         with register.one_load(tx, load_time) as load:
             upsert_some_orders(tx, states)
         tx.marks[ORDER_LOG_APPLIED] = load_time.isoformat()
     return load
 
 
-def _order_log_cutoff(tx: Transaction) -> datetime | None:
-    """The last registered load's time, unless the last load that read the log is known to be an earlier one."""
-    applied = tx.marks.get(ORDER_LOG_APPLIED)
-    return datetime.fromisoformat(applied) if applied else register.load_time(tx)
-
-
 def _due_states(tx: Transaction, cutoff: datetime | None) -> DataFrame:
     entries = tx.read(SITE3_ORDER_LOG)
     if cutoff is None:

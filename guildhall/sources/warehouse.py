@@ -41,7 +41,10 @@ class MissingTable(LookupError):
 
 
 class ConcurrentCommit(RuntimeError):
-    """Another job committed after this one had started. Nothing of this one was published."""
+    """Another job committed after this one had started. Nothing of this one was published.
+
+    This is best effort: where a rename can overwrite, as on some object stores, a second writer goes unnoticed.
+    """
 
 
 @dataclass(frozen=True)
@@ -78,6 +81,12 @@ def rows_per_partition(table: Table, rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy(_partition_of(table)).count().collect())
 
 
+def corrected_rows(table: Table, corrections: DataFrame) -> DataFrame:
+    """The newest correction of each key, unless that removes the row."""
+    newest = F.max_by(F.struct(*table.columns, "removed"), "correction_no").alias("newest")
+    return corrections.groupBy(*table.key).agg(newest).select("newest.*").where(~F.col("removed")).drop("removed")
+
+
 def _partition_of(table: Table) -> Column:
     if table.partition_by is None:
         return F.lit(WHOLE_TABLE)
@@ -85,7 +94,7 @@ def _partition_of(table: Table) -> Column:
     return value if table.types[table.partition_by] == "string" else period_or_none(value.cast("date"))
 
 
-def _in_partitions(table: Table, partitions: Collection[str]) -> Column:
+def in_partitions(table: Table, partitions: Collection[str]) -> Column:
     if table.partition_by is None or table.types[table.partition_by] == "string":
         return _partition_of(table).isin(sorted(partitions))
     return in_periods(table.partition_by, partitions)
@@ -116,12 +125,28 @@ class Snapshot:
         adopted = [segment for segment in self.segments(table) if segment.partition is None]
         return all(partitions is not None and set(partitions) <= set(segment.superseded) for segment in adopted)
 
+    def has_corrections(self, table: Table) -> bool:
+        return bool(self.tables.get(table.corrections.name))
+
     def size(self, table: Table) -> int:
         """The bytes in a table's files. No file is opened."""
         return bytes_under(self.spark, (segment.path for segment in self.segments(table)))
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """A table with its declared columns and types, or only the named partitions of it."""
+        """A table with its declared columns and types, or only the named partitions of it.
+
+        The newest of a key's corrections takes the place of its stored row. `plans.merging` keeps the corrections
+        few enough to broadcast, so the stored rows are not shuffled for that.
+        """
+        stored = self._read_uncorrected(table, partitions)
+        if not self.has_corrections(table):
+            return stored
+        corrections = self._read_uncorrected(table.corrections, None)
+        kept = stored.join(F.broadcast(corrections.select(*table.key)), list(table.key), "left_anti")
+        wanted = F.lit(True) if partitions is None else in_partitions(table, partitions)
+        return corrected_rows(table, corrections).where(wanted).unionByName(kept)
+
+    def _read_uncorrected(self, table: Table, partitions: Collection[str] | None) -> DataFrame:
         parts, own = [], []
         for segment in self.segments(table):
             if segment.partition is None:
@@ -141,8 +166,8 @@ class Snapshot:
     def _read_adopted(self, table: Table, segment: Segment, partitions: Collection[str] | None) -> DataFrame:
         rows = self.read_segments(table, [segment])
         if partitions is not None:
-            return rows.where(_in_partitions(table, set(partitions) - set(segment.superseded)))
-        return rows.where(~_in_partitions(table, segment.superseded)) if segment.superseded else rows
+            return rows.where(in_partitions(table, set(partitions) - set(segment.superseded)))
+        return rows.where(~in_partitions(table, segment.superseded)) if segment.superseded else rows
 
 
 class Transaction(Snapshot):
@@ -162,6 +187,7 @@ class Transaction(Snapshot):
         with self._lock:
             if partitions is None or (table.partition_by is None and WHOLE_TABLE in partitions):
                 self.tables[table.name] = []
+                self.tables.pop(table.corrections.name, None)
             elif partitions:
                 self.tables[table.name] = [
                     segment
@@ -245,7 +271,8 @@ class Warehouse:
             name: [Segment(**entry | {"path": self.root.resolve(entry["path"])}) for entry in entries]
             for name, entries in commit["tables"].items()
         }
-        return Snapshot(self.spark, version, tables, commit["marks"])
+        added_since = {table.name: [] for table in DERIVED_TABLES}
+        return Snapshot(self.spark, version, added_since | tables, commit["marks"])
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         return self.snapshot().read(table, partitions)

@@ -73,6 +73,6 @@ def start_stream(
 
 
 def _merge_small_files(tx: Transaction, pace: Pace) -> None:
-    for table in ALL_TABLES:
+    for table in (*ALL_TABLES, *(table.corrections for table in ALL_TABLES)):
         if table.name in tx.tables:
             merge_small_segments(tx, table, most_segments=max(pace.merge_every // 2, 1))

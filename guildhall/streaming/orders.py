@@ -17,6 +17,7 @@ from guildhall.operators.changes import narrowed_to, newer_states
 from guildhall.operators.conform import greatest_versions, latest_states, rows_without_key, tally
 from guildhall.operators.status_log import add_to_daily_counts, earlier_receipts, first_receipts
 from guildhall.plans.loading import append_rows
+from guildhall.plans.maintenance import ERASURES
 from guildhall.plans.merging import merge_changes
 from guildhall.plans.register import one_load
 from guildhall.plans.reporting import refresh_report
@@ -25,6 +26,7 @@ from guildhall.session import run_together
 from guildhall.sources.warehouse import Transaction, Warehouse, rows_per_partition
 from guildhall.streaming.batches import Pace, start_stream, table_stream
 from guildhall.tables import (
+    APPLIED_ORDER_STATES,
     DAILY_STATUS_COUNTS,
     F_ORDERS,
     ORDER,
@@ -51,40 +53,40 @@ def load_new_orders(
             append_rows(tx, ORDER, orders.join(seen, ORDER.key, "left_anti"))
 
     stream = table_stream(warehouse.spark, path, SITE2_ORDERS, pace).select(*ORDER.columns)
-    return start_stream(warehouse, "new_orders", stream, append_unseen, pace)
+    return start_stream(warehouse, _since_erase(warehouse, "new_orders"), stream, append_unseen, pace)
 
 
 def track_order_states(warehouse: Warehouse, path: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep `order_states` at each order's latest state in site 3's log, in whatever order entries arrive."""
 
     def upsert_states(tx: Transaction, batch: DataFrame) -> None:
-        merge_changes(tx, ORDER_STATES, _newer_states(tx, batch))
+        merge_changes(tx, ORDER_STATES, _newer_states(tx, batch, ORDER_STATES))
 
     stream = table_stream(warehouse.spark, path, SITE3_ORDER_LOG, pace)
-    return start_stream(warehouse, "order_states", stream, upsert_states, pace)
+    return start_stream(warehouse, _since_erase(warehouse, "order_states"), stream, upsert_states, pace)
 
 
 def keep_report_current(
     warehouse: Warehouse, path: str, as_of: date, load_time: datetime | None = None, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Do what `track_order_states` does, and carry each newer state into the fact and on into the report.
+    """Carry each order's latest state in site 3's log into the fact, and on into the report.
 
-    Run one of the two on a warehouse, not both. Only the craftsman months that a batch touches are
-    recomputed, and states, fact and report change in the same commit.
+    It remembers the states in a table of its own, so `track_order_states` may follow the same feed. Only the
+    craftsman months that a batch touches are recomputed, and states, fact and report change in the same commit.
     """
 
     def upsert_and_refresh(tx: Transaction, batch: DataFrame) -> None:
-        states = _newer_states(tx, batch)
+        states = _newer_states(tx, batch, APPLIED_ORDER_STATES)
 
         def update_fact_and_report() -> None:
             with one_load(tx, load_time):
                 upsert_some_orders(tx, states)
             refresh_report(tx, as_of)
 
-        run_together(tx.spark, update_fact_and_report, lambda: merge_changes(tx, ORDER_STATES, states))
+        run_together(tx.spark, update_fact_and_report, lambda: merge_changes(tx, APPLIED_ORDER_STATES, states))
 
     stream = table_stream(warehouse.spark, path, SITE3_ORDER_LOG, pace)
-    return start_stream(warehouse, "report", stream, upsert_and_refresh, pace)
+    return start_stream(warehouse, _since_erase(warehouse, "report"), stream, upsert_and_refresh, pace)
 
 
 def count_status_changes(warehouse: Warehouse, path: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -96,7 +98,7 @@ def count_status_changes(warehouse: Warehouse, path: str, pace: Pace = Pace()) -
     def count(tx: Transaction, batch: DataFrame) -> None:
         incoming = tx.scratch.keep(first_receipts(batch))
         stored = tx.read(STATUS_CHANGES, rows_per_partition(STATUS_CHANGES, incoming))
-        receipts = tx.scratch.keep(earlier_receipts(incoming, stored))
+        receipts = tx.scratch.keep(earlier_receipts(incoming, narrowed_to(stored, incoming, ORDER.key)))
         run_together(
             tx.spark,
             lambda: tx.append(STATUS_CHANGES, receipts),
@@ -107,6 +109,12 @@ def count_status_changes(warehouse: Warehouse, path: str, pace: Pace = Pace()) -
     return start_stream(warehouse, "status_counts", stream, count, pace)
 
 
+def _since_erase(warehouse: Warehouse, name: str) -> str:
+    """A stream's name, and so its checkpoint, changes with every erase of the tables that it fills."""
+    erasures = warehouse.snapshot().marks.get(ERASURES)
+    return f"{name}_{erasures}" if erasures else name
+
+
 def _keyed_rows(tx: Transaction, batch: DataFrame, source: Table, reduced: DataFrame) -> DataFrame:
     """Compute and return `reduced`, the batch's one row per id, while its rows without one are quarantined."""
     keyless = tally(rows_without_key(batch, ORDER, source.name), ORDER)
@@ -114,6 +122,6 @@ def _keyed_rows(tx: Transaction, batch: DataFrame, source: Table, reduced: DataF
     return kept
 
 
-def _newer_states(tx: Transaction, batch: DataFrame) -> DataFrame:
+def _newer_states(tx: Transaction, batch: DataFrame, known: Table) -> DataFrame:
     incoming = _keyed_rows(tx, batch, SITE3_ORDER_LOG, latest_states(batch))
-    return tx.scratch.keep(newer_states(incoming, narrowed_to(tx.read(ORDER_STATES), incoming, ORDER.key)))
+    return tx.scratch.keep(newer_states(incoming, narrowed_to(tx.read(known), incoming, ORDER.key)))

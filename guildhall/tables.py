@@ -28,6 +28,11 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
+    @property
+    def corrections(self) -> Table:
+        """The rows of a keyed table that were `removed` or written anew since its own files were last rewritten."""
+        return Table(f"{self.name}_corrections", self.types | {"correction_no": "bigint", "removed": "boolean"})
+
     def with_file_name(self) -> Table:
         """The same source table, also showing which delivered file each row came from."""
         return replace(self, types=self.types | {"file_name": "string"})
@@ -84,6 +89,9 @@ D_PRODUCTS = Table("d_products", PRODUCT_COLUMNS | _LOADED, key=("product_id",))
 F_ORDERS = Table("f_orders", ORDER_COLUMNS | _LOADED, key=("order_id",), partition_by="order_created_date")
 LOAD_REGISTER = Table("load_register", {"id": "bigint"} | _LOADED, key=("id",))
 
+# Products as earlier loads received them, whether or not they stored them. Any row or id may repeat.
+PRODUCT_EXTRACTS = Table("product_extracts", PRODUCT_COLUMNS | _LOADED)
+
 CRAFTSMAN_REPORT = Table(
     "craftsman_report",
     CRAFTSMAN_COLUMNS
@@ -162,6 +170,8 @@ LANDING_AUDIT = Table(
 
 # What the continuous jobs keep about site 3's order log.
 ORDER_STATES = Table("order_states", ORDER_COLUMNS | _CHANGED, key=("order_id",), partition_by="order_created_date")
+# The stream that feeds the fact has its own states: what another stream has seen, the fact may still lack.
+APPLIED_ORDER_STATES = replace(ORDER_STATES, name="applied_order_states")
 STATUS_CHANGES = Table(
     "status_changes",
     {"order_id": "bigint", "order_status": "string"} | _CHANGED | _RECEIVED,
@@ -239,7 +249,7 @@ DIMENSIONS = (CRAFTSMAN, CUSTOMER, PRODUCT)
 ENTITIES = (*DIMENSIONS, ORDER)
 
 # Reading a base table that is not there is an error. Derived tables are made by the jobs and start empty.
-BASE_TABLES = (*SOURCES, *(entity.table for entity in ENTITIES))
+BASE_TABLES = (*SOURCES, *(entity.table for entity in ENTITIES), PRODUCT_EXTRACTS)
 DERIVED_TABLES = (
     LOAD_REGISTER,
     CRAFTSMAN_REPORT,
@@ -250,6 +260,7 @@ DERIVED_TABLES = (
     UNDATED_ORDERS,
     LANDING_AUDIT,
     ORDER_STATES,
+    APPLIED_ORDER_STATES,
     STATUS_CHANGES,
     DAILY_STATUS_COUNTS,
     *(entity.null_keys for entity in ENTITIES),

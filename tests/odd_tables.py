@@ -12,7 +12,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from guildhall.tables import ENTITIES, SOURCES, Table
+from guildhall.tables import ENTITIES, PRODUCT_EXTRACTS, SOURCES, Table
 
 LARGEST_ID = 2**63 - 1
 IDS = [-LARGEST_ID - 1, 0, LARGEST_ID, *range(1, 8)]
@@ -91,6 +91,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     ]
     for rows in tables.values():
         rng.shuffle(rows)
+    tables["product_extracts"] = [_row(rng, PRODUCT_EXTRACTS) for _ in range(50)] * 2
     return tables
 
 

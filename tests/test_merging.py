@@ -1,14 +1,15 @@
 """Loads give the same tables whether their ids are few enough to broadcast or not."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from guildhall.operators import changes
-from guildhall.plans import loading, merging, register, syncing
+from guildhall.plans import loading, merging, register, reporting, syncing
 from guildhall.plans.maintenance import compact
 from guildhall.queries import loads_sql, upserts_sql
 from guildhall.queries.workspace import working_copy
-from guildhall.tables import F_ORDERS, ORDER, SITE2_ORDERS
-from tests.support import NOW, assert_matches_sql, order, values
+from guildhall.tables import CRAFTSMAN_REPORT, D_CUSTOMERS, F_ORDERS, ORDER, SITE2_ORDERS
+from tests.support import NOW, TODAY, assert_matches_sql, craftsman, customer, log_entry, order, values
 
 
 def test_a_small_delivery_is_compared_with_its_own_stored_rows_only(make_warehouse, monkeypatch):
@@ -45,3 +46,57 @@ def test_an_empty_delivery_changes_no_order(make_warehouse):
         loading.insert_new_rows(tx, ORDER)
         syncing.upsert_from_sites(tx, ORDER)
     assert tx.segments(F_ORDERS) == warehouse.snapshot(version=0).segments(F_ORDERS)
+
+
+def rows_written(before, after, table):
+    new = [
+        segment
+        for name in (table.name, table.corrections.name)
+        for segment in after.tables.get(name, [])
+        if segment not in before.tables.get(name, [])
+    ]
+    return after.read_segments(table, new).count()
+
+
+def test_one_changed_row_writes_itself_and_the_removal_of_its_old_version(make_warehouse):
+    warehouse = make_warehouse(
+        d_craftsmen=[craftsman(number) for number in range(2_000)],
+        d_customers=[customer(number) for number in range(2_000)],
+        f_orders=[order(number, craftsman_id=number) for number in range(2_000)],
+        src3_customers=[customer(7, name="renamed")],
+        src3_orders=[log_entry(9, "2023-12-01", "done", craftsman_id=9)],
+    )
+    with warehouse.transaction() as tx:
+        reporting.rebuild_report(tx, TODAY)
+    before = warehouse.snapshot()
+    syncing.sync_warehouse(warehouse, NOW, TODAY)
+    after = warehouse.snapshot()
+    assert [rows_written(before, after, table) for table in (D_CUSTOMERS, F_ORDERS, CRAFTSMAN_REPORT)] == [2, 2, 2]
+    assert values(after.read(D_CUSTOMERS).groupBy("customer_name").count()) == [("buyer", 1_999), ("renamed", 1)]
+    assert reporting.check_report(after).isEmpty()
+
+    with warehouse.transaction() as tx:
+        tx.clear(F_ORDERS)
+        reporting.backfill_report(tx, "2023-03", "2023-03", TODAY)
+    assert warehouse.read(CRAFTSMAN_REPORT).isEmpty()
+
+
+def test_corrections_pile_up_and_are_folded_in_without_changing_what_is_read(make_warehouse, monkeypatch):
+    monkeypatch.setattr(merging, "MOST_KEYS_TO_BROADCAST", 6)
+    months = dict.fromkeys(range(500), "2023-03")
+    warehouse, corrected = make_warehouse(f_orders=[order(number) for number in months]), []
+
+    def assert_months_hold_their_orders():
+        for month in ("2023-03", "2023-04"):
+            assert values(warehouse.read(F_ORDERS, [month]), "order_id") == [(n,) for n in months if months[n] == month]
+        corrected.append(warehouse.snapshot().has_corrections(F_ORDERS))
+
+    for number, month in [(1, "2023-04"), (1, "2023-03"), (2, "2023-04"), (1, "2023-04"), (2, "2023-03")]:
+        months[number] = month
+        with warehouse.transaction() as tx:
+            moved = tx.read(F_ORDERS).where(f"order_id = {number}").withColumn("previous", F.struct("*"))
+            merging.merge_changes(tx, F_ORDERS, moved.withColumn("order_created_date", F.to_date(F.lit(month))))
+        assert_months_hold_their_orders()
+    compact(warehouse, F_ORDERS)
+    assert_months_hold_their_orders()
+    assert corrected == [True, True, True, False, True, False]

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from guildhall.plans.maintenance import erase_warehouse
 from guildhall.plans.quarantine import quarantined_null_keys
 from guildhall.plans.reporting import rebuild_report
 from guildhall.queries import landing_sql, loads_sql, streams, streams_sql
@@ -176,3 +177,27 @@ def test_a_branch_does_not_take_its_origins_batches_for_its_own(spark, tmp_path_
     branch = origin.branch(tmp_path_factory.mktemp("branch"))
     orders.track_order_states(branch, str(feed)).awaitTermination()
     assert values(branch.read(ORDER_STATES), "order_id") == [(1,), (2,)]
+
+
+def test_the_report_stream_applies_what_the_state_stream_has_seen_and_again_after_an_erase(make_warehouse, tmp_path):
+    warehouse, feed = make_warehouse(d_craftsmen=[craftsman(1)]), str(tmp_path)
+    write_table(tmp_path / "1.parquet", SITE3_ORDER_LOG, [log_entry(1, "2023-05-01"), log_entry(2, "2023-05-01")])
+    for _ in range(2):
+        orders.track_order_states(warehouse, feed).awaitTermination()
+        orders.keep_report_current(warehouse, feed, TODAY).awaitTermination()
+        for table in (ORDER_STATES, F_ORDERS):
+            assert values(warehouse.read(table), "order_id") == [(1,), (2,)]
+        erase_warehouse(warehouse)
+        assert warehouse.read(ORDER_STATES).isEmpty()
+
+
+def test_a_small_batch_rewrites_no_stored_state(spark, tmp_path):
+    warehouse = empty_warehouse(spark)
+    write_table(tmp_path / "1.parquet", SITE3_ORDER_LOG, [log_entry(number, "2023-05-01") for number in range(2_000)])
+    orders.track_order_states(warehouse, str(tmp_path)).awaitTermination()
+    before = warehouse.snapshot()
+    write_table(tmp_path / "2.parquet", SITE3_ORDER_LOG, [log_entry(7, "2023-05-02", "done")])
+    orders.track_order_states(warehouse, str(tmp_path)).awaitTermination()
+    assert warehouse.snapshot().segments(ORDER_STATES) == before.segments(ORDER_STATES)
+    assert values(warehouse.read(ORDER_STATES.corrections), "order_id", "removed") == [(7, False), (7, True)]
+    assert values(warehouse.read(ORDER_STATES).groupBy("order_status").count()) == [("created", 1_999), ("done", 1)]

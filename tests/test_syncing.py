@@ -5,8 +5,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from guildhall.plans import loading, register, reporting, syncing
-from guildhall.plans.maintenance import compact
+from guildhall.plans import loading, merging, register, reporting, syncing
+from guildhall.plans.maintenance import compact, withdraw_loads
 from guildhall.tables import CRAFTSMAN_REPORT, F_ORDERS, LAST_REFRESH, ORDER, PRODUCT, UNDATED_ORDERS
 from tests.support import (
     EARLIER,
@@ -61,7 +61,8 @@ def untouched_partitions(before, after, table):
     return [segment.partition for segment in before.segments(table) if segment in after.segments(table)]
 
 
-def test_a_sync_rewrites_only_what_changed_and_a_second_one_only_the_register(warehouse):
+def test_a_sync_rewrites_only_what_changed_and_a_second_one_only_the_register(warehouse, monkeypatch):
+    monkeypatch.setattr(merging, "TABLE_BYTES_PER_CORRECTION", float("inf"))
     before = warehouse.snapshot()
     syncing.sync_warehouse(warehouse, NOW, TODAY)
     after = warehouse.snapshot()
@@ -108,7 +109,8 @@ def test_another_date_for_ages_rebuilds_the_whole_report(warehouse):
     assert reporting.report_as_of(warehouse.snapshot()) == date(2030, 1, 1)
 
 
-def test_the_order_log_is_applied_from_the_last_load_that_read_it(make_warehouse, monkeypatch):
+@pytest.mark.parametrize(("since_last_read", "applied_again"), [(False, []), (True, [(1,)])])
+def test_the_order_log_is_applied_from_the_last_load(make_warehouse, monkeypatch, since_last_read, applied_again):
     warehouse = make_warehouse(
         load_register=[{"id": 1, "load_dttm": datetime(2023, 6, 1)}],
         f_orders=[order(1), order(2)],
@@ -129,8 +131,8 @@ def test_the_order_log_is_applied_from_the_last_load_that_read_it(make_warehouse
 
     with warehouse.transaction() as tx, register.one_load(tx, NOW):
         tx.clear(F_ORDERS)
-    syncing.apply_order_log(warehouse, LATER)
-    assert values(warehouse.read(F_ORDERS), "order_id") == [(1,)]
+    syncing.apply_order_log(warehouse, LATER, since_last_read)
+    assert values(warehouse.read(F_ORDERS), "order_id") == applied_again
 
 
 def test_a_refresh_since_the_previous_load_leaves_other_rows_as_stored(make_warehouse):
@@ -158,3 +160,41 @@ def test_a_backfill_touches_only_its_months_and_empties_those_without_orders(war
     for months in (("2023-02", "2023-01"), ("2023-13", "2024-01"), ("2023-1", "2023-02")):
         with pytest.raises(ValueError), warehouse.transaction() as tx:
             reporting.backfill_report(tx, *months, TODAY)
+
+
+def test_a_backfill_with_another_date_for_ages_is_refused(warehouse):
+    version = warehouse.snapshot().version
+    with pytest.raises(reporting.MixedAges), warehouse.transaction() as tx:
+        reporting.backfill_report(tx, "2023-01", "2023-01", date(2030, 1, 1))
+    assert warehouse.snapshot().version == version
+
+
+@pytest.mark.parametrize("changed", [craftsman(1, "renamed"), craftsman(2, "new")], ids=["known", "new"])
+def test_a_changed_craftsman_refreshes_all_their_months(make_warehouse, changed):
+    orders = [order(number, f"2023-0{number}-05", craftsman_id=1 + number % 2) for number in range(1, 5)]
+    warehouse = make_warehouse(d_craftsmen=[craftsman(1)], f_orders=orders, src3_craftsmen=[changed])
+    with warehouse.transaction() as tx:
+        reporting.rebuild_report(tx, TODAY)
+    syncing.sync_warehouse(warehouse, NOW, TODAY)
+    assert warehouse.read(LAST_REFRESH).count() == 2
+    assert_report_is_current(warehouse)
+
+
+def test_withdrawn_rows_leave_the_report_and_come_back_with_the_next_load(warehouse, monkeypatch):
+    syncing.sync_warehouse(warehouse, NOW, TODAY)
+    synced = contents(warehouse)
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(reporting, "replace_rows", fail)
+        withdraw_loads(warehouse, NOW, TODAY)
+    assert contents(warehouse) == synced
+
+    withdraw_loads(warehouse, NOW, TODAY)
+    withdrawn = warehouse.snapshot()
+    assert values(withdrawn.read(F_ORDERS), "order_id") == [(2,), (3,), (4,), (5,)]
+    assert register.load_time(withdrawn) == EARLIER
+    assert_report_is_current(warehouse)
+    withdraw_loads(warehouse, NOW, TODAY)
+    assert warehouse.snapshot().version == withdrawn.version
+
+    syncing.sync_warehouse(warehouse, NOW, TODAY)
+    assert contents(warehouse) == synced
