@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildhall.plans import database, landing, loading, maintenance, reporting, syncing
+from guildhall.plans import database, discovery, landing, loading, maintenance, reporting, syncing
 from guildhall.plans.register import utc_now
 from guildhall.queries.catalogue import all_queries
 from guildhall.session import start_session
@@ -33,6 +33,9 @@ ARGUMENTS = {
     "connection": {"help": "a JSON file with the url, properties, connections and table_names of a database"},
     "query": {"choices": all_queries(), "metavar": "query", "help": "a query's name: %(choices)s"},
     "job": {"choices": ("land", "new-orders", "order-states", "report", "status-counts")},
+    "catalogue": {"help": "the name of a Spark catalogue, such as spark_catalog"},
+    "quarantine": {"help": "the Parquet folder that takes the rejected records"},
+    "since": {"type": datetime.fromisoformat, "help": "the time of the first load to take back, in UTC"},
     "first_month": {"help": "yyyy-MM"},
     "last_month": {"help": "yyyy-MM, inclusive"},
     "--source": {"action": "append", "choices": [table.name for table in SOURCES], "help": "only this source table"},
@@ -42,7 +45,10 @@ ARGUMENTS = {
     "--at-once": {"action": "store_true", "help": "fill a second table first, and swap the rows in one transaction"},
     "--since-load": {"action": "store_true", "help": "also find changed rows by their load time"},
     "--load-time": {"type": datetime.fromisoformat, "help": "the load's time in UTC (default: now)"},
-    "--as-of": {"type": date.fromisoformat, "help": "the date for ages (default: the stored report's, or today)"},
+    "--as-of": {"type": date.fromisoformat, "help": "the date for ages (default: today; jobs keep the report's)"},
+    "--split": {"type": datetime.fromisoformat, "help": "predictions learn from what came before this time"},
+    "--since": {"type": datetime.fromisoformat, "help": "the time of the first load to take back"},
+    "--since-last-read": {"action": "store_true", "help": "start from the last job that read the log, not any load"},
     "--month": {"action": "append", "help": "only this month, yyyy-MM"},
     "--interval": {"help": "keep running with a batch every, say, '1 minute' (default: stop when caught up)"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first few"},
@@ -52,6 +58,10 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 COMMANDS: dict[Command, Sequence[str]] = {}
 
 
+class UnusedOption(ValueError):
+    """A query was given a date that would have no effect on it."""
+
+
 def command(*arguments: str) -> Callable[[Command], Command]:
     """Offer a function as the command of the same name, with these of the `ARGUMENTS`."""
 
@@ -76,6 +86,12 @@ def land(spark: SparkSession, args: argparse.Namespace) -> None:
     landing.land_delivery(warehouse, args.delivery, tables, defaults, args.start_afresh, args.max_rejected_share)
 
 
+@command("catalogue", "delivery", "quarantine", "--output")
+def land_catalogue(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land a delivery in all tables of a catalogue's schemas named source*, whatever their columns."""
+    _hand_over(discovery.land_in_catalogue(spark, args.catalogue, args.delivery, args.quarantine), args)
+
+
 @command("warehouse", "--load-time", "--as-of")
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add new ids to the warehouse and rebuild the report. Finishes a load that was stopped."""
@@ -98,10 +114,10 @@ def sync(spark: SparkSession, args: argparse.Namespace) -> None:
     syncing.sync_warehouse(warehouse, args.load_time or utc_now(), _as_of(warehouse, args))
 
 
-@command("warehouse", "--load-time")
+@command("warehouse", "--load-time", "--since-last-read")
 def apply_order_log(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert only the orders that site 3's log has news of since the last load."""
-    syncing.apply_order_log(Warehouse(spark, args.warehouse), args.load_time or utc_now())
+    syncing.apply_order_log(Warehouse(spark, args.warehouse), args.load_time or utc_now(), args.since_last_read)
 
 
 @command("warehouse", "--as-of")
@@ -143,10 +159,17 @@ def read(spark: SparkSession, args: argparse.Namespace) -> None:
     _hand_over(Warehouse(spark, args.warehouse).read(TABLES[args.table]), args)
 
 
-@command("warehouse", "query", "--output")
+@command("warehouse", "query", "--as-of", "--split", "--since", "--output")
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run an analysis, an audit or a job's dry run. The warehouse does not change."""
-    _hand_over(all_queries()[args.query](spark, args.warehouse), args)
+    run = all_queries()[args.query]
+    taken = inspect.signature(run).parameters
+    dates = {name: getattr(args, name) for name in ("as_of", "split", "since") if getattr(args, name)}
+    if unused := sorted(dates.keys() - taken):
+        raise UnusedOption(f"{args.query} takes no --{unused[0].replace('_', '-')}.")
+    if "as_of" in taken:
+        dates.setdefault("as_of", utc_now().date())
+    _hand_over(run(spark, args.warehouse, **dates), args)
 
 
 @command("warehouse", "job", "feed", "--source", "--as-of", "--interval")
@@ -174,9 +197,16 @@ def erase(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.erase_warehouse(Warehouse(spark, args.warehouse))
 
 
+@command("warehouse", "since", "--as-of")
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take back the loads from a time on, and correct the report."""
+    warehouse = Warehouse(spark, args.warehouse)
+    maintenance.withdraw_loads(warehouse, args.since, _as_of(warehouse, args))
+
+
 @command("warehouse", "table")
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the parts of a table that many small appends have scattered."""
+    """Rewrite the parts of a table that small appends have scattered or small upserts have corrected."""
     maintenance.compact(Warehouse(spark, args.warehouse), TABLES[args.table])
 
 
@@ -265,5 +295,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("guildhall").setLevel(logging.INFO)
     try:
         args.run(start_session(), args)
-    except (MissingTable, ConcurrentCommit, landing.DeliveryRefused) as refusal:
+    except (MissingTable, ConcurrentCommit, landing.DeliveryRefused, reporting.MixedAges, UnusedOption) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from guildhall.tables import SITE2_ORDERS, SITE2_PRODUCTS, SITE3_CUSTOMERS, SOURCES, Table
+from collections.abc import Sequence
 
-_DECLARED = ", ".join(
-    f"('{table.name}', {place}, '{column}', '{kind}')"
-    for table in SOURCES
-    for place, (column, kind) in enumerate(table.types.items())
-)
+from guildhall.tables import SITE2_ORDERS, SITE2_PRODUCTS, SITE3_CUSTOMERS, SOURCES, Table
 
 # The delivery taken apart into one row per cell, and a verdict on each record after a header.
-_DELIVERY = rf"""
-WITH declared(table_name, declared_place, column_name, kind) AS (VALUES {_DECLARED}),
+_VERDICTS = r"""
 source_tables AS (SELECT DISTINCT table_name FROM declared),
 files AS (
     SELECT * FROM (
@@ -39,7 +34,7 @@ files AS (
     SELECT file_name, record_no, place, column_name, text, kind, CASE kind
         WHEN 'string' THEN true
         WHEN 'bigint' THEN regexp_full_match(text, '\d+') AND try_cast(text AS BIGINT) IS NOT NULL
-        WHEN 'decimal(12,2)' THEN regexp_full_match(text, '\d{{1,10}}(\.\d{{1,2}})?')
+        WHEN 'decimal(12,2)' THEN regexp_full_match(text, '\d{1,10}(\.\d{1,2})?')
         WHEN 'date' THEN length(text) = 10 AND try_cast(text AS DATE)::VARCHAR IS NOT DISTINCT FROM text
         WHEN 'timestamp_ntz'
             THEN length(text) = 19 AND try_cast(text AS TIMESTAMP)::VARCHAR IS NOT DISTINCT FROM text
@@ -63,6 +58,30 @@ files AS (
 """
 
 
+def _delivery_for(tables: Sequence[Table]) -> str:
+    declared = ", ".join(
+        f"('{table.name}', {place}, '{column}', '{kind}')"
+        for table in tables
+        for place, (column, kind) in enumerate(table.types.items())
+    )
+    return f"WITH declared(table_name, declared_place, column_name, kind) AS (VALUES {declared}), {_VERDICTS}"
+
+
+_DELIVERY = _delivery_for(SOURCES)
+
+
+def landing_counts(tables: Sequence[Table]) -> str:
+    """Per table, its files and the records read, loaded and rejected."""
+    return f"""{_delivery_for(tables)}
+    SELECT table_name,
+           (SELECT count(*) FROM files WHERE table_name = t.table_name) AS file_count,
+           (SELECT count(*) FROM verdicts WHERE table_name = t.table_name) AS records_read,
+           (SELECT count(*) FROM verdicts WHERE table_name = t.table_name AND reason IS NULL) AS rows_loaded,
+           (SELECT count(reason) FROM verdicts WHERE table_name = t.table_name) AS rows_rejected
+    FROM source_tables t
+    """
+
+
 def landed(table: Table) -> str:
     """The accepted records of a source table, typed, with their file's name."""
     values = ", ".join(
@@ -86,14 +105,7 @@ SELECT * REPLACE (
 
 REJECTED_RECORDS = f"{_DELIVERY} SELECT * FROM verdicts WHERE reason IS NOT NULL"
 
-LANDING_COUNTS = f"""{_DELIVERY}
-SELECT table_name,
-       (SELECT count(*) FROM files WHERE table_name = t.table_name) AS file_count,
-       (SELECT count(*) FROM verdicts WHERE table_name = t.table_name) AS records_read,
-       (SELECT count(*) FROM verdicts WHERE table_name = t.table_name AND reason IS NULL) AS rows_loaded,
-       (SELECT count(reason) FROM verdicts WHERE table_name = t.table_name) AS rows_rejected
-FROM source_tables t
-"""
+LANDING_COUNTS = landing_counts(SOURCES)
 
 FILES_PER_TABLE = f"""{_DELIVERY}
 SELECT coalesce('source' || table_name[4], 'none') AS schema_name, coalesce(table_name, 'none') AS table_name,

@@ -28,6 +28,8 @@ from guildhall.tables import (
     Entity,
 )
 
+WITHDRAWN_SINCE = datetime(2023, 11, 1)
+
 
 def open_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load register after a load has been opened on each of two successive days."""
@@ -146,6 +148,15 @@ def erase_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_extents(warehouse.snapshot().read, WAREHOUSE_TABLES)
 
 
+def withdraw_loads(
+    spark: SparkSession, data_dir: str, since: datetime = WITHDRAWN_SINCE, as_of: date = AS_OF
+) -> DataFrame:
+    """The stored craftsman report after all that was loaded from `since` on has been taken back."""
+    warehouse = working_copy(spark, data_dir)
+    maintenance.withdraw_loads(warehouse, since, as_of)
+    return warehouse.read(CRAFTSMAN_REPORT)
+
+
 def _insert(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     warehouse = working_copy(spark, data_dir)
     with warehouse.transaction() as tx, register.one_load(tx, LOAD_TIME):

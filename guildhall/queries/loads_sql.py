@@ -114,3 +114,8 @@ LEFT JOIN (
 ) stored(table_name, id, load_dttm) USING (table_name)
 GROUP BY table_name
 """
+
+_BEFORE_NOVEMBER = ", ".join(
+    f"{entity.table.name} AS (FROM main.{entity.table.name} WHERE load_dttm < '2023-11-01')" for entity in ENTITIES
+)
+REPORT_AFTER_WITHDRAWAL = f"WITH {_BEFORE_NOVEMBER} FROM ({CRAFTSMAN_REPORT})"

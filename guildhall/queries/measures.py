@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildhall.operators import marketplace, measures
+from guildhall.operators import marketplace, measures, prices
 from guildhall.queries.workspace import AS_OF, reader
-from guildhall.tables import D_CRAFTSMEN, D_CUSTOMERS, D_PRODUCTS, F_ORDERS, SITE1_WIDE, SITE2_ORDERS
+from guildhall.sources.scratch import Scratch
+from guildhall.tables import D_CRAFTSMEN, D_CUSTOMERS, D_PRODUCTS, F_ORDERS, PRODUCT_EXTRACTS, SITE1_WIDE, SITE2_ORDERS
 
 
 def monthly_money(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +73,10 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the buyers who first ordered in a month came back in each later one, and what they spent."""
     read = reader(spark, data_dir)
     return marketplace.customer_cohorts(read(F_ORDERS), read(D_PRODUCTS))
+
+
+def sales_at_order_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per craftsman and month, how far today's prices misstate sales next to those of the days of the orders."""
+    read = reader(spark, data_dir)
+    histories = Scratch(spark).keep(prices.price_histories(read(D_PRODUCTS), read(PRODUCT_EXTRACTS)))
+    return prices.sales_at_order_price(read(F_ORDERS), histories)

@@ -133,3 +133,26 @@ SELECT cohort_period, {PERIOD} AS report_period,
 FROM orders JOIN cohorts ON cohort_period = strftime(first_order, '%Y-%m')
 GROUP BY ALL
 """
+
+SALES_AT_ORDER_PRICE = f"""
+WITH states AS (
+    SELECT product_id, load_dttm AS since, product_price AS historic
+    FROM (SELECT *, 1 AS stored FROM d_products UNION ALL BY NAME SELECT *, 0 AS stored FROM product_extracts)
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id, load_dttm
+        ORDER BY stored DESC, product_name DESC, product_description DESC, product_type DESC, product_price DESC
+    ) = 1
+), spans AS (
+    SELECT *, row_number() OVER history = 1 AS earliest, lead(since) OVER history AS until
+    FROM states WINDOW history AS (PARTITION BY product_id ORDER BY since)
+)
+SELECT craftsman_id, {PERIOD} AS report_period, count(*) AS count_order,
+       count(*) FILTER (historic IS DISTINCT FROM product_price) AS repriced_orders,
+       coalesce(sum(historic), 0)::DECIMAL(22, 2) AS historic_sales,
+       coalesce(sum(product_price), 0)::DECIMAL(22, 2) AS current_sales,
+       (0.9 * (historic_sales - current_sales))::DECIMAL(24, 3) AS craftsman_correction
+FROM f_orders JOIN d_products USING (product_id) JOIN spans USING (product_id)
+WHERE craftsman_id IS NOT NULL AND order_created_date IS NOT NULL
+  AND (earliest OR since <= order_created_date) AND (until IS NULL OR order_created_date < until)
+GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ from guildhall.cli import main
 from guildhall.sources.database import embedded_database
 from guildhall.sources.warehouse import Warehouse
 from guildhall.tables import CRAFTSMAN_REPORT, CUSTOMER_REPORT, LOAD_REGISTER, SITE2_ORDERS
-from tests.support import values
+from tests.support import customer, order, product, values, write_tables
 
 FILES = {
     "complete_src3_craftsmen_2024.csv": "craftsman_id,craftsman_name\n1,\n",
@@ -99,3 +99,20 @@ def test_the_same_load_in_a_database(spark, root, tmp_path, capsys):
         run("land", root, tmp_path / "inbox", "--source", "src2_orders", "--max-rejected-share", "0")
         run("publish-sources", root, connection, "--source", "src2_orders")
         assert values(database.read(SITE2_ORDERS), "order_id") == [(2,), (3,)]
+
+
+def test_dates_change_what_a_query_answers(spark, tmp_path, capsys):
+    tables = {"f_orders": [order(1)], "d_customers": [customer(1, born="2020-01-01")], "d_products": [product(1)]}
+    data_dir = write_tables(tmp_path, **tables)
+
+    def answer(name, option, day, column):
+        run("query", data_dir, name, option, day, "--output", tmp_path / day)
+        return values(spark.read.parquet(str(tmp_path / day)), column)
+
+    assert answer("quarterly_report", "--as-of", "2024-01-01", "avg_age_customer") == [(4,)]
+    assert answer("quarterly_report", "--as-of", "2028-01-01", "avg_age_customer") == [(8,)]
+    assert answer("predict_product_type", "--split", "2023-01-01", "product_id") == [(1,)]
+    assert answer("predict_product_type", "--split", "2023-12-01", "product_id") == []
+    with pytest.raises(SystemExit, match="1"):
+        run("query", data_dir, "monthly_money", "--as-of", "2024-01-01")
+    assert capsys.readouterr().err == "guildhall: monthly_money takes no --as-of.\n"
