@@ -30,6 +30,7 @@ from guildhall.session import shuffle_partitions
 from guildhall.tasks import Batches, Columns, map_batches
 
 KNOWN_SHARED = 0
+PACKED = {"keys": np.uint64, "holders": np.int64, "needed": np.int32}
 TILE_MEMBERS = 256
 
 
@@ -61,7 +62,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         suspects = steps.keep(_sieve(docs, similarity)).withColumn("suspect", F.lit(True))
         shingled = steps.keep(
             map_batches(
-                docs.join(suspects, "row_key", "left"),
+                # The suspects grow with the corpus but are only keys. Hashing them spares the texts a sort.
+                docs.join(suspects.hint("shuffle_hash"), "row_key", "left"),
                 partial(_shingle, similarity),
                 "doc_id long, id_key long, row_key long, n_shingles long, suspect boolean, set_id binary, "
                 "shingles array<long>, bitmap array<long>",
@@ -75,50 +77,62 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _sieve(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The `row_key` of each document that shares as many cells with all others together as it must with a partner.
 
-    This is the one step that moves every cell of the corpus, so the cells travel packed, many to a row.
+    This is the one step that moves every cell of the corpus, so the cells travel packed, many to a row: first to
+    meet the cells that equal them, and then, if there were any, to meet their holder's other shared cells.
     """
-    pack = partial(_pack_cells, similarity, shuffle_partitions(docs.sparkSession))
+    n_parts = shuffle_partitions(docs.sparkSession)
+    packs = "part int, holders binary, needed binary"
     return (
-        map_batches(docs.select("row_key", "text"), pack, "part int, keys binary, holders binary, needed binary")
+        map_batches(docs.select("row_key", "text"), partial(_all_cells, similarity, n_parts), f"{packs}, keys binary")
         .groupBy("part")
-        .applyInArrow(_count_shared_cells, "row_key long, needed int, cells long")
-        .groupBy("row_key", "needed")
-        .agg(F.sum("cells").alias("cells"))
-        .where(F.col("cells") >= F.col("needed"))
-        .select("row_key")
-        .distinct()
+        .applyInArrow(lambda cells: _shared_cells(cells, n_parts), packs)
+        .groupBy("part")
+        .applyInArrow(_holders_of_enough, "row_key long")
     )
 
 
-def _pack_cells(similarity: Similarity, n_parts: int, batches: Batches) -> Iterator[Columns]:
+def _all_cells(similarity: Similarity, n_parts: int, batches: Batches) -> Iterator[Columns]:
     for batch in slices(batches, "text"):
         cells = similarity.signatures(ShingleSets.of(batch["text"], similarity.shingle_words))
-        keys, holders = cells.key, batch["row_key"].to_numpy()[cells.owner]
+        keys, parts = cells.key, cells.key % n_parts
         # Two holders prove that a cell is shared. Further ones are dealt out in turn, so no cell can be hot.
         by_key = np.argsort(keys)
         surplus = by_key[2:][keys[by_key[2:]] == keys[by_key[:-2]]]
-        parts = (keys % n_parts).astype(np.min_scalar_type(n_parts))
         keys[surplus], parts[surplus] = KNOWN_SHARED, surplus % n_parts
-        order = np.argsort(parts, kind="stable")
-        bounds = np.append(run_starts(parts[order]), len(order))
-        packed = {"keys": keys, "holders": holders, "needed": cells.needed.astype(np.int32)}
-        yield {
-            "part": parts[order[bounds[:-1]]],
-            **{name: to_binaries(values[order], bounds) for name, values in packed.items()},
-        }
+        yield _pack(parts, keys=keys, holders=batch["row_key"].to_numpy()[cells.owner], needed=cells.needed)
 
 
-def _count_shared_cells(packs: pa.Table) -> pa.Table:
-    keys, holders, needed = (
-        np.frombuffer(b"".join(to_strings(packs[name])), kind)
-        for name, kind in {"keys": np.int64, "holders": np.int64, "needed": np.int32}.items()
-    )
+def _shared_cells(packs: pa.Table, n_parts: int) -> pa.Table:
+    keys, holders, needed = _unpack(packs, "keys", "holders", "needed")
     _, of_key, holder_counts = np.unique(keys, return_inverse=True, return_counts=True)
     shared = (holder_counts[of_key] > 1) | (keys == KNOWN_SHARED)
-    holders, needed = holders[shared], needed[shared]
-    starts = run_starts(holders, needed)
-    cells = np.diff(starts, append=len(holders))
-    return pa.table({"row_key": holders[starts], "needed": needed[starts], "cells": cells})
+    holders, needed, counts = _count_by_holder(holders[shared], needed[shared])
+    # More than is needed proves nothing more, which keeps a much repeated row from being hot.
+    holders, needed = (np.repeat(column, np.minimum(counts, needed)) for column in (holders, needed))
+    return pa.table(_pack(holders % n_parts, holders=holders, needed=needed))
+
+
+def _holders_of_enough(packs: pa.Table) -> pa.Table:
+    holders, needed, counts = _count_by_holder(*_unpack(packs, "holders", "needed"))
+    return pa.table({"row_key": np.unique(holders[counts >= needed])})
+
+
+def _count_by_holder(holders: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    order = np.lexsort((needed, holders))
+    starts = run_starts(holders[order], needed[order])
+    return holders[order[starts]], needed[order[starts]], np.diff(starts, append=len(order))
+
+
+def _pack(parts: np.ndarray, **columns: np.ndarray) -> Columns:
+    """One row per part, with the bytes of its values in each column."""
+    order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
+    bounds = np.append(run_starts(parts[order]), len(order))
+    packed = {name: to_binaries(values[order].astype(PACKED[name]), bounds) for name, values in columns.items()}
+    return {"part": parts[order[bounds[:-1]]].astype(np.int32), **packed}
+
+
+def _unpack(packs: pa.Table, *names: str) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(to_strings(packs[name])), PACKED[name]) for name in names]
 
 
 def _shingle(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
