@@ -18,11 +18,13 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Label every `node` of the undirected edges (`node`, `neighbour`) with one node of its `component`."""
     edges = scratch.keep(edges)
     merges = []
-    while not merges or not edges.isEmpty():
+    while not edges.isEmpty():
         # Two passes share each set of ranks: the first makes a hub the lowest node around, the second
         # folds all its spokes into it.
         merges.append(scratch.keep(_merge_targets(edges, seed=len(merges) // 2)))
         edges = scratch.keep(_contract(edges, merges[-1]))
+    if not merges:
+        return edges.toDF("node", "component")
 
     labels = merges.pop()
     for merge in reversed(merges):
