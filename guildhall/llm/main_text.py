@@ -5,7 +5,7 @@ A word earns the share of words of its kind that labelled pages have in their ma
 the share of its kind outside of it. One linear scan then finds the stretch of the page with the highest sum.
 
 A token's kind is its tag and its zone: within or beyond the element that the page declares to be its article or, if
-it declares none, the one that looks like it. Pages that do declare one can label themselves, and teach the rest.
+it declares none, how close to the page's densest prose. Pages that declare one label themselves and teach the rest.
 """
 
 from __future__ import annotations
@@ -18,19 +18,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildhall.llm.markup import BLOCKS, CONTAINERS, Element, Token, read_page, render
+from guildhall.llm.markup import BLOCKS, CONTAINERS, HEADINGS, Element, Token, read_page, render
 from guildhall.llm.steps import columns_of, slices
 from guildhall.llm.words import to_strings
 from guildhall.tasks import Batches, Columns, map_batches
 
 TAG_COST = 8.0
 PRIOR_TOKENS = 50
-# Per zone, the share of tokens that is assumed to be main text before any labelled page is seen.
+CONTENT_FACTOR = 2
+LEAD_FACTOR = 4
+LEAD_WORDS = 8
+# Per zone, the share of each group of tokens that is assumed to be main text before any labelled page is seen.
+GROUPS = ("word", "headline word", "link word", "a", "container", "furniture", "other tag")
 PRIOR_SHARES = {
-    "declared": {"word": 0.99, "link word": 0.9, "a": 0.99, "container": 0.99, "furniture": 0.99, "prose": 0.999},
-    "beyond declared": {"word": 0.01, "link word": 0.01, "a": 0.1, "container": 0.01, "furniture": 0.01, "prose": 0.1},
-    "presumed": {"word": 0.95, "link word": 0.1, "a": 0.97, "container": 0.9, "furniture": 0.9, "prose": 0.99},
-    "beyond presumed": {"word": 0.1, "link word": 0.01, "a": 0.5, "container": 0.05, "furniture": 0.01, "prose": 0.7},
+    "declared": (0.99, 0.99, 0.9, 0.99, 0.99, 0.99, 0.999),
+    "beyond declared": (0.01, 0.01, 0.01, 0.1, 0.01, 0.01, 0.1),
+    "core": (0.95, 0.99, 0.3, 0.98, 0.98, 0.95, 0.995),
+    "near core": (0.005, 0.99, 0.005, 0.97, 0.92, 0.9, 0.95),
+    "beyond core": (0.02, 0.5, 0.01, 0.5, 0.05, 0.01, 0.7),
 }
 
 
@@ -51,11 +56,11 @@ class Weights(dict[Kind, float]):
 
     def __missing__(self, kind: Kind) -> float:
         if kind.is_word:
-            group = "link word" if kind.tag == "a" else "word"
+            group = {"a": "link word", "h1": "headline word"}.get(kind.tag, "word")
         else:
-            group = kind.tag if kind.tag in ("a", "furniture") else "container" if kind.tag in CONTAINERS else "prose"
+            group = kind.tag if kind.tag in GROUPS else "container" if kind.tag in CONTAINERS else "other tag"
         content, seen = self.counts.get(kind, (0, 0))
-        share = (content + PRIOR_TOKENS * PRIOR_SHARES[kind.zone][group]) / (seen + PRIOR_TOKENS)
+        share = (content + PRIOR_TOKENS * PRIOR_SHARES[kind.zone][GROUPS.index(group)]) / (seen + PRIOR_TOKENS)
         self[kind] = share if kind.is_word else TAG_COST * (share - 1)
         return self[kind]
 
@@ -122,12 +127,13 @@ def _parts_blocks(token: Token) -> bool:
 
 
 def _kinds(tokens: list[Token], declared: Element | None) -> list[Kind]:
-    zone = "declared" if declared else "presumed"
-    within, beyond = _inside(tokens, declared or _presumed_body(tokens)), f"beyond {zone}"
-    return [
-        Kind(zone if place in within else beyond, text is not None, _tag_name(element))
-        for place, (element, text, _) in enumerate(tokens)
-    ]
+    """An element's own tags lie in the zone around it."""
+    zones = {declared: "declared", None: "beyond declared"} if declared else _presumed_zones(tokens)
+    kinds = []
+    for element, text, _ in tokens:
+        within = zones.setdefault(element, zones[element.parent])
+        kinds.append(Kind(zones[element.parent] if text is None else within, text is not None, _tag_name(element)))
+    return kinds
 
 
 def _tag_name(element: Element) -> str:
@@ -143,36 +149,65 @@ def _inside(tokens: list[Token], element: Element) -> range:
 
 
 def _declared_body(tokens: list[Token]) -> Element | None:
-    """The page's article, or else its main part. A teaser has neither the headline nor a third of the prose."""
+    """The page's article. A teaser has neither the headline nor a third of the prose."""
     total = tokens[0].element.prose
-    declared = (element for element, _, _ in tokens if element.declares and not element.furniture)
+    articles = (element for element, _, _ in tokens if element.declares == "article" and not element.furniture)
     return max(
-        (element for element in declared if element.holds_headline or 3 * element.prose > total),
-        key=lambda element: (element.declares == "article", element.holds_headline, element.prose),
+        (element for element in articles if element.holds_headline or 3 * element.prose > total),
+        key=lambda element: (element.holds_headline, element.prose),
         default=None,
     )
 
 
-def _presumed_body(tokens: list[Token]) -> Element:
-    """The closest container of the longest headline that has prose with it, or else the container with most prose."""
-    root = tokens[0].element
-    headlines = (element for element, _, _ in tokens if element.tag == "h1" and element.prose and not element.furniture)
-    if headline := max(headlines, key=lambda element: element.prose, default=None):
-        body = headline
-        while body.parent and body.prose - headline.prose <= (root.prose - headline.prose) / 5:
-            body = body.parent
-        if body.tag not in ("html", "body"):
-            return body
+def _presumed_zones(tokens: list[Token]) -> dict[Element | None, str]:
+    """The elements at which the zones of a page without a declared article begin.
 
-    # A container's words also count, for less, towards the next one up: an article may be cut into sections.
-    scores, container_of = Counter({root: 0}), {None: root}
+    The core is the container with the highest score, together with its siblings of the same class. Near the core are
+    the boxes nested in it, and whatever else lies in the smallest element that holds both it and the headline.
+    """
+    headline = _headline(tokens)
+    scores = _container_scores(tokens, headline)
+    core = max(scores, key=scores.get)
+    alike = {other for other in scores if (other.parent, other.classes) == (core.parent, core.classes)}
+    parts = alike if core.classes or core.tag == "section" else {core}
+    boxes = [box for box in scores if box.tag == "div" and box.parent in parts]
+    around = set(_lineage(core if len(parts) == 1 else core.parent))
+    frame = next(element for element in _lineage(headline or core) if element in around)
+    return {None: "beyond core"} | dict.fromkeys([frame, *boxes], "near core") | dict.fromkeys(parts, "core")
+
+
+def _headline(tokens: list[Token]) -> Element | None:
+    """The longest `h1`. One of a word or two may name the site, so a longer first `h2` goes before it."""
+    headings = [element for element, _, _ in tokens if element.tag in ("h1", "h2") and not element.furniture]
+    first_h2 = next((heading for heading in headings if heading.tag == "h2"), None)
+    candidates = (heading for heading in headings if heading.tag == "h1" or heading is first_h2)
+    return max(candidates, key=lambda heading: (heading.prose > 2, heading.tag == "h1", heading.prose), default=None)
+
+
+def _container_scores(tokens: list[Token], headline: Element | None) -> Counter[Element]:
+    """The words in each container's own paragraphs. A container without blocks in it is a paragraph itself.
+
+    They count for more in a part that is named as content, and in the first container with prose after the headline.
+    """
+    divided = {token.element.parent for token in tokens if _parts_blocks(token)}
+    scores, container_of = Counter(), {None: tokens[0].element}
+    lead, after_headline = None, False
     for element, _, n_words in tokens:
-        own = container_of[element] = element if element.tag in CONTAINERS else container_of[element.parent]
-        if n_words and not element.in_link:
-            outer = container_of[own.parent]
-            scores[own] += 3 * n_words
-            scores[outer] += 0 if outer.tag in ("html", "body") else 2 * n_words
-    return max(scores, key=scores.get)
+        is_container = element.tag in CONTAINERS and element in divided
+        container = container_of[element] = element if is_container else container_of[element.parent]
+        after_headline |= element is headline
+        if not element.in_link and element.tag not in HEADINGS:
+            scores[container] += n_words * (CONTENT_FACTOR if container.in_content else 1)
+            lead = lead or (container if after_headline and n_words >= LEAD_WORDS else None)
+    if lead:
+        scores[lead] *= LEAD_FACTOR
+    return scores
+
+
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
 
 
 def _count_kinds(self_labelled: bool, batches: Batches) -> Iterator[Columns]:

@@ -18,7 +18,7 @@ RAW = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE)
     for tag in "script style title textarea noscript iframe noframes".split()
 }
-# What surrounds or interrupts an article: by tag, and by the words in a class, an id or a role.
+# What surrounds or interrupts an article: by tag, by the words in a class, an id or a role, or by being mostly links.
 FURNITURE_BLOCKS = set("nav aside footer form menu dialog fieldset".split())
 FURNITURE_TAGS = FURNITURE_BLOCKS | set("button select label svg canvas audio video object template".split())
 FURNITURE_NAMES = set(
@@ -28,6 +28,7 @@ FURNITURE_NAMES = set(
     share sharing social newsletter subscribe cookie cookies consent gdpr notice alert modal popup dialog
     comment comments commentlist disqus reply replies respond responses""".split()
 )
+LINK_HOLDERS = {"div", "section", "td", "ul", "ol"}
 ARTICLE_NAMES = {"article", "entry", "post", "story"}
 BLOCKS = PROSE_BLOCKS | CONTAINERS | FURNITURE_BLOCKS
 
@@ -47,11 +48,13 @@ LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{8})[0-9]*")
 class Element:
     """`declares` is "article" or "main" where the markup says that the content is here.
 
-    `words` counts the words in it that are no links, and `prose` those of them that are no furniture either.
+    `words` counts the words in it that are no links. Of those outside furniture, `prose` counts the ones that are no
+    links and `linked` the others.
     """
 
     tag: str
     parent: Element | None = None
+    classes: str = ""
     furniture: bool = False
     declares: str = ""
     in_content: bool = False
@@ -60,6 +63,7 @@ class Element:
     holds_content: bool = False
     words: int = 0
     prose: int = 0
+    linked: int = 0
 
 
 class Token(NamedTuple):
@@ -82,8 +86,11 @@ def read_page(page: str) -> list[Token]:
     for element in reversed(elements[1:]):
         # A form or a class such as "has-sidebar" may wrap the whole page.
         wraps_most = element.holds_headline and element.tag != "header" and 2 * element.words > root.words
-        element.furniture &= not (element.holds_content or wraps_most)
-        element.parent.prose += 0 if element.furniture else element.prose
+        is_menu = element.tag in LINK_HOLDERS and element.linked > 2 * element.prose and not element.holds_headline
+        element.furniture = (element.furniture or is_menu) and not (element.holds_content or wraps_most)
+        if not element.furniture:
+            element.parent.prose += element.prose
+            element.parent.linked += element.linked
 
     shown, skipped = [], None
     for token in tokens:
@@ -132,7 +139,10 @@ def _scan(page: str) -> tuple[list[Token], list[Element]]:
         found = MARKUP.search(page, position)
         if text := html.unescape(page[position : found.start() if found else None]):
             tokens.append(Token(current, text, len(text.split())))
-            current.words = current.prose = current.words + (0 if current.in_link else tokens[-1].n_words)
+            if current.in_link:
+                current.linked += tokens[-1].n_words
+            else:
+                current.words = current.prose = current.words + tokens[-1].n_words
         position = found.end() if found else len(page)
         if not found or not found["tag"]:
             continue
@@ -173,4 +183,4 @@ def _element(tag: str, attribute_text: str, parent: Element) -> Element:
     named_furniture = names & FURNITURE_NAMES and parent.tag not in ("pre", "code")
     furniture = bool(tag in FURNITURE_TAGS or named_furniture or page_header or hidden)
     in_link = parent.in_link or tag == "a" and "href" in attributes
-    return Element(tag, parent, furniture, declares, in_content, in_link, tag == "h1")
+    return Element(tag, parent, attributes.get("class", ""), furniture, declares, in_content, in_link, tag == "h1")

@@ -13,8 +13,11 @@ from tests.llm.corpus import pages, prose, table, with_clashing_columns
 from tests.support import in_order, values
 
 ONE, TWO, CHATTER = prose(60, 1), prose(45, 2), prose(30, 3)
-BODY = f"<h1>The headline</h1><p>{ONE}</p><h2>Part</h2><ul><li>a<li>b</ul><p>{TWO} <a href=x>link</a><p>End."
-ARTICLE = f"The headline\n\n{ONE}\n\nPart\n\na\n\nb\n\n{TWO} link\n\nEnd."
+HEADLINE = "<h1>The headline of it</h1>"
+PROSE = f"<p>{ONE}</p><h2>Part</h2><ul><li>a<li>b</ul><p>{TWO} <a href=x>link</a><p>End."
+BODY = HEADLINE + PROSE
+IN_DIVS = re.sub("<p>(.*?)(</p>|(?=<p>)|$)", r"<div>\1</div>", BODY)
+ARTICLE = f"The headline of it\n\n{ONE}\n\nPart\n\na\n\nb\n\n{TWO} link\n\nEnd."
 INTERRUPTED = BODY.replace("<h2>", f"<div class='inline-ad'><p>{CHATTER}</div><form>Join<input></form><h2>")
 LINKS = "<ul>" + "<li><a href='/a>b'>Some other page</a></li>" * 12 + "</ul>"
 LAYOUTS = {
@@ -26,6 +29,13 @@ LAYOUTS = {
     f"<div>{f'<div><b>Reader</b><p>{CHATTER}</p><a href=r>Reply</a></div>' * 3}</div></div>",
     "table": f"<TABLE><TR><TD>{LINKS}<TD>{BODY}</TD><TD>Buy now</TABLE>",
     "wrapped in a form": f"<form><div class=has-sidebar><div>{BODY}</div><aside>{CHATTER}</aside></div></form>",
+    "long nameless comments": f"<main><div>{HEADLINE}</div><div>{PROSE}</div><div>{f'<p>{CHATTER}' * 9}</div></main>",
+    "split by a nameless advert": f"<div>{HEADLINE}<div class=x1>"
+    f"{PROSE.replace('<h2>', '</div><div class=x2><a href=x>Buy this now</a></div><div class=x1><h2>')}</div>"
+    f"<div class=x3><p>{CHATTER}</div></div>",
+    "divs as paragraphs": f"<div>{CHATTER}</div><div>{IN_DIVS}</div>",
+    "a list of links within": f"<div><h1>Site</h1>{LINKS}</div><div>{BODY.replace('<h2>', LINKS + '<h2>')}</div>",
+    "nameless comments within": f"<div>{BODY}<div>{f'<div><b>Reader</b><p>{CHATTER}</div>' * 5}</div></div>",
     "teasers": f"<div>{BODY}</div>{'<article><h3>Also</h3><p>Read this too</article>' * 3}",
     "own header": f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}",
 }
