@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from functools import cache
 from pathlib import Path
 
@@ -14,6 +15,9 @@ from guildhall.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import TODAY, write_tables
 
+# Spark gives up on a stage that has lost its input four times in a row.
+LOSSES = 3
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,6 +25,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Hadoop starts a process for each local file that it writes, and would write a checksum file beside each.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -67,3 +73,25 @@ def make_warehouse(spark, tmp_path_factory):
 def scratch(spark):
     with Scratch(spark) as space:
         yield space
+
+
+@pytest.fixture
+def losing_shuffles(spark):
+    """Makes Spark forget all shuffle output a few times, each time just after a new shuffle has been written."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    finished, lost = threading.Event(), []
+    first_shuffle = spark._jsc.sc().newShuffleId() + 1
+
+    def lose() -> None:
+        while len(lost) < LOSSES and not finished.wait(0.01):
+            shuffle = first_shuffle + len(lost)
+            if tracker.getNumAvailableOutputs(shuffle):
+                tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+                lost.append(shuffle)
+
+    loser = threading.Thread(target=lose)
+    loser.start()
+    yield
+    finished.set()
+    loser.join()
+    assert lost

@@ -59,10 +59,10 @@ def test_an_order_is_open_unless_done_or_given_up_in_any_spelling(spark, tmp_pat
 
 def test_drift_names_missing_surplus_and_outdated_rows(spark, make_warehouse):
     warehouse = make_warehouse(d_craftsmen=[craftsman(1)], f_orders=[order(n, f"2023-0{n}-01") for n in (1, 2, 3)])
-    later = make_warehouse(f_orders=[order(1, "2023-01-01"), order(2, "2023-02-01", "delivery"), order(3, "2023-04-01")])
+    changed = [order(1, "2023-01-01"), order(2, "2023-02-01", "delivery"), order(3, "2023-04-01")]
     with warehouse.transaction() as tx:
         rebuild_report(tx, TODAY)
-        tx.replace(F_ORDERS, later.read(F_ORDERS))
+        tx.replace(F_ORDERS, make_warehouse(f_orders=changed).read(F_ORDERS))
     assert values(audits.report_drift(spark, warehouse.root.path)) == [
         (1, "2023-02", "outdated", "count_order_created,count_order_delivery"),
         (1, "2023-03", "surplus", None),
@@ -71,7 +71,8 @@ def test_drift_names_missing_surplus_and_outdated_rows(spark, make_warehouse):
 
 
 def test_each_legacy_quirk_is_counted_where_it_shows(spark, tmp_path):
-    finished = [order(n, "2023-03-01", "done", f"2023-03-{day:02}", product_id=n % 2) for n, day in enumerate((2, 2, 2, 20))]
+    days = ["2023-03-02"] * 3 + ["2023-03-20"]
+    finished = [order(n, "2023-03-01", "done", day, product_id=n % 2) for n, day in enumerate(days)]
     data_dir = write_tables(
         tmp_path,
         d_craftsmen=[craftsman(1)],

@@ -9,7 +9,7 @@ from guildhall.cli import main
 from guildhall.sources.database import embedded_database
 from guildhall.sources.warehouse import Warehouse
 from guildhall.tables import CRAFTSMAN_REPORT, CUSTOMER_REPORT, LOAD_REGISTER, SITE2_ORDERS
-from tests.support import customer, order, product, values, write_tables
+from tests.support import craftsman, customer, order, product, values, write_tables
 
 FILES = {
     "complete_src3_craftsmen_2024.csv": "craftsman_id,craftsman_name\n1,\n",
@@ -103,7 +103,7 @@ def test_the_same_load_in_a_database(spark, root, tmp_path, capsys):
 
 def test_dates_change_what_a_query_answers(spark, tmp_path, capsys):
     tables = {"f_orders": [order(1)], "d_customers": [customer(1, born="2020-01-01")], "d_products": [product(1)]}
-    data_dir = write_tables(tmp_path, **tables)
+    data_dir = write_tables(tmp_path, d_craftsmen=[craftsman(1)], **tables)
 
     def answer(name, option, day, column):
         run("query", data_dir, name, option, day, "--output", tmp_path / day)

@@ -139,7 +139,9 @@ def test_completion_days_with_no_example(spark, tmp_path):
 
 
 def test_the_type_model_keeps_its_width_with_hundreds_of_types(spark):
-    examples = spark.range(0, 520, numPartitions=1).selectExpr("'type' || id AS given_type", "array('a' || id, 'b' || id) AS terms")
+    examples = spark.range(0, 520, numPartitions=1).selectExpr(
+        "'type' || id AS given_type", "array('a' || id, 'b' || id) AS terms"
+    )
     model = predictions.fit_type_model(examples)
     assert model.stages[0].getNumFeatures() == predictions.TYPE_FEATURES
     assert model.transform(examples).where("predicted_type = given_type").count() == 520

@@ -56,7 +56,8 @@ def test_a_stage_lasts_from_first_reaching_one_status_to_the_next(spark, tmp_pat
 def test_a_cohort_is_followed_from_its_first_month(spark, tmp_path):
     bought = [(1, "2023-01-05"), (2, "2023-01-31"), (1, "2023-03-01"), (1, "2023-03-02"), (3, "2023-03-09"), (4, None)]
     orders = [order(number, day, customer_id=buyer) for number, (buyer, day) in enumerate(bought)]
-    assert values(measures.customer_cohorts(spark, write_tables(tmp_path, f_orders=orders, d_products=[product(1)]))) == [
+    data_dir = write_tables(tmp_path, f_orders=orders, d_products=[product(1)])
+    assert values(measures.customer_cohorts(spark, data_dir)) == [
         ("2023-01", "2023-01", 0, 2, 1.0, 2, 20),
         ("2023-01", "2023-03", 2, 1, 0.5, 2, 20),
         ("2023-03", "2023-03", 0, 1, 1.0, 1, 10),
@@ -67,7 +68,8 @@ def test_a_product_version_holds_until_the_load_that_replaces_it(spark, tmp_path
     data_dir = write_tables(
         tmp_path, d_products=[product(1), product(2)], src2_products=[product(1, "12.00"), product(2), product(3)]
     )
-    assert values(upserts.product_versions(spark, data_dir), "product_id", "product_price", "valid_from", "valid_to") == [
+    versions = upserts.product_versions(spark, data_dir)
+    assert values(versions, "product_id", "product_price", "valid_from", "valid_to") == [
         (1, 10, EARLIER, NOW),
         (1, 12, NOW, None),
         (2, 10, EARLIER, None),

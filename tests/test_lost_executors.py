@@ -1,7 +1,5 @@
 """Jobs give the same results when shuffle output vanishes under them, as it does with a lost executor."""
 
-import threading
-
 import pytest
 
 from guildhall.plans.landing import land_delivery
@@ -10,31 +8,6 @@ from guildhall.queries.workspace import empty_warehouse
 from guildhall.tables import SITE2_PRODUCTS
 from tests.support import assert_matches_sql, settings, write_csv_files
 
-# Spark gives up on a stage that has lost its input four times in a row.
-LOSSES = 3
-
-
-@pytest.fixture
-def losing_shuffles(spark):
-    """Makes Spark forget all shuffle output a few times, each time just after a new shuffle has been written."""
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    finished, lost = threading.Event(), []
-    first_shuffle = spark._jsc.sc().newShuffleId() + 1
-
-    def lose() -> None:
-        while len(lost) < LOSSES and not finished.wait(0.01):
-            shuffle = first_shuffle + len(lost)
-            if tracker.getNumAvailableOutputs(shuffle):
-                tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-                lost.append(shuffle)
-
-    loser = threading.Thread(target=lose)
-    loser.start()
-    yield
-    finished.set()
-    loser.join()
-    assert lost
-
 
 @pytest.mark.parametrize(
     ("query", "expected"),
@@ -51,7 +24,7 @@ def test_results_are_recomputed_exactly(spark, odd_dir, losing_shuffles, query,
 
 def test_lines_are_put_together_into_the_same_records(spark, odd_dir, tmp_path, losing_shuffles):
     warehouse = empty_warehouse(spark)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.maxPartitionNum": "8"}):
         land_delivery(warehouse, write_csv_files(odd_dir, tmp_path), [SITE2_PRODUCTS])
     landed = warehouse.read(SITE2_PRODUCTS.with_file_name())
     assert_matches_sql(landed, landing_sql.LANDED_PRODUCTS, odd_dir)

@@ -5,13 +5,39 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from guildhall.operators import marketplace, measures, report_audits, reports, sketches, staleness
+from guildhall.operators import (
+    accounts,
+    conform,
+    landing,
+    marketplace,
+    measures,
+    order_audits,
+    prices,
+    report_audits,
+    reports,
+    sketches,
+    staleness,
+)
+from guildhall.operators.predictions import CompletionModel
 from guildhall.operators.statistics import median_and_mean
-from guildhall.queries import audits
+from guildhall.plans import reporting
+from guildhall.queries import audits, sites
 from guildhall.queries import measures as measure_queries
 from guildhall.queries.catalogue import all_queries
+from guildhall.sources.scratch import Scratch
 from guildhall.sources.warehouse import Warehouse
-from guildhall.tables import CUSTOMER, D_CRAFTSMEN, D_CUSTOMERS, D_PRODUCTS, F_ORDERS, PRODUCT
+from guildhall.tables import (
+    CRAFTSMAN,
+    CUSTOMER,
+    D_CRAFTSMEN,
+    D_CUSTOMERS,
+    D_PRODUCTS,
+    ENTITIES,
+    F_ORDERS,
+    ORDER,
+    PRODUCT,
+    SITE2_ORDERS,
+)
 from tests.support import TODAY, craftsman, customer, product, settings, write_tables
 
 AS_IF_HUGE = {
@@ -58,6 +84,15 @@ def hot_key_joins(orders, craftsmen, customers, products):
     stale_orders = measures.dated(staleness.orders_in(orders, months))
     # Counting per craftsman and month comes before this join, so its buyer is hot only if they span many months.
     over_years = orders.withColumn("order_created_date", F.expr("DATE '2014-01-01' + int(order_id % 3650)"))
+    scratch = Scratch(orders.sparkSession)
+    still_open = orders.withColumn("order_status", F.expr("if(order_id % 50 = 0, 'done', 'created')"))
+    effects = (rows.select(rows.columns[0], F.lit(1.0).alias("effect")) for rows in (products, craftsmen))
+    site1 = {entity.site1_table.name: rows for entity, rows in zip(ENTITIES, (craftsmen, customers, products, orders))}
+    records = orders.selectExpr(
+        "'complete_src2_orders_2' || product_id || '.csv' AS file_name",
+        "order_id AS record_no",
+        "string(order_id) AS record_text",
+    )
     return [
         (reports.craftsman_report(orders, craftsmen, customers, products, TODAY), {"customer_id", "product_id"}),
         (reports.legacy_report(orders, craftsmen, customers, products, TODAY), {"customer_id", "product_id"}),
@@ -73,6 +108,11 @@ def hot_key_joins(orders, craftsmen, customers, products):
         (sketches.completion_percentiles(orders, products), {"product_id"}),
         (report_audits.reconcile_report(orders, craftsmen, products), {"product_id"}),
         (staleness.stale_months(orders, {CUSTOMER: customers, PRODUCT: products}), {"customer_id", "product_id"}),
+        (prices.sales_at_order_price(orders, scratch.keep(prices.price_histories(products, products))), {"product_id"}),
+        (order_audits.stalled_orders(still_open, products, TODAY, 99, scratch), {"product_id"}),
+        (CompletionModel(0.0, *effects).predict(orders), {"product_id", "craftsman_id"}),
+        (conform.rejoin_site1(lambda table: site1[table.name]), {"craftsman_id", "customer_id", "product_id"}),
+        (landing.check_records(records, scratch.keep(landing.file_headers(records)), SITE2_ORDERS), {"file_name"}),
         (median_and_mean(stale_orders, measures.CRAFTSMAN_MONTH, F.col("order_id")), {"craftsman_id"}),
     ]
 
@@ -84,6 +124,26 @@ def test_every_join_of_orders_splits_its_hot_key(spark, hot):
     assert split == [keys for _, keys in joins]
 
 
+def test_linking_accounts_splits_a_hot_e_mail_and_its_hub(spark):
+    plans = []
+
+    class Watched(Scratch):
+        def keep(self, rows):
+            plans.append(final_plan(rows))
+            return super().keep(rows)
+
+    # A third of the accounts share one e-mail, and the others form chains of four.
+    shared = spark.range(0, 60_000, numPartitions=12).selectExpr(
+        "xxhash64(id) AS customer_id",
+        "string(if(id % 6 > 3, -1, id DIV 2)) AS customer_email",
+        "string(id DIV 6) AS customer_name",
+        "if(id % 6 IN (1, 2), DATE '1990-01-01', NULL) AS customer_birthday",
+    )
+    with settings(spark, AS_IF_HUGE):
+        plans.append(final_plan(accounts.link_accounts(shared, Watched(spark))))
+    assert set(re.findall(r"Join\(skew=true\) \[(\w+)#", "".join(plans))) >= {"text", "neighbour", "component"}
+
+
 def test_the_ranking_is_cut_before_its_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(measure_queries.top_craftsmen(spark, sample_dir)))
 
@@ -104,3 +164,25 @@ def test_no_analysis_pairs_all_rows_or_leaves_the_jvm(spark, sample_dir):
         if query.__module__ in (audits.__name__, measure_queries.__name__):
             plan = query(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
             assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan), name
+
+
+def test_a_refresh_scans_the_fact_at_most_once_and_narrows_the_dimensions(spark, sample_dir, copy_with_report):
+    now = copy_with_report(sample_dir).snapshot()
+    changes = {
+        entity: Scratch(spark).keep(now.read(entity.table).limit(2).withColumn("previous", F.struct("*")))
+        for entity in ENTITIES
+    }
+
+    def scans_of_the_fact(*entities):
+        stale = reporting.find_stale_months(now, {entity: changes[entity] for entity in entities})
+        return final_plan(stale).count("f_orders.parquet")
+
+    with settings(spark, AS_IF_HUGE | {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert (scans_of_the_fact(*ENTITIES), scans_of_the_fact(ORDER, CRAFTSMAN)) == (1, 0)
+        plan = final_plan(reporting.report_over_few(now, changes[ORDER], TODAY))
+    narrowed = re.findall(r"BroadcastHashJoin \[(\w+)#.*LeftSemi", plan)
+    assert set(narrowed) == {"craftsman_id", "customer_id", "product_id"}
+
+
+def test_the_status_history_reads_the_log_once(spark, sample_dir):
+    assert final_plan(sites.order_status_history(spark, sample_dir)).count("FileScan") == 1
