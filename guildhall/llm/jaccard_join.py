@@ -55,23 +55,50 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return rows.join(later, key, "left_anti").select("row.*")
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """Every link of the join between different sets of shingles, and the documents that have each set.
+
+    A set is known by its smallest `doc_id`. The first result has one row per linked pair: `doc_id`, the greater
+    `other_id` and their `jaccard` index. The second has the `doc_id` and `representative_id` of each row of `docs`.
+    The links within a family of near copies grow with the square of its size, so prefer groups where they will do.
+    """
+    result = Steps(docs.sparkSession)
+    with Steps(docs.sparkSession) as steps:
+        shingled, sets = _shingled(docs, similarity, steps)
+        suspects = shingled.where("suspect")
+        names = steps.keep(suspects.groupBy("set_id").agg(F.min("doc_id").alias("representative_id")))
+        apart = _bucket_members(sets, similarity, steps).withColumn("component", F.col("set_id"))
+        ends = "representative_id", "other_id"
+        links = (
+            _verified(_pairs_across_components(apart, sets, similarity, steps), sets, similarity)
+            .join(names, "set_id")
+            .join(names.toDF("other", "other_id"), "other")
+            .select(F.least(*ends).alias("doc_id"), F.greatest(*ends).alias("other_id"), "jaccard")
+        )
+        alone = shingled.where(~F.col("suspect")).select("doc_id", "doc_id")
+        members = suspects.join(names, "set_id").select("doc_id", "representative_id").union(alone)
+        return result.keep(links), result.keep(members)
+
+
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every document with its key and its component, and whether it `leads` that."""
-    docs = docs.select(F.col("doc_id").cast("long"), *document_key(), "text")
     with Steps(docs.sparkSession) as steps:
-        suspects = steps.keep(_sieve(docs, similarity)).withColumn("suspect", F.lit(True))
-        shingled = steps.keep(
-            map_batches(
-                # The suspects grow with the corpus but are only keys. Hashing them spares the texts a sort.
-                docs.join(suspects.hint("shuffle_hash"), "row_key", "left"),
-                partial(_shingle, similarity),
-                "doc_id long, id_key long, row_key long, n_shingles long, suspect boolean, set_id binary, "
-                "shingles array<long>, bitmap array<long>",
-            )
-        )
-        sets = shingled.where("suspect").select("set_id", "n_shingles", "bitmap", "shingles")
-        components = _components(steps.keep(sets.dropDuplicates(["set_id"])), similarity, steps)
-        return Steps(docs.sparkSession).keep(_label(shingled, components, steps))
+        shingled, sets = _shingled(docs, similarity, steps)
+        return Steps(docs.sparkSession).keep(_label(shingled, _components(sets, similarity, steps), steps))
+
+
+def _shingled(docs: DataFrame, similarity: Similarity, steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """All documents, each marked as a `suspect` if it passed the sieve, and the distinct sets of the suspects."""
+    docs = docs.select(F.col("doc_id").cast("long"), *document_key(), "text")
+    # The suspects grow with the corpus but are only keys. Hashing them spares the texts a sort.
+    suspects = steps.keep(_sieve(docs, similarity)).withColumn("suspect", F.lit(True)).hint("shuffle_hash")
+    schema = (
+        "doc_id long, id_key long, row_key long, n_shingles long, suspect boolean, "
+        "set_id binary, shingles array<long>, bitmap array<long>"
+    )
+    shingled = steps.keep(map_batches(docs.join(suspects, "row_key", "left"), partial(_shingle, similarity), schema))
+    sets = shingled.where("suspect").select("set_id", "n_shingles", "bitmap", "shingles")
+    return shingled, steps.keep(sets.dropDuplicates(["set_id"]))
 
 
 def _sieve(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -82,8 +109,10 @@ def _sieve(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """
     n_parts = shuffle_partitions(docs.sparkSession)
     packs = "part int, holders binary, needed binary"
+    # Where a cell goes depends on the rows beside it, so a task that runs again must see them in the same order.
+    texts = docs.select("row_key", "text").sortWithinPartitions("row_key")
     return (
-        map_batches(docs.select("row_key", "text"), partial(_all_cells, similarity, n_parts), f"{packs}, keys binary")
+        map_batches(texts, partial(_all_cells, similarity, n_parts), f"{packs}, keys binary")
         .groupBy("part")
         .applyInArrow(lambda cells: _shared_cells(cells, n_parts), packs)
         .groupBy("part")
@@ -158,7 +187,7 @@ def _components(sets: DataFrame, similarity: Similarity, steps: Steps) -> DataFr
     centres = steps.keep(members.groupBy("bucket").agg(F.max(F.struct("centrality", "set_id")).set_id.alias("other")))
     spokes = members.join(centres, "bucket").where(F.col("set_id") != F.col("other")).select("set_id", "other")
     alone = members.select("set_id", F.col("set_id").alias("component")).distinct()
-    components = steps.keep(_merge(alone, _verified(spokes.distinct(), sets, similarity), steps))
+    components = steps.keep(_merge(alone, _verified(spokes.distinct(), sets, similarity).drop("jaccard"), steps))
 
     undecided = _pairs_across_components(members.join(components, "set_id"), sets, similarity, steps)
     bridges = (
@@ -246,15 +275,15 @@ def _may_be_similar(similarity: Similarity) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those of the pairs (`set_id`, `other`) that are similar."""
+    """Those of the pairs (`set_id`, `other`) that are similar, with their `jaccard` index."""
     part, whole = similarity.ratio
     common = F.size(F.array_intersect("one.shingles", "two.shingles")).cast("long")
-    similar = common * (whole + part) >= (F.col("one.n_shingles") + F.col("two.n_shingles")) * part
+    sizes = F.col("one.n_shingles") + F.col("two.n_shingles")
     return (
         pairs.join(sets.alias("one"), "set_id")
         .join(sets.withColumnRenamed("set_id", "other").alias("two"), "other")
-        .where(F.when(_may_be_similar(similarity), similar))
-        .select("set_id", "other")
+        .where(F.when(_may_be_similar(similarity), common * (whole + part) >= sizes * part))
+        .select("set_id", "other", (common / (sizes - common)).alias("jaccard"))
     )
 
 

@@ -48,8 +48,8 @@ def pages(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def odd_documents() -> list[tuple]:
     """Odd texts, a very long one, a null id, a repeated id and a repeated row."""
-    repeated = (-7, prose(60, "repeated"))
-    return [*enumerate(ODD_TEXTS, 9_000), (None, prose(70, "no id")), (9_000, prose(30_000, "long")), repeated, repeated]
+    repeated = [(-7, prose(60, "repeated"))] * 2
+    return [*enumerate(ODD_TEXTS, 9_000), (None, prose(70, "no id")), (9_000, prose(30_000, "long")), *repeated]
 
 
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:

@@ -24,9 +24,11 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
         return " ".join(chance.choices(words, [chance.random() ** 6 for _ in words], k=chance.choice([30, 3_000])))
 
     pairs = [("a b", "B a"), ("a", "b"), ("a", "a " * 20), *((text(), text()) for _ in range(30))]
-    both = table(spark, [(generalised_jaccard(*p), *p) for p in pairs], exact=pa.float64(), a=pa.string(), b=pa.string())
+    rows = [(generalised_jaccard(*pair), *pair) for pair in pairs]
+    both = table(spark, rows, exact=pa.float64(), a=pa.string(), b=pa.string())
     printed = with_fingerprints(both.coalesce(1), {"a": "one", "b": "other"}, samples=1_024)
-    errors = [estimate - exact for exact, estimate in values(printed.select("exact", likeness(F.col("one"), F.col("other"))))]
+    compared = values(printed.select("exact", likeness(F.col("one"), F.col("other"))))
+    errors = [estimate - exact for exact, estimate in compared]
     assert max(map(abs, errors)) < 4 * 0.5 / math.sqrt(1_024)
     assert sum(errors) / len(errors) == pytest.approx(0, abs=0.015)
     assert errors[0] == errors[-1] == 0

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from guildhall.llm import queries, queries_sql
-from guildhall.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from guildhall.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from guildhall.llm.parity_sketches import ShingleSets, Similarity
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns, words_of
 from tests.support import assert_matches_sql, in_order, values
@@ -17,7 +17,7 @@ def shingles(text, width):
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
 
-def similar_pairs(sets, similarity):
+def pairs_by_hand(sets, similarity):
     least = Fraction(*similarity.ratio)
     return [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a and len(a & b) >= least * len(a | b)]
 
@@ -25,7 +25,7 @@ def similar_pairs(sets, similarity):
 def brute_force(rows, similarity):
     sets = [shingles(text, similarity.shingle_words) for _, text in rows]
     groups = [{place} for place in range(len(rows))]
-    for one, other in similar_pairs(sets, similarity):
+    for one, other in pairs_by_hand(sets, similarity):
         joined = groups[one] | groups[other]
         for place in joined:
             groups[place] = joined
@@ -57,6 +57,19 @@ def test_components_are_those_of_comparing_all_pairs(spark, similarity):
     assert values(near_duplicate_groups(documents(spark, rows), similarity)) == brute_force(rows, similarity)
 
 
+def test_pairs_are_all_links_between_different_sets(spark):
+    rows = [*enumerate(drifting_families(3, [2, 30, 1_000])), (99, None)]
+    sets, first_with = [frozenset(shingles(text, 5)) for _, text in rows], {}
+    owners = [first_with.setdefault(own or doc_id, doc_id) for (doc_id, _), own in zip(rows, sets)]
+    links, members = similar_pairs(documents(spark, rows))
+    assert values(members) == [(doc_id, owner) for (doc_id, _), owner in zip(rows, owners)]
+    assert values(links) == [
+        (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
+        for one, other in pairs_by_hand(sets, Similarity())
+        if (owners[one], owners[other]) == (one, other)
+    ]
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.75, 0.9, 1.0])
 @pytest.mark.parametrize("first_band", [1, 16, 1024])
 def test_sketches_never_part_a_similar_pair(threshold, first_band):
@@ -64,7 +77,7 @@ def test_sketches_never_part_a_similar_pair(threshold, first_band):
     texts = drifting_families(2, [1, 2, 3, 4, 6, 9, 17, 33, 70])
     sets, expected = ShingleSets.of(pa.array(texts), 1), [shingles(text, 1) for text in texts]
     cells, bitmaps = similarity.signatures(sets), sets.bitmaps()
-    for one, other in similar_pairs(expected, similarity):
+    for one, other in pairs_by_hand(expected, similarity):
         band = min(cells.band[cells.owner == owner].max() for owner in (one, other))
         own, others = ((cells.owner == owner) & (cells.band == band) for owner in (one, other))
         assert len(set(cells.key[own]) & set(cells.key[others])) >= cells.needed[own | others].max()

@@ -61,7 +61,7 @@ def test_no_documents(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_file(WORD_TOKENIZER), 1)).collect() == []
 
 
-def test_the_plan_has_true_checksums_and_hardly_a_sequence_to_spare(spark, sample_dir):
+def test_the_plan_has_every_piece_and_hardly_a_sequence_to_spare(spark, sample_dir):
     rows = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     plan = values(queries.packing_plan(spark, sample_dir))
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(rows, WORD_TOKENIZER, 4096)]
