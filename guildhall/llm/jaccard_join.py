@@ -4,7 +4,8 @@
 2. Copies. Those with equal sets become one set, so a text takes part once however often it was copied.
 3. Buckets. Each set joins on its rarest cells only, which keeps boilerplate from bringing strangers together.
 4. Links. A bucket's members are compared with its most central one. That connects a family of near copies in linear
-   time. After it, only members of a bucket that are still in different components are compared.
+   time. After it, only members of a bucket that are still in different components, and have few enough shingles of
+   their own, are compared.
 
 Each pair must pass the bound on its sketches' Hamming distance, and is then verified on the sets themselves.
 No step has a cap, and the components are those of the full join.
@@ -238,20 +239,7 @@ def _pairs_across_components(members: DataFrame, sets: DataFrame, similarity: Si
 
     Only the outsiders of a bucket's largest component look for partners. A large bucket is dealt out in tiles.
     """
-    members = steps.keep(members.select("bucket", "set_id", "component"))
-    mixed = (
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("components"),
-            F.max(F.struct("count", "component")).component.alias("largest"),
-            F.ceil(F.sum("count") / TILE_MEMBERS).alias("tiles"),
-        )
-        .where(F.col("components") > 1)
-    )
-    members = steps.keep(members.join(steps.keep(mixed), "bucket").join(sets.drop("shingles"), "set_id"))
-    members = members.withColumn("outsider", F.col("component") != F.col("largest"))
+    members = steps.keep(_contenders(members, sets, similarity, steps).join(sets.select("set_id", "bitmap"), "set_id"))
     one = members.where("outsider").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     two = members.withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles"))
     once = ~F.col("two.outsider") | (F.col("one.component") < F.col("two.component"))
@@ -265,6 +253,53 @@ def _pairs_across_components(members: DataFrame, sets: DataFrame, similarity: Si
     )
 
 
+def _contenders(members: DataFrame, sets: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
+    """The members that could still be linked with another component in their bucket, and that bucket's `tiles`.
+
+    A set cannot share the shingles that no other set has. That rules out, without forming a pair, the many copies of
+    a template that each have too much text of their own.
+    """
+    part, whole = similarity.ratio
+    size = F.col("n_shingles")
+
+    def shares_enough_for(partner_size: Column) -> Column:
+        return (size - F.col("n_own")) * (whole + part) >= (size + partner_size) * part
+
+    members = members.select("bucket", "set_id", "component").join(_own_shingles(sets), "set_id")
+    members = steps.keep(members.where((size - F.col("n_own")) * whole >= size * part))
+    # The smaller set of a similar pair shares enough even for a partner of its own size.
+    mixed = (
+        members.groupBy("bucket", "component")
+        .agg(F.count("*").alias("count"), F.min(F.when(shares_enough_for(size), size)).alias("smallest"))
+        .groupBy("bucket")
+        .agg(
+            F.count("*").alias("components"),
+            F.max(F.struct("count", "component")).component.alias("largest"),
+            F.min("smallest").alias("smallest"),
+            F.ceil(F.sum("count") / TILE_MEMBERS).alias("tiles"),
+        )
+        .where(F.col("components") > 1)
+    )
+    outsider = (F.col("component") != F.col("largest")).alias("outsider")
+    contenders = members.join(steps.keep(mixed), "bucket").where(shares_enough_for(F.col("smallest")))
+    return contenders.select("bucket", "tiles", "set_id", "n_shingles", "component", outsider)
+
+
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """Per `set_id`: its `n_shingles`, and `n_own` of them that no other set has."""
+    # Numbers in place of the id let the large aggregate hash its rows instead of sorting them.
+    sets = sets.withColumns({"tag": F.xxhash64("set_id"), "check": F.hash("set_id")})
+    own = (
+        sets.select("tag", "check", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("tag").alias("tag"), F.min("check").alias("check"))
+        .where(F.col("holders") == 1)
+        .groupBy("tag", "check")
+        .count()
+    )
+    return sets.join(own, ["tag", "check"], "left").select("set_id", "n_shingles", F.zeroifnull("count").alias("n_own"))
+
+
 def _may_be_similar(similarity: Similarity) -> Column:
     """Whether the sizes and the bitmaps of the rows `one` and `two` leave room for them to be similar."""
     part, whole = similarity.ratio

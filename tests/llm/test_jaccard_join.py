@@ -5,7 +5,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from guildhall.llm import queries, queries_sql
+from guildhall.llm import jaccard_join, queries, queries_sql
 from guildhall.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from guildhall.llm.parity_sketches import ShingleSets, Similarity
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns, words_of
@@ -57,6 +57,24 @@ def test_components_are_those_of_comparing_all_pairs(spark, similarity):
     assert values(near_duplicate_groups(documents(spark, rows), similarity)) == brute_force(rows, similarity)
 
 
+def test_a_large_family_needs_no_pairs_beyond_its_centre(spark, monkeypatch):
+    template, contenders, counts = prose(104, "template").split(), jaccard_join._contenders, []
+
+    def counted(*arguments):
+        members = contenders(*arguments)
+        counts.append(members.where("outsider").count())
+        return members
+
+    def variant(doc_id):
+        own = 20 if doc_id % 2 else 5
+        return " ".join([*template[:-own], *(f"{doc_id}.{place}" for place in range(own))])
+
+    monkeypatch.setattr(jaccard_join, "_contenders", counted)
+    groups = near_duplicate_groups(documents(spark, [(doc_id, variant(doc_id)) for doc_id in range(4_000)]))
+    assert values(groups, "doc_id", "component_id") == [(doc_id, doc_id * (doc_id % 2)) for doc_id in range(4_000)]
+    assert counts == [0]
+
+
 def test_pairs_are_all_links_between_different_sets(spark):
     rows = [*enumerate(drifting_families(3, [2, 30, 1_000])), (99, None)]
     sets, first_with = [frozenset(shingles(text, 5)) for _, text in rows], {}
