@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import ExitStack
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +18,12 @@ from guildhall.tasks import Batches, Columns
 
 SLICE_BYTES = 2 << 20
 NULL_ID_KEY = 2**63 - 1
-DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    # A stored step is never computed again, so its shuffle files need not pile up on the executors.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python works on a slice at a time. Larger batches only take memory, in the JVM and again in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES),
+}
 
 
 def slices(batches: Iterable[pa.RecordBatch], *large_columns: str, size: int = SLICE_BYTES) -> Batches:
@@ -48,16 +54,12 @@ def document_key() -> list[Column]:
 
 
 class Steps(Scratch):
-    """Scratch space for steps whose shuffles are as large as the corpus.
-
-    A stored step is never computed again, so its shuffle files go at once instead of piling up on the executors.
-    """
+    """Scratch space for steps that are as large as the corpus. It computes them under `STEP_SETTINGS`."""
 
     def keep(self, rows: DataFrame) -> DataFrame:
         settings = rows.sparkSession.conf
-        before = settings.get(DROP_SHUFFLE_FILES)
-        settings.set(DROP_SHUFFLE_FILES, "true")
-        try:
+        with ExitStack() as afterwards:
+            for name, value in STEP_SETTINGS.items():
+                afterwards.callback(settings.set, name, settings.get(name))
+                settings.set(name, value)
             return super().keep(rows)
-        finally:
-            settings.set(DROP_SHUFFLE_FILES, before)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from guildhall.llm.arrays import GOLDEN, bounds_of, mix, owners_of, ranges, sums
@@ -94,30 +94,32 @@ def hash_runs(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tu
 
 
 class TokenMemo:
-    """Remembers the token ids of words, so that a word is encoded once however often it occurs.
+    """Remembers the token ids of words in flat arrays, so that a word is encoded once however often it occurs.
 
     At `size` bytes it forgets the half of its words that it met last, since those are the rarer ones.
     """
 
-    def __init__(self, size: int = 160 << 20):
-        self._size, self._held = size, 0
-        self._known: dict[str, bytes] = {}
+    def __init__(self, size: int = 40 << 20):
+        self._size = size
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def ids_of(self, words: Words, encode: Callable[[list[str]], Iterable[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds. `encode` gives the ids of each new word as 32-bit integers."""
-        if self._held >= self._size:
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._held = _bytes_held(self._known)
-        known = self._known
-        distinct = to_strings(words.vocabulary)
-        new = [word for word in distinct if word not in known]
-        known.update(zip(new, encode(new), strict=True))
-        self._held += _bytes_held(new)
-        encoded = list(map(known.get, distinct))
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        return words.expand(np.frombuffer(b"".join(encoded), np.int32), bounds_of(lengths))
-
-
-def _bytes_held(words: Collection[str]) -> int:
-    """About what Python takes for each entry, and for each character with its share of the ids."""
-    return 140 * len(words) + 4 * sum(map(len, words))
+        if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > self._size:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[: self._bounds[half]]
+            self._bounds = self._bounds[: half + 1]
+
+        codes = pc.index_in(self._words, words.vocabulary)
+        entries = np.full(len(words.vocabulary), -1)
+        entries[codes.drop_null()] = np.flatnonzero(codes.is_valid())
+        new = words.vocabulary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+
+        encoded = list(encode(to_strings(new)))
+        lengths = np.fromiter(map(len, encoded), np.int64, len(new)) // self._ids.itemsize
+        self._words = pa.concat_arrays([self._words, new])
+        self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(lengths))
+        self._ids = np.append(self._ids, np.frombuffer(b"".join(encoded), np.int32))
+        return Words(self._words, entries[words.codes], words.bounds).expand(self._ids, self._bounds)

@@ -1,15 +1,18 @@
-"""Running the operators: from the command line, without needless shuffles, and without leaving files behind."""
+"""Running the operators: from the command line, through lost executors, and without needless shuffles or files."""
 
 import re
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from guildhall.llm import queries
 from guildhall.llm.__main__ import main
-from guildhall.llm.steps import DROP_SHUFFLE_FILES, slices
+from guildhall.llm.steps import STEP_SETTINGS, slices
+from guildhall.llm.words import TokenMemo, split_words
 from guildhall.sources.scratch import shared_folder
+from tests.support import values
 
 
 def test_the_command_line_writes_a_querys_result(spark, sample_dir, tmp_path):
@@ -40,10 +43,32 @@ def test_only_what_the_result_rests_on_stays_in_the_shared_folder(spark, sample_
     before = set(shared.rglob("_SUCCESS"))
     queries.deduplicated_texts(spark, sample_dir)
     assert len(set(shared.rglob("_SUCCESS")) - before) == 1
-    assert spark.conf.get(DROP_SHUFFLE_FILES) == "false"
+    assert all(spark.conf.get(name) != value for name, value in STEP_SETTINGS.items())
+
+
+@pytest.mark.parametrize("query", [queries.near_duplicates, queries.deduplicated_texts, queries.archive_index])
+def test_results_are_the_same_when_shuffle_output_is_lost(spark, sample_dir, request, query):
+    undisturbed = values(query(spark, sample_dir))
+    request.getfixturevalue("losing_shuffles")
+    assert values(query(spark, sample_dir)) == undisturbed
 
 
 def test_slices_keep_every_row_and_are_cut_by_size():
     texts = ["aaaa", None, "", "bbbb", "c" * 50, "d", "e"]
     cut = [batch["text"].to_pylist() for batch in slices([pa.record_batch({"text": texts})], "text", size=8)]
     assert cut == [texts[:4], texts[4:5], texts[5:]]
+
+
+def test_a_full_memo_forgets_words_but_never_confuses_them():
+    memo, asked = TokenMemo(size=600), []
+
+    def encode(words):
+        asked.extend(words)
+        return [np.full(int(word) % 3, int(word), np.int32).tobytes() for word in words]
+
+    for start in range(0, 200, 10):
+        numbers = [1, *range(start, start + 20), 1]
+        ids, bounds = memo.ids_of(split_words(pa.array([None, " ".join(map(str, numbers))])), encode)
+        assert ids.tolist() == [number for number in numbers for _ in range(number % 3)]
+        assert bounds.tolist() == [0, 0, len(ids)]
+    assert asked.count("1") == 1 < asked.count("100")
