@@ -210,6 +210,13 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact(Warehouse(spark, args.warehouse), TABLES[args.table])
 
 
+@command("warehouse")
+def purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Free the tables' files of overwritten and erased rows, and list the older paths that you must then delete."""
+    for path in maintenance.purge(Warehouse(spark, args.warehouse)):
+        print(path)
+
+
 @command("warehouse")
 def unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the data folders that the latest commit does not use."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from guildhall.functions.dates import time_literal
 from guildhall.plans.merging import fold_corrections, replace_rows
 from guildhall.plans.register import OPEN_LOAD, close_load, current_load
-from guildhall.plans.reporting import AGES_AS_OF, refresh_report
+from guildhall.plans.reporting import AGES_AS_OF, refresh_report, report_as_of
 from guildhall.plans.syncing import ORDER_LOG_APPLIED
 from guildhall.session import run_together
 from guildhall.sources.files import bytes_under
@@ -22,6 +22,8 @@ from guildhall.sources.warehouse import Segment, Transaction, Warehouse, rows_pe
 from guildhall.tables import (
     APPLIED_ORDER_STATES,
     BUYER_SKETCHES,
+    CRAFTSMAN,
+    CUSTOMER,
     CUSTOMER_REPORT,
     ENTITIES,
     F_ORDERS,
@@ -106,11 +108,15 @@ def compact(warehouse: Warehouse, table: Table, most_segments: int = 4) -> None:
     A table that still rests on adopted Parquet is rewritten whole, into the warehouse's own layout.
     """
     with warehouse.transaction() as tx:
-        if tx.is_laid_out(table):
-            fold_corrections(tx, table)
-            merge_small_segments(tx, table, most_segments)
-        else:
-            tx.replace(_as_stored(table), tx.read(_as_stored(table)))
+        _lay_out(tx, table)
+        merge_small_segments(tx, table, most_segments)
+
+
+def _lay_out(tx: Transaction, table: Table) -> None:
+    if tx.is_laid_out(table):
+        fold_corrections(tx, table)
+    else:
+        tx.replace(_as_stored(table), tx.read(_as_stored(table)))
 
 
 def merge_small_segments(tx: Transaction, table: Table, most_segments: int) -> None:
@@ -129,10 +135,44 @@ def merge_small_segments(tx: Transaction, table: Table, most_segments: int) -> N
         log.info("Merged %d small segments of %s", len(scattered), table.name)
 
 
+def purge(warehouse: Warehouse) -> list[str]:
+    """Get overwritten and erased rows out of storage. Returns the paths that are left for the caller to delete.
+
+    One commit first leaves no outdated row in any file that is still used, and empties the history of names and
+    addresses. Of the files that this frees, those written through this `Warehouse` object are then deleted. Those of
+    earlier runs are only listed, as other readers or branches may rest on them. A stopped purge loses no current row.
+    """
+    with warehouse.transaction() as tx:
+        if as_of := report_as_of(tx):
+            refresh_report(tx, as_of)
+        for table in (CRAFTSMAN.history, CUSTOMER.history, *(entity.pending for entity in ENTITIES)):
+            tx.clear(table)
+        run_together(tx.spark, *(partial(_lay_out, tx, table) for table in WAREHOUSE_TABLES))
+
+    adopted = (f"{table.name}.parquet" for table in WAREHOUSE_TABLES)
+    left = [warehouse.root.resolve(name) for name in adopted if warehouse.root.exists(name)]
+    # An idle transaction keeps the jobs that share this object from writing meanwhile.
+    with warehouse.transaction():
+        for path in unused_folders(warehouse):
+            if own := next((folder for folder in warehouse.own_writes if folder.holds(path)), None):
+                own.remove(path)
+            else:
+                left.append(path)
+    return left
+
+
+def rows_in_storage(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Every row of a table that the warehouse's data folder holds, earlier versions and corrections included."""
+    writes = warehouse.root.names("data")
+    folders = (f"data/{write}/table={name}" for write in writes for name in (table.name, table.corrections.name))
+    parts = (f"{folder}/{part}" for folder in folders for part in warehouse.root.names(folder))
+    return warehouse.snapshot().read_segments(table, [Segment(warehouse.root.resolve(part)) for part in parts])
+
+
 def unused_folders(warehouse: Warehouse) -> list[str]:
     """The folders of which the latest commit uses nothing: older versions, and what failed jobs left.
 
-    The library never deletes them. Whoever does should first make sure that no job is writing, and that
+    Whoever deletes them should first make sure that no job is writing, and that
     no reader or branch still rests on an earlier commit.
     """
     root = warehouse.root

@@ -66,5 +66,11 @@ class TemporaryFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/guildhall-{uuid.uuid4().hex}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._path_class(self.path), True)
+    def holds(self, path: str) -> bool:
+        return f"{path}/".startswith(f"{self.path}/") and ".." not in path.split("/")
+
+    def remove(self, part: str | None = None) -> None:
+        """Remove the folder, or only the `part` of it with this full path."""
+        if part is not None and not self.holds(part):
+            raise ValueError(f"{part} does not lie in {self.path}.")
+        self._fs.delete(self._path_class(part or self.path), True)

@@ -3,7 +3,7 @@
 Overwriting Parquet in place loses the table if the job fails, and appending shows half a load to
 readers. So every write goes to a new folder, and a small numbered file in `_commits` lists the folders
 that make up each table. Publishing the next file is the only step that changes what readers see.
-Nothing in a warehouse is ever overwritten or deleted.
+Nothing in a warehouse is ever overwritten, and only a purge deletes.
 
     <root>/_commits/0000000007.json
     <root>/data/<write>/table=f_orders/part=2023-11/*.parquet
@@ -16,7 +16,6 @@ from __future__ import annotations
 import json
 import re
 import threading
-import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -28,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import in_periods, period_or_none
-from guildhall.sources.files import Folder, bytes_under
+from guildhall.sources.files import Folder, TemporaryFolder, bytes_under
 from guildhall.sources.literals import no_rows
 from guildhall.sources.scratch import Scratch
 from guildhall.tables import ALL_TABLES, DERIVED_TABLES, Table
@@ -176,10 +175,10 @@ class Transaction(Snapshot):
     Different threads may write different tables at the same time.
     """
 
-    def __init__(self, start: Snapshot, root: Folder, scratch: Scratch):
+    def __init__(self, start: Snapshot, root: Folder, scratch: Scratch, own_writes: list[TemporaryFolder]):
         super().__init__(start.spark, start.version + 1, start.tables, start.marks)
         self.scratch = scratch
-        self._root = root
+        self._root, self._own_writes = root, own_writes
         self._lock = threading.Lock()
 
     def clear(self, table: Table, partitions: Collection[str] | None = None) -> None:
@@ -208,10 +207,11 @@ class Transaction(Snapshot):
 
     def append_placed(self, rows: DataFrame) -> list[Segment]:
         """Add each row to the table and partition named in its `table` and `part`, in a single pass."""
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy("table", "part").parquet(self._root.resolve(folder))
+        folder = TemporaryFolder(self.spark, self._root.resolve("data"))
+        self._own_writes.append(folder)
+        rows.write.partitionBy("table", "part").parquet(folder.path)
         written = []
-        for table_name, table_folder in self._subfolders(folder, "table"):
+        for table_name, table_folder in self._subfolders(folder.path, "table"):
             for partition, path in self._subfolders(table_folder, "part"):
                 written.append(Segment(self._root.resolve(path), partition))
                 with self._lock:
@@ -237,12 +237,13 @@ class Warehouse:
     """The tables under one root folder.
 
     Any number of processes may read them, but only one may write at a time. Jobs that share this object,
-    such as several streams in one session, take turns by themselves.
+    such as several streams in one session, take turns by themselves. `own_writes` are the folders that they made.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
+        self.own_writes: list[TemporaryFolder] = []
         self._seen = 0
         self._turn = threading.RLock()
 
@@ -282,7 +283,7 @@ class Warehouse:
         """Publish everything written in the block at its end, or nothing if it fails."""
         with self._turn, Scratch(self.spark) as scratch:
             start = self.snapshot()
-            tx = Transaction(start, self.root, scratch)
+            tx = Transaction(start, self.root, scratch, self.own_writes)
             yield tx
             if (tx.tables, tx.marks) != (start.tables, start.marks):
                 self._publish(tx)
