@@ -8,17 +8,16 @@ from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import time_literal
-from guildhall.plans.merging import fold_corrections, replace_rows
+from guildhall.plans.merging import fold_corrections, remove_rows
 from guildhall.plans.register import OPEN_LOAD, close_load, current_load
 from guildhall.plans.reporting import AGES_AS_OF, refresh_report, report_as_of
 from guildhall.plans.syncing import ORDER_LOG_APPLIED
 from guildhall.session import run_together
 from guildhall.sources.files import bytes_under
-from guildhall.sources.warehouse import Segment, Transaction, Warehouse, rows_per_partition
+from guildhall.sources.warehouse import Segment, Transaction, Warehouse
 from guildhall.tables import (
     APPLIED_ORDER_STATES,
     BUYER_SKETCHES,
@@ -80,16 +79,13 @@ def withdraw_loads(warehouse: Warehouse, since: datetime, as_of: date) -> None:
     late = F.col("load_dttm") >= time_literal(since)
     with warehouse.transaction() as tx:
 
-        def remove(table: Table, rows: DataFrame) -> None:
-            replace_rows(tx, table, rows, rows.limit(0), rows_per_partition(table, rows))
-
         def withdraw(entity: Entity) -> None:
             written = tx.append(entity.pending, tx.read(entity.table).where(late).withColumn("previous", F.lit(None)))
-            remove(entity.table, tx.read_segments(entity.table, written))
+            remove_rows(tx, entity.table, tx.read_segments(entity.table, written))
 
         if tx.segments(APPLIED_ORDER_STATES):
             seen = tx.read(APPLIED_ORDER_STATES).join(tx.read(F_ORDERS).where(late), "order_id", "left_semi")
-            remove(APPLIED_ORDER_STATES, tx.scratch.keep(seen))
+            remove_rows(tx, APPLIED_ORDER_STATES, tx.scratch.keep(seen))
         run_together(tx.spark, *(partial(withdraw, entity) for entity in ENTITIES))
         refresh_report(tx, as_of)
 

@@ -60,6 +60,13 @@ def replace_rows(
         _rewrite(tx, table, outdated, rows, touched)
 
 
+def remove_rows(tx: Transaction, table: Table, rows: DataFrame) -> None:
+    """Take stored rows out of a table's own files. As a correction, a removal would hide a later row of its key."""
+    if touched := rows_per_partition(table, rows):
+        fold_corrections(tx, table)
+        _rewrite(tx, table, rows, rows.limit(0), touched)
+
+
 def fold_corrections(tx: Transaction, table: Table) -> None:
     """Write a table's corrections into its own files. Its rows stay the same."""
     if tx.has_corrections(table):
