@@ -17,6 +17,7 @@ from guildhall.tables import ORDER, Entity
 
 # A million keys make a hash table of at most about 100 MB.
 MOST_KEYS_TO_BROADCAST = 1_000_000
+ID_RANGES = 16
 
 
 def new_rows(source: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
@@ -27,11 +28,16 @@ def new_rows(source: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
 def narrowed_to(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows with some ids, along with any others that only a shuffle could rule out.
 
-    Ids grow with time, so for recent ones Parquet's statistics rule out the old files unread. If the ids
-    are few, they are also broadcast, and no other row is left.
+    Ids grow with time, so for recent ones Parquet's statistics rule out the old files unread. Several ranges
+    cover the ids, so that a few very old ones do not drag in all that lies between. If the ids are few, they
+    are also broadcast, and no other row is left.
     """
     count, lowest, highest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
-    in_range = rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    spans = [(lowest, highest)] if count else []
+    if count and highest - lowest > MOST_KEYS_TO_BROADCAST:
+        slot = F.expr(f"{key} DIV {(highest - lowest) // ID_RANGES + 1}").alias("slot")
+        spans = ids.where(F.isnotnull(key)).groupBy(slot).agg(F.min(key), F.max(key)).drop("slot").collect()
+    in_range = rows.where(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for low, high in spans) or "false")
     if count > MOST_KEYS_TO_BROADCAST:
         return in_range
     return in_range.join(F.broadcast(ids.select(key)), key, "left_semi")
