@@ -17,7 +17,9 @@ from guildhall.tables import ORDER, Entity
 
 # A million keys make a hash table of at most about 100 MB.
 MOST_KEYS_TO_BROADCAST = 1_000_000
+# A lookup covers its ids with this many ranges, unless they lie closer together than those of one file.
 ID_RANGES = 16
+IDS_IN_A_FILE = 1_000_000
 
 
 def new_rows(source: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
@@ -34,7 +36,7 @@ def narrowed_to(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """
     count, lowest, highest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
     spans = [(lowest, highest)] if count else []
-    if count and highest - lowest > MOST_KEYS_TO_BROADCAST:
+    if count and highest - lowest > IDS_IN_A_FILE:
         slot = F.expr(f"{key} DIV {(highest - lowest) // ID_RANGES + 1}").alias("slot")
         spans = ids.where(F.isnotnull(key)).groupBy(slot).agg(F.min(key), F.max(key)).drop("slot").collect()
     in_range = rows.where(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for low, high in spans) or "false")

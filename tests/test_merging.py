@@ -23,8 +23,9 @@ def test_a_small_delivery_is_compared_with_its_own_stored_rows_only(make_warehou
 
 def test_one_old_id_does_not_widen_the_lookup_to_all_later_ones(spark, monkeypatch):
     monkeypatch.setattr(changes, "MOST_KEYS_TO_BROADCAST", 0)
-    ids = spark.range(1).select(F.explode(F.lit([5, 99_996, 99_998])).alias("id"))
-    assert values(changes.narrowed_to(spark.range(100_000), ids, "id")) == [(5,), (99_996,), (99_997,), (99_998,)]
+    ids = spark.range(1).select(F.explode(F.lit([5, 2_000_001, 2_000_003])).alias("id"))
+    narrowed = changes.narrowed_to(spark.range(3_000_000), ids, "id")
+    assert values(narrowed) == [(5,), (2_000_001,), (2_000_002,), (2_000_003,)]
 
 
 @pytest.mark.parametrize("most_keys", [0, 1_000_000])
