@@ -62,12 +62,14 @@ def erase_warehouse(warehouse: Warehouse) -> None:
     Every table stays readable with its columns and types. The sources and their quarantines are left alone.
     The streams of orders forget what they have seen, and read their whole feed again when they are next started.
     """
+    tables = (*_DEPENDENT_TABLES, *WAREHOUSE_TABLES)
     with warehouse.transaction() as tx:
-        for table in (*_DEPENDENT_TABLES, *WAREHOUSE_TABLES):
+        if any(tx.tables.get(table.name) for table in tables):
+            tx.marks[ERASURES] = tx.marks.get(ERASURES, 0) + 1
+        for table in tables:
             tx.clear(table)
         for mark in (AGES_AS_OF, OPEN_LOAD, ORDER_LOG_APPLIED):
             tx.marks.pop(mark, None)
-        tx.marks[ERASURES] = tx.marks.get(ERASURES, 0) + 1
     log.info("Erased %s", ", ".join(table.name for table in WAREHOUSE_TABLES))
 
 
