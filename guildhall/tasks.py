@@ -22,6 +22,8 @@ Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, object]
 """Arrow arrays, numpy arrays or lists of one length, by column name."""
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
 _SHIPPING = Lock()
 
 
@@ -40,7 +42,13 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that it need not be installed on them."""
+    """Send this library to the executors, once, so that it need not be installed on them.
+
+    A session that has not chosen a size for Arrow batches also gets a small one. Spark's default only takes more
+    memory here, in the JVM and again in each worker.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     with _SHIPPING:
         _ship(spark.sparkContext)
 
