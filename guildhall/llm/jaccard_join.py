@@ -114,8 +114,10 @@ def _sieve(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select("row_key", "text").sortWithinPartitions("row_key")
     return (
         map_batches(texts, partial(_all_cells, similarity, n_parts), f"{packs}, keys binary")
+        .repartitionById(n_parts, "part")
         .groupBy("part")
         .applyInArrow(lambda cells: _shared_cells(cells, n_parts), packs)
+        .repartitionById(n_parts, "part")
         .groupBy("part")
         .applyInArrow(_holders_of_enough, "row_key long")
     )
