@@ -32,6 +32,8 @@ from guildhall.tasks import Batches, Columns, map_batches
 
 KNOWN_SHARED = 0
 PACKED = {"keys": np.uint64, "holders": np.int64, "needed": np.int32}
+# A task holds the cells of one part at a time, so this bounds its memory however few tasks there are.
+TEXT_BYTES_PER_PART = 24 << 20
 TILE_MEMBERS = 256
 
 
@@ -108,16 +110,17 @@ def _sieve(docs: DataFrame, similarity: Similarity) -> DataFrame:
     This is the one step that moves every cell of the corpus, so the cells travel packed, many to a row: first to
     meet the cells that equal them, and then, if there were any, to meet their holder's other shared cells.
     """
-    n_parts = shuffle_partitions(docs.sparkSession)
+    n_tasks, text_bytes = shuffle_partitions(docs.sparkSession), docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    n_parts = n_tasks * (1 + (text_bytes or 0) // (n_tasks * TEXT_BYTES_PER_PART))
     packs = "part int, holders binary, needed binary"
     # Where a cell goes depends on the rows beside it, so a task that runs again must see them in the same order.
     texts = docs.select("row_key", "text").sortWithinPartitions("row_key")
     return (
         map_batches(texts, partial(_all_cells, similarity, n_parts), f"{packs}, keys binary")
-        .repartitionById(n_parts, "part")
+        .repartitionById(n_tasks, "part")
         .groupBy("part")
         .applyInArrow(lambda cells: _shared_cells(cells, n_parts), packs)
-        .repartitionById(n_parts, "part")
+        .repartitionById(n_tasks, "part")
         .groupBy("part")
         .applyInArrow(_holders_of_enough, "row_key long")
     )

@@ -75,7 +75,9 @@ def test_a_large_family_needs_no_pairs_beyond_its_centre(spark, monkeypatch):
     assert counts == [0]
 
 
-def test_pairs_are_all_links_between_different_sets(spark):
+def test_pairs_are_all_links_between_different_sets_however_the_work_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TEXT_BYTES_PER_PART", 5_000)
+    monkeypatch.setattr(jaccard_join, "TILE_MEMBERS", 4)
     rows = [*enumerate(drifting_families(3, [2, 30, 1_000])), (99, None)]
     sets, first_with = [frozenset(shingles(text, 5)) for _, text in rows], {}
     owners = [first_with.setdefault(own or doc_id, doc_id) for (doc_id, _), own in zip(rows, sets)]
