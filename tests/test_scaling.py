@@ -18,6 +18,7 @@ from guildhall.operators import (
     sketches,
     staleness,
 )
+from guildhall.operators.components import connected_components
 from guildhall.operators.predictions import CompletionModel
 from guildhall.operators.statistics import median_and_mean
 from guildhall.plans import reporting
@@ -141,6 +142,9 @@ def test_linking_accounts_splits_a_hot_e_mail_and_its_hub(spark):
     )
     with settings(spark, AS_IF_HUGE):
         plans.append(final_plan(accounts.link_accounts(shared, Watched(spark))))
+        # Spokes that all merge into their hub compress to nothing at this size, so here the hub has the highest id.
+        star = shared.selectExpr("customer_id AS node", f"{2**63 - 1} AS neighbour")
+        connected_components(star, Watched(spark))
     assert set(re.findall(r"Join\(skew=true\) \[(\w+)#", "".join(plans))) >= {"text", "neighbour", "component"}
 
 
