@@ -7,7 +7,10 @@ earliest ranked document stays and the others are cut out. There are two kinds o
 - Windows of words, which catch a passage that starts inside a line or was wrapped anew. They are picked by winnowing
   (Schleimer, Wilkerson and Aiken, SIGMOD 2003), so that every copy of a long passage yields the same ones.
 
-Only digests and offsets are grouped. The texts are shuffled once, to meet the spans that they lose.
+The picked windows stop a few words short of a repeat's ends. So around the windows at those ends, and nowhere else,
+every passage is hashed as well, which finds the ends to the word.
+
+Only digests and offsets are grouped. The texts are joined twice: with those windows, and with the spans that they lose.
 """
 
 from __future__ import annotations
@@ -18,11 +21,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from guildhall.llm.arrays import owners_of, run_starts
+from guildhall.llm.arrays import from_lists, owners_of, ranges, run_starts
 from guildhall.llm.steps import NULL_ID_KEY, Steps, document_key, slices
 from guildhall.llm.words import Utf8, hash_runs, hash_strings
 from guildhall.tasks import Batches, Columns, map_batches
@@ -30,43 +33,77 @@ from guildhall.tasks import Batches, Columns, map_batches
 WHITE_SPACE = " \t\n\v\f\r"
 DOCUMENT = ["id_key", "row_key"]
 DIGEST = ["digest_high", "digest_low"]
+UNIT = "rank double, id_key long, row_key long, digest_high long, digest_low long, start int, end int, window_at int"
 SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "kept_in": pa.int64()})
 CUT = pa.struct({"text": pa.string(), "removed": pa.list_(SPAN)})
 
 
+class HashedWords:
+    """The normalised words of a batch of documents, numbered throughout. Word `i` lies in the row `owners[i]`."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self._batch, self.texts = batch, Utf8(batch["text"])
+        self.starts, self._ends = self.texts.word_spans()
+        words = self.texts.words_at(self.starts, self._ends)
+        self.hashes = hash_strings(pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD")))[words.codes]
+        self.bounds, self.owners = words.bounds, owners_of(words.bounds)
+
+    def units(self, firsts: np.ndarray, lengths: np.ndarray, is_window: np.ndarray) -> Columns:
+        """One row per run of words: its document, its 128-bit digest and its offsets in code points.
+
+        A window also has its offset in words, as `window_at`.
+        """
+        rows = self.owners[firsts]
+        origin, start, end = self.texts.code_points_before(
+            np.stack([self.texts.bounds[rows], self.starts[firsts], self._ends[firsts + lengths - 1]])
+        )
+        return {
+            **{name: self._batch[name].take(rows) for name in ("rank", *DOCUMENT)},
+            **{name: half.view(np.int64) for name, half in zip(DIGEST, hash_runs(self.hashes, firsts, lengths))},
+            "start": start - origin,
+            "end": end - origin,
+            "window_at": pa.array(firsts - self.bounds[rows], pa.int32(), mask=~is_window),
+        }
+
+
 @dataclass(frozen=True)
 class Units:
     """What is compared. Case, spacing and Unicode compatibility forms are ignored.
 
     `line_breaks` of 1 takes lines, and 2 takes paragraphs between blank lines. Those of fewer than `min_words` words
-    are left alone. No repeat of `passage_words` words survives whole, wherever it lies; up to a third of that many
-    words may stay at either end of one that does not fill its lines. None compares lines or paragraphs only.
+    are left alone. A repeat of `passage_words` words or more is cut whole, wherever it lies, and one of two thirds as
+    many may be. None compares lines or paragraphs only.
     """
 
     line_breaks: int = 1
     min_words: int = 4
     passage_words: int | None = 50
 
+    @property
+    def slack(self) -> int:
+        """How many words a passage has beyond a window."""
+        return self.passage_words // 3
+
+    @property
+    def window_words(self) -> int:
+        return self.passage_words - self.slack
+
     def digests(self, batches: Batches) -> Iterator[Columns]:
-        """One row per unit: its document, its offsets in code points and its 128-bit digest."""
+        """The lines and the picked windows of each document."""
+        for words in map(HashedWords, slices(batches, "text")):
+            lines = self._lines(words.texts, words.starts, words.owners)
+            firsts, lengths = np.hstack([lines, self._windows(words.hashes, words.owners)])
+            yield words.units(firsts, lengths, np.arange(len(firsts)) >= lines.shape[1])
+
+    def passages(self, batches: Batches) -> Iterator[Columns]:
+        """Each passage that holds one of its document's `windows`."""
         for batch in slices(batches, "text"):
-            texts = Utf8(batch["text"])
-            starts, ends = texts.word_spans()
-            words = texts.words_at(starts, ends)
-            hashes = hash_strings(pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD")))[words.codes]
-            owners = owners_of(words.bounds)
-
-            firsts, lengths = np.hstack([self._lines(texts, starts, owners), self._windows(hashes, owners)])
-            rows = owners[firsts]
-            origin, start, end = texts.code_points_before(
-                np.stack([texts.bounds[rows], starts[firsts], ends[firsts + lengths - 1]])
-            )
-            yield {
-                **{name: batch[name].take(rows) for name in ("rank", *DOCUMENT)},
-                **{name: half.view(np.int64) for name, half in zip(DIGEST, hash_runs(hashes, firsts, lengths))},
-                "start": start - origin,
-                "end": end - origin,
-            }
+            words, (windows, bounds) = HashedWords(batch), from_lists(batch["windows"])
+            rows = owners_of(bounds)
+            lowest = np.maximum(windows - self.slack, 0)
+            highest = np.minimum(windows, np.diff(words.bounds)[rows] - self.passage_words)
+            firsts = np.unique(ranges(words.bounds[rows] + lowest, np.maximum(highest - lowest + 1, 0)))
+            yield words.units(firsts, np.full(len(firsts), self.passage_words), np.zeros(len(firsts), bool))
 
     def _lines(self, texts: Utf8, starts: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """The first word and the length of each line or paragraph that is long enough."""
@@ -80,8 +117,7 @@ class Units:
         """The first word and the length of each window that has the lowest hash in some passage."""
         if not self.passage_words or len(hashes) < self.passage_words:
             return np.empty((2, 0), np.int64)
-        slack = self.passage_words // 3
-        width = self.passage_words - slack
+        slack, width = self.slack, self.window_words
         running = np.cumsum(np.insert(hashes, 0, 0))
         windows = (running[width:] - running[:-width]) | 1
         # A window that runs into the next text gets the lowest hash of all, so the passages that hold it pick no other.
@@ -103,13 +139,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     that only share an id are different documents, ordered by a hash of their texts.
     """
     rank = F.coalesce((F.lit(0) if rank is None else rank).cast("double"), F.lit(float("inf")))
-    found = map_batches(
-        docs.select(rank.alias("rank"), *document_key(), "text"),
-        units.digests,
-        "rank double, id_key long, row_key long, digest_high long, digest_low long, start int, end int",
-    )
-    with Steps(docs.sparkSession) as steps:
-        spans = Steps(docs.sparkSession).keep(_later_occurrences(steps.keep(found), steps))
+    spans = _repeated_spans(docs.select(rank.alias("rank"), *document_key(), "text"), units)
 
     cut = F.arrow_udf(_cut_all, from_arrow_type(CUT))
     text = F.coalesce("cut.text", "row.text")
@@ -127,23 +157,48 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     )
 
 
-def _later_occurrences(units: DataFrame, steps: Steps) -> DataFrame:
+def _repeated_spans(texts: DataFrame, units: Units) -> DataFrame:
     """Per document, the sorted `spans` of its units that occur earlier somewhere."""
-    # Most units are unique. Counting bare digests first spares them the wide aggregate that finds the earliest.
-    repeated = steps.keep(units.groupBy(*DIGEST).count().where(F.col("count") > 1).drop("count"))
-    occurrences = steps.keep(units.join(repeated, DIGEST, "left_semi"))
-    earliest = F.min(F.struct("rank", *DOCUMENT, "end")).alias("first")
-    firsts = steps.keep(occurrences.groupBy(*DIGEST).agg(earliest))
+    with Steps(texts.sparkSession) as steps:
+        repeats = _repeats(map_batches(texts, units.digests, UNIT), steps)
+        later = _later_occurrences(repeats, steps)
+        if units.passage_words:
+            ends = repeats.join(steps.keep(_windows_at_ends(later, units)), DIGEST, "left_semi")
+            ends = steps.keep(ends.groupBy(*DOCUMENT).agg(F.collect_set("window_at").alias("windows")))
+            passages = _repeats(map_batches(texts.join(ends, DOCUMENT), units.passages, UNIT), steps)
+            later = later.union(_later_occurrences(passages, steps))
+        spans = F.sort_array(F.collect_set(F.struct("start", "end", "kept_in")))
+        return Steps(texts.sparkSession).keep(later.groupBy(*DOCUMENT).agg(spans.alias("spans")))
+
+
+def _repeats(units: DataFrame, steps: Steps) -> DataFrame:
+    """The units whose digest occurs more than once. Most do not, and are spared the aggregate that finds the first."""
+    with Steps(units.sparkSession) as counting:
+        units = counting.keep(units)
+        repeated = counting.keep(units.groupBy(*DIGEST).count().where(F.col("count") > 1).drop("count"))
+        return steps.keep(units.join(repeated, DIGEST, "left_semi"))
+
+
+def _later_occurrences(repeats: DataFrame, steps: Steps) -> DataFrame:
+    """The units that follow the first with their digest, each with the id of the document that it is `kept_in`."""
+    firsts = steps.keep(repeats.groupBy(*DIGEST).agg(F.min(F.struct("rank", *DOCUMENT, "end")).alias("first")))
     elsewhere = (F.col("id_key") != F.col("first.id_key")) | (F.col("row_key") != F.col("first.row_key"))
-    span = F.struct("start", "end", F.nullif(F.col("first.id_key"), F.lit(NULL_ID_KEY)).alias("kept_in"))
     return (
-        occurrences.join(firsts, DIGEST)
+        repeats.join(firsts, DIGEST)
         .where(elsewhere | (F.col("start") >= F.col("first.end")))
-        .groupBy(*DOCUMENT)
-        .agg(F.sort_array(F.collect_set(span)).alias("spans"))
+        .withColumn("kept_in", F.nullif(F.col("first.id_key"), F.lit(NULL_ID_KEY)))
     )
 
 
+def _windows_at_ends(later: DataFrame, units: Units) -> DataFrame:
+    """The digests of the windows beside which some document may have repeated words that no other window cuts."""
+    in_text = Window.partitionBy(*DOCUMENT).orderBy("window_at")
+    before = F.count("*").over(in_text.rangeBetween(-units.window_words, -units.slack))
+    after = F.count("*").over(in_text.rangeBetween(units.slack, units.window_words))
+    windows = later.where(F.isnotnull("window_at")).select(*DOCUMENT, "window_at", *DIGEST).distinct()
+    return windows.withColumn("at_end", F.least(before, after) == 0).where("at_end").select(DIGEST).distinct()
+
+
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every `width` consecutive values."""
     covered = 1

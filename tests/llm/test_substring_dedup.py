@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from guildhall.llm.substring_dedup import Units, remove_repeats
@@ -47,6 +48,36 @@ def test_no_passage_of_fifty_words_is_left_twice_and_fresh_prose_is_untouched(sp
         assert cleaned[doc_id].endswith(" ".join(text.split()[-9:]))
 
 
+@pytest.mark.parametrize("length", [2, 12, 50])
+def test_passages_are_cut_to_the_word_as_comparing_all_of_them_would(spark, length):
+    chance, units = random.Random(length), Units(min_words=10_000, passage_words=length)
+
+    def patchwork(doc_id):
+        for part in range(chance.randint(1, 4)):
+            start = chance.randrange(60 * length)
+            yield from (f"shared{place}" for place in range(start, start + chance.randint(1, 3 * length)))
+            yield from (f"own{doc_id}.{part}.{place}" for place in range(chance.choice([0, 1, 20])))
+
+    def repeated_words(width):
+        first_at, found = {}, set()
+        for doc_id, words in enumerate(texts):
+            for at in range(len(words) - width + 1):
+                if first_at.setdefault(tuple(words[at : at + width]), (doc_id, at)) <= (doc_id, at - width):
+                    found |= {(doc_id, place) for place in range(at, at + width)}
+        return found
+
+    texts = [list(patchwork(doc_id)) for doc_id in range(80)]
+    rows = list(enumerate(map(" ".join, texts)))
+    cut = {
+        (doc_id, place)
+        for doc_id, removed in remove_repeats(documents(spark, rows), units).select("doc_id", "removed").collect()
+        for span in removed
+        for place in range(*(len(rows[doc_id][1][:offset].split()) for offset in span[:2]))
+    }
+    assert len(cut) > 20 * length
+    assert repeated_words(length) <= cut <= repeated_words(units.window_words)
+
+
 def test_paragraphs_stay_in_the_best_ranked_document(spark):
     rows = [(1, "a b\nc d\n\nown words"), (2, "a b\nc d\ne"), (3, "mine\n\na b c\nd")]
     cleaned = remove_repeats(documents(spark, rows), Units(line_breaks=2), rank=-F.col("doc_id"))
