@@ -17,7 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.llm.steps import columns_of
+from guildhall.llm.steps import Steps, columns_of
 from guildhall.llm.words import to_strings
 from guildhall.session import shuffle_partitions
 from guildhall.sources.literals import literal_rows
@@ -25,7 +25,7 @@ from guildhall.tasks import Batches, Columns, map_batches
 
 VERDICTS = ("allow", "block")
 SAMPLES_PER_RANGE = 30
-MATCH = "page_id long, url string, rule string, verdict string"
+MATCH = "row long, page_id long, url string, rule string, verdict string"
 
 
 def url_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -63,16 +63,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         _key(_labels(F.col("host")), F.col("path")), F.concat("host", "path").alias("rule"), "verdict"
     )
     url = F.col("url")
-    probes = pages.select(F.col("page_id").cast("long"), "url", F.explode(F.lit(depths)).alias("depth")).select(
-        _key(F.slice(_labels(host_of(url)), 1, F.col("depth")), path_of(url)), "page_id", "url"
+    # Stored with the rows, their numbers tell even equal rows apart and are the same for a task that runs again.
+    numbered = pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url")
+    probes = (
+        Steps(pages.sparkSession)
+        .keep(numbered)
+        .withColumn("depth", F.explode(F.lit(depths)))
+        .select(_key(F.slice(_labels(host_of(url)), 1, F.col("depth")), path_of(url)), *numbered.columns)
     )
 
     entries = _in_sorted_ranges(probes.unionByName(intervals, allowMissingColumns=True))
     return (
         map_batches(entries, _sweep, MATCH)
-        .groupBy("page_id", "url")
-        .agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best"), F.count("*").alias("probes"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "probes", F.lit(len(depths)))))
+        .groupBy(*numbered.columns)
+        .agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best"))
         .select(
             "page_id",
             host_of(url).alias("host"),
@@ -103,7 +107,7 @@ def _in_sorted_ranges(entries: DataFrame) -> DataFrame:
     A probe is placed by its key plus a salt. That leaves it within its rules' intervals, and splits a hot URL.
     """
     n_ranges = shuffle_partitions(entries.sparkSession)
-    salt = F.when(F.col("rule").isNull(), F.hex(F.xxhash64("page_id", "url")))
+    salt = F.when(F.col("rule").isNull(), F.hex(F.xxhash64("row")))
     entries = entries.withColumn("place", F.concat_ws("", "key", salt))
     share = min(1.0, SAMPLES_PER_RANGE * n_ranges / max(1, entries.count()))
     sample = sorted(row.place for row in entries.select("place").sample(share, seed=0).collect())

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from guildhall.llm import queries, queries_sql
+from guildhall.llm import queries, queries_sql, url_filter
 from guildhall.llm.url_filter import judge_urls, url_rules
 from tests.llm.corpus import pages, with_clashing_columns
 from tests.support import assert_matches_sql, in_order, values
@@ -50,6 +50,21 @@ def test_nested_rules_and_a_hot_url_match_trying_every_rule(spark):
     assert values(judged, "page_id", "verdict", "rule") == expected
 
 
+def test_a_row_that_fills_the_table_is_spread_over_the_ranges(spark, monkeypatch):
+    in_sorted_ranges, sizes = url_filter._in_sorted_ranges, []
+
+    def measured(entries):
+        dealt = in_sorted_ranges(entries)
+        sizes.extend(size for _, size in dealt.groupBy("range").count().collect())
+        return dealt
+
+    monkeypatch.setattr(url_filter, "_in_sorted_ranges", measured)
+    copies = pages(spark, [(None, "https://example.net/", None)] * 6_000)
+    judged = judge_urls(copies, url_rules(spark, [("block", "net", "/")]))
+    assert values(judged, "page_id", "verdict") == [(None, "block")] * 6_000
+    assert max(sizes) < 1_500
+
+
 @pytest.mark.parametrize(
     ("rules", "outcome"),
     [
