@@ -28,6 +28,8 @@ from guildhall.tasks import Batches, Columns, map_batches
 
 SEQUENCE_LENGTH = 4096
 WORDS_PER_CALL = 256
+# Pieces that nothing tells apart are dealt out one by one if they would take more than this share of a shard.
+CROWD_SHARE = 0.05
 PLAIN_WORD = re.compile("[a-z]+")
 
 
@@ -68,13 +70,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, shard_pieces
 
     The pieces are dealt by hash into shards of about `shard_pieces`, which are packed side by side. Each shard has
     the corpus's mix of lengths, so this costs about one part-filled sequence per shard. Equal lengths go in the order
-    of their ids, and the result does not depend on how the input is partitioned.
+    of their ids. The result does not depend on how the input is partitioned, unless a crowd of pieces agrees in all
+    three columns: those are spread over the shards by their places in the input.
     """
-    pieces = Steps(pieces.sparkSession).keep(pieces.drop("sequence_id", "offset"))
+    steps = Steps(pieces.sparkSession)
+    lots = {"sequence_id": F.xxhash64("doc_id", "piece", "length"), "offset": F.monotonically_increasing_id()}
+    pieces = steps.keep(pieces.drop(*lots).withColumns(lots))
     n_shards = max(1, -(-pieces.count() // shard_pieces))
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_shards))
+    sizes = pieces.groupBy(F.col("sequence_id").alias("lot")).count()
+    crowds = steps.keep(sizes.where(F.col("count") > CROWD_SHARE * shard_pieces))
+    in_crowd = pieces["sequence_id"] == crowds["lot"]
     in_order = (
-        pieces.withColumns({"sequence_id": shard, "offset": F.lit(0).cast("long")})
+        pieces.join(crowds, in_crowd, "left_anti")
+        .union(pieces.join(crowds, in_crowd, "left_semi").withColumn("sequence_id", F.xxhash64("offset")))
+        .withColumn("sequence_id", F.pmod("sequence_id", F.lit(n_shards)))
         .repartitionById(n_shards, F.col("sequence_id").cast("int"))
         .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
     )

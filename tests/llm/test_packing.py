@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -57,6 +57,15 @@ def test_shards_give_nearly_full_sequences_that_hold_every_piece(spark):
     assert values(pack_pieces(pieces.repartition(3), 256, shard_pieces=400), *places) == values(packed, *places)
 
 
+def test_a_row_that_fills_half_the_table_is_spread_over_the_shards(spark):
+    pieces = spark.range(8_000).selectExpr("IF(id % 2 = 0, id, NULL) AS doc_id", "0 AS piece", "64L AS length")
+    packed = pack_pieces(with_clashing_columns(pieces, "lot"), 256, shard_pieces=1_000)
+    places = values(packed, "sequence_id", "offset")
+    assert values(packed, "doc_id") == values(pieces, "doc_id")
+    assert len(set(places)) == 8_000
+    assert max(Counter(sequence_id % 8 for sequence_id, _ in places).values()) < 1_200
+
+
 def test_no_documents(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_file(WORD_TOKENIZER), 1)).collect() == []
 
