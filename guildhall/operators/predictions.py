@@ -5,9 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +15,10 @@ from guildhall.sources.scratch import Scratch
 # An effect is estimated as if this many more orders had shown no effect at all.
 PRIOR_ORDERS = {"category": 2, "craftsman_id": 3, "product_id": 10}
 
-# How many features the type model hashes all words into. It holds that many weights for each category.
+# How many features the type model hashes all words into. It holds at most that many weights for each category.
 TYPE_FEATURES = 1 << 15
+# Each feature counts as if it had been seen this much more often with every category.
+SMOOTHING = 0.05
 
 
 @dataclass(frozen=True)
@@ -92,26 +91,57 @@ def _product_terms() -> Column:
     return F.array_distinct(F.concat(name_words, words("product_description"), F.array(price_band)))
 
 
-def fit_type_model(examples: DataFrame, num_features: int = TYPE_FEATURES) -> PipelineModel:
-    """Naive Bayes from hashed `terms` to `given_type`. Hashing keeps its size apart from the vocabulary's."""
-    indexer = StringIndexer(inputCol="given_type", outputCol="label").fit(examples)
-    categories = indexer.labelsArray[0]
-    stages = [
-        indexer,
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features),
-        NaiveBayes(smoothing=0.05),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(categories)),
-    ]
-    return PipelineModel(Pipeline(stages=stages).fit(examples).stages[1:])
+@dataclass(frozen=True)
+class TypeModel:
+    """Naive Bayes from hashed `terms` to `given_type`. Hashing keeps its size apart from the vocabulary's.
+
+    Types are free text, so there may be any number of them. The weights are therefore a table, with a row only for
+    a feature and a type that were seen together.
+    """
+
+    num_features: int
+    commonest_type: str | None
+    weights: DataFrame
+
+    @classmethod
+    def fit(cls, examples: DataFrame, scratch: Scratch, num_features: int = TYPE_FEATURES) -> TypeModel:
+        """Read the examples once, into counts per feature and type. Each must have at least one term."""
+        counts = scratch.keep(
+            examples.select(F.col("given_type").alias("type"), F.posexplode("terms").alias("place", "term"))
+            .groupBy("type", _feature(num_features))
+            .agg(F.count("*").alias("uses"), F.count_if(F.col("place") == 0).alias("products"))
+        )
+        unseen = F.log(SMOOTHING / (F.sum("uses") + SMOOTHING * num_features)).alias("unseen")
+        types = scratch.keep(counts.groupBy("type").agg(F.log(F.sum("products")).alias("prior"), unseen))
+        gain = F.log1p(F.col("uses") / SMOOTHING).alias("gain")
+        weights = scratch.keep(counts.join(types, "type").select("feature", "type", "prior", "unseen", gain))
+        return cls(num_features, types.agg(F.max(F.struct("prior", "type")).type).first()[0], weights)
+
+    def predict(self, products: DataFrame) -> DataFrame:
+        """Add `predicted_type`: the likeliest type that shares a feature with the product, or else the commonest."""
+        score = F.col("prior") + F.col("n_terms") * F.col("unseen") + F.col("gain")
+        likeliest = (
+            products.select("product_id", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))
+            .select("product_id", "n_terms", _feature(self.num_features))
+            .join(self.weights, "feature")
+            .groupBy("product_id", "n_terms", "type", "prior", "unseen")
+            .agg(F.sum("gain").alias("gain"))
+            .groupBy("product_id")
+            .agg(F.max(F.struct(F.round(score, 6), "type")).type.alias("predicted_type"))
+        )
+        proposed = F.coalesce("predicted_type", F.lit(self.commonest_type))
+        return products.join(likeliest, "product_id", "left").withColumn("predicted_type", proposed)
+
+
+def _feature(num_features: int) -> Column:
+    return F.pmod(F.xxhash64("term"), F.lit(num_features)).alias("feature")
 
 
-def predict_product_type(products: DataFrame, split: datetime, num_features: int = TYPE_FEATURES) -> DataFrame:
+def predict_product_type(
+    products: DataFrame, split: datetime, scratch: Scratch, num_features: int = TYPE_FEATURES
+) -> DataFrame:
     """Learn from the typed products loaded before `split` and propose a type for all the others."""
     products = products.withColumns({"given_type": common_category(), "terms": _product_terms()})
     is_example = F.isnotnull("given_type") & (F.col("load_dttm") < time_literal(split))
-    examples, others = products.where(is_example), products.where(~is_example)
-    if examples.isEmpty():
-        predicted = others.withColumn("predicted_type", F.lit(None).cast("string"))
-    else:
-        predicted = fit_type_model(examples, num_features).transform(others)
-    return predicted.select("product_id", "predicted_type", "given_type")
+    model = TypeModel.fit(products.where(is_example), scratch, num_features)
+    return model.predict(products.where(~is_example)).select("product_id", "predicted_type", "given_type")

@@ -13,6 +13,8 @@ QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
 # 2^14 registers give a standard error of 0.8%. A sketch of a few buyers takes only a few bytes.
 BUYER_SKETCH_BITS = 14
+# The scan's frequent-items summaries are merged in this many groups, side by side.
+SUMMARY_GROUPS = 32
 
 
 def completion_percentiles(orders: DataFrame, products: DataFrame, accuracy: int = 1_000) -> DataFrame:
@@ -62,12 +64,12 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 def bestsellers(orders: DataFrame, products: DataFrame, one_in: int = 500) -> DataFrame:
     """The products that take at least one in `one_in` of all orders.
 
-    A frequent-items summary names at most 2 * `one_in` candidates and cannot miss such a product. A
-    second scan counts those one by one and all others together, so neither scan shuffles a row per
-    product. The result has at most `one_in` rows, which is why it may be broadcast.
+    A first scan names a bounded number of candidates and cannot miss such a product. A second scan
+    counts those one by one and all others together, so neither scan shuffles a row per product. The
+    result has at most `one_in` rows, which is why it may be broadcast.
     """
     ordered = orders.select("product_id").where(F.col("product_id").isNotNull())
-    candidates = ordered.stat.freqItems(["product_id"], support=1 / (2 * one_in)).first()[0]
+    candidates = _frequent_somewhere(ordered, one_in)
     candidate = F.when(F.expr(f"product_id IN ({', '.join(map(str, candidates)) or 'NULL'})"), F.col("product_id"))
     frequent = (
         ordered.groupBy(candidate.alias("product_id"))
@@ -79,3 +81,17 @@ def bestsellers(orders: DataFrame, products: DataFrame, one_in: int = 500) -> Da
     return frequent.join(F.broadcast(described), "product_id", "left").select(
         "product_id", "product_name", "product_type", "approx_orders"
     )
+
+
+def _frequent_somewhere(ordered: DataFrame, one_in: int) -> list[int]:
+    """Up to 2 * `one_in` products per group of tasks. What has a share of all orders has it in some group too."""
+    # With room for this many products, a summary is off by less than half the share.
+    top = F.expr(f"approx_top_k(product_id, {2 * one_in}, {8 * one_in})")
+    frequent = (
+        ordered.withColumn("tasks", F.spark_partition_id() % SUMMARY_GROUPS)
+        .groupBy("tasks")
+        .agg(F.count("*").alias("orders"), top.alias("top"))
+        .select("orders", F.inline("top"))
+        .where(F.col("count") * 2 * one_in >= F.col("orders"))
+    )
+    return sorted({row.item for row in frequent.collect()})

@@ -42,4 +42,4 @@ def predict_completion_days(spark: SparkSession, data_dir: str, split: datetime
 
 def predict_product_type(spark: SparkSession, data_dir: str, split: datetime = TRAINING_END) -> DataFrame:
     """A proposed type for each product that has none or was loaded since `split`, learned from its texts."""
-    return predictions.predict_product_type(reader(spark, data_dir)(D_PRODUCTS), split)
+    return predictions.predict_product_type(reader(spark, data_dir)(D_PRODUCTS), split, Scratch(spark))

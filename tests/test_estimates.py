@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from guildhall.operators import predictions
+from guildhall.operators import predictions, sketches
 from guildhall.queries import estimates
 from guildhall.queries.reports_sql import DONE_DAYS, PERIOD
 from guildhall.queries.workspace import reader
@@ -138,10 +138,19 @@ def test_completion_days_with_no_example(spark, tmp_path):
     assert values(estimates.predict_completion_days(spark, data_dir)) == [(1, 0.0, None)]
 
 
-def test_the_type_model_keeps_its_width_with_hundreds_of_types(spark):
+def test_the_type_model_keeps_its_width_with_hundreds_of_types(spark, scratch):
     examples = spark.range(0, 520, numPartitions=1).selectExpr(
-        "'type' || id AS given_type", "array('a' || id, 'b' || id) AS terms"
+        "id AS product_id", "'type' || id AS given_type", "array('a' || id, 'b' || id) AS terms"
     )
-    model = predictions.fit_type_model(examples)
-    assert model.stages[0].getNumFeatures() == predictions.TYPE_FEATURES
-    assert model.transform(examples).where("predicted_type = given_type").count() == 520
+    model = predictions.TypeModel.fit(examples, scratch)
+    assert model.num_features == predictions.TYPE_FEATURES
+    assert model.weights.count() <= 2 * 520
+    assert model.predict(examples).where("predicted_type = given_type").count() == 520
+
+
+def test_bestsellers_right_at_the_share_are_found_whether_spread_out_or_in_one_task(spark):
+    product_id = "CASE WHEN id % 50 = 0 THEN -1 WHEN id < 4082 THEN -2 WHEN id % 51 = 1 THEN -3 ELSE id END"
+    orders = spark.range(0, 200_000, numPartitions=40).selectExpr(f"{product_id} AS product_id")
+    products = spark.sql("SELECT -1L AS product_id, 'kite' AS product_name, 'toys' AS product_type")
+    found = sketches.bestsellers(orders, products, one_in=50)
+    assert values(found) == [(-2, None, None, 4_000), (-1, "kite", "toys", 4_000)]
