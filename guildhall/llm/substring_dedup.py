@@ -7,8 +7,8 @@ earliest ranked document stays and the others are cut out. There are two kinds o
 - Windows of words, which catch a passage that starts inside a line or was wrapped anew. They are picked by winnowing
   (Schleimer, Wilkerson and Aiken, SIGMOD 2003), so that every copy of a long passage yields the same ones.
 
-The picked windows stop a few words short of a repeat's ends. So around the windows at those ends, and nowhere else,
-every passage is hashed as well, which finds the ends to the word.
+The picked windows stop a few words short of a repeat's ends. So the passages that reach out from the windows at those
+ends are hashed as well, which finds the ends to the word.
 
 Only digests and offsets are grouped. The texts are joined twice: with those windows, and with the spans that they lose.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from guildhall.llm.arrays import from_lists, owners_of, ranges, run_starts
+from guildhall.llm.arrays import bounds_of, owners_of, ranges, run_starts, to_lists
 from guildhall.llm.steps import NULL_ID_KEY, Steps, document_key, slices
 from guildhall.llm.words import Utf8, hash_runs, hash_strings
 from guildhall.tasks import Batches, Columns, map_batches
@@ -96,12 +96,12 @@ class Units:
             yield words.units(firsts, lengths, np.arange(len(firsts)) >= lines.shape[1])
 
     def passages(self, batches: Batches) -> Iterator[Columns]:
-        """Each passage that holds one of its document's `windows`."""
+        """Each passage that starts `least` to `most` words before one of its document's `windows`."""
         for batch in slices(batches, "text"):
-            words, (windows, bounds) = HashedWords(batch), from_lists(batch["windows"])
-            rows = owners_of(bounds)
-            lowest = np.maximum(windows - self.slack, 0)
-            highest = np.minimum(windows, np.diff(words.bounds)[rows] - self.passage_words)
+            words, rows = HashedWords(batch), owners_of(bounds_of(batch["windows"].value_lengths().to_numpy()))
+            window_at, least, most = (field.to_numpy() for field in batch["windows"].flatten().flatten())
+            lowest = np.maximum(window_at - most, 0)
+            highest = np.minimum(window_at - least, np.diff(words.bounds)[rows] - self.passage_words)
             firsts = np.unique(ranges(words.bounds[rows] + lowest, np.maximum(highest - lowest + 1, 0)))
             yield words.units(firsts, np.full(len(firsts), self.passage_words), np.zeros(len(firsts), bool))
 
@@ -163,9 +163,10 @@ def _repeated_spans(texts: DataFrame, units: Units) -> DataFrame:
         repeats = _repeats(map_batches(texts, units.digests, UNIT), steps)
         later = _later_occurrences(repeats, steps)
         if units.passage_words:
-            ends = repeats.join(steps.keep(_windows_at_ends(later, units)), DIGEST, "left_semi")
-            ends = steps.keep(ends.groupBy(*DOCUMENT).agg(F.collect_set("window_at").alias("windows")))
-            passages = _repeats(map_batches(texts.join(ends, DOCUMENT), units.passages, UNIT), steps)
+            ends = repeats.where(F.isnotnull("window_at")).join(steps.keep(_windows_at_ends(later, units)), DIGEST)
+            windows = F.collect_set(F.struct("window_at", "least", "most")).alias("windows")
+            ends = steps.keep(ends.groupBy(*DOCUMENT).agg(windows))
+            passages = steps.keep(map_batches(texts.join(ends, DOCUMENT), units.passages, UNIT))
             later = later.union(_later_occurrences(passages, steps))
         spans = F.sort_array(F.collect_set(F.struct("start", "end", "kept_in")))
         return Steps(texts.sparkSession).keep(later.groupBy(*DOCUMENT).agg(spans.alias("spans")))
@@ -191,12 +192,29 @@ def _later_occurrences(repeats: DataFrame, steps: Steps) -> DataFrame:
 
 
 def _windows_at_ends(later: DataFrame, units: Units) -> DataFrame:
-    """The digests of the windows beside which some document may have repeated words that no other window cuts."""
-    in_text = Window.partitionBy(*DOCUMENT).orderBy("window_at")
-    before = F.count("*").over(in_text.rangeBetween(-units.window_words, -units.slack))
-    after = F.count("*").over(in_text.rangeBetween(units.slack, units.window_words))
-    windows = later.where(F.isnotnull("window_at")).select(*DOCUMENT, "window_at", *DIGEST).distinct()
-    return windows.withColumn("at_end", F.least(before, after) == 0).where("at_end").select(DIGEST).distinct()
+    """The digests of the windows beside which some document may have repeated words that no other window cuts.
+
+    The passages that reach such words start from `least` to `most` words before the window.
+    """
+    at, slack, width = F.col("window_at"), units.slack, units.window_words
+    in_text = Window.partitionBy(*DOCUMENT).orderBy(at)
+    uncut = {
+        "before": slack - (at - F.min(at).over(in_text.rangeBetween(-width, 0))),
+        "after": slack - (F.max(at).over(in_text.rangeBetween(0, width)) - at),
+    }
+    before, after = map(F.col, uncut)
+    return (
+        later.where(at.isNotNull())
+        .select(*DOCUMENT, at, *DIGEST)
+        .distinct()
+        .withColumns(uncut)
+        .where((before > 0) | (after > 0))
+        .groupBy(*DIGEST)
+        .agg(
+            F.min(F.when(after > 0, 0).otherwise(slack - before + 1)).alias("least"),
+            F.max(F.when(before > 0, slack).otherwise(after - 1)).alias("most"),
+        )
+    )
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -210,10 +228,22 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    results = (_cut(text.as_py(), own.as_py()) if own.is_valid else (None, []) for text, own in zip(texts, spans))
+    merged = _without_overlaps(spans).to_pylist()
+    results = (_cut(text.as_py(), own) if own else (None, []) for text, own in zip(texts, merged))
     return pa.array(results, CUT, size=len(texts))
 
 
+def _without_overlaps(spans: pa.Array) -> pa.Array:
+    """Lists of sorted spans, with each run of overlapping ones merged into its first. A null list becomes empty."""
+    bounds = bounds_of(spans.value_lengths().fill_null(0).to_numpy())
+    starts, ends, kept_in = spans.flatten().flatten()
+    origins = owners_of(bounds) << 32
+    reached = np.maximum.accumulate(np.append(-1, origins + ends.to_numpy()))
+    firsts = np.flatnonzero(origins + starts.to_numpy() > reached[:-1])
+    fields = [starts.take(firsts), np.maximum.reduceat(ends.to_numpy(), firsts), kept_in.take(firsts)]
+    return to_lists(pa.StructArray.from_arrays(fields, fields=list(SPAN)), np.searchsorted(firsts, bounds))
+
+
 def _cut(text: str, spans: list[dict]) -> tuple[str, list[dict]]:
     """The text without the sorted spans, and exactly what was taken out of it."""
     removed = spans[:1]
