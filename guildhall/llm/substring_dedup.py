@@ -11,23 +11,26 @@ The picked windows stop a few words short of a repeat's ends. So the passages th
 ends are hashed as well, which finds the ends to the word.
 
 Only digests and offsets are grouped. The texts are joined twice: with those windows, and with the spans that they lose.
+Each pass shuffles its units once, by digest. Very common digests are spread over all tasks instead. A sample of the
+documents tells which those are; it only decides where a unit is compared, and has no bearing on the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from guildhall.llm.arrays import bounds_of, owners_of, ranges, run_starts, to_lists
+from guildhall.llm.arrays import GOLDEN, bounds_of, mix, owners_of, ranges, run_starts, to_lists
 from guildhall.llm.steps import NULL_ID_KEY, Steps, document_key, slices
-from guildhall.llm.words import Utf8, hash_runs, hash_strings
+from guildhall.llm.words import Utf8, hash_strings
 from guildhall.tasks import Batches, Columns, map_batches
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -36,6 +39,9 @@ DIGEST = ["digest_high", "digest_low"]
 UNIT = "rank double, id_key long, row_key long, digest_high long, digest_low long, start int, end int, window_at int"
 SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "kept_in": pa.int64()})
 CUT = pa.struct({"text": pa.string(), "removed": pa.list_(SPAN)})
+SAMPLED_SHARE = 0.01
+COMMON_FROM = 3
+MOST_COMMON = 50_000
 
 
 class HashedWords:
@@ -59,7 +65,7 @@ class HashedWords:
         )
         return {
             **{name: self._batch[name].take(rows) for name in ("rank", *DOCUMENT)},
-            **{name: half.view(np.int64) for name, half in zip(DIGEST, hash_runs(self.hashes, firsts, lengths))},
+            **{name: half.view(np.int64) for name, half in zip(DIGEST, _digests(self.hashes, firsts, lengths))},
             "start": start - origin,
             "end": end - origin,
             "window_at": pa.array(firsts - self.bounds[rows], pa.int32(), mask=~is_window),
@@ -160,37 +166,61 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
 def _repeated_spans(texts: DataFrame, units: Units) -> DataFrame:
     """Per document, the sorted `spans` of its units that occur earlier somewhere."""
     with Steps(texts.sparkSession) as steps:
-        repeats = _repeats(map_batches(texts, units.digests, UNIT), steps)
-        later = _later_occurrences(repeats, steps)
+        sample = steps.keep(texts.sample(SAMPLED_SHARE, seed=0))
+        repeats = _repeats(texts, sample, units.digests, steps)
+        later = repeats.where("is_later")
         if units.passage_words:
-            ends = repeats.where(F.isnotnull("window_at")).join(steps.keep(_windows_at_ends(later, units)), DIGEST)
-            windows = F.collect_set(F.struct("window_at", "least", "most")).alias("windows")
-            ends = steps.keep(ends.groupBy(*DOCUMENT).agg(windows))
-            passages = steps.keep(map_batches(texts.join(ends, DOCUMENT), units.passages, UNIT))
-            later = later.union(_later_occurrences(passages, steps))
+            ends = steps.keep(_windows_by_document(repeats, steps.keep(_windows_at_ends(later, units))))
+            passages = _repeats(texts.join(ends, DOCUMENT), sample.join(ends, DOCUMENT), units.passages, steps)
+            later = later.union(passages.where("is_later"))
         spans = F.sort_array(F.collect_set(F.struct("start", "end", "kept_in")))
         return Steps(texts.sparkSession).keep(later.groupBy(*DOCUMENT).agg(spans.alias("spans")))
 
 
-def _repeats(units: DataFrame, steps: Steps) -> DataFrame:
-    """The units whose digest occurs more than once. Most do not, and are spared the aggregate that finds the first."""
-    with Steps(units.sparkSession) as counting:
-        units = counting.keep(units)
-        repeated = counting.keep(units.groupBy(*DIGEST).count().where(F.col("count") > 1).drop("count"))
-        return steps.keep(units.join(repeated, DIGEST, "left_semi"))
+def _repeats(
+    texts: DataFrame, sample: DataFrame, units_of: Callable[[Batches], Iterator[Columns]], steps: Steps
+) -> DataFrame:
+    """The units whose digest occurs more than once. Most occur once, and those are never stored.
 
-
-def _later_occurrences(repeats: DataFrame, steps: Steps) -> DataFrame:
-    """The units that follow the first with their digest, each with the id of the document that it is `kept_in`."""
-    firsts = steps.keep(repeats.groupBy(*DIGEST).agg(F.min(F.struct("rank", *DOCUMENT, "end")).alias("first")))
-    elsewhere = (F.col("id_key") != F.col("first.id_key")) | (F.col("row_key") != F.col("first.row_key"))
+    Each tells whether it `is_later` than the first with its digest, and the id of the document that one is `kept_in`.
+    The units of a digest that `is_common` are dealt out by document, and the first of them all is broadcast.
+    """
+    common = steps.keep(_common_digests(map_batches(sample, units_of, UNIT)))
+    is_common, earliest = F.col("is_common"), F.min(F.struct("rank", *DOCUMENT, "end"))
+    alike = Window.partitionBy(*DIGEST, "share")
+    repeats = steps.keep(
+        map_batches(texts, units_of, UNIT)
+        .join(F.broadcast(common), DIGEST, "left")
+        .withColumns({"is_common": is_common.isNotNull(), "share": F.when(is_common, F.col("row_key"))})
+        .withColumns({"first_of_share": earliest.over(alike), "count": F.count("*").over(alike)})
+        .where(is_common | (F.col("count") > 1))
+        .drop("share", "count")
+    )
+    firsts = steps.keep(repeats.where(is_common).groupBy(*DIGEST).agg(earliest.alias("first_of_all")))
+    id_key, row_key, end = (F.coalesce(f"first_of_all.{name}", f"first_of_share.{name}") for name in (*DOCUMENT, "end"))
+    is_later = (F.col("id_key") != id_key) | (F.col("row_key") != row_key) | (F.col("start") >= end)
     return (
-        repeats.join(firsts, DIGEST)
-        .where(elsewhere | (F.col("start") >= F.col("first.end")))
-        .withColumn("kept_in", F.nullif(F.col("first.id_key"), F.lit(NULL_ID_KEY)))
+        repeats.join(F.broadcast(firsts), DIGEST, "left")
+        .withColumns({"is_later": is_later, "kept_in": F.nullif(id_key, F.lit(NULL_ID_KEY))})
+        .drop("first_of_all", "first_of_share")
     )
 
 
+def _common_digests(sampled: DataFrame) -> DataFrame:
+    """The commonest digests, few enough to broadcast. Any other has too small a share of the units to slow a task."""
+    counts = sampled.groupBy(*DIGEST).count().where(F.col("count") >= COMMON_FROM)
+    return counts.orderBy(F.desc("count")).limit(MOST_COMMON).select(*DIGEST, F.lit(True).alias("is_common"))
+
+
+def _windows_by_document(repeats: DataFrame, at_ends: DataFrame) -> DataFrame:
+    """Per document, its `windows` whose digests are among those at the ends of repeats."""
+    is_common, windows = F.col("is_common"), repeats.where(F.isnotnull("window_at"))
+    rare = windows.where(~is_common).join(at_ends, [*DIGEST, "is_common"])
+    common = windows.where(is_common).join(F.broadcast(at_ends.where(is_common)), [*DIGEST, "is_common"])
+    listed = F.collect_set(F.struct("window_at", "least", "most")).alias("windows")
+    return rare.union(common).groupBy(*DOCUMENT).agg(listed)
+
+
 def _windows_at_ends(later: DataFrame, units: Units) -> DataFrame:
     """The digests of the windows beside which some document may have repeated words that no other window cuts.
 
@@ -205,11 +235,11 @@ def _windows_at_ends(later: DataFrame, units: Units) -> DataFrame:
     before, after = map(F.col, uncut)
     return (
         later.where(at.isNotNull())
-        .select(*DOCUMENT, at, *DIGEST)
+        .select(*DOCUMENT, at, *DIGEST, "is_common")
         .distinct()
         .withColumns(uncut)
         .where((before > 0) | (after > 0))
-        .groupBy(*DIGEST)
+        .groupBy(*DIGEST, "is_common")
         .agg(
             F.min(F.when(after > 0, 0).otherwise(slack - before + 1)).alias("least"),
             F.max(F.when(before > 0, slack).otherwise(after - 1)).alias("most"),
@@ -217,6 +247,19 @@ def _windows_at_ends(later: DataFrame, units: Units) -> DataFrame:
     )
 
 
+def _digests(hashes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Two 64-bit sums of each run of hashed words, in which every place has its own random odd weight.
+
+    All runs of one length take a single matrix product.
+    """
+    weights = mix(np.arange(1, 2 * lengths.max(initial=0) + 1, dtype=np.uint64) * GOLDEN).reshape(-1, 2) | 1
+    halves, by_length = np.empty((2, len(firsts)), np.uint64), np.argsort(lengths, kind="stable")
+    for runs in np.split(by_length, run_starts(lengths[by_length]))[1:]:
+        length = lengths[runs[0]]
+        halves[:, runs] = (sliding_window_view(hashes, length)[firsts[runs]] @ weights[:length]).T
+    return halves
+
+
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every `width` consecutive values."""
     covered = 1

@@ -4,9 +4,25 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from guildhall.llm import substring_dedup
+from guildhall.llm.steps import Steps
 from guildhall.llm.substring_dedup import Units, remove_repeats
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns, words_of
-from tests.support import in_order, values
+from tests.support import in_order, settings, values
+
+
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """Collects how many rows each task wrote, over all stored steps."""
+    counts, keep = [], Steps.keep
+
+    def keep_and_count(steps, rows):
+        stored = keep(steps, rows)
+        counts.extend(count for _, count in stored.groupBy(F.input_file_name()).count().collect())
+        return stored
+
+    monkeypatch.setattr(Steps, "keep", keep_and_count)
+    return counts
 
 
 def test_lines_are_removed_as_a_scan_in_order_would(spark):
@@ -99,3 +115,33 @@ def test_null_ids_rank_last_and_one_of_two_texts_under_an_id_keeps_a_line(spark)
 
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_units_that_occur_once_are_never_stored(spark, stored_rows):
+    rows = [(doc_id, prose(2_000, doc_id)) for doc_id in range(40)]
+    assert values(remove_repeats(documents(spark, rows)), "doc_id", "text") == rows
+    assert sum(stored_rows) <= len(rows)
+
+
+def test_a_passage_in_every_document_is_spread_over_the_tasks_and_stays_in_the_first(spark, stored_rows):
+    passage = prose(6, "everywhere")
+    rows = [(doc_id, f"before{doc_id} {passage} after{doc_id}") for doc_id in range(2_000)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        cleaned = remove_repeats(documents(spark, rows[::-1]).repartition(8), Units(passage_words=6))
+    expected = [(*rows[0], []), *((doc_id, f"before{doc_id} after{doc_id}", [0]) for doc_id, _ in rows[1:])]
+    assert values(cleaned, "doc_id", "text", "removed.kept_in") == expected
+    assert max(stored_rows) < len(rows) / 2
+
+
+def test_the_result_is_the_same_whichever_digests_count_as_common(spark, monkeypatch):
+    chance = random.Random(2)
+    parts = [prose(chance.choice([4, 8, 12, 30]), number) for number in range(60)]
+    ids = [None, None, 7, *range(60)]
+    rows = [(doc_id, chance.choice(" \n").join(chance.choices(parts, k=4))) for doc_id in ids]
+    docs, results = documents(spark, rows + rows[:5]), []
+    for share in (0.0, 1.0):
+        monkeypatch.setattr(substring_dedup, "SAMPLED_SHARE", share)
+        cleaned = remove_repeats(docs, Units(passage_words=12), rank=F.col("doc_id") % 3)
+        results.append(values(cleaned.withColumn("removed", F.to_json("removed"))))
+    assert results[0] == results[1]
+    assert sum(n_removed_chars > 0 for *_, n_removed_chars in results[0]) > len(rows) / 2
